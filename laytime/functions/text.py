@@ -6,6 +6,8 @@ JSON after the first value. Records from outside are held to the plain grammar i
 
 from pyspark.sql import DataFrame
 
+from laytime.functions.numbers import is_finite
+
 _INTEGER = r"[+-]?[0-9]++"
 _GRAMMAR = {
     "int": _INTEGER,
@@ -15,49 +17,52 @@ _GRAMMAR = {
 }
 
 
-def strict_cast(text: str, kind: str) -> str:
+def string(value: str) -> str:
+    """A literal for any text, such as a value from the data. In hexadecimal, nothing in it can act as SQL."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def text_value(text: str, kind: str) -> str:
     """``text`` as a value of type ``kind``, or null if it is not written as one."""
     if kind == "string":
         return text
-    return rf"IF({text} RLIKE r'\A{_GRAMMAR[kind]}\z', try_cast({text} AS {kind}), NULL)"
+    return rf"IF({text} RLIKE r'\A{_GRAMMAR[kind]}\z', {_cast(text, kind)}, NULL)"
+
+
+def json_value(variant: str, kind: str) -> str:
+    """A JSON value as a 'string', 'double' or 'int', or null if it is none. 12.0 is an int."""
+    if kind == "string":
+        return f"IF(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS string), NULL)"
+    number = _cast(variant, "double")
+    if kind == "int":
+        number = f"try_cast({_only_if(f'try_cast({variant} AS double)', 'it = rint(it)')} AS int)"
+    return f"IF(left(schema_of_variant({variant}), 7) IN ('BIGINT', 'DOUBLE', 'DECIMAL'), {number}, NULL)"
 
 
-def conversion_failed(value: str, kind: str) -> str:
-    """Whether a converted value is null, or a double that overflowed to infinity."""
-    return f"coalesce(abs({value}) = double('inf'), true)" if kind == "double" else f"({value} IS NULL)"
+def json_length(variant: str) -> str:
+    """The length of a JSON value; null unless it is a list."""
+    return f"array_size(try_cast({variant} AS array<variant>))"
 
 
 def with_json_object(rows: DataFrame, text: str, members: str) -> DataFrame:
     """Add ``document``: the ``members`` of a text that is exactly one JSON object, else null.
 
+    ``has_misfit`` tells whether a member was passed over because it did not fit its type.
+
     The text is parsed as the first element of a list whose second element carries the text's own
     hash. Anything before, after or missing from the object keeps that marker from being reached.
     """
-    wrapped = f"""concat('[', {text}, ',{{"end_marker":', xxhash64({text}), '}}]')"""
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    parsed = f"from_json({wrapped}, 'array<struct<{members}, end_marker string>>', {options})"
-    complete = f"size(_parsed) = 2 AND get(_parsed, 1).end_marker = string(xxhash64({text}))"
-    return rows.selectExpr("*", f"{parsed} AS _parsed").selectExpr(
-        *rows.columns, f"IF({complete}, get(_parsed, 0), NULL) AS document"
+    wrapped = f"""concat('{{"wrapped_text":[', {text}, ',{{"end_marker":', xxhash64({text}), '}}]}}')"""
+    schema = f"wrapped_text array<struct<{members}, end_marker string>>, misfit string"
+    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+    complete = f"size(_parsed.wrapped_text) = 2 AND get(_parsed.wrapped_text, 1).end_marker = string(xxhash64({text}))"
+    return rows.selectExpr("*", f"from_json({wrapped}, '{schema}', {options}) AS _parsed").selectExpr(
+        *rows.columns,
+        f"IF({complete}, get(_parsed.wrapped_text, 0), NULL) AS document",
+        "_parsed.misfit IS NOT NULL AS has_misfit",
     )
 
 
-def json_number(variant: str) -> str:
-    """A JSON value as a double; null unless it is a number."""
-    is_number = f"left(schema_of_variant({variant}), 7) IN ('BIGINT', 'DOUBLE', 'DECIMAL')"
-    return f"IF({is_number}, try_cast({variant} AS double), NULL)"
-
-
-def json_string(variant: str) -> str:
-    """A JSON value as text; null unless it is a string."""
-    return f"IF(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS string), NULL)"
-
-
-def json_length(variant: str) -> str:
-    """The length of a JSON value; null unless it is a list."""
-    return f"array_size(try_cast({variant} AS array<variant>))"
-
-
 def settle(rows: DataFrame) -> DataFrame:
     """Make later steps reuse these columns instead of computing them again.
 
@@ -65,3 +70,14 @@ def settle(rows: DataFrame) -> DataFrame:
     would parse a record once for every field tested. No filter is pushed through a generator.
     """
     return rows.selectExpr("inline(array(struct(*)))")
+
+
+def _cast(value: str, kind: str) -> str:
+    """A cast that gives null for a value beyond the type's range, where a double would become infinite."""
+    cast = f"try_cast({value} AS {kind})"
+    return _only_if(cast, is_finite("it")) if kind == "double" else cast
+
+
+def _only_if(value: str, test: str) -> str:
+    """``value`` if ``it`` passes the test, else null. The value is computed once."""
+    return f"get(filter(array({value}), it -> {test}), 0)"

@@ -1,86 +1,104 @@
-"""Linear classifiers, fitted by Spark ML."""
+"""Linear classifiers."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.linalg import Matrices
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from laytime.models.base import train_size
-from laytime.operators.blocks import shard_count
+from laytime.functions.numbers import double
+from laytime.models.base import TrainSize, sigmoid, train_size
+from laytime.operators.blocks import Block, cached_blocks, matrix, shard_count, total
 
 _MIN_SHARD_ROWS = 20_000
-_COLUMNS = {"featuresCol": "_vector", "labelCol": "delayed", "rawPredictionCol": "_raw", "predictionCol": "_class"}
+_MAX_NEWTON_STEPS = 50
+_NEWTON_TOLERANCE = 1e-9
 
 
-def _vectors(rows: DataFrame, features: str = "features") -> DataFrame:
-    return rows.withColumn("_vector", array_to_vector(F.expr(features)))
+@dataclass(frozen=True)
+class LinearModel:
+    """A plane, and the rising sigmoid that turns a row's margin from it into a chance."""
 
+    weights: np.ndarray
+    intercept: float
+    sigmoid_slope: float = 1.0
+    sigmoid_offset: float = 0.0
 
-def _training_set(train: DataFrame, cost: float) -> tuple[DataFrame, float]:
-    """The rows in a fitting number of shards, and the penalty on their mean loss that equals ``cost``."""
-    rows = train_size(train).rows
-    shards = shard_count(train.sparkSession, rows, _MIN_SHARD_ROWS)
-    return train.select("delayed", "features").coalesce(shards), 1 / (cost * rows)
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``margin`` and ``probability``."""
+        products = f"zip_with(features, array({', '.join(map(double, self.weights))}), (value, weight) -> value * weight)"
+        margin = f"aggregate({products}, {double(self.intercept)}, (sum, product) -> sum + product)"
+        log_odds = f"{double(self.sigmoid_slope)} * margin + {double(self.sigmoid_offset)}"
+        return rows.selectExpr("*", f"{margin} AS margin").selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
 
 
 @dataclass(frozen=True)
-class LogisticModel:
-    """A fitted logistic regression on the array expression ``features``."""
+class Logistic:
+    """Minimizes ``cost`` times the summed log loss plus half the squared weights, to convergence.
 
-    fitted: LogisticRegressionModel
-    features: str = "features"
+    Newton's method gets there in under ten passes, where Spark ML's L-BFGS needs hundreds on
+    indicator columns. Its matrix is quadratic in the width, so wider inputs go to Spark ML.
+    """
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``."""
-        scored = self.fitted.transform(_vectors(rows, self.features))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    cost: float = 1.0
+    max_newton_width: int = 1_024
+
+    def fit(self, train: DataFrame) -> LinearModel:
+        """Fit on the features as they are, without scaling them again."""
+        size = train_size(train)
+        if size.width > self.max_newton_width:
+            return _fit_with(LogisticRegression(maxIter=1_000, tol=1e-12), train, size, self.cost)
+        with cached_blocks(_sharded(train, size), _pack) as blocks:
+            *weights, intercept = _newton(blocks, size.width, self.cost)
+        return LinearModel(np.array(weights), intercept)
 
 
 @dataclass(frozen=True)
-class Logistic:
-    """Minimizes ``cost`` times the summed log loss plus half the squared weights, to convergence."""
+class SupportVector:
+    """Spark ML's linear soft-margin classifier, with Platt scaling."""
 
     cost: float = 1.0
-    max_iterations: int = 1000
 
-    def fit(self, train: DataFrame) -> LogisticModel:
-        """Fit on the features as they are, without scaling them again."""
-        rows, penalty = _training_set(train, self.cost)
-        estimator = LogisticRegression(
-            regParam=penalty, standardization=False, maxIter=self.max_iterations, tol=1e-12, **_COLUMNS
-        )
-        return LogisticModel(estimator.fit(_vectors(rows)))
+    def fit(self, train: DataFrame) -> LinearModel:
+        """Fit the plane, and then the sigmoid on the train margins."""
+        plane = _fit_with(LinearSVC(), train, train_size(train), self.cost)
+        scaling = Logistic().fit(plane.score(train).selectExpr("delayed", "array(margin) AS features"))
+        return LinearModel(plane.weights, plane.intercept, max(0.0, scaling.weights[0]), scaling.intercept)
 
 
-def _with_margin(separator: LinearSVCModel, rows: DataFrame) -> DataFrame:
-    return separator.transform(_vectors(rows)).select(*rows.columns, vector_to_array("_raw")[1].alias("margin"))
+def _sharded(train: DataFrame, size: TrainSize) -> DataFrame:
+    return train.select("delayed", "features").coalesce(shard_count(train.sparkSession, size.rows, _MIN_SHARD_ROWS))
 
 
-@dataclass(frozen=True)
-class SupportVectorModel:
-    """A separating plane, and the rising sigmoid that turns the margin from it into a chance."""
+def _fit_with(estimator: LinearSVC | LogisticRegression, train: DataFrame, size: TrainSize, cost: float) -> LinearModel:
+    """Spark ML penalizes against the mean loss and not its sum, hence the division by the rows."""
+    vectors = _sharded(train, size).withColumn("features", array_to_vector("features"))
+    fitted = estimator.setParams(labelCol="delayed", regParam=1 / (cost * size.rows), standardization=False).fit(vectors)
+    return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
 
-    separator: LinearSVCModel
-    calibration: LogisticModel
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin`` and ``probability``."""
-        return self.calibration.score(_with_margin(self.separator, rows))
+def _pack(batch: pa.RecordBatch) -> Block:
+    return {"design": np.column_stack([matrix(batch["features"]), np.ones(len(batch))]), "labels": batch["delayed"].to_numpy()}
 
 
-@dataclass(frozen=True)
-class SupportVector:
-    """A linear soft-margin classifier with Platt scaling."""
+def _curvature_and_slope(block: Block, weights: np.ndarray) -> np.ndarray:
+    chance = sigmoid(block["design"] @ weights)
+    weighted = block["design"] * np.sqrt(chance * (1 - chance))[:, None]
+    return np.column_stack([weighted.T @ weighted, (chance - block["labels"]) @ block["design"]])
 
-    cost: float = 1.0
 
-    def fit(self, train: DataFrame) -> SupportVectorModel:
-        """Fit the plane, and then the sigmoid on the train margins."""
-        rows, penalty = _training_set(train, self.cost)
-        separator = LinearSVC(regParam=penalty, standardization=False, **_COLUMNS).fit(_vectors(rows))
-        rising = LogisticRegression(lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0]), **_COLUMNS)
-        sigmoid = rising.fit(_vectors(_with_margin(separator, rows), "array(margin)"))
-        return SupportVectorModel(separator, LogisticModel(sigmoid, "array(margin)"))
+def _newton(blocks: RDD, width: int, cost: float) -> np.ndarray:
+    """The weights followed by the intercept, which is not penalized."""
+    weights, penalty = np.zeros(width + 1), np.append(np.full(width, 1 / cost), 0.0)
+    for _ in range(_MAX_NEWTON_STEPS):
+        sums = total(blocks.map(partial(_curvature_and_slope, weights=weights)))
+        slope = sums[:, -1] + penalty * weights
+        step = np.linalg.lstsq(sums[:, :-1] + np.diag(penalty), slope)[0]
+        weights = weights - step
+        if step @ slope < _NEWTON_TOLERANCE * max(1.0, sums[-1, -2]):
+            return weights
+    raise RuntimeError(f"Logistic regression did not converge in {_MAX_NEWTON_STEPS} steps.")

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from laytime.functions import features
 from laytime.functions.features import FUEL, WEATHER
 from laytime.functions.numbers import double, is_finite
+from laytime.functions.text import string
 from laytime.operators.quantiles import Distribution, interpolate, measure, medians, quantile_ranks
 from laytime.schema import MISSING
 from laytime.session import collect_at_most, run_together
@@ -69,22 +69,26 @@ class Encoder:
             "input_width": len(self.positions()),
         }
 
-    def features(self) -> Column:
-        """The ``features`` array. A gap lands on its column's centre; an unknown category sets nothing."""
-        numbers = ", ".join(
-            f"IF({is_finite(name)}, ({name} - {double(centre)}) / {double(self.scales[name])}, 0D)"
-            for name, centre in self.centres.items()
-        )
+    def features(self) -> str:
+        """The ``features`` array. A gap lands on its column's centre; an unknown category sets nothing.
+
+        One lambda scales all numbers: spelled out for each, they would compile to a method too large
+        for the JVM to optimize.
+        """
+        numbers = ", ".join(f"double({name})" for name in self.centres)
+        centres = ", ".join(map(double, self.centres.values()))
+        scales = ", ".join(double(self.scales[name]) for name in self.centres)
+        scaled = f"IF({is_finite('value')}, (value - array({centres})[at]) / array({scales})[at], 0D)"
         indicators = [_indicators(name, values) for name, values in self.levels.items() if values]
-        return F.concat(F.expr(f"array({numbers})"), *indicators).alias("features")
+        return f"concat({', '.join([f'transform(array({numbers}), (value, at) -> {scaled})', *indicators])}) AS features"
 
 
-def _indicators(name: str, values: list[str]) -> Column:
+def _indicators(name: str, values: list[str]) -> str:
     """One-hot encoding as a sliding window over a constant array of zeros with a one in the middle."""
     size = len(values)
-    ruler = F.expr(f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size}))")
-    place = F.array_position(F.lit(values), F.expr(f"coalesce({name}, '{MISSING}')"))
-    return F.slice(ruler, (size + 2 - place).cast("int"), size)
+    ruler = f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size}))"
+    place = f"array_position(array({', '.join(map(string, values))}), coalesce({name}, '{MISSING}'))"
+    return f"slice({ruler}, {size + 2} - int({place}), {size})"
 
 
 def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
@@ -194,14 +198,14 @@ class Preprocessor:
 
     def encode(self, shipments: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns and the ``features`` of stored shipments."""
-        return self.recipe.derive(shipments).select(*keep, self.encoder.features())
+        return self.recipe.derive(shipments).selectExpr(*keep, self.encoder.features())
 
     def encode_requests(self, requests: DataFrame, *keep: str) -> DataFrame:
         """Like ``encode`` for live requests, which production fills from the train medians."""
         if self.recipe.variant == "standard":
             return self.encode(requests, *keep)
         derived = features.with_extended_features(requests, self.encoder.centres, include_zero=True)
-        return derived.select(*keep, self.encoder.features())
+        return derived.selectExpr(*keep, self.encoder.features())
 
     def to_document(self) -> dict[str, Any]:
         """The fitted values as JSON data."""

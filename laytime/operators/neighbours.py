@@ -57,13 +57,13 @@ class NeighbourIndex:
         # Ties go to the lowest ids, so of many equal points only the first k + 1 can ever be returned.
         copy = "row_number() OVER (PARTITION BY xxhash64(features) ORDER BY shipment_id) AS copy"
         points = materialize(points.selectExpr("shipment_id", "features", copy).where(f"copy <= {k + 1}").drop("copy"))
-        count, lowest_draw = points.selectExpr("count(*)", "min(xxhash64(shipment_id))").first()
+        count, first_id = points.selectExpr("count(*)", "min(shipment_id)").first()
         if not count:
             raise ValueError("There are no points to search.")
 
+        # The count enters the draw so that an index of these centres does not pick them all again.
         cell_rows = max(2, min(settings.max_cell_rows, 3 * math.isqrt(count)))
-        last_seed_draw = max(lowest_draw, 2**64 // cell_rows - 2**63)
-        centres = points.where(f"xxhash64(shipment_id) <= {last_seed_draw}L")
+        centres = points.where(f"pmod(xxhash64(shipment_id, {count}), {cell_rows}) = 0 OR shipment_id = {first_id}")
         for _ in range(settings.refinements):
             centres = _centres(_assign(points, _router(centres, settings)))
         centres = materialize(centres)
@@ -125,15 +125,23 @@ def _nearest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -
     A matrix product shortlists the points, with room for its rounding error; the shortlist is then
     measured directly, so a query's answer does not depend on the queries beside it.
     """
-    k = min(k, len(points))
-    half_norms = np.einsum("ij,ij->i", points, points) / 2
+    k, middle = min(k, len(points)), np.median(points[:64], axis=0)
+    offsets = (points - middle).astype(np.float32)
+    half_norms = np.einsum("ij,ij->i", offsets, offsets) / 2
+    lanes = min(len(points), max(128, 8 * k))
     found_ids, found_distances = [], []
     for chunk in np.array_split(queries, min(len(queries), 1 + len(queries) * len(points) // _DISTANCES_AT_ONCE)):
-        rough = half_norms - chunk @ points.T
-        kth = rough.min(axis=1) if k == 1 else np.partition(rough, k - 1, axis=1)[:, k - 1]
-        slack = 1e-12 * (np.abs(kth) + np.einsum("ij,ij->i", chunk, chunk))
-        query, point = np.divmod(np.flatnonzero(~(rough > (kth + slack)[:, None])), len(points))
-        distance = np.sqrt(np.square(chunk[query] - points[point]).sum(axis=1))
+        centred = (chunk - middle).astype(np.float32)
+        rough = centred @ offsets.T
+        np.subtract(half_norms, rough, out=rough)
+        # The k-th smallest of some groups' minima is cheap to find, and no less than the k-th of all.
+        minima = rough[:, : len(points) // lanes * lanes].reshape(len(chunk), -1, lanes).min(axis=1)
+        reach = np.partition(minima, k - 1, axis=1)[:, k - 1]
+        reach += 1e-4 * (np.abs(reach) + np.einsum("ij,ij->i", centred, centred))
+        query, point = np.divmod(np.flatnonzero(~(rough > reach[:, None])), len(points))
+        gaps = chunk.take(query, axis=0)
+        gaps -= points.take(point, axis=0)
+        distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
         order = np.lexsort((ids[point], distance, query))
         best = order[query.searchsorted(np.arange(len(chunk)))[:, None] + np.arange(k)]
         found_ids.append(ids[point[best]])

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from laytime.functions.decisions import class_name
 from laytime.functions.numbers import double, finite
-from laytime.operators.quantiles import QUARTILES, describe
+from laytime.operators.quantiles import QUARTILES, describe, measure
 from laytime.schema import LABELLED
 from laytime.sources.tables import small_table
 
 _KINDS = {"int": "integer", "bigint": "integer", "double": "float", "string": "text", "timestamp_ntz": "time"}
-_SKETCHES_PER_CORE = 4
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -71,32 +70,20 @@ def numeric_summary(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error: float = 0.0005) -> DataFrame:
-    """Exact counts and extremes with sketched quartiles, from a single scan."""
-    # One task merges all sketches of a column, so their number follows the cluster and not the data.
-    tasks = _SKETCHES_PER_CORE * table.sparkSession.sparkContext.defaultParallelism
-    cells = ", ".join(f"'{name}', double({name})" for name in columns)
-    return (
-        table.coalesce(tasks)
-        .selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, value)")
-        .selectExpr("column_name", f"{finite('value')} AS value")
-        .unionByName(small_table(table.sparkSession, ((name, None) for name in columns), "column_name string, value double"))
-        .groupBy("column_name")
-        .agg(
-            F.expr("count(value) AS value_count"),
-            F.expr("min(value) AS min_value"),
-            F.percentile_approx("value", list(QUARTILES), int(1 / rank_error)).alias("quartiles"),
-            F.expr("max(value) AS max_value"),
-        )
-        .selectExpr(
-            "column_name",
-            "value_count",
-            "min_value",
-            "quartiles[0] AS q25",
-            "quartiles[1] AS median",
-            "quartiles[2] AS q75",
-            "max_value",
-        )
+def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
+    """Exact counts and extremes, with quartiles whose ranks may be off by a share ``rank_error`` of the count."""
+
+    def ranks(count: int, _: int = 0) -> list[int]:
+        return [int(q * count) for q in QUARTILES]
+
+    rows = [
+        (name, found.count, found.minimum, *map(found.ranked.get, ranks(found.count)), found.maximum)
+        for name, found in zip(columns, measure(table, columns, ranks, rank_error))
+    ]
+    return small_table(
+        table.sparkSession,
+        rows,
+        "column_name string, value_count bigint, min_value double, q25 double, median double, q75 double, max_value double",
     )
 
 

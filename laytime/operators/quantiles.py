@@ -73,8 +73,13 @@ def interpolate(value_at: Callable[[int], float], count: int, q: float) -> float
     return low / 2 + high / 2 if fraction == 0.5 else low + (high - low) * fraction
 
 
-def measure(rows: DataFrame, columns: Sequence[str], ranks: Ranks = lambda count, missing: ()) -> list[Distribution]:
-    """The distribution of each column or SQL expression, with the values at ``ranks(count, missing)``."""
+def measure(
+    rows: DataFrame, columns: Sequence[str], ranks: Ranks = lambda count, missing: (), rank_error: float = 0.0
+) -> list[Distribution]:
+    """The distribution of each column or SQL expression, with the values at ``ranks(count, missing)``.
+
+    With a ``rank_error``, a bin that holds no more than that share of the values is close enough.
+    """
     cells = ", ".join(f"double({column})" for column in columns)
     values = (
         rows.selectExpr(f"posexplode(array({cells})) AS (series, value)")
@@ -89,13 +94,13 @@ def measure(rows: DataFrame, columns: Sequence[str], ranks: Ranks = lambda count
         filled = bins[bins.coarse_bin.notna()]
         found[series] = column = _moments(filled, missing=int(bins.rows.sum() - filled.rows.sum()))
         if column.count:
-            pending |= _locate(filled, 0, ranks(column.count, column.missing), column)
+            pending |= _locate(filled, 0, ranks(column.count, column.missing), column, rank_error)
 
     while pending:
         brackets, pending = list(pending.items()), {}
         for number, bins in _subdivide(values, [bracket for bracket, _ in brackets]).groupby("bracket"):
             bracket, wanted = brackets[number]
-            pending |= _locate(bins, bracket.below, wanted, found[bracket.series])
+            pending |= _locate(bins, bracket.below, wanted, found[bracket.series], rank_error)
     return found
 
 
@@ -139,7 +144,9 @@ def _moments(bins: pd.DataFrame, missing: int) -> Distribution:
     return Distribution(count, missing, mean, squares, low, high)
 
 
-def _locate(bins: pd.DataFrame, below: int, ranks: Iterable[int], column: Distribution) -> dict[_Bracket, list[int]]:
+def _locate(
+    bins: pd.DataFrame, below: int, ranks: Iterable[int], column: Distribution, rank_error: float
+) -> dict[_Bracket, list[int]]:
     """Record in ``column`` the ranks that ``bins`` settle, and return the brackets around the others."""
     series, coarse_bin, rows, low, high = (
         bins[name].to_numpy() for name in ("series", "coarse_bin", "rows", "low", "high")
@@ -149,7 +156,7 @@ def _locate(bins: pd.DataFrame, below: int, ranks: Iterable[int], column: Distri
     for rank in ranks:
         at = ends.searchsorted(rank, side="right")
         first = int(ends[at] - rows[at])
-        if rank == first or low[at] == high[at]:
+        if rank == first or low[at] == high[at] or rows[at] <= rank_error * column.count:
             column.ranked[rank] = float(low[at])
         elif rank == ends[at] - 1:
             column.ranked[rank] = float(high[at])

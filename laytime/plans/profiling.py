@@ -51,8 +51,8 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numeric_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every numeric field's quartiles in a single scan."""
-    return profile.approximate_quartiles(_numbers(read_table(spark, data_dir, "shipments")), NUMERIC_FIELDS)
+    """Estimate every numeric field's quartiles to a thousandth in rank, which saves the last scans."""
+    return profile.approximate_quartiles(read_table(spark, data_dir, "shipments"), NUMERIC_FIELDS)
 
 
 def box_stats_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +97,6 @@ def what_if_rule_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.what_if_rule_risk(read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "scenarios"))
 
 
-def _numbers(shipments: DataFrame) -> DataFrame:
-    return spread(shipments.select(*NUMERIC_FIELDS, "delayed"))
-
-
 def _matrix_of(top_fields: DataFrame, shipments: DataFrame) -> DataFrame:
-    return profile.correlation_matrix(_numbers(shipments), [row.field_name for row in top_fields.collect()])
+    fields = [row.field_name for row in top_fields.collect()]
+    return profile.correlation_matrix(spread(shipments.selectExpr(*fields, "delayed")), fields)

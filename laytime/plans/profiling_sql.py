@@ -55,11 +55,12 @@ SELECT delayed, IF(delayed = 1, 'Delayed', 'On Time') AS class_name, count(*) AS
 FROM {FINITE_SHIPMENTS} WHERE delayed IN (0, 1) GROUP BY delayed
 """
 
-NUMERIC_SUMMARY = f"""
-SELECT column_name, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std,
+_SUMMARY = f"""
+SELECT '{{0}}' AS column_name, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std,
        min(value) AS min_value, {_QUARTILES}, max(value) AS max_value
-FROM {_VALUES} GROUP BY column_name
+FROM (SELECT {{0}}::DOUBLE AS value FROM shipments WHERE isfinite({{0}}))
 """
+NUMERIC_SUMMARY = each(_SUMMARY, [*NUMERIC_FIELDS, "delayed"], "UNION ALL")
 
 BOX_STATISTICS = f"""
 WITH chosen AS (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laytime import __version__
 from laytime.functions.decisions import DEFAULT_THRESHOLD
 from laytime.functions.numbers import named
-from laytime.functions.text import json_length, json_number, json_string, settle, with_json_object
+from laytime.functions.text import json_length, json_value, settle, with_json_object
 
 _METRICS = "struct<accuracy double, precision double, recall double, f1_score double, auc double>"
 METADATA_SCHEMA = f"""
@@ -81,14 +81,14 @@ def read_metadata(spark: SparkSession, path: str) -> DataFrame:
 
 def serving_settings(registry: DataFrame) -> DataFrame:
     """What serving needs from each registered model's document; null where it has no such value."""
-    threshold = json_number("document.best_model.optimal_threshold")
+    threshold = json_value("document.best_model.optimal_threshold", "double")
     settings = {
         "readable": "document IS NOT NULL",
-        "version": json_string("document.project_info.version"),
-        "display_name": json_string("document.best_model.name"),
+        "version": json_value("document.project_info.version", "string"),
+        "display_name": json_value("document.best_model.name", "string"),
         "threshold": f"coalesce({threshold}, {DEFAULT_THRESHOLD}D)",
-        "test_recall": json_number("document.best_model.test_metrics.recall"),
-        "delayed_weight": json_number("document.preprocessing.class_weights.`1`"),
+        "test_recall": json_value("document.best_model.test_metrics.recall", "double"),
+        "delayed_weight": json_value("document.preprocessing.class_weights.`1`", "double"),
         "numeric_features": json_length("document.preprocessing.numeric_features"),
         "models_compared": json_length("document.model_comparison"),
     }

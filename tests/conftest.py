@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from laytime.plans.training import model_reload_check
 from laytime.session import build_session
 
 
@@ -30,3 +31,20 @@ def small_dir():
 def medium_dir():
     """Tables with 10,000 shipments, enough to tell a good model from a bad one."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def deployment_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("deployment")
+
+
+@pytest.fixture(scope="session")
+def reload_check(spark, medium_dir, deployment_dir):
+    """The result of the one training of the production model that the scoring tests share."""
+    return model_reload_check(spark, medium_dir, str(deployment_dir)).toPandas()
+
+
+@pytest.fixture(scope="session")
+def model_dir(reload_check, deployment_dir):
+    """The folder of that model."""
+    return deployment_dir / "model"
