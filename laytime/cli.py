@@ -7,7 +7,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from laytime.plans import evaluation, ingest, modelling, monitoring, preparation, profiling, retraining, scoring, training
+from laytime.plans import (
+    evaluation,
+    ingest,
+    modelling,
+    monitoring,
+    preparation,
+    profiling,
+    retraining,
+    scoring,
+    training,
+)
 from laytime.session import build_session
 from laytime.sources.tables import write_table
 from laytime.streaming import jobs as streaming
@@ -32,7 +42,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that need only a session and the data folder."""
 
     def is_job(function: Callable) -> bool:
-        required = [name for name, entry in inspect.signature(function).parameters.items() if entry.default is entry.empty]
+        parameters = inspect.signature(function).parameters.values()
+        required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
         return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
     return {
@@ -51,7 +62,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
-        command.add_argument("--result-dir", help="write the result to <folder>/<job> instead of showing its first rows")
+        command.add_argument(
+            "--result-dir", help="write the result to <folder>/<job> instead of showing its first rows"
+        )
         for option, settings in _OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **settings)

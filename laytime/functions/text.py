@@ -54,7 +54,8 @@ def with_json_object(rows: DataFrame, text: str, members: str) -> DataFrame:
     """
     wrapped = f"""concat('{{"wrapped_text":[', {text}, ',{{"end_marker":', xxhash64({text}), '}}]}}')"""
     schema = f"wrapped_text array<struct<{members}, end_marker string>>, misfit string"
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+    options = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                     'columnNameOfCorruptRecord', 'misfit')"""
     complete = f"size(_parsed.wrapped_text) = 2 AND get(_parsed.wrapped_text, 1).end_marker = string(xxhash64({text}))"
     return rows.selectExpr("*", f"from_json({wrapped}, '{schema}', {options}) AS _parsed").selectExpr(
         *rows.columns,

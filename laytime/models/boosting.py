@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from laytime.models import gradients
 from laytime.models.base import TrainSize, sigmoid, train_size
 from laytime.models.binning import binned_blocks, fit_cuts, to_bins, uniform_draws
-from laytime.models.gradients import Cells, Trees, add_trees, descend, histograms, slopes, some_trees, unpack
+from laytime.models.gradients import Cells, Trees, add_trees, descend, histograms, row_cells, slopes, some_trees, unpack
 from laytime.operators.blocks import Block, over_features, total
 from laytime.operators.splits import SEED
 from laytime.sources.documents import read_arrays, write_arrays
@@ -122,8 +122,7 @@ def grow_on_cluster(settings: Boosting, blocks: RDD, cuts: np.ndarray, size: Tra
 def grow_in_task(settings: Boosting, blocks: Sequence[Block], cuts: np.ndarray, size: TrainSize) -> Trees:
     """Grow trees from at most ``MAX_SUMMED_ROWS`` rows at hand, for searches that run many small fits.
 
-    Passes cost nothing here, so each tree is finished before the next begins. Only the smaller
-    child of a node is counted; the other is what remains of their parent.
+    Passes cost nothing here, so each tree is finished before the next begins.
     """
     trees, cells = gradients.unsplit_trees(settings.trees, settings.max_depth), Cells.of(cuts)
     joined = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
@@ -136,21 +135,32 @@ def grow_in_task(settings: Boosting, blocks: Sequence[Block], cuts: np.ndarray,
         right = gradients.right_sums(histograms(cells, block["cells"], entries, node, 1), cells)
         for level in range(settings.max_depth):
             if level:
-                smaller = 2 * np.arange(len(right)) + (totals[0][1::2] < totals[0][::2])
-                rows = np.flatnonzero(np.bincount(smaller, minlength=2 * len(right)).take(node) * weights)
-                counted = histograms(cells, block["cells"].take(rows, axis=0), entries[rows], node[rows] >> 1, len(right))
-                counted, right = gradients.right_sums(counted, cells), np.repeat(right, 2, axis=0)
-                right[smaller] = counted
-                right[smaller ^ 1] -= counted
-            totals = gradients.split_level(trees, tree, cells, totals, unpack(right), settings.min_split, settings.min_leaf)
+                right = _right_sums_below(right, totals[0], cells, block["cells"], entries, node)
+            totals = gradients.split_level(
+                trees, tree, cells, totals, unpack(right), settings.min_split, settings.min_leaf
+            )
             node = descend(trees, tree, block["bins"], range(level, level + 1), node)
         trees["value"][tree] = _leaf_values(settings, totals[1], np.bincount(node, curvatures, len(totals[1])))
         block["margin"] += trees["value"][tree].take(node)
     return trees
 
 
+def _right_sums_below(
+    parents: np.ndarray, sizes: np.ndarray, cells: Cells, of_rows: np.ndarray, entries: np.ndarray, node: np.ndarray
+) -> np.ndarray:
+    """Count the smaller child of each parent only; the other is what remains of the parent."""
+    smaller = 2 * np.arange(len(parents)) + (sizes[1::2] < sizes[::2])
+    is_smaller = np.bincount(smaller, minlength=len(sizes)) > 0
+    rows = np.flatnonzero(is_smaller.take(node) & (entries != 0))
+    counted = histograms(cells, of_rows.take(rows, axis=0), entries.take(rows), node.take(rows) >> 1, len(parents))
+    children = np.empty((len(sizes), parents.shape[1]))
+    children[smaller] = counted = gradients.right_sums(counted, cells)
+    children[smaller ^ 1] = parents - counted
+    return children
+
+
 def _prepare(block: Block, cells: Cells, start: float) -> Block:
-    return block | {"cells": gradients.row_cells(block["bins"], cells), "margin": np.full(len(block["bins"]), start)}
+    return block | {"cells": row_cells(block["bins"], cells), "margin": np.full(len(block["bins"]), start)}
 
 
 def _settle(block: Block, trees: Trees) -> Block:
@@ -168,7 +178,9 @@ def _leaf_values(settings: Boosting, gradient: np.ndarray, curvature: np.ndarray
     return settings.learning_rate * gradient / (curvature + penalty)
 
 
-def _measure(block: Block, closed: Trees, growing: Trees, depths: dict[int, int], cells: Cells, weighing: tuple) -> np.ndarray:
+def _measure(
+    block: Block, closed: Trees, growing: Trees, depths: dict[int, int], cells: Cells, weighing: tuple
+) -> np.ndarray:
     """One block's sums for a pass over the growing trees, in the order that ``_advance`` reads them."""
 
     def sums() -> Iterator[np.ndarray]:

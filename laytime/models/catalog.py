@@ -43,7 +43,9 @@ BASELINE_NETWORKS = {
 COMPONENT_MODELS: dict[str, Learner] = {
     "pca_forest": Forest(trees=200),
     "pca_network": Network(
-        (Layer(128, dropout=0.3, normalize="after"), Layer(64, dropout=0.2), Layer(32)), max_epochs=50, rate_patience=None
+        (Layer(128, dropout=0.3, normalize="after"), Layer(64, dropout=0.2), Layer(32)),
+        max_epochs=50,
+        rate_patience=None,
     ),
 }
 
@@ -87,7 +89,9 @@ def recall_networks(class_weights: tuple[float, float]) -> dict[str, Network]:
     """The strongly regularized networks for oversampled rows, which stop on validation recall."""
 
     def network(*layers: Layer) -> Network:
-        return Network(layers, monitor="recall", patience=20, rate_patience=7, min_rate=1e-6, class_weights=class_weights)
+        return Network(
+            layers, monitor="recall", patience=20, rate_patience=7, min_rate=1e-6, class_weights=class_weights
+        )
 
     return {
         "small_network": network(Layer(64, dropout=0.4, penalty=0.01), Layer(32, dropout=0.3, penalty=0.01)),

@@ -6,54 +6,44 @@ built in the manner of PLANET (Panda et al., 2009) and kept as a table:
 1. The *crowns*, the large upper nodes, grow level by level from histograms summed over the cluster.
 2. Rows are shuffled to the small nodes at the crowns' edges, and each becomes a *subtree* in a task.
 
-No task receives more rows than a small node has. A mass of equal rows cannot be split, and so ends
+No group receives more rows than a small node has. A mass of equal rows cannot be split, and so ends
 as a leaf of the crown without being shuffled. Trees are grown in *waves* whose crowns fit in memory.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal, NamedTuple
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from laytime.models import gini
 from laytime.models.base import train_size
-from laytime.models.binning import binned_blocks, fit_cuts, pack_bins, sharded, to_bins, uniform_draws
-from laytime.models.gini import HANDED_OVER, NODE, UNLIMITED_DEPTH, Rules, walk
-from laytime.operators.blocks import Block, map_batches, matrix, over_features, total
+from laytime.models.binning import BINS, binned_blocks, fit_cuts, pack_bins, sharded, uniform_draws
+from laytime.models.forest_model import ForestModel, waves
+from laytime.models.gini import HANDED_OVER, UNLIMITED_DEPTH, Rules, walk
+from laytime.models.parcels import CROWN, PARCELS, PARTS, receiving_tasks, unwrap, wrap
+from laytime.operators.blocks import Block, total
 from laytime.operators.splits import SEED
 from laytime.session import materialize
-from laytime.sources.documents import read_arrays, write_arrays
-from laytime.sources.tables import small_table, write_table
+from laytime.sources.tables import small_table
 
-# ``wave`` is the number of a wave's first tree; ``root`` is a subtree's node in that wave's crown.
-_PARTS = "wave int, root int, nodes binary"
-_PARCELS = "tree int, root int, records binary"
-_CROWN = -1
 _MAX_CROWN_CELLS = 2**21
-_SHUFFLE_BYTES_PER_TASK = 128 * 2**20
+_MIN_SUBTREES = 16
 _POISSON_STEPS = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)])
-# Leaf shares are added as whole multiples of 1 / _VOTE, so their mean is the same in any order.
-_VOTE = 2**32
-
-
-class Pruning(NamedTuple):
-    """A smaller forest inside a grown one: its first trees, cut back to stricter limits."""
-
-    trees: int
-    max_depth: int = UNLIMITED_DEPTH
-    min_split: int = 0
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Parameters of a forest. The last two bound the cells of a subtree's task and the nodes of a wave."""
+    """Parameters of a forest.
+
+    ``subset`` says how many positions a split chooses among. The last two parameters bound memory:
+    a subtree's rows times those positions, and the nodes in the crowns of one wave.
+    """
 
     trees: int = 100
     max_depth: int = UNLIMITED_DEPTH
@@ -66,24 +56,27 @@ class Forest:
     max_subtree_cells: int = 2_000_000
     max_wave_nodes: int = 1_000_000
 
-    def fit(self, train: DataFrame) -> "ForestModel":
+    def fit(self, train: DataFrame) -> ForestModel:
         """Grow all trees on all rows."""
-        size = train_size(train)
-        cuts = fit_cuts(train, size)
-        candidates = {"sqrt": math.isqrt(size.width), "log2": int(math.log2(size.width)), "all": size.width}[self.subset]
-        rules = Rules(size.width, max(1, candidates), self.max_depth, self.min_split, self.min_leaf, self.random_cuts)
-        # Even a single tree is cut into dozens of subtrees, so that it keeps many cores busy.
-        hand_over = max(1, min(self.max_subtree_cells // rules.candidates, size.rows * self.trees // 16))
-        wave_trees = max(1, self.max_wave_nodes // (3 + 8 * size.rows // hand_over))
+        spark, size = train.sparkSession, train_size(train)
+        cuts, rules = fit_cuts(train, size), self._rules(size.width)
+        # Even a single tree is cut into many subtrees, so that it keeps many cores busy.
+        hand_over = max(1, min(self.max_subtree_cells // rules.candidates, size.rows * self.trees // _MIN_SUBTREES))
+        crown_nodes = 3 + 8 * size.rows // hand_over
+        wave_trees = max(1, self.max_wave_nodes // crown_nodes)
 
         rows, parts = sharded(train, size.rows, self.seed), []
         with binned_blocks(train, size.rows, cuts, self.seed) as blocks:
-            for wave in _waves(self.trees, wave_trees):
+            for wave in waves(self.trees, wave_trees):
                 crown = self._grow_crown(blocks, rules, wave, hand_over, size.delayed / size.rows)
-                parts.append(small_table(train.sparkSession, [(wave.start, _CROWN, crown.tobytes())], _PARTS))
+                parts.append(materialize(small_table(spark, [(wave.start, CROWN, crown.tobytes())], PARTS)))
                 parts.append(self._grow_subtrees(rows, size.rows, cuts, rules, wave, crown))
         return ForestModel(cuts, self.trees, wave_trees, reduce(DataFrame.union, parts))
 
+    def _rules(self, width: int) -> Rules:
+        candidates = {"sqrt": math.isqrt(width), "log2": max(1, int(math.log2(width))), "all": width}[self.subset]
+        return Rules(width, candidates, self.max_depth, self.min_split, self.min_leaf, self.random_cuts)
+
     def _grow_crown(self, blocks: RDD, rules: Rules, wave: range, hand_over: int, delay_rate: float) -> np.ndarray:
         bootstrap = self.bootstrap
 
@@ -102,171 +95,32 @@ class Forest:
     def _grow_subtrees(
         self, rows: DataFrame, row_count: int, cuts: np.ndarray, rules: Rules, wave: range, crown: np.ndarray
     ) -> DataFrame:
+        """A record is a row's bins, then its label, then its weight in the tree."""
         shared, bootstrap, seed = rows.sparkSession.sparkContext.broadcast(crown), self.bootstrap, self.seed
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in (pack_bins(batch, cuts) for batch in batches):
-                records = np.column_stack([block["bins"], block["labels"], block["labels"]])
+                records = np.column_stack([block["bins"], block["labels"], np.zeros_like(block["labels"])])
                 for tree in wave:
                     records[:, -1] = weights = _weights(block, tree, bootstrap)
                     stops = walk(shared.value, block["bins"], tree - wave.start)
                     wanted = np.flatnonzero((weights > 0) & (shared.value["position"][stops] == HANDED_OVER))
-                    yield _parcels(tree, stops[wanted], records.take(wanted, axis=0))
+                    yield wrap(tree, stops[wanted], records.take(wanted, axis=0))
 
-        def finish(parcels: pa.Table) -> pa.Table:
-            root, records = parcels["root"][0].as_py(), _records(parcels, rules.width + 2)
+        def finish(arrived: pa.Table) -> pa.Table:
+            _, root, records = unwrap(arrived, rules.width + 2)
+            labels, weights = records[:, -2].astype(np.intp), records[:, -1].copy()
             rng = np.random.default_rng([seed, wave.start, root])
-            depth = int(shared.value["depth"][root])
-            nodes = gini.grow_subtree(rules, records, records[:, -2].astype(np.intp), records[:, -1].copy(), depth, rng)
+            nodes = gini.grow_subtree(rules, records, labels, weights, int(shared.value["depth"][root]), rng)
             return pa.table({"wave": np.int32([wave.start]), "root": np.int32([root]), "nodes": [nodes.tobytes()]})
 
-        tasks = _shuffle_tasks(rows.sparkSession, row_count * len(wave) * rules.width)
-        parcels = rows.mapInArrow(route, _PARCELS).repartition(tasks, "root")
-        subtrees = materialize(parcels.groupBy("root").applyInArrow(finish, _PARTS))
+        tasks = receiving_tasks(rows.sparkSession, row_count * len(wave) * rules.width)
+        routed = rows.mapInArrow(route, PARCELS).repartition(tasks, "root")
+        subtrees = materialize(routed.groupBy("root").applyInArrow(finish, PARTS))
         shared.unpersist()
         return subtrees
 
 
-@dataclass(frozen=True)
-class ForestModel:
-    """A grown forest: its cut points, and its crowns and subtrees as the table ``parts``."""
-
-    cuts: np.ndarray
-    trees: int
-    wave_trees: int
-    parts: DataFrame
-    max_broadcast_bytes: int = 64 * 2**20
-    max_group_rows: int = 500_000
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability``, the mean delayed share of the leaves that a row reaches."""
-        return self.score_pruned(rows, [Pruning(self.trees)]).selectExpr(*rows.columns, "probabilities[0] AS probability")
-
-    def score_pruned(self, rows: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        """Add ``probabilities``, one per pruning. A small forest goes to the rows; rows go to a large one."""
-        if self.parts.selectExpr("sum(length(nodes))").first()[0] <= self.max_broadcast_bytes:
-            return self._score_by_broadcast(rows, prunings)
-        return self._score_by_shuffle(rows, prunings)
-
-    def importances(self) -> np.ndarray:
-        """Each position's share of the impurity decrease of all splits."""
-        width = len(self.cuts)
-
-        def add_gains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                nodes = np.frombuffer(b"".join(batch["nodes"].to_pylist()), NODE)
-                gains = np.bincount(np.maximum(nodes["position"], 0), nodes["gain"], width)
-                yield pa.record_batch({"position": np.arange(width), "gain": gains})
-
-        summed = self.parts.mapInArrow(add_gains, "position bigint, gain double").groupBy("position").sum("gain")
-        gains = np.array([gain for _, gain in sorted(summed.collect())])
-        return gains / (gains.sum() or 1.0)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into ``folder``."""
-        write_table(self.parts, f"{folder}/parts")
-        write_arrays(spark, f"{folder}/forest.npz", {"cuts": self.cuts, "trees": np.array([self.trees, self.wave_trees])})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
-        """Open what ``save`` wrote."""
-        arrays = read_arrays(spark, f"{folder}/forest.npz")
-        return cls(arrays["cuts"], *arrays["trees"].tolist(), spark.read.schema(_PARTS).parquet(f"{folder}/parts"))
-
-    def _score_by_broadcast(self, rows: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        waves, cuts, limits = _waves(self.trees, self.wave_trees), self.cuts, _limits(prunings)
-        parts = sorted(self.parts.collect(), key=lambda part: part.root)
-        shared = rows.sparkSession.sparkContext.broadcast(
-            [_graft([(part.root, part.nodes) for part in parts if part.wave == wave.start]) for wave in waves]
-        )
-
-        def probabilities(features: np.ndarray) -> np.ndarray:
-            bins, votes = to_bins(features, cuts), np.zeros((len(limits), len(features)), np.int64)
-            result = np.empty((len(features), len(prunings)))
-            for wave, nodes in zip(waves, shared.value):
-                for tree in wave:
-                    votes += _votes(nodes, _stops(nodes, bins, tree - wave.start, limits))
-                    for column, pruning in enumerate(prunings):
-                        if pruning.trees == tree + 1:
-                            result[:, column] = votes[limits.index(pruning[1:])] / (_VOTE * pruning.trees)
-            return result
-
-        return rows.withColumn("probabilities", over_features(probabilities, "array<double>"))
-
-    def _score_by_shuffle(self, rows: DataFrame, prunings: Sequence[Pruning]) -> DataFrame:
-        numbered, limits = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row")), _limits(prunings)
-        inputs = numbered.select("_row", "features")
-        votes = [self._wave_votes(inputs, wave, limits) for wave in _waves(self.trees, self.wave_trees)]
-        means = ", ".join(
-            f"sum(IF(tree < {pruning.trees}, vote_{limits.index(pruning[1:])}, 0)) / {_VOTE * pruning.trees}"
-            for pruning in prunings
-        )
-        averaged = reduce(DataFrame.union, votes).groupBy("_row").agg(F.expr(f"array({means}) AS probabilities"))
-        return numbered.join(averaged, "_row").drop("_row")
-
-    def _wave_votes(self, rows: DataFrame, wave: range, limits: list[tuple[int, int]]) -> DataFrame:
-        """Every row's vote in every tree of a wave, cast where the row meets its subtree.
-
-        A first scan counts the rows bound for each subtree. A popular subtree is copied, and its
-        rows are dealt among the copies.
-        """
-        spark, cuts, parts = rows.sparkSession, self.cuts, self.parts.where(f"wave = {wave.start}")
-        shared = spark.sparkContext.broadcast(np.frombuffer(parts.where(f"root = {_CROWN}").first().nodes, NODE))
-        names = ["_row", "tree", *(f"vote_{index}" for index in range(len(limits)))]
-
-        def arrivals(batch: pa.RecordBatch) -> np.ndarray:
-            bins, counts = to_bins(matrix(batch["features"]), cuts), np.zeros(len(shared.value), np.int64)
-            for tree in wave:
-                np.add.at(counts, walk(shared.value, bins, tree - wave.start), 1)
-            return counts
-
-        load = total(map_batches(rows, arrivals))
-        copies = -(-load // self.max_group_rows)
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bins, ids = to_bins(matrix(batch["features"]), cuts), batch["_row"].to_numpy().view(np.uint64)
-                records = np.hstack([bins, ids.view(np.uint8).reshape(-1, 8)])
-                for tree in wave:
-                    parcels = _parcels(tree, walk(shared.value, bins, tree - wave.start), records)
-                    copy = uniform_draws(ids[:1], tree) * copies[parcels["root"].to_numpy()]
-                    yield parcels.append_column("copy", pa.array(copy.astype(np.int32)))
-
-        def replicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                wanted = copies[batch["root"].to_numpy()]
-                for copy in range(wanted.max()):
-                    some = batch.filter(wanted > copy)
-                    yield some.append_column("copy", pa.array(np.full(len(some), copy, np.int32)))
-
-        def vote(parcels: pa.Table, subtrees: pa.Table) -> pa.Table:
-            if not parcels.num_rows:
-                return pa.table([np.empty(0, np.int64)] * len(names), names)
-            records, tree, root = _records(parcels, len(cuts) + 8), parcels["tree"][0].as_py(), parcels["root"][0].as_py()
-            # These rows share their path through the crown, so the first stands for them all.
-            in_crown = _stops(shared.value, records[:1], tree - wave.start, limits)
-            votes = np.repeat(_votes(shared.value, in_crown), len(records), axis=1)
-            if subtrees.num_rows:
-                subtree, goes_on = np.frombuffer(subtrees["nodes"][0].as_py(), NODE), in_crown[:, 0] == root
-                votes[goes_on] = _votes(subtree, _stops(subtree, records, 0, limits))[goes_on]
-            ids = records[:, -8:].copy().view(np.int64).ravel()
-            return pa.table([ids, np.full(len(ids), tree), *votes], names)
-
-        tasks, group = _shuffle_tasks(spark, int(load.sum()) * len(cuts)), ("root", "copy")
-        parcels = rows.mapInArrow(route, f"{_PARCELS}, copy int").repartition(tasks, *group)
-        subtrees = parts.where(f"root != {_CROWN}").mapInArrow(replicate, f"{_PARTS}, copy int").repartition(tasks, *group)
-        met = parcels.groupBy(*group).cogroup(subtrees.groupBy(*group))
-        return met.applyInArrow(vote, ", ".join(f"{name} bigint" for name in names))
-
-
-def _waves(trees: int, wave_trees: int) -> list[range]:
-    return [range(first, min(trees, first + wave_trees)) for first in range(0, trees, wave_trees)]
-
-
-def _shuffle_tasks(spark: SparkSession, shuffled_bytes: int) -> int:
-    return max(2 * spark.sparkContext.defaultParallelism, shuffled_bytes // _SHUFFLE_BYTES_PER_TASK)
-
-
 def _weights(block: Block, tree: int, bootstrap: bool) -> np.ndarray:
     """How often each row is in a tree's sample. Independent Poisson draws need no view of other rows."""
     if not bootstrap:
@@ -278,63 +132,13 @@ def _count_block(
     block: Block, wave: range, bootstrap: bool, nodes: np.ndarray, opened: np.ndarray, candidates: np.ndarray
 ) -> np.ndarray:
     """One block's class histograms of the open crown nodes. The open nodes of a tree are adjacent."""
-    slot_of = gini.slots_of(opened, len(nodes))
-    histograms = np.zeros((*candidates.shape, 2, gini.BINS))
-    for tree in wave:
-        slots, weights = slot_of[walk(nodes, block["bins"], tree - wave.start)], _weights(block, tree, bootstrap)
+    bins, slot_of = block["bins"], gini.slots_of(opened, len(nodes))
+    histograms = np.zeros((*candidates.shape, 2, BINS))
+    for root in gini.roots_of(nodes, opened):
+        slots, weights = slot_of[walk(nodes, bins, root)], _weights(block, wave[root], bootstrap)
         rows = np.flatnonzero((slots >= 0) & (weights > 0))
         if rows.size:
-            slots = slots[rows]
+            slots, labels = slots[rows], block["labels"][rows].astype(np.intp)
             own = slice(slots.min(), slots.max() + 1)
-            labels = block["labels"][rows].astype(np.intp)
-            histograms[own] = gini.count_rows(block["bins"], rows, labels, weights[rows], slots - own.start, candidates[own])
+            histograms[own] = gini.count_rows(bins, rows, labels, weights[rows], slots - own.start, candidates[own])
     return histograms
-
-
-def _parcels(tree: int, stops: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """Byte records bundled by the crown node they stopped at, one Arrow row per node."""
-    order = stops.argsort(kind="stable")
-    starts = np.flatnonzero(np.diff(stops[order], prepend=-1))
-    offsets = (np.append(starts, len(order)) * records.shape[1]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.take(order, axis=0).ravel())]
-    return pa.record_batch(
-        {
-            "tree": np.full(len(starts), tree, np.int32),
-            "root": stops[order[starts]].astype(np.int32),
-            "records": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
-        }
-    )
-
-
-def _records(parcels: pa.Table, length: int) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels["records"].to_pylist()), np.uint8).reshape(-1, length)
-
-
-def _graft(parts: list[tuple[int, bytes]]) -> np.ndarray:
-    """One node array from a crown followed by its subtrees."""
-    nodes = np.frombuffer(bytearray().join(content for _, content in parts), NODE)
-    start = len(parts[0][1]) // NODE.itemsize
-    for root, content in parts[1:]:
-        stop = start + len(content) // NODE.itemsize
-        nodes["left"][start:stop] += start
-        nodes[root] = nodes[start]
-        start = stop
-    return nodes
-
-
-def _limits(prunings: Sequence[Pruning]) -> list[tuple[int, int]]:
-    """The distinct pairs of depth and split limits, shallowest first."""
-    return sorted({(pruning.max_depth, pruning.min_split) for pruning in prunings})
-
-
-def _stops(nodes: np.ndarray, bins: np.ndarray, root: int, limits: list[tuple[int, int]]) -> np.ndarray:
-    """Each row's last node under each pair of limits. A deeper walk resumes where a shallower one ended."""
-    reached, stops = {}, []
-    for max_depth, min_split in limits:
-        reached[min_split] = walk(nodes, bins, reached.get(min_split, root), max_depth, min_split)
-        stops.append(reached[min_split])
-    return np.array(stops)
-
-
-def _votes(nodes: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    return (nodes["share"][stops] * np.float64(_VOTE)).astype(np.int64)

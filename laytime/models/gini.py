@@ -9,7 +9,15 @@ from laytime.models.binning import BINS
 
 # Trees are arrays of these nodes, roots first. A node's right child follows its left one.
 NODE = np.dtype(
-    [("position", "i4"), ("left", "i4"), ("rows", "f4"), ("share", "f4"), ("gain", "f4"), ("depth", "u2"), ("cut", "u1")],
+    [
+        ("position", "i4"),
+        ("left", "i4"),
+        ("rows", "f4"),
+        ("share", "f4"),
+        ("gain", "f4"),
+        ("depth", "u2"),
+        ("cut", "u1"),
+    ],
     align=True,
 )
 # Values of ``position`` for nodes without a split: final ones, and ones that continue in a subtree.
@@ -35,7 +43,11 @@ class Rules:
 
 
 def walk(
-    nodes: np.ndarray, bins: np.ndarray, start: int | np.ndarray = 0, max_depth: int = UNLIMITED_DEPTH, min_split: int = 0
+    nodes: np.ndarray,
+    bins: np.ndarray,
+    start: int | np.ndarray = 0,
+    max_depth: int = UNLIMITED_DEPTH,
+    min_split: int = 0,
 ) -> np.ndarray:
     """The node at which each row stops; limits stop it where a tree grown under them would have ended."""
     node = np.zeros(len(bins), np.intp) + start
@@ -54,7 +66,12 @@ def walk(
 
 
 def count_rows(
-    bins: np.ndarray, rows: np.ndarray, labels: np.ndarray, weights: np.ndarray, slots: np.ndarray, candidates: np.ndarray
+    bins: np.ndarray,
+    rows: np.ndarray,
+    labels: np.ndarray,
+    weights: np.ndarray,
+    slots: np.ndarray,
+    candidates: np.ndarray,
 ) -> np.ndarray:
     """The weight in each (slot, candidate, class, bin), for ``rows`` of ``bins`` that sit in the given slots."""
     per_node = candidates.shape[1] * 2 * BINS
@@ -62,12 +79,18 @@ def count_rows(
     places += (rows * bins.shape[1])[:, None]
     cells = (slots * per_node + labels * BINS)[:, None] + np.arange(0, per_node, 2 * BINS)
     cells += bins.ravel().take(places)
-    counts = np.bincount(cells.ravel(), np.repeat(weights.astype(float), candidates.shape[1]), len(candidates) * per_node)
-    return counts.reshape(*candidates.shape, 2, BINS)
+    cell_weights = np.repeat(weights.astype(float), candidates.shape[1])
+    return np.bincount(cells.ravel(), cell_weights, len(candidates) * per_node).reshape(*candidates.shape, 2, BINS)
 
 
 def grow(
-    rules: Rules, counts: np.ndarray, depth: int, rng: np.random.Generator, count: Counter, max_cells: int, hand_over: int = 0
+    rules: Rules,
+    counts: np.ndarray,
+    depth: int,
+    rng: np.random.Generator,
+    count: Counter,
+    max_cells: int,
+    hand_over: int = 0,
 ) -> np.ndarray:
     """Grow a tree from each root, given the roots' class ``counts``.
 
@@ -127,8 +150,22 @@ def slots_of(opened: np.ndarray, node_count: int) -> np.ndarray:
     return slots
 
 
+def roots_of(nodes: np.ndarray, opened: np.ndarray) -> np.ndarray:
+    """The roots above some nodes of one level. Children lie in the order of their parents."""
+    inner = np.flatnonzero(nodes["position"] >= 0)
+    for _ in range(nodes["depth"][opened[0]]):
+        opened = inner[(opened - nodes["left"][inner[0]]) // 2]
+    return np.unique(opened)
+
+
 def _choose(
-    rules: Rules, nodes: np.ndarray, opened: np.ndarray, tries: int, rng: np.random.Generator, count: Counter, max_cells: int
+    rules: Rules,
+    nodes: np.ndarray,
+    opened: np.ndarray,
+    tries: int,
+    rng: np.random.Generator,
+    count: Counter,
+    max_cells: int,
 ) -> np.ndarray:
     """The best split of each open node among ``tries`` random positions."""
     choices = np.empty(len(opened), _CHOICE)
@@ -146,7 +183,9 @@ def _best_cuts(rules: Rules, histograms: np.ndarray, candidates: np.ndarray, rng
     series, cut = np.divmod(np.flatnonzero((histograms[:, :, 0] + histograms[:, :, 1]) > 0), BINS)
     node, cell, flat = series // tries, series * 2 * BINS + cut, histograms.ravel()
     totals = histograms[:, 0].sum(axis=2)
-    before = (np.repeat(totals, tries, axis=0).cumsum(axis=0) - np.repeat(totals, tries, axis=0)).T
+    # Sums run on through all series, a series being one candidate of one node; earlier ones are taken off.
+    series_totals = np.repeat(totals, tries, axis=0)
+    before = (series_totals.cumsum(axis=0) - series_totals).T
     late_left = flat[cell + BINS].cumsum() - before[1][series]
     left = flat[cell].cumsum() - before[0][series] + late_left
     rows = totals.sum(axis=1)[node]

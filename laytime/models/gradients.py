@@ -57,7 +57,10 @@ def descend(trees: Trees, tree: int, bins: np.ndarray, levels: range, node: np.n
     node = np.zeros(len(bins), np.intp) if node is None else node.copy()
     for level in levels:
         position, cut = trees["position"][tree, 2**level - 1 :], trees["cut"][tree, 2**level - 1 :]
-        goes_right = flat.take(position.take(node) + row_starts) > cut.take(node) if level else bins[:, position[0]] > cut[0]
+        if level:
+            goes_right = flat.take(position.take(node) + row_starts) > cut.take(node)
+        else:
+            goes_right = bins[:, position[0]] > cut[0]
         node += node
         node += goes_right
     return node

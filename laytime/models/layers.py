@@ -1,5 +1,6 @@
 """The arithmetic of a small dense network on one mini-batch. Its weights are views of one flat vector."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -42,14 +43,15 @@ def unflatten(flat: np.ndarray, layers: Sequence[Layer], width: int) -> Weights:
     for shapes in _shapes(layers, width):
         weights.append({})
         for name, shape in shapes.items():
-            stop = start + int(np.prod(shape))
+            stop = start + math.prod(shape)
             weights[-1][name], start = flat[start:stop].reshape(shape), stop
     return weights
 
 
 def initial_weights(layers: Sequence[Layer], width: int, rng: np.random.Generator) -> np.ndarray:
     """Glorot-uniform matrices, zero biases, and normalization that changes nothing."""
-    flat = np.zeros(sum(int(np.prod(shape)) for shapes in _shapes(layers, width) for shape in shapes.values()), np.float32)
+    length = sum(math.prod(shape) for shapes in _shapes(layers, width) for shape in shapes.values())
+    flat = np.zeros(length, np.float32)
     for own in unflatten(flat, layers, width):
         own["matrix"][:] = rng.uniform(-1, 1, own["matrix"].shape) * np.sqrt(6 / sum(own["matrix"].shape))
         if "gain" in own:

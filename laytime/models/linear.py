@@ -16,7 +16,7 @@ from laytime.operators.blocks import Block, cached_blocks, matrix, shard_count,
 
 _MIN_SHARD_ROWS = 20_000
 _MAX_NEWTON_STEPS = 50
-_NEWTON_TOLERANCE = 1e-9
+_NEWTON_TOLERANCE = 1e-11
 
 
 @dataclass(frozen=True)
@@ -30,10 +30,11 @@ class LinearModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``margin`` and ``probability``."""
-        products = f"zip_with(features, array({', '.join(map(double, self.weights))}), (value, weight) -> value * weight)"
+        weights = ", ".join(map(double, self.weights))
+        products = f"zip_with(features, array({weights}), (value, weight) -> value * weight)"
         margin = f"aggregate({products}, {double(self.intercept)}, (sum, product) -> sum + product)"
-        log_odds = f"{double(self.sigmoid_slope)} * margin + {double(self.sigmoid_offset)}"
-        return rows.selectExpr("*", f"{margin} AS margin").selectExpr("*", f"1 / (1 + exp(-({log_odds}))) AS probability")
+        chance = f"1 / (1 + exp(-({double(self.sigmoid_slope)} * margin + {double(self.sigmoid_offset)})))"
+        return rows.selectExpr("*", f"{margin} AS margin").selectExpr("*", f"{chance} AS probability")
 
 
 @dataclass(frozen=True)
@@ -77,28 +78,39 @@ def _sharded(train: DataFrame, size: TrainSize) -> DataFrame:
 def _fit_with(estimator: LinearSVC | LogisticRegression, train: DataFrame, size: TrainSize, cost: float) -> LinearModel:
     """Spark ML penalizes against the mean loss and not its sum, hence the division by the rows."""
     vectors = _sharded(train, size).withColumn("features", array_to_vector("features"))
-    fitted = estimator.setParams(labelCol="delayed", regParam=1 / (cost * size.rows), standardization=False).fit(vectors)
+    estimator.setParams(labelCol="delayed", regParam=1 / (cost * size.rows), standardization=False)
+    fitted = estimator.fit(vectors)
     return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
 
 
 def _pack(batch: pa.RecordBatch) -> Block:
-    return {"design": np.column_stack([matrix(batch["features"]), np.ones(len(batch))]), "labels": batch["delayed"].to_numpy()}
+    design = np.column_stack([matrix(batch["features"]), np.ones(len(batch))])
+    return {"design": design, "labels": batch["delayed"].to_numpy()}
 
 
-def _curvature_and_slope(block: Block, weights: np.ndarray) -> np.ndarray:
-    chance = sigmoid(block["design"] @ weights)
-    weighted = block["design"] * np.sqrt(chance * (1 - chance))[:, None]
-    return np.column_stack([weighted.T @ weighted, (chance - block["labels"]) @ block["design"]])
+def _derivatives(block: Block, weights: np.ndarray) -> np.ndarray:
+    """A block's log loss, then its slope, then its matrix of curvatures, in one vector."""
+    design, labels = block["design"], block["labels"]
+    margin = design @ weights
+    chance = sigmoid(margin)
+    weighted = design * np.sqrt(chance * (1 - chance))[:, None]
+    loss = np.sum(np.logaddexp(0, margin) - labels * margin)
+    return np.concatenate([[loss], (chance - labels) @ design, (weighted.T @ weighted).ravel()])
 
 
 def _newton(blocks: RDD, width: int, cost: float) -> np.ndarray:
-    """The weights followed by the intercept, which is not penalized."""
-    weights, penalty = np.zeros(width + 1), np.append(np.full(width, 1 / cost), 0.0)
+    """The weights followed by the intercept, which is not penalized. A step that overshoots is halved."""
+    penalty = np.append(np.full(width, 1 / cost), 0.0)
+    weights, step, lowest = np.zeros(width + 1), np.zeros(width + 1), np.inf
     for _ in range(_MAX_NEWTON_STEPS):
-        sums = total(blocks.map(partial(_curvature_and_slope, weights=weights)))
-        slope = sums[:, -1] + penalty * weights
-        step = np.linalg.lstsq(sums[:, :-1] + np.diag(penalty), slope)[0]
-        weights = weights - step
-        if step @ slope < _NEWTON_TOLERANCE * max(1.0, sums[-1, -2]):
-            return weights
+        trial = weights - step
+        (loss,), slope, curvature = np.split(total(blocks.map(partial(_derivatives, weights=trial))), [1, width + 2])
+        loss, slope = loss + penalty @ trial**2 / 2, slope + penalty * trial
+        if loss > lowest:
+            step /= 2
+            continue
+        weights, lowest = trial, loss
+        step = np.linalg.lstsq(curvature.reshape(width + 1, -1) + np.diag(penalty), slope)[0]
+        if step @ slope < _NEWTON_TOLERANCE * max(1.0, loss):
+            return weights - step
     raise RuntimeError(f"Logistic regression did not converge in {_MAX_NEWTON_STEPS} steps.")

@@ -7,7 +7,7 @@ or early stopping, which these models depend on.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -23,6 +23,7 @@ from laytime.operators.splits import SEED
 from laytime.sources.documents import read_arrays, read_json, write_arrays, write_json
 
 _MIN_SHARD_ROWS = 3_000
+_STEPS_PER_EPOCH = 100
 _MIN_IMPROVEMENT = 1e-4
 # Adam's decay rates and its guard against division by zero.
 _MOMENTUM_DECAY, _SQUARES_DECAY, _EPSILON = 0.9, 0.999, 1e-7
@@ -48,6 +49,7 @@ class Network:
 
     Training stops ``patience`` epochs after the best validation loss or recall, and keeps that
     epoch's weights. The rate halves after ``rate_patience`` epochs without a clearly lower loss.
+    Without a ``batch_size``, batches grow with the shards, from 16 to 512 rows.
     """
 
     layers: tuple[Layer, ...]
@@ -57,7 +59,7 @@ class Network:
     learning_rate: float = 1e-3
     rate_patience: int | None = 5
     min_rate: float = 1e-7
-    batch_size: int = 64
+    batch_size: int | None = None
     class_weights: tuple[float, float] = (1.0, 1.0)
     seed: int = SEED
 
@@ -70,8 +72,9 @@ class Network:
             rows = train.selectExpr(*columns, "false AS held").union(validation.selectExpr(*columns, "true"))
         size = train_size(train)
         shards = shard_count(train.sparkSession, size.rows, _MIN_SHARD_ROWS)
+        batch_size = self.batch_size or min(512, max(16, size.rows // (shards * _STEPS_PER_EPOCH)))
         with cached_blocks(rows.repartition(shards, "key").sortWithinPartitions("key"), _pack) as blocks:
-            return self._train(blocks, size.width)
+            return replace(self, batch_size=batch_size)._train(blocks, size.width)
 
     def _train(self, blocks: RDD, width: int) -> "NetworkModel":
         weights = initial_weights(self.layers, width, np.random.default_rng(self.seed))

@@ -14,8 +14,8 @@ from laytime.models.boosting import BoostedModel
 from laytime.models.forest import ForestModel
 from laytime.models.network import NetworkModel
 from laytime.operators.encoding import Preprocessor
-from laytime.session import materialize
-from laytime.sources.documents import exists, find, read_json, write_json
+from laytime.session import materialize, run_each
+from laytime.sources.documents import exists, last_finished, read_json, write_json
 
 RELOAD_TOLERANCE = 0.0001
 
@@ -110,8 +110,7 @@ class ModelVersions:
 
     def add(self, bundle: ModelBundle) -> int:
         """Save a bundle as the next version, leaving the earlier ones in place."""
-        saved = find(self.spark, f"{self.folder}/versions/*/metadata.json")
-        version = 1 + max((int(path.split("/")[-2]) for path in saved), default=0)
+        version = 1 + (last_finished(self.spark, f"{self.folder}/versions", "metadata.json") or 0)
         bundle.save(self.spark, f"{self.folder}/versions/{version}")
         return version
 
@@ -142,9 +141,11 @@ def save_verified(bundle: ModelBundle, folder: str, shipments: DataFrame) -> Non
     """Save a bundle, and fail unless each of its models scores all ``shipments`` alike after reloading."""
     spark = shipments.sparkSession
     bundle.save(spark, folder)
-    mismatches = {
-        name: compare_after_reload(bundle, folder, shipments, name).where("NOT passed").count() for name in bundle.models
-    }
+
+    def count_mismatches(name: str) -> int:
+        return compare_after_reload(bundle, folder, shipments, name).where("NOT passed").count()
+
+    mismatches = dict(zip(bundle.models, run_each(spark, count_mismatches, bundle.models)))
     write_json(spark, f"{folder}/reload_check.json", {"mismatches": mismatches})
     if any(mismatches.values()):
         raise RuntimeError(f"Models in {folder} score differently after reloading: {mismatches}")

@@ -1,7 +1,7 @@
 """A study: the split and encoded shipments that its models are trained and compared on."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -33,12 +33,21 @@ class Study:
     recipe: FeatureRecipe
 
     @classmethod
-    def of(cls, shipments: DataFrame, variant: str) -> "Study":
-        """Start a study with the 'standard' or the 'robust' features."""
-        split, recipe = run_together(
-            shipments.sparkSession, lambda: fit_split(shipments), lambda: FeatureRecipe.fit(shipments, variant)
-        )
-        return cls(shipments, split, recipe)
+    def of(
+        cls, shipments: DataFrame, variant: str, *, left_out: Sequence[str] = (), train_medians: bool = False
+    ) -> "Study":
+        """Start a study with the 'standard' or the 'robust' features, except those ``left_out``.
+
+        Gaps are filled from all shipments, or with ``train_medians`` from the train split alone.
+        """
+        if train_medians:
+            split = fit_split(shipments)
+            recipe = FeatureRecipe.fit(split.only(shipments, "train"), variant)
+        else:
+            split, recipe = run_together(
+                shipments.sparkSession, lambda: fit_split(shipments), lambda: FeatureRecipe.fit(shipments, variant)
+            )
+        return cls(shipments, split, replace(recipe, left_out=left_out))
 
     @cached_property
     def preprocessor(self) -> Preprocessor:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16_384
-MAX_SHARD_ROWS = 500_000
+MAX_SHARD_ROWS = 2_000_000
 _FAN_IN = 16
 
 Block = dict[str, Any]

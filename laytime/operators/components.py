@@ -41,4 +41,5 @@ class Components:
     def project(self, rows: DataFrame, count: int) -> DataFrame:
         """Replace ``features`` by their centred projections on the first ``count`` components."""
         means, directions = self.means, self.directions[:, :count]
-        return rows.withColumn("features", over_features(lambda features: (features - means) @ directions, "array<double>"))
+        projections = over_features(lambda features: (features - means) @ directions, "array<double>")
+        return rows.withColumn("features", projections)

@@ -76,10 +76,11 @@ def roc_points(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_first = "tp + fp = late + timely"
     point = "struct(probability AS threshold, fp, tp)"
     origin = "struct(double(NULL) AS threshold, 0L AS fp, 0L AS tp)"
+    points = f"IF({is_first}, array({origin}, {point}), array({point}))"
     return (
         score_curve(cases, keys)
         .where(f"{is_first} OR NOT (late <=> next_late AND timely <=> next_timely)")
-        .selectExpr(*keys, "total_timely", "total_late", f"inline(IF({is_first}, array({origin}, {point}), array({point})))")
+        .selectExpr(*keys, "total_timely", "total_late", f"inline({points})")
         .selectExpr(
             *keys,
             "threshold",
@@ -102,7 +103,8 @@ def lowest_cost_thresholds(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
         "test_late": "holdout = 'test' AND delayed = 1",
         "test_timely": "holdout = 'test' AND delayed = 0",
     }
-    tallies = cases.groupBy(*keys, "probability").agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in classes.items()))
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in classes.items())
+    tallies = cases.groupBy(*keys, "probability").agg(*counts)
     choice = f"""struct(
         {MISS_COST} * (total_val_late - running_val_late) + {FALSE_ALARM_COST} * running_val_timely AS val_cost,
         probability AS threshold,
@@ -162,7 +164,9 @@ def _binned_curve(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _certified(cases: DataFrame, keys: Sequence[str], aggregates: list[str], error: str, max_error: float) -> DataFrame:
     """Aggregate the binned curve; redo on the exact curve the groups whose ``error`` bound is too wide."""
-    estimates = materialize(_binned_curve(cases, keys).groupBy(*keys).agg(*map(F.expr, [*aggregates, f"{error} AS error"])))
+    estimates = materialize(
+        _binned_curve(cases, keys).groupBy(*keys).agg(*map(F.expr, [*aggregates, f"{error} AS error"]))
+    )
     close = estimates.where(f"error <= {max_error}D").drop("error")
     doubtful = estimates.where(f"error > {max_error}D").select(*keys, "error")
     if doubtful.isEmpty():

@@ -79,8 +79,9 @@ class Encoder:
         centres = ", ".join(map(double, self.centres.values()))
         scales = ", ".join(double(self.scales[name]) for name in self.centres)
         scaled = f"IF({is_finite('value')}, (value - array({centres})[at]) / array({scales})[at], 0D)"
-        indicators = [_indicators(name, values) for name, values in self.levels.items() if values]
-        return f"concat({', '.join([f'transform(array({numbers}), (value, at) -> {scaled})', *indicators])}) AS features"
+        pieces = [f"transform(array({numbers}), (value, at) -> {scaled})"]
+        pieces += [_indicators(name, values) for name, values in self.levels.items() if values]
+        return f"concat({', '.join(pieces)}) AS features"
 
 
 def _indicators(name: str, values: list[str]) -> str:

@@ -171,9 +171,10 @@ def score_histogram(cases: DataFrame, keys: Sequence[str], bins: int = 30) -> Da
         .agg(F.expr("min(probability) AS low"), F.expr("max(probability) AS high"))
         .selectExpr(*keys, "IF(low = high, low - 0.5D, low) AS lo", "IF(low = high, high + 0.5D, high) AS hi")
     )
+    own_bin = f"least({bins - 1}, int((probability - lo) / (hi - lo) * {bins}))"
     return (
         join_summary(tallies, ranges, keys, spread_by="probability")
-        .groupBy(*keys, "lo", "hi", F.expr(f"least({bins - 1}, int((probability - lo) / (hi - lo) * {bins})) AS filled"), "delayed")
+        .groupBy(*keys, "lo", "hi", F.expr(f"{own_bin} AS filled"), "delayed")
         .agg(F.expr("sum(count) AS count"))
         .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
         .groupBy(*keys, "bin")

@@ -1,6 +1,6 @@
 """Per-group steps that stay parallel when one group holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +33,31 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: s
     return salted.join(asked_for, [*keys, "salt"], "left").drop("salt")
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left-join a one-row-per-group ``summary``: by broadcast if it proves small, else as in ``look_up``."""
+def summary_joiner(summary: DataFrame, keys: Sequence[str], spread_by: str) -> Callable[[DataFrame], DataFrame]:
+    """A left join to a one-row-per-group ``summary``: by broadcast if it proves small, else as in ``look_up``."""
     head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
-        return look_up(rows, summary, keys, spread_by)
-    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, summary.schema)), list(keys), "left")
+        return lambda rows: look_up(rows, summary, keys, spread_by)
+    small = summary.sparkSession.createDataFrame(head, summary.schema)
+    return lambda rows: rows.join(F.broadcast(small), list(keys), "left")
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Apply a ``summary_joiner`` once."""
+    return summary_joiner(summary, keys, spread_by)(rows)
+
+
+def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Ahead of a join on a numeric key, thin a large ``table`` out at the scan if ``rows`` has few keys.
+
+    The keys' range lets the scan skip files, and what it reads is filtered without a shuffle.
+    """
+    wanted = rows.select(key).dropna().distinct().limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if wanted.num_rows > MAX_BROADCAST_ROWS:
+        return table
+    keys = wanted[key].to_pylist()
+    in_range = table.where(F.col(key).between(min(keys, default=None), max(keys, default=None)))
+    return in_range.join(F.broadcast(table.sparkSession.createDataFrame(wanted)), key, "left_semi")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: str) -> DataFrame:
@@ -89,4 +108,5 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     tallies = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
     lower = f"min(IF(2 * running_count >= total_count, {value}, NULL))"
     upper = f"min(IF(2 * running_count > total_count, {value}, NULL))"
-    return running_totals(tallies, keys, value, ["count"]).groupBy(*keys).agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
+    ordered = running_totals(tallies, keys, value, ["count"])
+    return ordered.groupBy(*keys).agg(F.expr(f"({lower} + {upper}) / 2 AS median"))

@@ -19,14 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laytime.operators.blocks import matrix, over_features
-from laytime.operators.groups import join_summary
-from laytime.session import materialize
+from laytime.operators.groups import summary_joiner
+from laytime.session import materialize, run_together
 
 _MATCHES = "shipment_id bigint, neighbour_id bigint, distance double"
-_CALIBRATION_QUERIES = 256
+_GROUP = ("cell", "part", "copy")
+_CALIBRATION_QUERIES = 300
 _ROWS_PER_TASK = 200_000
 _DISTANCES_AT_ONCE = 250_000
 
+# Adds to rows the array ``cells`` of their closest cells, nearest first, given how many.
 Router = Callable[[DataFrame, int], DataFrame]
 
 
@@ -35,7 +37,7 @@ class SearchSettings:
     """The recall to reach, and the most that is broadcast or compared within one group."""
 
     target_recall: float = 0.9
-    refinements: int = 2
+    refinements: int = 1
     max_cell_rows: int = 2_048
     max_broadcast_cells: int = 16_384
     max_group_rows: int = 16_384
@@ -55,8 +57,8 @@ class NeighbourIndex:
     def build(cls, points: DataFrame, k: int, settings: SearchSettings = SearchSettings()) -> "NeighbourIndex":
         """Index at least one point for searches of ``k`` neighbours."""
         # Ties go to the lowest ids, so of many equal points only the first k + 1 can ever be returned.
-        copy = "row_number() OVER (PARTITION BY xxhash64(features) ORDER BY shipment_id) AS copy"
-        points = materialize(points.selectExpr("shipment_id", "features", copy).where(f"copy <= {k + 1}").drop("copy"))
+        twin = "row_number() OVER (PARTITION BY xxhash64(features) ORDER BY shipment_id) AS twin"
+        points = materialize(points.selectExpr("shipment_id", "features", twin).where(f"twin <= {k + 1}").drop("twin"))
         count, first_id = points.selectExpr("count(*)", "min(shipment_id)").first()
         if not count:
             raise ValueError("There are no points to search.")
@@ -66,52 +68,46 @@ class NeighbourIndex:
         centres = points.where(f"pmod(xxhash64(shipment_id, {count}), {cell_rows}) = 0 OR shipment_id = {first_id}")
         for _ in range(settings.refinements):
             centres = _centres(_assign(points, _router(centres, settings)))
-        centres = materialize(centres)
         members = materialize(_assign(points, _router(centres, settings)))
 
-        occupied = centres.join(members.selectExpr("cell AS shipment_id").distinct(), "shipment_id")
-        route = _router(occupied, settings)
-        return cls(members, route, _probes_needed(members, route, k, settings.target_recall), k, settings)
+        route = _router(_centres(members), settings)
+        sample = points.where(f"pmod(xxhash64(shipment_id, 'sample'), {max(1, count // _CALIBRATION_QUERIES)}) = 0")
+        # No cell is empty, so k + 1 of them always hold enough points.
+        probes = max(k + 1, _probes_needed(members, route, sample, k, settings.target_recall))
+        return cls(members, route, probes, k, settings)
 
     def search(self, queries: DataFrame, *, exclude_self: bool = False) -> DataFrame:
         """``rank``, ``neighbour_id`` and ``distance`` of each query's neighbours; ties go to the lower id."""
+        spark, wanted = queries.sparkSession, self.k + exclude_self
         routed = materialize(self.route(queries.select("shipment_id", "features"), self.probes))
         # The aliases tell these columns from the members', which may descend from the same rows.
         visits = routed.selectExpr("shipment_id AS shipment_id", "features AS features", "explode(cells) AS cell")
+        sides, query_count = run_together(spark, lambda: self._grouped(visits), routed.count)
+        tasks = max(spark.sparkContext.defaultParallelism, query_count * self.probes // _ROWS_PER_TASK)
 
-        # A crowded cell is cut into parts and a popular one is copied, so every group stays bounded.
+        def match(asking: pa.Table, offered: pa.Table) -> pa.Table:
+            return pa.table(_matches(asking, offered, wanted))
+
+        left, right = (side.repartition(tasks, *_GROUP).groupBy(*_GROUP) for side in sides)
+        matches = left.cogroup(right).applyInArrow(match, _MATCHES)
+        return _closest(matches.where("shipment_id != neighbour_id") if exclude_self else matches, self.k)
+
+    def _grouped(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Visits and members in bounded groups: a crowded cell is cut into parts, a popular one copied."""
         limit = self.settings.max_group_rows
         load = visits.selectExpr("cell", "true AS visit").union(self.members.selectExpr("cell", "false"))
-        layout = materialize(
-            load.groupBy("cell").agg(
-                F.expr(f"ceil(count_if(NOT visit) / {limit}) AS parts"),
-                F.expr(f"ceil(count_if(visit) / {limit}) AS copies"),
-            )
-        )
-        asking = join_summary(visits, layout, ["cell"], "shipment_id").selectExpr(
-            "cell", "explode(sequence(0, parts - 1)) AS part", "pmod(xxhash64(shipment_id), copies) AS copy", "shipment_id", "features"
+        layout = load.groupBy("cell").agg(
+            F.expr(f"ceil(count_if(NOT visit) / {limit}) AS parts"),
+            F.expr(f"ceil(count_if(visit) / {limit}) AS copies"),
         )
-        offered = (
-            join_summary(self.members, layout, ["cell"], "shipment_id")
-            .where("copies > 0")
-            .selectExpr("cell", "pmod(xxhash64(shipment_id), parts) AS part", "explode(sequence(0, copies - 1)) AS copy", "shipment_id", "features")
+        with_layout, row = summary_joiner(layout, ["cell"], spread_by="shipment_id"), ("shipment_id", "features")
+        asking = with_layout(visits).selectExpr(
+            "cell", "explode(sequence(0, parts - 1)) AS part", "pmod(xxhash64(shipment_id), copies) AS copy", *row
         )
-
-        wanted = self.k + exclude_self
-
-        def match(asked: pa.Table, found: pa.Table) -> pa.Table:
-            return pa.table(_matches(asked, found, wanted))
-
-        group = ("cell", "part", "copy")
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, routed.count() * self.probes // _ROWS_PER_TASK)
-        matches = (
-            asking.repartition(tasks, *group)
-            .groupBy(*group)
-            .cogroup(offered.repartition(tasks, *group).groupBy(*group))
-            .applyInArrow(match, _MATCHES)
+        visited = with_layout(self.members).where("copies > 0")
+        return asking, visited.selectExpr(
+            "cell", "pmod(xxhash64(shipment_id), parts) AS part", "explode(sequence(0, copies - 1)) AS copy", *row
         )
-        return _closest(matches.where("shipment_id != neighbour_id") if exclude_self else matches, self.k)
 
 
 def _closest(matches: DataFrame, k: int) -> DataFrame:
@@ -119,51 +115,54 @@ def _closest(matches: DataFrame, k: int) -> DataFrame:
     return matches.selectExpr("shipment_id", rank, "neighbour_id", "distance").where(f"rank <= {k}")
 
 
-def _nearest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of each query's ``k`` nearest points, and their distances.
+def _shortlists(queries: np.ndarray, points: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Runs of (query, point) pairs that include each query's ``k`` nearest points and few others.
 
-    A matrix product shortlists the points, with room for its rounding error; the shortlist is then
-    measured directly, so a query's answer does not depend on the queries beside it.
+    They come from a single-precision matrix product, with room for its rounding error. A pair on
+    which it overflows is kept.
     """
-    k, middle = min(k, len(points)), np.median(points[:64], axis=0)
+    middle, lanes = np.median(points[:64], axis=0), min(len(points), max(128, 8 * k))
     offsets = (points - middle).astype(np.float32)
     half_norms = np.einsum("ij,ij->i", offsets, offsets) / 2
-    lanes = min(len(points), max(128, 8 * k))
-    found_ids, found_distances = [], []
-    for chunk in np.array_split(queries, min(len(queries), 1 + len(queries) * len(points) // _DISTANCES_AT_ONCE)):
-        centred = (chunk - middle).astype(np.float32)
+    step = max(1, _DISTANCES_AT_ONCE // len(points))
+    for start in range(0, len(queries), step):
+        centred = (queries[start : start + step] - middle).astype(np.float32)
         rough = centred @ offsets.T
         np.subtract(half_norms, rough, out=rough)
         # The k-th smallest of some groups' minima is cheap to find, and no less than the k-th of all.
-        minima = rough[:, : len(points) // lanes * lanes].reshape(len(chunk), -1, lanes).min(axis=1)
+        minima = rough[:, : len(points) // lanes * lanes].reshape(len(centred), -1, lanes).min(axis=1)
         reach = np.partition(minima, k - 1, axis=1)[:, k - 1]
         reach += 1e-4 * (np.abs(reach) + np.einsum("ij,ij->i", centred, centred))
         query, point = np.divmod(np.flatnonzero(~(rough > reach[:, None])), len(points))
-        gaps = chunk.take(query, axis=0)
-        gaps -= points.take(point, axis=0)
-        distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
-        order = np.lexsort((ids[point], distance, query))
-        best = order[query.searchsorted(np.arange(len(chunk)))[:, None] + np.arange(k)]
-        found_ids.append(ids[point[best]])
-        found_distances.append(distance[best])
+        yield start + query, point
+
+
+def _nearest(queries: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each query's ``k`` nearest points, and their distances, measured directly."""
+    k, found_ids, found_distances = min(k, len(points)), [], []
+    with np.errstate(over="ignore", invalid="ignore"):
+        for query, point in _shortlists(queries, points, k):
+            gaps = queries.take(query, axis=0)
+            gaps -= points.take(point, axis=0)
+            distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1))
+            order = np.lexsort((ids[point], distance, query))
+            best = order[np.flatnonzero(np.diff(query, prepend=-1))[:, None] + np.arange(k)]
+            found_ids.append(ids[point[best]])
+            found_distances.append(distance[best])
     return np.concatenate(found_ids), np.concatenate(found_distances)
 
 
 def _matches(queries: pa.Table, points: pa.Table | pa.RecordBatch, k: int) -> dict[str, np.ndarray]:
+    asking, ids, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     if queries.num_rows and points.num_rows:
-        ids, distances = _nearest(matrix(queries["features"]), matrix(points["features"]), points["shipment_id"].to_numpy(), k)
+        point_ids = points["shipment_id"].to_numpy()
+        ids, distances = _nearest(matrix(queries["features"]), matrix(points["features"]), point_ids, k)
         asking = np.repeat(queries["shipment_id"].to_numpy(), ids.shape[1])
-    else:
-        asking, ids, distances = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     return {"shipment_id": asking, "neighbour_id": ids.ravel(), "distance": distances.ravel()}
 
 
 def _router(centres: DataFrame, settings: SearchSettings) -> Router:
-    """A function that adds to rows their closest ``cells``, nearest first.
-
-    Centres are broadcast while they are few. Beyond that, finding the closest centres is itself a
-    neighbour search, and they get an index of their own.
-    """
+    """Centres are broadcast while they are few. Beyond that they get an index of their own."""
     head = centres.limit(settings.max_broadcast_cells + 1).toArrow()
     if head.num_rows > settings.max_broadcast_cells:
 
@@ -193,29 +192,27 @@ def _centres(members: DataFrame) -> DataFrame:
     return members.groupBy(F.expr("cell AS shipment_id")).agg(mean.alias("features"))
 
 
-def _probes_needed(members: DataFrame, route: Router, k: int, target_recall: float) -> int:
-    """How many cells hold the target share of the true neighbours of a sample of the points."""
-    spark = members.sparkSession
-    sample = members.orderBy(F.expr("xxhash64(shipment_id, 1)")).limit(_CALIBRATION_QUERIES).drop("cell").toArrow()
+def _probes_needed(members: DataFrame, route: Router, sample: DataFrame, k: int, target_recall: float) -> int:
+    """How many cells hold the target share of the true neighbours of a few hundred of the points."""
+    spark, queries = members.sparkSession, sample.toArrow()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(_matches(sample, batch, k + 1))
+            yield pa.record_batch(_matches(queries, batch, k + 1))
+
+    def places_within(depth: int) -> dict[tuple[int, int], int]:
+        routed = route(spark.createDataFrame(queries), depth).select("shipment_id", "cells").collect()
+        return {(query, cell): place for query, cells in routed for place, cell in enumerate(cells, start=1)}
 
     # Points stand in under their cell's id here. The first match of a sampled point is itself.
     by_cell = members.selectExpr("cell AS shipment_id", "features")
-    truth = _closest(by_cell.mapInArrow(scan, _MATCHES), k + 1).where("rank > 1").collect()
-    queries, depth = spark.createDataFrame(sample), 256
+    exact, depth = _closest(by_cell.mapInArrow(scan, _MATCHES), k + 1).where("rank > 1"), 256
+    truth, places = run_together(spark, exact.collect, lambda: places_within(depth))
     while truth:
-        places = {
-            (row.shipment_id, cell): place
-            for row in route(queries, depth).select("shipment_id", "cells").collect()
-            for place, cell in enumerate(row.cells, start=1)
-        }
         needed = sorted(places.get((row.shipment_id, row.neighbour_id), math.inf) for row in truth)
         probes = needed[math.ceil(target_recall * len(needed)) - 1]
         if probes <= depth:
-            # No cell is empty, so k + 1 of them always hold enough points.
-            return max(probes, k + 1)
+            return probes
         depth *= 4
-    return k + 1
+        places = places_within(depth)
+    return 1

@@ -10,7 +10,9 @@ from laytime.session import materialize, run_together
 from laytime.sources.tables import small_table
 
 NEIGHBOURS = 5
-_SYNTHETIC = "shipment_id bigint, base_id bigint, neighbour_id bigint, fraction double, delayed int, features array<double>"
+_SYNTHETIC = (
+    "shipment_id bigint, base_id bigint, neighbour_id bigint, fraction double, delayed int, features array<double>"
+)
 
 
 def minority_rows(train: DataFrame, on_time: int, delayed: int) -> DataFrame:

@@ -83,7 +83,8 @@ def approximate_quartiles(table: DataFrame, columns: Sequence[str], rank_error:
     return small_table(
         table.sparkSession,
         rows,
-        "column_name string, value_count bigint, min_value double, q25 double, median double, q75 double, max_value double",
+        "column_name string, value_count bigint, "
+        "min_value double, q25 double, median double, q75 double, max_value double",
     )
 
 
@@ -102,7 +103,8 @@ def box_statistics(shipments: DataFrame, columns: Sequence[str]) -> DataFrame:
                 greatest(max({value}) FILTER (WHERE {value} <= {high_fence}), {double(q75)}) AS whisker_high,
                 count_if({value} NOT BETWEEN {low_fence} AND {high_fence}) AS outliers)"""
         )
-    return shipments.selectExpr(f"array({', '.join(boxes)}) AS boxes").selectExpr("inline(boxes)").where("value_count > 0")
+    all_boxes = shipments.selectExpr(f"array({', '.join(boxes)}) AS boxes")
+    return all_boxes.selectExpr("inline(boxes)").where("value_count > 0")
 
 
 def delay_crosstab(shipments: DataFrame, field: str) -> DataFrame:

@@ -65,7 +65,8 @@ def what_if_rule_risk(shipments: DataFrame, scenarios: DataFrame) -> DataFrame:
     The rule sees only which of its eleven conditions hold, so one scan reduces any number of
     shipments to at most 2,048 counted patterns, and the scenarios are applied to those.
     """
-    patterns = without_non_finite(shipments).groupBy(*(F.expr(f"{holds(name)} AS {name}") for name in CONDITIONS)).count()
+    outcomes = [F.expr(f"{holds(name)} AS {name}") for name in CONDITIONS]
+    patterns = without_non_finite(shipments).groupBy(*outcomes).count()
     overrides = without_non_finite(
         derive(scenarios, {f"sets_{name}": f"{name} IS NOT NULL" for name in SCENARIO_FIELDS})
     ).withColumn("patterns", patterns.agg(F.expr("collect_list(struct(*))")).scalar())
@@ -78,7 +79,9 @@ def what_if_rule_risk(shipments: DataFrame, scenarios: DataFrame) -> DataFrame:
     ]
     return (
         overrides.selectExpr("*", "explode(patterns) AS pattern")
-        .selectExpr("scenario_name", "pattern.count", f"{rule_pct(met=before)} AS before", f"{rule_pct(met=after)} AS after")
+        .selectExpr(
+            "scenario_name", "pattern.count", f"{rule_pct(met=before)} AS before", f"{rule_pct(met=after)} AS after"
+        )
         .groupBy("scenario_name")
         .agg(
             F.expr("sum(count) AS shipments"),

@@ -47,15 +47,19 @@ class Split:
     def assign(self, shipments: DataFrame) -> DataFrame:
         """The labelled shipments with their ``split``. This compares row by row and shuffles nothing."""
 
-        def reaches(name: str) -> str:
-            on_time, delayed = (
-                "named_struct('draw', '{}', 'id', {}L)".format(*self.starts.get((name, label), ("", 0)))
-                for label in (0, 1)
-            )
-            return f"named_struct('draw', {_draw(self.seed)}, 'id', shipment_id) >= IF(delayed = 1, {delayed}, {on_time})"
-
-        split = f"CASE WHEN {reaches('train')} THEN 'train' WHEN {reaches('validation')} THEN 'validation' ELSE 'test' END"
-        return shipments.where(LABELLED).selectExpr("*", f"{split} AS split")
+        def place(draw: str, shipment_id: str) -> str:
+            return f"named_struct('draw', {draw}, 'id', {shipment_id})"
+
+        def start(name: str, label: int) -> str:
+            draw, shipment_id = self.starts.get((name, label), ("", 0))
+            return place(f"'{draw}'", f"{shipment_id}L")
+
+        own = place(_draw(self.seed), "shipment_id")
+        cases = " ".join(
+            f"WHEN {own} >= IF(delayed = 1, {start(name, 1)}, {start(name, 0)}) THEN '{name}'"
+            for name in ("train", "validation")
+        )
+        return shipments.where(LABELLED).selectExpr("*", f"CASE {cases} ELSE 'test' END AS split")
 
     def only(self, shipments: DataFrame, name: str) -> DataFrame:
         """The shipments of one split."""

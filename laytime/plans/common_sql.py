@@ -63,7 +63,7 @@ RISK_LEVEL = """CASE WHEN probability < 0.3 THEN 'LOW' WHEN probability < 0.5 TH
                      WHEN probability < 0.7 THEN 'HIGH' ELSE 'CRITICAL' END"""
 
 _DOUBLES = [name for name, kind in FIELD_TYPES.items() if kind == "double"]
-FINITE_SHIPMENTS = f"(SELECT * REPLACE ({each('CASE WHEN isfinite({0}) THEN {0} END AS {0}', _DOUBLES)}) FROM shipments)"
+FINITE_SHIPMENTS = f"(SELECT * REPLACE ({each('IF(isfinite({0}), {0}, NULL) AS {0}', _DOUBLES)}) FROM shipments)"
 
 LATEST_SCORES = """(
     SELECT * FROM served_scores

@@ -72,10 +72,11 @@ def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_test_metrics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank the models by test F1, with their confusion counts, rates and AUC, and write that as CSV."""
     families = read_table(spark, data_dir, "model_registry").select("model_name", "family")
+    rank = "row_number() OVER (ORDER BY f1 DESC, model_name) AS rank"
     ranked = (
         curves.evaluate(_cases(spark, data_dir, "test"), _MODEL)
         .join(families, "model_name", "left")
-        .selectExpr("model_name", "family", "row_number() OVER (ORDER BY f1 DESC, model_name) AS rank", *COUNTS, *RATES, "auc")
+        .selectExpr("model_name", "family", rank, *COUNTS, *RATES, "auc")
     )
     return write_report(ranked, f"{output_dir or fresh_folder(spark, 'metrics')}/model_comparison", "rank")
 
@@ -161,7 +162,8 @@ def network_fallback_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_best_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Calibrate all models, publish the best one's metadata, and return it as read back from the document."""
     calibrated = curves.calibrate(_cases(spark, data_dir, "validation"), _MODEL)
-    ranking = sorted(collect_at_most(calibrated, MAX_PUBLISHED_MODELS, "models"), key=lambda row: (-row.f1, row.model_name))
+    ranking = collect_at_most(calibrated, MAX_PUBLISHED_MODELS, "models")
+    ranking.sort(key=lambda row: (-row.f1, row.model_name))
     document = {"project_info": metadata.project_info(), "model_comparison": metadata.comparison_entry(ranking)}
     if ranking:
         best, test_cases = ranking[0], _cases(spark, data_dir, "test")

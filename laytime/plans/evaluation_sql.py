@@ -66,11 +66,14 @@ FROM chosen LEFT JOIN {_TEST} USING (model_name) GROUP BY model_name, threshold,
 
 SCORE_HISTOGRAM = f"""
 WITH bins AS (
-    SELECT model_name, IF(low = high, low - 0.5, low) AS lo, IF(low = high, high + 0.5, high) AS hi, unnest(range(30))::INT AS bin
+    SELECT model_name, IF(low = high, low - 0.5, low) AS lo, IF(low = high, high + 0.5, high) AS hi,
+           unnest(range(30))::INT AS bin
     FROM (SELECT model_name, min(probability) AS low, max(probability) AS high FROM {_TEST} GROUP BY model_name))
 SELECT model_name, bin, lo + bin * (hi - lo) / 30 AS bin_low, lo + (bin + 1) * (hi - lo) / 30 AS bin_high,
-       count(*) FILTER (inside AND delayed = 0) AS on_time_cases, count(*) FILTER (inside AND delayed = 1) AS delayed_cases
-FROM (SELECT *, least(29, floor((probability - lo) / (hi - lo) * 30)) = bin AS inside FROM bins JOIN {_TEST} USING (model_name))
+       count(*) FILTER (inside AND delayed = 0) AS on_time_cases,
+       count(*) FILTER (inside AND delayed = 1) AS delayed_cases
+FROM (SELECT *, least(29, floor((probability - lo) / (hi - lo) * 30)) = bin AS inside
+      FROM bins JOIN {_TEST} USING (model_name))
 GROUP BY model_name, bin, lo, hi
 """
 
@@ -82,7 +85,8 @@ FROM {measured(_TEST, "model_name", "probability > 0.5")} LEFT JOIN model_regist
 
 CONFUSION_MATRIX = f"""
 WITH m AS {_AT_DEFAULT}
-SELECT model_name, 'On Time' AS actual, 'On Time' AS predicted, tn AS cases, {safe("tn", "tn + fp")} AS share_of_actual FROM m
+SELECT model_name, 'On Time' AS actual, 'On Time' AS predicted, tn AS cases, {safe("tn", "tn + fp")} AS share_of_actual
+FROM m
 UNION ALL SELECT model_name, 'On Time', 'Delayed', fp, {safe("fp", "tn + fp")} FROM m
 UNION ALL SELECT model_name, 'Delayed', 'On Time', fn, {safe("fn", "tp + fn")} FROM m
 UNION ALL SELECT model_name, 'Delayed', 'Delayed', tp, recall FROM m
@@ -92,12 +96,15 @@ PER_CLASS_REPORT = f"""
 WITH m AS {_AT_DEFAULT},
 classes AS (
     SELECT model_name, entry, {PRECISION} AS precision, {RECALL} AS recall, {F1} AS f1, tp + fn AS support
-    FROM (SELECT model_name, 'Delayed' AS entry, tp, fp, fn FROM m UNION ALL SELECT model_name, 'On Time', tn, fn, fp FROM m))
+    FROM (SELECT model_name, 'Delayed' AS entry, tp, fp, fn FROM m
+          UNION ALL SELECT model_name, 'On Time', tn, fn, fp FROM m))
 SELECT * FROM classes
 UNION ALL SELECT model_name, 'accuracy', NULL, NULL, accuracy, cases FROM m
-UNION ALL SELECT model_name, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes GROUP BY model_name
+UNION ALL SELECT model_name, 'macro avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT FROM classes
+GROUP BY model_name
 UNION ALL
-SELECT model_name, 'weighted avg', {each("sum({0} * support) / sum(support)", ["precision", "recall", "f1"])}, sum(support)::BIGINT
+SELECT model_name, 'weighted avg', {each("sum({0} * support) / sum(support)", ["precision", "recall", "f1"])},
+       sum(support)::BIGINT
 FROM classes GROUP BY model_name
 """
 
@@ -122,7 +129,8 @@ FROM (SELECT model_name, unnest(['recall', 'f1', 'auc']) AS metric, unnest([reca
 """
 
 AUTOMATION_TRADEOFF = f"""
-SELECT model_name, cutoff_pct, count(*) FILTER (automatic) AS automatic_cases, count(*) FILTER (NOT automatic) AS manual_cases,
+SELECT model_name, cutoff_pct, count(*) FILTER (automatic) AS automatic_cases,
+       count(*) FILTER (NOT automatic) AS manual_cases,
        avg(((probability > 0.5) = (delayed = 1))::INT) FILTER (automatic) AS automatic_accuracy,
        count(*) FILTER (automatic AND delayed = 1 AND probability <= 0.5) AS automatic_missed
 FROM (SELECT *, greatest(probability, 1 - probability) >= cutoff_pct / 100 AS automatic
@@ -147,7 +155,8 @@ aligned AS (
     GROUP BY shipment_id HAVING count(*) = 4),
 combined AS (
     SELECT *, ({each("{0}", _MEMBERS, " + ")}) / 4 AS plain, {each("({0} > 0.5)::INT", _MEMBERS, " + ")} AS votes,
-           coalesce(({each("w_{0} * {0}", _MEMBERS, " + ")}) / nullif({each("w_{0}", _MEMBERS, " + ")}, 0), plain) AS weighted
+           coalesce(({each("w_{0} * {0}", _MEMBERS, " + ")}) / nullif({each("w_{0}", _MEMBERS, " + ")}, 0),
+                    plain) AS weighted
     FROM aligned),
 candidates AS (
     SELECT shipment_id, unnest(range(7)) AS place,
@@ -172,7 +181,8 @@ FROM {measured("labelled", "candidate, family", "is_delayed")} WHERE family = 'E
 """
 
 MODEL_SELECTION = f"""{_CANDIDATES}
-SELECT candidate, family, cases, tp, fp, fn, f1, (row_number() OVER (ORDER BY f1 DESC, place))::INT AS rank, rank = 1 AS selected
+SELECT candidate, family, cases, tp, fp, fn, f1, (row_number() OVER (ORDER BY f1 DESC, place))::INT AS rank,
+       rank = 1 AS selected
 FROM {measured("labelled", "candidate, family, place", "is_delayed")}
 """
 

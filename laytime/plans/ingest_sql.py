@@ -29,7 +29,8 @@ def _json_value(value: str, kind: str) -> str:
         return f"CASE WHEN json_type({value}) = 'VARCHAR' THEN json_extract_string({value}, '$') END"
     number = f"TRY_CAST(json_extract_string({value}, '$') AS DOUBLE)"
     fits = f"{number} = floor({number})" if kind == "int" else f"isfinite({number})"
-    return f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND {fits} THEN TRY_CAST({number} AS {kind}) END"
+    is_number = f"json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    return f"CASE WHEN {is_number} AND {fits} THEN TRY_CAST({number} AS {kind}) END"
 
 
 def _member(path: str, kind: str) -> str:
@@ -47,6 +48,9 @@ FROM shipments
 """
 
 _CELL = '("([^"]|"")*"|[^",][^,]*|),'
+_TYPED_CELLS = ", ".join(
+    f"{_typed(f'cells[{at}]', kind)} AS {name}" for at, (name, kind) in enumerate(SHIPMENT_TYPES.items(), start=1)
+)
 PARSED_CSV_LINES = f"""
 WITH cut AS (
     SELECT line_id, file_name,
@@ -56,11 +60,11 @@ WITH cut AS (
     FROM shipment_csv_lines
     WHERE line != '' AND NOT starts_with(line, 'shipment_id,')),
 typed AS (
-    SELECT *, {", ".join(f"{_typed(f'cells[{at}]', kind)} AS {name}" for at, (name, kind) in enumerate(SHIPMENT_TYPES.items(), 1))}
-    FROM cut),
+    SELECT *, {_TYPED_CELLS} FROM cut),
 checked AS (
     SELECT *, CASE WHEN NOT shaped THEN 'bad_shape'
-                   WHEN shipment_id IS NULL OR list_count(cells) != {each("({0} IS NOT NULL)::INT", SHIPMENT_TYPES, " + ")}
+                   WHEN shipment_id IS NULL OR list_count(cells) !=
+                       {each("({0} IS NOT NULL)::INT", SHIPMENT_TYPES, " + ")}
                         THEN 'bad_value'
                    ELSE 'ok' END AS status
     FROM typed)
@@ -72,7 +76,7 @@ WITH winners AS (
     SELECT * FROM ({PARSED_CSV_LINES}) WHERE status = 'ok'
     QUALIFY row_number() OVER (PARTITION BY shipment_id ORDER BY line_id DESC) = 1)
 SELECT {each("{0}", SHIPMENT_TYPES)},
-       CASE WHEN shipment_id IN (SELECT shipment_id FROM shipments) THEN 'updated' ELSE 'inserted' END AS action, line_id
+       IF(shipment_id IN (SELECT shipment_id FROM shipments), 'updated', 'inserted') AS action, line_id
 FROM winners
 UNION ALL
 SELECT *, 'kept', NULL FROM shipments WHERE shipment_id NOT IN (SELECT shipment_id FROM winners)
@@ -93,9 +97,11 @@ members AS (
     SELECT *, list_reverse(json_keys(document)) AS names, list_reverse(json_extract(document, '$.*')) AS contents
     FROM bodies),
 picked AS (
-    SELECT request_id, document, names, {each("contents[list_position(names, '{0}')] AS raw_{0}", FIELDS)} FROM members),
+    SELECT request_id, document, names, {each("contents[list_position(names, '{0}')] AS raw_{0}", FIELDS)}
+    FROM members),
 typed AS (
-    SELECT *, {", ".join(f"{_json_value(f'raw_{name}', kind)} AS {name}" for name, kind in FIELD_TYPES.items())} FROM picked),
+    SELECT *, {", ".join(f"{_json_value(f'raw_{name}', kind)} AS {name}" for name, kind in FIELD_TYPES.items())}
+    FROM picked),
 checked AS (
     SELECT *, CASE WHEN document IS NULL THEN 'malformed'
                    WHEN NOT list_has_all(names, [{each("'{0}'", FIELDS)}]) THEN 'missing_field'
@@ -118,9 +124,10 @@ checked AS (
 SELECT post_id, status, bad_field, {each(_IF_OK, FIELDS)} FROM checked
 """
 
+_CATEGORY_CELL = "SELECT shipment_id, '{0}' AS field_name, {0} AS field_value FROM shipments"
 DOMAIN_VIOLATIONS = f"""
 SELECT *, count(*) OVER (PARTITION BY field_name, field_value) AS value_rows
-FROM ({each("SELECT shipment_id, '{0}' AS field_name, {0} AS field_value FROM shipments", CATEGORY_FIELDS, " UNION ALL ")}) v
+FROM ({each(_CATEGORY_CELL, CATEGORY_FIELDS, " UNION ALL ")}) v
 WHERE field_value IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM field_options o WHERE o.field_name = v.field_name AND o.option_value = v.field_value)
 """

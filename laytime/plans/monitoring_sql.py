@@ -41,7 +41,8 @@ FROM {LATEST_SCORES} WHERE probability >= threshold
 
 SHIPPER_TOP_RISKS = f"""
 SELECT shipper_id, (row_number() OVER (PARTITION BY shipper_id ORDER BY probability DESC, shipment_id))::INT AS rank,
-       shipment_id, probability, {RISK_LEVEL} AS risk_level, count(*) OVER (PARTITION BY shipper_id) AS at_risk_shipments
+       shipment_id, probability, {RISK_LEVEL} AS risk_level,
+       count(*) OVER (PARTITION BY shipper_id) AS at_risk_shipments
 FROM {LATEST_SCORES} JOIN shipments USING (shipment_id)
 WHERE {FLAGGED} AND shipper_id IS NOT NULL QUALIFY rank <= 10
 """
@@ -80,9 +81,10 @@ _SHARES = """
     greatest(0.0001, base_rows / sum(base_rows) OVER (PARTITION BY field_name)) AS a,
     greatest(0.0001, current_rows / sum(current_rows) OVER (PARTITION BY field_name)) AS b"""
 
+_NUMERIC_CELL = "SELECT is_base, '{0}' AS field_name, {0}::DOUBLE AS value FROM dated"
 NUMERIC_DRIFT = f"""
 WITH dated AS ({_DATED}),
-cells AS ({each("SELECT is_base, '{0}' AS field_name, {0}::DOUBLE AS value FROM dated", NUMERIC_FIELDS, " UNION ALL ")}),
+cells AS ({each(_NUMERIC_CELL, NUMERIC_FIELDS, " UNION ALL ")}),
 ranked AS (
     SELECT field_name, value, count(*) OVER (PARTITION BY field_name ORDER BY value) AS reached,
            count(*) OVER (PARTITION BY field_name) AS size

@@ -33,7 +33,8 @@ def baseline_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def extended_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the production model's fifteen features for every shipment."""
     shipments = read_table(spark, data_dir, "shipments")
-    return FeatureRecipe.fit(shipments, "robust").derive(shipments).selectExpr("shipment_id", *features.EXTENDED_FEATURES)
+    derived = FeatureRecipe.fit(shipments, "robust").derive(shipments)
+    return derived.selectExpr("shipment_id", *features.EXTENDED_FEATURES)
 
 
 def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +118,8 @@ def encoded_feature_names(spark: SparkSession, data_dir: str, output_dir: str |
     return small_table(
         spark,
         rows,
-        "variant string, position int, feature_name string, source_column string, category_value string, input_width int",
+        "variant string, position int, feature_name string, source_column string, category_value string, "
+        "input_width int",
     )
 
 

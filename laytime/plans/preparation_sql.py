@@ -35,7 +35,8 @@ def _derived(weather: str, fuel: str, above_lowest: str) -> str:
 def _filled(rows: str, medians_from: str) -> str:
     return f"""(
     SELECT *, coalesce(weather_risk_score, (SELECT median(weather_risk_score) FROM {medians_from})) AS weather_used,
-           coalesce(fuel_consumption_tons_day, (SELECT median(fuel_consumption_tons_day) FROM {medians_from})) AS fuel_used
+           coalesce(fuel_consumption_tons_day,
+                    (SELECT median(fuel_consumption_tons_day) FROM {medians_from})) AS fuel_used
     FROM {rows})"""
 
 
@@ -43,12 +44,15 @@ _PLACED = """(
     SELECT *, CASE WHEN place < test THEN 'test' WHEN place < held THEN 'validation' ELSE 'train' END AS split
     FROM (SELECT *, round(size / 5) AS test, round(size / 5) + round((size - round(size / 5)) / 5) AS held
           FROM (SELECT shipment_id, delayed, count(*) OVER (PARTITION BY delayed) AS size,
-                       row_number() OVER (PARTITION BY delayed ORDER BY md5('42:' || shipment_id), shipment_id) - 1 AS place
+                       row_number() OVER (PARTITION BY delayed
+                                          ORDER BY md5('42:' || shipment_id), shipment_id) - 1 AS place
                 FROM shipments WHERE delayed IN (0, 1))))"""
 
 STRATIFIED_SPLIT = f"SELECT shipment_id, delayed, split FROM {_PLACED}"
 
-STRATIFIED_FOLDS = f"SELECT shipment_id, delayed, ((place - held) % 5)::INT AS fold FROM {_PLACED} WHERE split = 'train'"
+STRATIFIED_FOLDS = f"""
+SELECT shipment_id, delayed, ((place - held) % 5)::INT AS fold FROM {_PLACED} WHERE split = 'train'
+"""
 
 SPLIT_CLASS_WEIGHTS = f"""
 SELECT * EXCLUDE (weighted), delayed_rows / shipments AS delay_rate,
@@ -73,7 +77,8 @@ EXTENDED_FEATURES = f"SELECT shipment_id, {each('{0}', features.EXTENDED_FEATURE
 SERVING_FEATURES = f"""
 WITH train AS (SELECT * FROM {FINITE_SHIPMENTS} JOIN {_PLACED} USING (shipment_id) WHERE split = 'train'),
 good AS (SELECT * FROM ({PARSED_REQUESTS}) WHERE status = 'ok')
-SELECT request_id, weather_used, fuel_used, {_derived("weather_used", "fuel_used", ">=")} FROM {_filled("good", "train")}
+SELECT request_id, weather_used, fuel_used, {_derived("weather_used", "fuel_used", ">=")}
+FROM {_filled("good", "train")}
 """
 
 
@@ -90,9 +95,11 @@ _STANDARD = _with_split(BASELINE_FEATURES, features.BASELINE_CATEGORIES)
 _ROBUST = _with_split(_EXTENDED, features.EXTENDED_CATEGORIES)
 
 _SCALING = """
-    SELECT '{0}' AS column_name, count(*) - count({0}) AS missing_rows, any_value(fill) AS fill_value, avg(value) AS mean,
+    SELECT '{0}' AS column_name, count(*) - count({0}) AS missing_rows, any_value(fill) AS fill_value,
+           avg(value) AS mean,
            IF(min(value) = max(value), 1, stddev_pop(value)) AS standard_scale,
-           quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.75) AS q75, IF(q25 = q75, 1, q75 - q25) AS robust_scale
+           quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.75) AS q75,
+           IF(q25 = q75, 1, q75 - q25) AS robust_scale
     FROM (SELECT {0}, coalesce(median({0}::DOUBLE) OVER (), 0) AS fill, coalesce({0}, fill) AS value FROM train)
     HAVING count(*) > 0"""
 _SCALINGS = each(_SCALING, features.EXTENDED_NUMBERS, " UNION ALL ")
@@ -102,8 +109,10 @@ SCALING_STATISTICS = f"{_ROBUST} {_SCALINGS}"
 def _matrix(numbers: str, categories: Sequence[str]) -> str:
     return f"""
     SELECT shipment_id, split, delayed,
-           [{numbers}] || {each("[IF(level = {0}, 1, 0)::DOUBLE FOR level IN levels_{0}]", categories, " || ")} AS features
-    FROM (SELECT *, {each("(SELECT list_sort(list(DISTINCT {0})) FROM train) AS levels_{0}", categories)} FROM featured)"""
+           [{numbers}]
+           || {each("[IF(level = {0}, 1, 0)::DOUBLE FOR level IN levels_{0}]", categories, " || ")} AS features
+    FROM (SELECT *, {each("(SELECT list_sort(list(DISTINCT {0})) FROM train) AS levels_{0}", categories)}
+          FROM featured)"""
 
 
 _STANDARDIZED = """coalesce(({0} - (SELECT avg({0}) FROM train))
@@ -135,9 +144,11 @@ UNION ALL
 
 OVERSAMPLING_COUNTS = f"""
 WITH train AS (
-    SELECT count(*) FILTER (delayed = 0) AS on_time, count(*) FILTER (delayed = 1) AS late FROM {_PLACED} WHERE split = 'train')
+    SELECT count(*) FILTER (delayed = 0) AS on_time, count(*) FILTER (delayed = 1) AS late FROM {_PLACED}
+    WHERE split = 'train')
 SELECT *, on_time_rows + delayed_rows AS total_rows
 FROM (SELECT 'before' AS stage, on_time AS on_time_rows, late AS delayed_rows FROM train
       UNION ALL
-      SELECT 'after', IF(on_time < 2, on_time, greatest(on_time, late)), IF(late < 2, late, greatest(on_time, late)) FROM train)
+      SELECT 'after', IF(on_time < 2, on_time, greatest(on_time, late)), IF(late < 2, late, greatest(on_time, late))
+      FROM train)
 """

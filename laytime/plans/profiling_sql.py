@@ -31,7 +31,8 @@ _POINTS = (
 )
 _BASELINE_PCT = f"least(90, 5 + {' + '.join(f'IF({test}, {points}, 0)' for test, points, _ in _POINTS)})"
 _EXTENDED_PCT = f"least(90, 5 + {' + '.join(f'IF({test}, {points}, 0)' for test, _, points in _POINTS)})"
-_DELAY_RATE = "count(*) FILTER (delayed IN (0, 1)) AS labelled_rows, avg(delayed) FILTER (delayed IN (0, 1)) AS delay_rate"
+_DELAY_RATE = """count(*) FILTER (delayed IN (0, 1)) AS labelled_rows,
+                 avg(delayed) FILTER (delayed IN (0, 1)) AS delay_rate"""
 
 _COLUMN_COUNTS = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, {position} AS position, '{_KINDS[kind]}' AS kind,
@@ -40,7 +41,8 @@ _COLUMN_COUNTS = " UNION ALL ".join(
 )
 COLUMN_PROFILE = f"""
 WITH finite AS {FINITE_SHIPMENTS}
-SELECT *, total_rows - filled_rows AS missing_rows, 100 * (total_rows - filled_rows) / nullif(total_rows, 0) AS missing_pct
+SELECT *, total_rows - filled_rows AS missing_rows,
+       100 * (total_rows - filled_rows) / nullif(total_rows, 0) AS missing_pct
 FROM ({_COLUMN_COUNTS})
 """
 
@@ -67,7 +69,8 @@ WITH chosen AS (
     SELECT * FROM {_VALUES}
     WHERE column_name IN ('vessel_age_years', 'weather_risk_score') AND delayed IN (0, 1) AND value IS NOT NULL),
 boxes AS (
-    SELECT column_name, delayed, {_QUARTILES}, q25 - 1.5 * (q75 - q25) AS low_fence, q75 + 1.5 * (q75 - q25) AS high_fence
+    SELECT column_name, delayed, {_QUARTILES}, q25 - 1.5 * (q75 - q25) AS low_fence,
+           q75 + 1.5 * (q75 - q25) AS high_fence
     FROM chosen GROUP BY column_name, delayed)
 SELECT column_name, delayed, count(*) AS value_count, q25, median, q75,
        least(min(value) FILTER (value >= low_fence), q25) AS whisker_low,

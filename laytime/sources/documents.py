@@ -20,10 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    files, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+def last_finished(spark: SparkSession, folder: str, marker: str) -> int | None:
+    """The highest of the numbered folders in ``folder`` that holds the file ``marker``, if any does."""
+    files, location = _locate(spark, folder)
+    names = [entry.getPath().getName() for entry in files.listStatus(location)] if files.exists(location) else []
+    numbers = sorted((int(name) for name in names if name.isdecimal()), reverse=True)
+    return next((number for number in numbers if exists(spark, f"{folder}/{number}/{marker}")), None)
 
 
 def _write(spark: SparkSession, path: str, content: bytes) -> None:

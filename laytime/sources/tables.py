@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -73,8 +73,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFr
     return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, multiLine=True, mode="FAILFAST")
 
 
-def write_report(summary: DataFrame, path: str, *order: str | Column) -> DataFrame:
-    """Write a summary, such as one row per model or feature, as one sorted CSV file, and return it."""
-    summary = materialize(summary)
-    write_csv(summary.coalesce(1).sortWithinPartitions(*(order or summary.columns[:1])), path)
-    return summary
+def write_report(summary: DataFrame, path: str, *order: str) -> DataFrame:
+    """Write a summary as sorted CSV, and return it. Spark leaves a small one in a single file."""
+    ordered = materialize(summary.orderBy(*(order or summary.columns[:1])))
+    write_csv(ordered, path)
+    return ordered

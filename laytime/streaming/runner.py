@@ -1,15 +1,16 @@
 """Starting streams, and a stored table that their micro-batches are merged into."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from laytime.sources.documents import find
+from laytime.sources.documents import exists, last_finished
 from laytime.sources.tables import small_table
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -50,28 +51,22 @@ class BatchTable:
     batches_per_snapshot: int = 1
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge a micro-batch into the table."""
-        if batch_id % self.batches_per_snapshot:
-            self.merge(rows).write.parquet(f"{self.folder}/changes/{batch_id}", mode="overwrite")
-        else:
-            merged = self.merge(rows.unionByName(self._load(self._parts(before=batch_id))))
-            merged.write.parquet(f"{self.folder}/snapshots/{batch_id}", mode="overwrite")
+        """Merge a micro-batch into the table. Batches are numbered from 0 without gaps."""
+        if batch_id and not batch_id % self.batches_per_snapshot:
+            rows = rows.unionByName(self._load(range(batch_id - self.batches_per_snapshot, batch_id)))
+        self.merge(rows).write.option(_MARK_SUCCESS, True).parquet(self._path(batch_id), mode="overwrite")
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        parts = self._parts(before=math.inf)
-        return self.merge(self._load(parts)) if len(parts) > 1 else self._load(parts)
-
-    def _parts(self, before: float) -> list[str]:
-        """The folders of the last snapshot and of the changes since."""
-
-        def finished(kind: str) -> list[int]:
-            numbers = (int(path.split("/")[-2]) for path in find(self.spark, f"{self.folder}/{kind}/*/_SUCCESS"))
-            return sorted(number for number in numbers if number < before)
-
-        last = finished("snapshots")[-1:]
-        changes = [f"{self.folder}/changes/{number}" for number in finished("changes") if number > max(last, default=-1)]
-        return [f"{self.folder}/snapshots/{number}" for number in last] + changes
-
-    def _load(self, parts: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*parts) if parts else small_table(self.spark, [], self.schema)
+        snapshot = last_finished(self.spark, f"{self.folder}/snapshots", "_SUCCESS")
+        if snapshot is None:
+            return small_table(self.spark, [], self.schema)
+        candidates = range(snapshot, snapshot + self.batches_per_snapshot)
+        finished = list(takewhile(lambda batch_id: exists(self.spark, f"{self._path(batch_id)}/_SUCCESS"), candidates))
+        return self.merge(self._load(finished)) if len(finished) > 1 else self._load(finished)
+
+    def _path(self, batch_id: int) -> str:
+        return f"{self.folder}/{'changes' if batch_id % self.batches_per_snapshot else 'snapshots'}/{batch_id}"
+
+    def _load(self, batch_ids: Iterable[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, batch_ids))

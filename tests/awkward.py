@@ -9,12 +9,53 @@ from laytime.schema import CATEGORY_FIELDS, FIELD_TYPES, NUMERIC_FIELDS, SHIPMEN
 from tests.support import CALM_FIELDS, shipment
 
 _SHIPMENTS = 240
-_TEXTS = [None, "", " ", "missing", "Rough", "Very Rough", "Calm", "calm", "Friday", "Saturday", "Zürich", 'a,"b"', "it's", "😀", "\uffee"]
+_TEXTS = [
+    None,
+    "",
+    " ",
+    "missing",
+    "Rough",
+    "Very Rough",
+    "Calm",
+    "calm",
+    "Friday",
+    "Saturday",
+    "Zürich",
+    'a,"b"',
+    "it's",
+    "😀",
+    "\uffee",
+]
 _INTS = [None, -1, 0, 1, 2, 10, 11, 15, 16, 18, 20, 21, 23, 24, 30, 31, 180, 181, 250, 251, 300, 301]
-_DOUBLES = [None, math.nan, math.inf, -math.inf, -3.5, 0.0, 0.1, 7.0, 7.01, 60.0, 74.9, 75.0, 85.0, 85.5, 90.0, 100.0, 131.0]
+_DOUBLES = [
+    None, math.nan, math.inf, -math.inf, -3.5, 0.0, 0.1, 7.0, 7.01, 60.0, 74.9, 75.0, 85.0, 85.5, 90.0, 100.0, 131.0
+]
 _SCORES = [None, math.nan, -1.0, 45.0, 0.0, 0.2, 0.3, 0.316, 0.35, 0.45, 0.5, 0.55, 0.6, 0.7, 0.8, 0.95, 1.0]
-_NUMBER_TEXTS = ["", " ", "7", "+07", "-0", " 12 ", "1.0", "6400.", ".5", ".", "85E2", "1e999", "4,5", "7d", "NaN", "0x1F", "٣", "2147483648", "1_0", "\t1"]
-_JSON_VALUES = ["null", "12.0", "12.5", "1e2", "-7", "3000000000", '"12"', '""', "true", "[1]", "{}", '"a\\u00e9\\n"', "NaN"]
+_NUMBER_TEXTS = [
+    "",
+    " ",
+    "7",
+    "+07",
+    "-0",
+    " 12 ",
+    "1.0",
+    "6400.",
+    ".5",
+    ".",
+    "85E2",
+    "1e999",
+    "4,5",
+    "7d",
+    "NaN",
+    "0x1F",
+    "٣",
+    "2147483648",
+    "1_0",
+    "\t1",
+]
+_JSON_VALUES = [
+    "null", "12.0", "12.5", "1e2", "-7", "3000000000", '"12"', '""', "true", "[1]", "{}", '"a\\u00e9\\n"', "NaN"
+]
 _MEMBERS = ["tuned_forest", "simple_net", "deep_net", "residual_net"]
 
 
@@ -23,7 +64,8 @@ def awkward_tables(seed):
     return {
         "shipments": [_shipment(rng, number) for number in range(-5, _SHIPMENTS)],
         "shipment_csv_lines": [
-            {"line_id": number, "file_name": f"delivery_{number // 50}.csv", "line": _csv_line(rng)} for number in range(300)
+            {"line_id": number, "file_name": f"delivery_{number // 50}.csv", "line": _csv_line(rng)}
+            for number in range(300)
         ],
         "api_requests": _with_repeats(
             rng, [{"request_id": number, "received_at": _moment(rng), "body": _body(rng)} for number in range(300)]
@@ -36,7 +78,9 @@ def awkward_tables(seed):
             {"model_name": name, "family": "ML", "metadata": document} for name, document in _DOCUMENTS.items()
         ],
         "field_options": [
-            {"field_name": name, "option_value": value} for name in CATEGORY_FIELDS[1:] for value in ("Calm", "Rough", "Zürich")
+            {"field_name": name, "option_value": value}
+            for name in CATEGORY_FIELDS[1:]
+            for value in ("Calm", "Rough", "Zürich")
         ],
         "scenarios": [
             {"scenario_name": "unchanged"},
@@ -83,7 +127,18 @@ def _shipment(rng, number):
 def _csv_line(rng):
     record = shipment(_some_shipment(rng), crew_size=rng.randint(1, 99))
     cells = [str(record[name]) for name in SHIPMENT_TYPES]
-    odd_cells = ['""', '"a,b"', '"say ""hi"""', '"open', '5"', '"a"b', '"9"', "2024-02-30 10:00:00", "2024-05-01 24:00:00", "2024-5-1 1:2:3"]
+    odd_cells = [
+        '""',
+        '"a,b"',
+        '"say ""hi"""',
+        '"open',
+        '5"',
+        '"a"b',
+        '"9"',
+        "2024-02-30 10:00:00",
+        "2024-05-01 24:00:00",
+        "2024-5-1 1:2:3",
+    ]
     for _ in range(rng.randint(0, 2)):
         cells[rng.choice([0, 2, 3, rng.randrange(len(cells))])] = rng.choice(_NUMBER_TEXTS + odd_cells)
     line = ",".join(cells)
@@ -105,7 +160,20 @@ def _body(rng):
         ]
     )
     body = "{" + ", ".join(f'"{key}": {text}' for key, text in members) + "}"
-    broken = [None, "", "null", "12", "{}", f"[{body}]", body[:-1], body + "]", body + " x", body * 2, f"{body},{body}", body.replace('"', "'")]
+    broken = [
+        None,
+        "",
+        "null",
+        "12",
+        "{}",
+        f"[{body}]",
+        body[:-1],
+        body + "]",
+        body + " x",
+        body * 2,
+        f"{body},{body}",
+        body.replace('"', "'"),
+    ]
     return rng.choice([body] * 30 + [f"\n {body}\t"] * 3 + broken)
 
 

@@ -33,7 +33,9 @@ def scored():
     chance = rng.random(3_000)
     delayed = (rng.random(3_000) < chance).astype(int)
     shapes = {"spread": chance, "crowded": 0.4 + chance / 1e9, "tied": chance.round(1), "skewed": chance**40}
-    parts = [pd.DataFrame({"model_name": name, "probability": scores, "delayed": delayed}) for name, scores in shapes.items()]
+    parts = [
+        pd.DataFrame({"model_name": name, "probability": scores, "delayed": delayed}) for name, scores in shapes.items()
+    ]
     return pd.concat([*parts, pd.DataFrame({"model_name": "never_late", "probability": [0.0, 1.0], "delayed": 0})])
 
 
@@ -87,7 +89,9 @@ def test_serving_can_read_the_published_document(spark, small_dir, medium_dir, t
 
 
 def test_weights_go_by_name_and_a_tied_vote_is_on_time(spark):
-    aligned = spark.createDataFrame([(1, 0.9, 0.8, 0.4, 0.3)], "shipment_id bigint, a double, b double, c double, d double")
+    aligned = spark.createDataFrame(
+        [(1, 0.9, 0.8, 0.4, 0.3)], "shipment_id bigint, a double, b double, c double, d double"
+    )
     found = by_key(ensembles.ensemble_decisions(aligned, {"d": 3.0, "c": 1.0, "b": 0.0, "a": 0.0}), "strategy")
     assert {name: (row["probability"], row["prediction"]) for name, row in found.items()} == {
         "simple_average": (pytest.approx(0.6), "DELAYED"),
@@ -106,8 +110,12 @@ def test_equal_candidates_rank_trees_then_ensembles_then_networks(spark):
 
 def test_importances_add_up_by_source_and_give_five_lines_of_advice(spark):
     numbers = ["safety_inspection_score", "weather_sea_risk", "origin_port_congestion", "weather_risk_score"]
-    indicators = [("sea_state", "Very Rough"), ("sea_state", "Calm"), ("origin_port", "Vessel_Age"), ("origin_port", "B")]
-    positions = [Position(name, name, None) for name in numbers] + [Position("_".join(pair), *pair) for pair in indicators]
+    indicators = [
+        ("sea_state", "Very Rough"), ("sea_state", "Calm"), ("origin_port", "Vessel_Age"), ("origin_port", "B")
+    ]
+    positions = [Position(name, name, None) for name in numbers] + [
+        Position("_".join(pair), *pair) for pair in indicators
+    ]
     ranked = explanation.ranked_importances(spark, positions, [0.3, 0.2, 0.1, 0.1, 0.1, 0.1, 0.05, 0.05])
     assert by_key(ranked, "feature_name")["origin_port_B"]["source_importance"] == pytest.approx(0.1)
     advised = records(explanation.recommendations(ranked).orderBy("rank"))

@@ -2,11 +2,13 @@
 
 import json
 import math
+from itertools import compress
 
 import pytest
 
 from laytime.functions import decisions, features
 from laytime.functions.numbers import named
+from laytime.models.study import Study
 from laytime.operators import encoding
 from laytime.operators.encoding import FeatureRecipe, Preprocessor
 from laytime.operators.risk import with_rule_scores
@@ -37,7 +39,9 @@ def test_features_of_a_risky_shipment(spark):
 
 @pytest.mark.parametrize("include_zero, lowest", [(False, None), (True, "New")])
 def test_categories_close_their_upper_edge(spark, include_zero, lowest):
-    rows = derived(spark, [{"vessel_age_years": age} for age in (-1, 0, 10, 11, 20, 21, 30, 31, None)], include_zero=include_zero)
+    rows = derived(
+        spark, [{"vessel_age_years": age} for age in (-1, 0, 10, 11, 20, 21, 30, 31, None)], include_zero=include_zero
+    )
     assert [row["age_category"] for row in rows] == [None, lowest, "New", "Medium", "Medium", "Old", "Old", None, None]
 
 
@@ -69,7 +73,9 @@ def test_rules_add_points_up_to_the_cap(spark):
 
 
 def test_bands_and_thresholds_include_their_lower_edge(spark):
-    scores = spark.createDataFrame([(p, 0.5) for p in (0.29, 0.3, 0.5, 0.7, None)], "probability double, threshold double")
+    scores = spark.createDataFrame(
+        [(p, 0.5) for p in (0.29, 0.3, 0.5, 0.7, None)], "probability double, threshold double"
+    )
     rows = records(scores.selectExpr(*named(decisions.decision())))
     assert [row["risk_level"] for row in rows] == ["LOW", "MEDIUM", "HIGH", "CRITICAL", None]
     assert [row["prediction"] for row in rows] == ["ON TIME", "ON TIME", "DELAYED", "DELAYED", None]
@@ -83,18 +89,19 @@ def test_any_text_can_be_a_category_and_survives_saving(spark, variant):
     fitted = FeatureRecipe.fit(train, variant).fit_preprocessor(train)
     loaded = Preprocessor.from_document(json.loads(json.dumps(fitted.to_document())))
     rows = records(loaded.encode(train.union(frame(spark, "shipments", [shipment(9, origin_port="Unseen")]))))
-    lit = [
-        [at.category_value for at, value in zip(loaded.encoder.positions(), row["features"], strict=True) if value and at.source_column == "origin_port"]
-        for row in rows
-    ]
+    set_positions = [compress(loaded.encoder.positions(), row["features"]) for row in rows]
+    lit = [[at.category_value for at in own if at.source_column == "origin_port"] for own in set_positions]
     assert lit == [[port] for port in ports[:-1]] + [["missing"], []]
 
 
-def test_columns_can_be_left_out_of_the_model_input(spark):
-    train = frame(spark, "shipments", [shipment(1)])
-    recipe = FeatureRecipe("robust", MEDIANS, left_out=("vessel_age_years", "season"))
-    sources = {position.source_column for position in recipe.fit_preprocessor(train).encoder.positions()}
+def test_a_study_can_leave_columns_out_and_take_its_medians_from_train(spark):
+    labelled = [shipment(number) for number in range(5)]
+    unlabelled = [shipment(number, delayed=None, weather_risk_score=9.0) for number in range(5, 15)]
+    shipments = frame(spark, "shipments", labelled + unlabelled)
+    study = Study.of(shipments, "robust", left_out=("vessel_age_years", "season"), train_medians=True)
+    sources = {position.source_column for position in study.preprocessor.encoder.positions()}
     assert "age_category" in sources and not sources & {"vessel_age_years", "season"}
+    assert [each.recipe.medians[features.WEATHER] for each in (study, Study.of(shipments, "robust"))] == [2.0, 9.0]
 
 
 def test_too_many_category_values_are_refused(spark, monkeypatch):

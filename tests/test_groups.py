@@ -23,7 +23,9 @@ def uncoalesced(spark):
 def rows():
     rng = np.random.default_rng(0)
     key = np.where(rng.random(ROWS) < 0.8, 0, rng.integers(1, 40, ROWS))
-    return pd.DataFrame({"id": np.arange(ROWS), "key": key, "place": rng.permutation(ROWS), "amount": rng.integers(0, 9, ROWS)})
+    return pd.DataFrame(
+        {"id": np.arange(ROWS), "key": key, "place": rng.permutation(ROWS), "amount": rng.integers(0, 9, ROWS)}
+    )
 
 
 def with_task(result):
@@ -36,7 +38,9 @@ def assert_hot_key_is_spread(found):
 
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_carry_over_between_ranges(uncoalesced, rows, descending):
-    found = with_task(groups.running_totals(uncoalesced.createDataFrame(rows), ["key"], "place", ["amount"], descending=descending))
+    found = with_task(
+        groups.running_totals(uncoalesced.createDataFrame(rows), ["key"], "place", ["amount"], descending=descending)
+    )
     amounts = rows.sort_values("place", ascending=not descending).groupby("key").amount
     assert found.running_amount.equals(amounts.cumsum().sort_index())
     assert found.total_amount.equals(amounts.transform("sum").sort_index())
@@ -69,4 +73,12 @@ def test_a_summary_joins_alike_with_and_without_broadcast(uncoalesced, rows, mon
 def test_look_up_keeps_rows_with_null_keys(spark):
     facts = spark.createDataFrame([(1, None), (2, 5), (3, 6)], "id bigint, key bigint")
     table = spark.createDataFrame([(5, "five"), (None, "none")], "key bigint, name string")
-    assert dict(groups.look_up(facts, table, ["key"], "id").select("id", "name").collect()) == {1: None, 2: "five", 3: None}
+    names = groups.look_up(facts, table, ["key"], "id").select("id", "name")
+    assert dict(names.collect()) == {1: None, 2: "five", 3: None}
+
+
+@pytest.mark.parametrize("keys, kept", [([7, 7, None, 2, 99], [2, 7]), ([None], []), ([1, 2, 3, 4], list(range(10)))])
+def test_a_table_is_narrowed_to_few_keys_only(spark, monkeypatch, keys, kept):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 3)
+    batch = spark.createDataFrame([(key,) for key in keys], "id bigint")
+    assert sorted(row.id for row in groups.narrowed_to(spark.range(10), batch, "id").collect()) == kept

@@ -32,7 +32,14 @@ def in_three_parts_and_again(rows):
     return [mixed[0::3], mixed[1::3], mixed[2::3], mixed[1::3]]
 
 
-@settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=5,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
 @given(
     st.lists(
         st.tuples(
@@ -49,7 +56,10 @@ def test_csv_keeps_any_text_double_and_time(spark, tmp_path_factory, values):
     table = frame(
         spark,
         "shipments",
-        [shipment(at, origin_port=text, weather_risk_score=number, departed_at=time) for at, (text, number, time) in enumerate(rows)],
+        [
+            shipment(at, origin_port=text, weather_risk_score=number, departed_at=time)
+            for at, (text, number, time) in enumerate(rows)
+        ],
     )
     path = f"{tmp_path_factory.mktemp('csv')}/table"
     write_csv(table, path)
@@ -115,7 +125,9 @@ def test_reports_merge_alike_in_any_order_and_twice(spark, data_dir, tables, tmp
     labels = merge.stored_labels(frame(spark, "shipments", tables["shipments"]))
     for part in in_three_parts_and_again(tables["arrival_reports"]):
         labels = merge.merge_reports(labels, frame(spark, "arrival_reports", part))
-    assert_same_rows(labels.drop("reported_at").toArrow(), ingest.merge_arrival_reports(spark, data_dir, str(tmp_path)).toArrow())
+    assert_same_rows(
+        labels.drop("reported_at").toArrow(), ingest.merge_arrival_reports(spark, data_dir, str(tmp_path)).toArrow()
+    )
 
     known = {row["shipment_id"] for row in tables["shipments"]}
     expected = {

@@ -9,7 +9,8 @@ from laytime.models import boosting, gini, layers, tuning
 from laytime.models.base import sigmoid, train_size
 from laytime.models.binning import binned_blocks, fit_cuts, to_bins
 from laytime.models.boosting import Boosting
-from laytime.models.forest import Forest, Pruning
+from laytime.models.forest import Forest
+from laytime.models.forest_model import Pruning
 from laytime.models.gradients import add_trees
 from laytime.models.layers import Layer
 from laytime.models.linear import Logistic, SupportVector
@@ -24,7 +25,9 @@ ROWS = 1_500
 def sample(seed):
     """Rows whose delay depends on the first three positions. The last position is constant."""
     rng = np.random.default_rng(seed)
-    features = np.column_stack([rng.normal(size=(ROWS, 2)), rng.random(ROWS) < 0.2, rng.normal(size=(ROWS, 5)), np.ones(ROWS)])
+    features = np.column_stack(
+        [rng.normal(size=(ROWS, 2)), rng.random(ROWS) < 0.2, rng.normal(size=(ROWS, 5)), np.ones(ROWS)]
+    )
     margin = 2 * features[:, 0] - features[:, 1] + 2 * features[:, 2] - 1
     return features, (rng.random(ROWS) < sigmoid(margin)).astype(int)
 
@@ -66,7 +69,9 @@ def plain_boosting(settings, bins):
         ]
         sides = [pair for pair in sides if min(map(len, pair)) >= settings.min_leaf]
         if depth == settings.max_depth or len(rows) < settings.min_split or not sides:
-            margin[rows] += settings.learning_rate * gradient[rows].sum() / (curvature[rows].sum() + settings.leaf_penalty)
+            margin[rows] += settings.learning_rate * gradient[rows].sum() / (
+                curvature[rows].sum() + settings.leaf_penalty
+            )
             return
         for side in max(sides, key=lambda pair: sum(gradient[side].sum() ** 2 / len(side) for side in pair)):
             grow(side, depth + 1, gradient, curvature)
@@ -99,7 +104,9 @@ def test_boosting_follows_the_textbook(train):
     bins = to_bins(FEATURES, cuts)
     with binned_blocks(train, size.rows, cuts, settings.seed) as blocks:
         trees = boosting.grow_in_task(settings, blocks.collect(), cuts, size)
-    assert add_trees(boosting.start_margin(settings, size), trees, bins) == pytest.approx(plain_boosting(settings, bins), abs=1e-3)
+    assert add_trees(boosting.start_margin(settings, size), trees, bins) == pytest.approx(
+        plain_boosting(settings, bins), abs=1e-3
+    )
 
     one_tree = replace(settings, trees=1)
     assert probabilities(one_tree.fit(train), train) == pytest.approx(sigmoid(plain_boosting(one_tree, bins)), abs=1e-4)
@@ -137,14 +144,20 @@ def test_a_single_tree_takes_the_best_gini_cut_and_grows_until_pure(train):
     def impurity(goes_left):
         return sum(len(side) * side.mean() * (1 - side.mean()) for side in (LABELS[goes_left], LABELS[~goes_left]))
 
-    best = min((column <= cut for column in to_bins(FEATURES, model.cuts).T for cut in np.unique(column)[:-1]), key=impurity)
+    best = min(
+        (column <= cut for column in to_bins(FEATURES, model.cuts).T for cut in np.unique(column)[:-1]), key=impurity
+    )
     stump = model.score_pruned(train, [Pruning(1, max_depth=1)]).toPandas().sort_values("shipment_id")
-    assert np.stack(stump.probabilities)[:, 0] == pytest.approx(np.where(best, LABELS[best].mean(), LABELS[~best].mean()))
+    assert np.stack(stump.probabilities)[:, 0] == pytest.approx(
+        np.where(best, LABELS[best].mean(), LABELS[~best].mean())
+    )
 
 
 @pytest.mark.parametrize("random_cuts", [False, True])
 def test_a_forest_keeps_its_limits_and_ignores_the_partitioning(train, held, random_cuts):
-    settings = Forest(trees=40, max_depth=9, min_split=10, min_leaf=4, random_cuts=random_cuts, bootstrap=not random_cuts)
+    settings = Forest(
+        trees=40, max_depth=9, min_split=10, min_leaf=4, random_cuts=random_cuts, bootstrap=not random_cuts
+    )
     model = settings.fit(train)
     nodes, chances = all_nodes(model), probabilities(model, held)
     assert (nodes["depth"].max(), nodes["rows"].min(), nodes["rows"][nodes["position"] >= 0].min()) == (9, 4, 10)
@@ -170,12 +183,16 @@ def test_a_mass_of_equal_rows_stays_out_of_the_subtrees(spark):
     features[::3] = features[0]
     rows = materialize(encoded_frame(spark, features, LABELS).coalesce(2))
     model = Forest(trees=2, bootstrap=False, max_subtree_cells=300).fit(rows)
-    subtree_rows = [np.frombuffer(part.nodes, gini.NODE)["rows"][0] for part in model.parts.where("root >= 0").collect()]
+    subtree_rows = [
+        np.frombuffer(part.nodes, gini.NODE)["rows"][0] for part in model.parts.where("root >= 0").collect()
+    ]
     assert max(subtree_rows) <= 100
     assert probabilities(model, rows)[::3] == pytest.approx(LABELS[::3].mean())
 
 
-@pytest.mark.parametrize("learner", [Forest(trees=20), Boosting(trees=2), Logistic()], ids=lambda learner: type(learner).__name__)
+@pytest.mark.parametrize(
+    "learner", [Forest(trees=20), Boosting(trees=2), Logistic()], ids=lambda learner: type(learner).__name__
+)
 def test_one_class_and_no_rows(spark, learner):
     rows = encoded_frame(spark, FEATURES[:2], [1, 1])
     assert probabilities(learner.fit(rows), rows).min() > 0.8
@@ -184,7 +201,9 @@ def test_one_class_and_no_rows(spark, learner):
 
 
 def test_network_gradients_match_finite_differences():
-    stack = (Layer(5, 0.3, "after", 0.01), Layer(5, 0.2, "after", residual=True), Layer(4, normalize="before"), Layer(3))
+    stack = (
+        Layer(5, 0.3, "after", 0.01), Layer(5, 0.2, "after", residual=True), Layer(4, normalize="before"), Layer(3)
+    )
     features, labels, rng = FEATURES[:16], LABELS[:16], np.random.default_rng(0)
     flat = layers.initial_weights(stack, features.shape[1], rng)
     flat = flat + rng.normal(0, 0.1, len(flat))
@@ -199,8 +218,12 @@ def test_network_gradients_match_finite_differences():
 
     weights, margins, tape = run(flat)
     gradient = np.zeros_like(flat)
-    layers.backward(stack, weights, tape, sigmoid(margins) - labels, layers.unflatten(gradient, stack, features.shape[1]))
-    assert gradient == pytest.approx([(loss(flat + step) - loss(flat - step)) / 2e-6 for step in np.eye(len(flat)) * 1e-6], abs=1e-5)
+    layers.backward(
+        stack, weights, tape, sigmoid(margins) - labels, layers.unflatten(gradient, stack, features.shape[1])
+    )
+    assert gradient == pytest.approx(
+        [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in np.eye(len(flat)) * 1e-6], abs=1e-5
+    )
 
 
 def test_a_network_stops_early_and_keeps_its_best_epoch(train, held):
@@ -221,7 +244,9 @@ def test_the_rate_halves_after_five_epochs_without_a_clear_gain():
 
 
 @pytest.mark.parametrize(
-    "learner", [Forest(trees=3), Boosting(trees=3), Network((Layer(4, normalize="before"),), max_epochs=2)], ids=lambda learner: type(learner).__name__
+    "learner",
+    [Forest(trees=3), Boosting(trees=3), Network((Layer(4, normalize="before"),), max_epochs=2)],
+    ids=lambda learner: type(learner).__name__,
 )
 def test_a_saved_model_scores_as_before(spark, train, held, tmp_path, learner):
     model = learner.fit(train)

@@ -33,7 +33,7 @@ def check_neighbours(found, points):
 
 @pytest.mark.parametrize(
     "settings",
-    [SearchSettings(), SearchSettings(refinements=1, max_cell_rows=30, max_broadcast_cells=12, max_group_rows=25)],
+    [SearchSettings(), SearchSettings(max_cell_rows=30, max_broadcast_cells=12, max_group_rows=25)],
     ids=["broadcast centres", "indexed centres and cut cells"],
 )
 def test_search_reaches_its_recall_among_copies_and_outliers(spark, settings):

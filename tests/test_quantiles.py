@@ -24,7 +24,9 @@ def columns():
         "last_bits_only": 1 + rng.integers(0, 9000, ROWS) * 2.0**-52,
         "all_magnitudes": rng.choice([-1, 1], ROWS) * 10.0 ** rng.uniform(-100, 100, ROWS),
         "constant": np.full(ROWS, 0.1),
-        "mostly_gaps": np.where(rng.random(ROWS) < 0.4, rng.normal(size=ROWS), rng.choice([np.nan, np.inf, -np.inf], ROWS)),
+        "mostly_gaps": np.where(
+            rng.random(ROWS) < 0.4, rng.normal(size=ROWS), rng.choice([np.nan, np.inf, -np.inf], ROWS)
+        ),
         "some_gaps": np.where(rng.random(ROWS) < 0.8, rng.exponential(size=ROWS), np.nan),
     }
 
@@ -76,7 +78,8 @@ def test_approximate_quartiles_of_an_empty_table_are_null(table):
 
 
 def test_approximate_quartiles_of_the_shipments(spark, medium_dir):
-    shipments, found = stored_rows(medium_dir, "shipments"), by_key(numeric_quartiles_approx(spark, medium_dir), "column_name")
+    shipments = stored_rows(medium_dir, "shipments")
+    found = by_key(numeric_quartiles_approx(spark, medium_dir), "column_name")
     assert tuple(found) == NUMERIC_FIELDS
     for name, row in found.items():
         values = np.array([shipment[name] for shipment in shipments], float)

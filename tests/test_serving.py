@@ -17,7 +17,8 @@ from tests.support import CALM_FIELDS, auc, by_key, records, shipment, stored_ro
 def test_the_reloaded_model_scores_every_test_shipment_as_before(reload_check, model_dir):
     assert reload_check.passed.all() and reload_check.probability_after.equals(reload_check.probability_before)
     assert auc(reload_check.delayed, reload_check.probability_after) > 0.72
-    assert json.loads((model_dir.parent / "reload_check.json").read_text()) == {"shipments": len(reload_check), "mismatches": 0}
+    report = json.loads((model_dir.parent / "reload_check.json").read_text())
+    assert report == {"shipments": len(reload_check), "mismatches": 0}
 
 
 @pytest.mark.parametrize("part", ["metadata.json", "preprocessor.json", "trees.npz"])
@@ -38,11 +39,14 @@ def test_a_save_that_stopped_halfway_is_not_served(spark, model_dir, tmp_path):
 
 def test_answers_follow_the_risk_and_bad_requests_are_set_apart(spark, medium_dir, model_dir, reload_check, tmp_path):
     answers = scoring.score_api_requests(spark, medium_dir, str(tmp_path), str(model_dir)).toPandas()
-    rules = with_rule_scores(ingest.parse_api_requests(spark, medium_dir)).select("request_id", "status", "extended_pct")
+    rules = with_rule_scores(ingest.parse_api_requests(spark, medium_dir)).select(
+        "request_id", "status", "extended_pct"
+    )
     joined = answers.merge(rules.toPandas(), validate="1:1")
     good = joined.status == "ok"
     assert len(joined) == len(answers) == rules.count()
-    assert joined[good].notna().all(axis=None) and joined.loc[~good, "probability":"recommendation"].isna().all(axis=None)
+    assert joined[good].notna().all(axis=None)
+    assert joined.loc[~good, "probability":"recommendation"].isna().all(axis=None)
     stored = reload_check.merge(profiling.rule_risk_scores(spark, medium_dir).toPandas())
     on_requests, on_shipments = (rows.probability.corr(rows.extended_pct) for rows in (joined, stored))
     assert on_requests >= 0.25 and on_requests == pytest.approx(on_shipments, abs=0.06)
@@ -82,7 +86,8 @@ def test_a_scenario_equals_scoring_the_changed_shipments(spark, small_dir, model
     scenarios = {row.pop("scenario_name"): row for row in stored_rows(small_dir, "scenarios")}
     assert set(shifts) == set(scenarios)
     assert {row["mean_before"] for row in shifts.values()} == {shifts["as_booked"]["mean_after"]}
-    assert shifts["fair_winds"]["mean_after"] + 0.05 < shifts["as_booked"]["mean_after"] < shifts["storm_front"]["mean_after"] - 0.05
+    means = {name: row["mean_after"] for name, row in shifts.items()}
+    assert means["fair_winds"] + 0.05 < means["as_booked"] < means["storm_front"] - 0.05
 
     storm = {name: value for name, value in scenarios["storm_front"].items() if value is not None}
     stormy = write_tables(tmp_path, shipments=[row | storm for row in stored_rows(small_dir, "shipments")])
@@ -94,7 +99,7 @@ def test_a_scenario_equals_scoring_the_changed_shipments(spark, small_dir, model
 def test_drift_retrains_and_promotes_once(spark, medium_dir, tmp_path):
     signals = by_key(retraining.drift_triggered_retraining(spark, medium_dir, str(tmp_path)), "signal")
     assert signals["fuel_price_index"]["fired"] and not signals["crew_size"]["fired"]
-    assert {(row["retrained"], row["promoted"], row["serving_version"]) for row in signals.values()} == {(True, True, 1)}
+    assert all(row["retrained"] and row["promoted"] and row["serving_version"] == 1 for row in signals.values())
     again = records(retraining.drift_triggered_retraining(spark, medium_dir, str(tmp_path)))
     assert {(row["retrained"], row["serving_version"]) for row in again} == {(False, 1)}
     served = scoring.load_production_model(spark, medium_dir, str(tmp_path), str(tmp_path))

@@ -10,7 +10,9 @@ from laytime import cli, session
 def stand_in(master, setting):
     """Just enough of a session to choose a shared folder."""
     chosen = []
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+    )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
 
 

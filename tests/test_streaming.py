@@ -70,7 +70,9 @@ def test_scores_in_any_order_survive_a_restart(spark, tables, whole_dir, tmp_pat
 
 
 def test_an_ordered_feed_loses_nothing_to_the_watermark(spark, tables, whole_dir, tmp_path):
-    feed = Feed(tmp_path / "feed", tables, "served_scores", sorted(tables["served_scores"], key=lambda row: row["logged_at"]))
+    feed = Feed(
+        tmp_path / "feed", tables, "served_scores", sorted(tables["served_scores"], key=lambda row: row["logged_at"])
+    )
     found = run_with_restart(spark, jobs.stream_window_false_alarms, feed, f"{tmp_path}/out", max_disorder="1 hour")
     assert_same_rows(found, run_sql(whole_dir, jobs_sql.WINDOW_FALSE_ALARMS))
 
@@ -89,7 +91,9 @@ def test_a_failing_batch_stops_the_job_and_restores_the_session(spark, whole_dir
 
 
 def test_a_batch_table_counts_each_batch_once_across_snapshots(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), batches_per_snapshot=3)
+    table = BatchTable(
+        spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), batches_per_snapshot=3
+    )
     assert table.read().isEmpty()
     for batch_id in (0, 1, 1, 2, 3, 3, 4):
         table.add(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
