@@ -24,6 +24,7 @@ NODE = np.dtype(
 LEAF, HANDED_OVER = -1, -2
 UNLIMITED_DEPTH = 2**16 - 1
 
+_SUBTREE_CELLS_AT_ONCE = 2**19
 _CHOICE = np.dtype([("position", "i4"), ("cut", "u1"), ("gain", "f8"), ("left_counts", "f8", 2)])
 
 # Counts the rows of some nodes by candidate position, class and bin: (nodes, open nodes, candidates).
@@ -51,7 +52,7 @@ def walk(
 ) -> np.ndarray:
     """The node at which each row stops; limits stop it where a tree grown under them would have ended."""
     node = np.zeros(len(bins), np.intp) + start
-    stops, rows, flat = node.copy(), np.arange(len(bins)), bins.ravel()
+    stops, rows = node.copy(), np.arange(len(bins))
     while rows.size:
         position = nodes["position"][node]
         going = position >= 0
@@ -60,8 +61,7 @@ def walk(
         if not going.all():
             kept = np.flatnonzero(going)
             rows, node, position = rows[kept], node[kept], position[kept]
-        node = nodes["left"][node].astype(np.intp) + (flat[rows * bins.shape[1] + position] > nodes["cut"][node])
-        stops[rows] = node
+        stops[rows] = node = _children(nodes, node, position, bins, rows)
     return stops
 
 
@@ -75,11 +75,12 @@ def count_rows(
 ) -> np.ndarray:
     """The weight in each (slot, candidate, class, bin), for ``rows`` of ``bins`` that sit in the given slots."""
     per_node = candidates.shape[1] * 2 * BINS
-    places = candidates.take(slots, axis=0)
-    places += (rows * bins.shape[1])[:, None]
-    cells = (slots * per_node + labels * BINS)[:, None] + np.arange(0, per_node, 2 * BINS)
-    cells += bins.ravel().take(places)
-    cell_weights = np.repeat(weights.astype(float), candidates.shape[1])
+    cells = candidates.T.take(slots, axis=1)
+    cells += rows * bins.shape[1]
+    values = bins.ravel().take(cells)
+    np.add(slots * per_node + labels * BINS, np.arange(0, per_node, 2 * BINS)[:, None], out=cells)
+    cells += values
+    cell_weights = np.tile(weights.astype(float), candidates.shape[1])
     return np.bincount(cells.ravel(), cell_weights, len(candidates) * per_node).reshape(*candidates.shape, 2, BINS)
 
 
@@ -126,21 +127,24 @@ def grow(
 def grow_subtree(
     rules: Rules, bins: np.ndarray, labels: np.ndarray, weights: np.ndarray, depth: int, rng: np.random.Generator
 ) -> np.ndarray:
-    """Finish one handed-over node from its own rows."""
+    """Finish one handed-over node from its own rows, which are kept in the order of the nodes they are ``at``."""
     rows, at, known = np.arange(len(bins)), np.zeros(len(bins), np.intp), 1
 
     def count(nodes: np.ndarray, opened: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         nonlocal rows, at, known
         if len(nodes) > known:
             moving = np.flatnonzero(nodes["position"][at] >= 0)
-            rows, at, known = rows[moving], at[moving], len(nodes)
-            at = nodes["left"][at].astype(np.intp) + (bins[rows, nodes["position"][at]] > nodes["cut"][at])
-        slots = slots_of(opened, len(nodes))[at]
+            rows, at = rows[moving], at[moving]
+            at = _children(nodes, at, nodes["position"][at], bins, rows)
+            order = (at - known).astype(np.min_scalar_type(len(nodes) - known)).argsort(kind="stable")
+            rows, at, known = rows[order], at[order], len(nodes)
+        start, stop = at.searchsorted((opened[0], opened[-1] + 1))
+        slots = slots_of(opened - opened[0], opened[-1] + 1 - opened[0])[at[start:stop] - opened[0]]
         inside = np.flatnonzero(slots >= 0)
-        chosen = rows[inside]
+        chosen = rows[start:stop][inside]
         return count_rows(bins, chosen, labels[chosen], weights[chosen], slots[inside], candidates)
 
-    return grow(rules, np.bincount(labels, weights, 2)[None], depth, rng, count, max_cells=2**19)
+    return grow(rules, np.bincount(labels, weights, 2)[None], depth, rng, count, _SUBTREE_CELLS_AT_ONCE)
 
 
 def slots_of(opened: np.ndarray, node_count: int) -> np.ndarray:
@@ -158,6 +162,20 @@ def roots_of(nodes: np.ndarray, opened: np.ndarray) -> np.ndarray:
     return np.unique(opened)
 
 
+def _children(
+    nodes: np.ndarray, at: np.ndarray, position: np.ndarray, bins: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    goes_right = bins.ravel().take(rows * bins.shape[1] + position) > nodes["cut"][at]
+    return nodes["left"][at].astype(np.intp) + goes_right
+
+
+def _draw_candidates(nodes: int, tries: int, width: int, rng: np.random.Generator) -> np.ndarray:
+    """A random subset of the positions for each node. One shuffle of them all is dealt to several nodes."""
+    hands = width // tries
+    shuffles = rng.random((-(-nodes // hands), width)).argsort(axis=1)
+    return shuffles[:, : hands * tries].reshape(-1, tries)[:nodes]
+
+
 def _choose(
     rules: Rules,
     nodes: np.ndarray,
@@ -172,30 +190,33 @@ def _choose(
     step = max(1, max_cells // (tries * 2 * BINS))
     for start in range(0, len(opened), step):
         some = opened[start : start + step]
-        candidates = np.ascontiguousarray(rng.random((len(some), rules.width), np.float32).argsort(axis=1)[:, :tries])
+        candidates = _draw_candidates(len(some), tries, rules.width, rng)
         choices[start : start + step] = _best_cuts(rules, count(nodes, some, candidates), candidates, rng)
     return choices
 
 
 def _best_cuts(rules: Rules, histograms: np.ndarray, candidates: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Compare the cuts after all occupied bins. Deep nodes occupy few, so empty bins are dropped first."""
-    tries = candidates.shape[1]
-    series, cut = np.divmod(np.flatnonzero((histograms[:, :, 0] + histograms[:, :, 1]) > 0), BINS)
-    node, cell, flat = series // tries, series * 2 * BINS + cut, histograms.ravel()
-    totals = histograms[:, 0].sum(axis=2)
-    # Sums run on through all series, a series being one candidate of one node; earlier ones are taken off.
-    series_totals = np.repeat(totals, tries, axis=0)
-    before = (series_totals.cumsum(axis=0) - series_totals).T
-    late_left = flat[cell + BINS].cumsum() - before[1][series]
-    left = flat[cell].cumsum() - before[0][series] + late_left
-    rows = totals.sum(axis=1)[node]
-
-    allowed = np.flatnonzero((left >= rules.min_leaf) & (rows - left >= rules.min_leaf))
+    tries, totals = candidates.shape[1], histograms[:, 0].sum(axis=2)
+    sizes, node_rows = (histograms[:, :, 0] + histograms[:, :, 1]).ravel(), totals.sum(axis=1)
+    occupied = np.flatnonzero(sizes > 0)
+    # A series is one candidate of one node. Sums run on through all of them, and earlier ones are taken off.
+    series = occupied // BINS
+
+    def left_sums(counts: np.ndarray, node_totals: np.ndarray) -> np.ndarray:
+        series_totals = np.repeat(node_totals, tries)
+        return counts.cumsum() - (series_totals.cumsum() - series_totals)[series]
+
+    left = left_sums(sizes[occupied], node_rows)
+    late_left = left_sums(histograms.ravel()[occupied + (series + 1) * BINS], totals[:, 1])
+    node = series // tries
+    allowed = np.flatnonzero((left >= rules.min_leaf) & (left <= (node_rows - rules.min_leaf)[node]))
     if rules.random_cuts:
         starts, lengths = _runs(series[allowed])
         allowed = allowed[starts + (rng.random(len(starts)) * lengths).astype(np.intp)]
-    node, left, late_left, rows = node[allowed], left[allowed], late_left[allowed], rows[allowed]
-    gains = 2 * np.square(late_left * rows - left * totals[node, 1]) / (rows * left * (rows - left))
+    node, left, late_left = node[allowed], left[allowed], late_left[allowed]
+    rows = node_rows[node]
+    gains = 2 * np.square(late_left * rows - left * totals[:, 1][node]) / (rows * left * (rows - left))
 
     choices = np.zeros(len(candidates), _CHOICE)
     choices["position"] = LEAF
@@ -206,13 +227,14 @@ def _best_cuts(rules: Rules, histograms: np.ndarray, candidates: np.ndarray, rng
         at, chosen = node[best], allowed[best]
         choices["position"][at] = candidates.ravel()[series[chosen]]
         # The cut goes halfway to the next occupied bin, so unseen values join the nearer side.
-        choices["cut"][at] = (cut[chosen] + cut[chosen + 1] - 1) // 2
+        choices["cut"][at] = (occupied[chosen] + occupied[chosen + 1] - 1) // 2 % BINS
         choices["gain"][at] = gains[best]
         choices["left_counts"][at] = np.column_stack([left[best] - late_left[best], late_left[best]])
     return choices
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and length of each run of equal non-negative values."""
-    starts = np.flatnonzero(np.diff(values, prepend=-1))
-    return starts, np.diff(starts, append=len(values))
+    """The start and length of each run of equal values in a sorted array of indexes."""
+    lengths = np.bincount(values)
+    lengths = lengths[lengths > 0]
+    return lengths.cumsum() - lengths, lengths

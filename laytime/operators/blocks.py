@@ -4,6 +4,7 @@ Such a pass is a few array operations per block followed by a sum. It runs on an
 makes hundreds of them: an RDD pass needs no planning and can add its results up in a tree.
 """
 
+import gc
 import math
 import operator
 import pickle
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 16_384
 MAX_SHARD_ROWS = 2_000_000
 _FAN_IN = 16
+_MAX_COLLECTED_OBJECTS = 20_000
 
 Block = dict[str, Any]
 
@@ -40,6 +42,7 @@ def over_features(compute: Callable[[np.ndarray], np.ndarray], kind: str = "doub
     """A column that ``compute`` derives from each batch of ``features``: a value or a list per row."""
 
     def apply(features: pa.Array) -> pa.Array:
+        _freeze_imports()
         result = compute(matrix(features))
         return pa.array(result) if result.ndim == 1 else list_column(result)
 
@@ -57,6 +60,7 @@ def map_batches(rows: DataFrame, convert: Callable[[pa.RecordBatch], Any]) -> RD
     """What ``convert`` makes of each Arrow batch of at most ``BLOCK_ROWS`` rows."""
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 yield pa.record_batch({"block": [pickle.dumps(convert(batch.slice(start, BLOCK_ROWS)))]})
@@ -76,5 +80,21 @@ def cached_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], Block]) -> I
 
 def total(parts: RDD) -> Any:
     """The sum of arrays, added in a tree so that no process receives more than a few of them."""
+
+    def after_freezing(arrays: Iterator[Any]) -> Iterator[Any]:
+        _freeze_imports()
+        return arrays
+
     depth = math.ceil(math.log(max(2, parts.getNumPartitions()), _FAN_IN))
+    parts = parts.mapPartitions(after_freezing)
     return parts.reduce(operator.add) if depth == 1 else parts.treeReduce(operator.add, depth)
+
+
+def _freeze_imports() -> None:
+    """Exempt a worker's long-lived objects from garbage collection.
+
+    Spark runs a full collection after every Python task. Walking the imported libraries takes it
+    several times as long as a pass over a small block.
+    """
+    if len(gc.get_objects()) > _MAX_COLLECTED_OBJECTS:
+        gc.freeze()

@@ -23,7 +23,10 @@ from laytime.sources.tables import small_table
 # about 1% wide. Square roots are exactly monotone in floating point, and cheaper than a logarithm.
 _OUTER_BIN = 8192
 _COARSE_BIN = f"int(sign(value) * least({_OUTER_BIN}, 1024 * sqrt(sqrt(sqrt(sqrt(abs(value)))))))"
-_FINE_BINS = 4096
+# Later histograms have this many occupied bins at most. A bracket with no more rows than that is cut
+# as finely as its bin numbers allow, which settles it at once.
+_FINE_BINS = 8192
+_FINEST_BINS = 2**30
 
 QUARTILES = (0.25, 0.5, 0.75)
 Ranks = Callable[[int, int], Iterable[int]]
@@ -51,13 +54,14 @@ class Distribution:
 
 
 class _Bracket(NamedTuple):
-    """A value range of one column that is still to be subdivided; ``below`` values lie under it."""
+    """A value range of one column that is still to be cut into ``bins``; ``below`` values lie under it."""
 
     series: int
     coarse_bin: int
     start: float
     stop: float
     below: int
+    bins: int
 
 
 def quantile_ranks(count: int, quantiles: Iterable[float]) -> set[int]:
@@ -124,11 +128,11 @@ def _subdivide(values: DataFrame, brackets: Sequence[_Bracket]) -> pd.DataFrame:
     ranges = small_table(
         values.sparkSession,
         ((number, *bracket) for number, bracket in enumerate(brackets)),
-        "bracket int, series int, coarse_bin int, start double, stop double, below bigint",
+        "bracket int, series int, coarse_bin int, start double, stop double, below bigint, bins int",
     )
     inside = values.join(F.broadcast(ranges), ["series", "coarse_bin"]).where("value BETWEEN start AND stop")
     return _histogram(
-        inside.selectExpr("*", f"int((value - start) / (stop - start) * {_FINE_BINS}) AS fine_bin"),
+        inside.selectExpr("*", "int((value - start) / (stop - start) * bins) AS fine_bin"),
         ["bracket", "series", "coarse_bin", "fine_bin"],
     )
 
@@ -161,6 +165,7 @@ def _locate(
         elif rank == ends[at] - 1:
             column.ranked[rank] = float(high[at])
         else:
-            bracket = _Bracket(int(series[at]), int(coarse_bin[at]), float(low[at]), float(high[at]), first)
+            fineness = _FINEST_BINS if rows[at] <= _FINE_BINS else _FINE_BINS
+            bracket = _Bracket(int(series[at]), int(coarse_bin[at]), float(low[at]), float(high[at]), first, fineness)
             pending.setdefault(bracket, []).append(rank)
     return pending
