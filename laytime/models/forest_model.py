@@ -77,12 +77,12 @@ class ForestModel:
         """Write the model into ``folder``."""
         write_table(self.parts, f"{folder}/parts")
         arrays = {"cuts": self.cuts, "trees": np.array(self.trees), "wave_trees": np.array(self.wave_trees)}
-        write_arrays(spark, f"{folder}/forest.npz", arrays)
+        write_arrays(spark, f"{folder}/trees.npz", arrays)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ForestModel":
         """Open what ``save`` wrote."""
-        arrays, parts = read_arrays(spark, f"{folder}/forest.npz"), spark.read.schema(PARTS).parquet(f"{folder}/parts")
+        arrays, parts = read_arrays(spark, f"{folder}/trees.npz"), spark.read.schema(PARTS).parquet(f"{folder}/parts")
         return cls(arrays["cuts"], int(arrays["trees"]), int(arrays["wave_trees"]), parts)
 
     def _score_by_broadcast(self, rows: DataFrame, limits: Limits, wanted: list[tuple[int, int]]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from laytime.functions.decisions import DEFAULT_THRESHOLD
 from laytime.models.base import Model
 from laytime.models.boosting import BoostedModel
-from laytime.models.forest import ForestModel
+from laytime.models.forest_model import ForestModel
 from laytime.models.network import NetworkModel
 from laytime.operators.encoding import Preprocessor
 from laytime.session import materialize, run_each
@@ -67,11 +67,13 @@ class ModelBundle:
         """
         stamp = {"save_id": uuid.uuid4().hex}
         write_json(spark, f"{folder}/preprocessor.json", self.preprocessor.to_document() | stamp)
-        for name, model in self.models.items():
-            model.save(spark, f"{folder}/models/{name}")
         write_json(spark, f"{folder}/feature_info.json", self.preprocessor.encoder.feature_info())
-        kinds = {name: type(model).__name__ for name, model in self.models.items()}
-        write_json(spark, f"{folder}/metadata.json", {**self.metadata, "saved_models": kinds, **stamp})
+        saved = {}
+        for name, model in self.models.items():
+            # The first model has a fixed place, so that another run's winner replaces it.
+            saved[name] = {"kind": type(model).__name__, "path": f"models/{name if saved else 'main'}"}
+            model.save(spark, f"{folder}/{saved[name]['path']}")
+        write_json(spark, f"{folder}/metadata.json", {**self.metadata, "saved_models": saved, **stamp})
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -83,7 +85,8 @@ class ModelBundle:
         """Read a saved bundle, failing if any part of it is missing."""
         metadata = read_json(spark, f"{folder}/metadata.json")
         models = {
-            name: _KINDS[kind].load(spark, f"{folder}/models/{name}") for name, kind in metadata["saved_models"].items()
+            name: _KINDS[saved["kind"]].load(spark, f"{folder}/{saved['path']}")
+            for name, saved in metadata["saved_models"].items()
         }
         preprocessor = read_json(spark, f"{folder}/preprocessor.json")
         if preprocessor["save_id"] != metadata["save_id"]:

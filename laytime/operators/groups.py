@@ -2,12 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laytime.session import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+_SALTS_PER_PARTITION = 4
 
 
 def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -17,29 +19,22 @@ def latest(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(winner).select(key, "_winner.*")
 
 
-def with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
-    """Add ``salt``, which deals the rows of any one key over all shuffle partitions."""
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt")
-
-
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join ``rows`` to a large ``table`` with unique keys, when a key of ``rows`` may be hot or null.
 
     Only table rows that are asked for are replicated, and only to the salts that ask for them.
     """
-    salted = with_salt(rows, spread_by)
+    salted = _with_salt(rows, spread_by)
     asked_for = salted.select(*keys, "salt").distinct().join(table, list(keys))
     return salted.join(asked_for, [*keys, "salt"], "left").drop("salt")
 
 
 def summary_joiner(summary: DataFrame, keys: Sequence[str], spread_by: str) -> Callable[[DataFrame], DataFrame]:
     """A left join to a one-row-per-group ``summary``: by broadcast if it proves small, else as in ``look_up``."""
-    head = summary.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS:
+    fetched = _fetch_if_small(summary)
+    if fetched is None:
         return lambda rows: look_up(rows, summary, keys, spread_by)
-    small = summary.sparkSession.createDataFrame(head, summary.schema)
-    return lambda rows: rows.join(F.broadcast(small), list(keys), "left")
+    return lambda rows: rows.join(_broadcast(fetched, like=summary), list(keys), "left")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
@@ -52,17 +47,18 @@ def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     The keys' range lets the scan skip files, and what it reads is filtered without a shuffle.
     """
-    wanted = rows.select(key).dropna().distinct().limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if wanted.num_rows > MAX_BROADCAST_ROWS:
+    wanted = rows.select(key).dropna().distinct()
+    fetched = _fetch_if_small(wanted)
+    if fetched is None:
         return table
-    keys = wanted[key].to_pylist()
+    keys = fetched[key].to_pylist()
     in_range = table.where(F.col(key).between(min(keys, default=None), max(keys, default=None)))
-    return in_range.join(F.broadcast(table.sparkSession.createDataFrame(wanted)), key, "left_semi")
+    return in_range.join(_broadcast(fetched, like=wanted), key, "left_semi")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: str) -> DataFrame:
     """Add the number of rows that share each row's non-null ``keys``."""
-    salted = with_salt(rows, spread_by)
+    salted = _with_salt(rows, spread_by)
     sizes = salted.groupBy(*keys, "salt").count()
     totals = sizes.selectExpr(*keys, "salt", f"sum(count) OVER (PARTITION BY {', '.join(keys)}) AS {name}")
     return salted.join(totals, [*keys, "salt"]).drop("salt")
@@ -77,7 +73,7 @@ def running_totals(
     ``total_<name>``, and the following row's ``next_<name>``.
 
     A window over the keys alone would sort a whole group in one task. The rows are instead cut into
-    ranges of even size; each range is summed by itself and shifted by the ranges before it. The cut
+    slices of even size; each slice is summed by itself and shifted by the slices before it. The cut
     is materialized because its bounds are sampled, and both uses must see the same ones.
     """
     direction, first = ("DESC", "max_by") if descending else ("ASC", "min_by")
@@ -86,7 +82,7 @@ def running_totals(
 
     group = f"PARTITION BY {', '.join(keys)}"
     across, within = f"{group} ORDER BY _slice", f"{group}, _slice ORDER BY {order} {direction}"
-    sums, shifts, results = [], [], []
+    sums, shifts, local, results = [], [], [], []
     for name in counts:
         sums += [f"sum({name}) AS _sum_{name}", f"{first}({name}, {order}) AS _first_{name}"]
         shifts += [
@@ -94,13 +90,23 @@ def running_totals(
             f"lead(_first_{name}) OVER ({across}) AS _after_{name}",
             f"sum(_sum_{name}) OVER ({group}) AS total_{name}",
         ]
+        local += [
+            f"sum({name}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS _running_{name}",
+            f"lead({name}) OVER ({within}) AS _next_{name}",
+        ]
         results += [
-            f"_before_{name} + sum({name}) OVER ({within} ROWS UNBOUNDED PRECEDING) AS running_{name}",
-            f"coalesce(lead({name}) OVER ({within}), _after_{name}) AS next_{name}",
+            f"_before_{name} + _running_{name} AS running_{name}",
+            f"coalesce(_next_{name}, _after_{name}) AS next_{name}",
             f"total_{name}",
         ]
+
     slices = sliced.groupBy(*keys, "_slice").agg(*map(F.expr, sums)).selectExpr(*keys, "_slice", *shifts)
-    return sliced.join(slices, [*keys, "_slice"]).selectExpr(*rows.columns, *results)
+    fetched = _fetch_if_small(slices)
+    if fetched is not None:
+        # So few slices would hash unevenly, so each keeps a partition of its own.
+        sliced = sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+        slices = _broadcast(fetched, like=slices)
+    return sliced.selectExpr("*", *local).join(slices, [*keys, "_slice"]).selectExpr(*rows.columns, *results)
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -110,3 +116,19 @@ def group_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     upper = f"min(IF(2 * running_count > total_count, {value}, NULL))"
     ordered = running_totals(tallies, keys, value, ["count"])
     return ordered.groupBy(*keys).agg(F.expr(f"({lower} + {upper}) / 2 AS median"))
+
+
+def _with_salt(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``salt``, which deals the rows of any one key over all shuffle partitions."""
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.selectExpr("*", f"pmod(xxhash64({spread_by}), {salts}) AS salt")
+
+
+def _fetch_if_small(rows: DataFrame) -> pa.Table | None:
+    """All the rows if they are few enough to broadcast, else none."""
+    head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    return head if head.num_rows <= MAX_BROADCAST_ROWS else None
+
+
+def _broadcast(fetched: pa.Table, like: DataFrame) -> DataFrame:
+    return F.broadcast(like.sparkSession.createDataFrame(fetched, like.schema))

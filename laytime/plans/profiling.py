@@ -1,5 +1,8 @@
 """Exploring the raw shipments, and the rule-based view of their risk."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laytime.operators import profile, risk
@@ -23,11 +26,11 @@ def profile_shipments(spark: SparkSession, data_dir: str, output_dir: str | None
         top = write_report(top_delay_correlations(spark, data_dir), f"{output_dir}/top_delay_correlations", "rank")
         write_report(_matrix_of(top, shipments), f"{output_dir}/correlation_matrix", "column_a", "column_b")
 
-    def writer(job):
-        return lambda: write_report(job(spark, data_dir), f"{output_dir}/{job.__name__}")
+    def write_result(job: Callable[[SparkSession, str], DataFrame]) -> None:
+        write_report(job(spark, data_dir), f"{output_dir}/{job.__name__}")
 
     others = (shipment_preview, numeric_summary, class_balance, box_stats_by_class, sea_state_delay_crosstab)
-    return run_together(spark, write_columns, write_correlations, *map(writer, others))[0]
+    return run_together(spark, write_columns, write_correlations, *(partial(write_result, job) for job in others))[0]
 
 
 def shipment_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:

@@ -37,7 +37,9 @@ def assert_hot_key_is_spread(found):
 
 
 @pytest.mark.parametrize("descending", [False, True])
-def test_running_totals_carry_over_between_ranges(uncoalesced, rows, descending):
+@pytest.mark.parametrize("max_broadcast_rows", [3, 100])
+def test_running_totals_carry_over_between_slices(uncoalesced, rows, monkeypatch, descending, max_broadcast_rows):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     found = with_task(
         groups.running_totals(uncoalesced.createDataFrame(rows), ["key"], "place", ["amount"], descending=descending)
     )
