@@ -22,6 +22,7 @@ class RiskBand(NamedTuple):
     recommendation: str
 
 
+# The four risk levels, with the colours and actions that callers are shown.
 RISK_BANDS = (
     RiskBand("LOW", 0.0, "#28a745", "Normal monitoring sufficient"),
     RiskBand("MEDIUM", 0.3, "#ffc107", "Monitor closely, prepare contingency"),

@@ -17,6 +17,7 @@ class Condition(NamedTuple):
     extended: int
 
 
+# The eleven risk conditions by the field they test.
 CONDITIONS = {
     "vessel_age_years": Condition("> 20", 15, 20),
     "weather_risk_score": Condition("> 7", 10, 15),

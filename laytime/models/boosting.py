@@ -11,20 +11,35 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from laytime.models import gradients
 from laytime.models.base import TrainSize, sigmoid, train_size
 from laytime.models.binning import binned_blocks, fit_cuts, to_bins, uniform_draws
-from laytime.models.gradients import Cells, Trees, add_trees, descend, histograms, row_cells, slopes, some_trees, unpack
+from laytime.models.gradients import (
+    SCALE,
+    Cells,
+    Trees,
+    add_trees,
+    descend,
+    histograms,
+    right_sums,
+    row_cells,
+    slopes,
+    some_trees,
+    split_level,
+    unpack,
+    unsplit_trees,
+)
 from laytime.operators.blocks import Block, over_features, total
 from laytime.operators.splits import SEED
 from laytime.sources.documents import read_arrays, write_arrays
 
-_TREES_PER_MARGIN_UPDATE = 12
+_PASSES_PER_MARGIN_UPDATE = 12
 
 
 @dataclass(frozen=True)
@@ -43,10 +58,7 @@ class Boosting:
 
     def fit(self, train: DataFrame) -> "BoostedModel":
         """Fit on all rows, which stay spread over the executors."""
-        size = train_size(train)
-        cuts = fit_cuts(train, size)
-        with binned_blocks(train, size.rows, cuts, self.seed) as blocks:
-            return BoostedModel(cuts, start_margin(self, size), grow_on_cluster(self, blocks, cuts, size))
+        return fit_together([self], train)[0]
 
 
 @dataclass(frozen=True)
@@ -80,43 +92,57 @@ class BoostedModel:
         return cls(arrays.pop("cuts"), float(arrays.pop("start")), arrays)
 
 
+class _Work(NamedTuple):
+    """One fit's part in a pass: trees closed since its margins were stored, and those still growing."""
+
+    closed: Trees
+    growing: Trees
+    depths: dict[int, int]
+    class_weights: tuple[float, float]
+    subsample: float
+
+
+def fit_together(fits: Sequence[Boosting], train: DataFrame) -> list[BoostedModel]:
+    """Fit several models with the same seed on one cached copy of the rows, sharing every pass."""
+    (seed,) = {settings.seed for settings in fits}
+    size = train_size(train)
+    cuts = fit_cuts(train, size)
+    with binned_blocks(train, size.rows, cuts, seed) as blocks:
+        grown = grow_on_cluster(fits, blocks, cuts, size)
+    return [BoostedModel(cuts, start_margin(settings, size), trees) for settings, trees in zip(fits, grown)]
+
+
 def start_margin(settings: Boosting, size: TrainSize) -> float:
     """The weighted log odds of a delay, which the trees then correct."""
     on_time_weight, delayed_weight = settings.class_weights
     return math.log((delayed_weight * size.delayed + 0.5) / (on_time_weight * size.on_time + 0.5))
 
 
-def grow_on_cluster(settings: Boosting, blocks: RDD, cuts: np.ndarray, size: TrainSize) -> Trees:
-    """Grow overlapping trees from binned blocks, with one Spark job per pass.
+def grow_on_cluster(fits: Sequence[Boosting], blocks: RDD, cuts: np.ndarray, size: TrainSize) -> list[Trees]:
+    """Grow each fit's overlapping trees from binned blocks, with one Spark job per pass for them all.
 
-    Rows remember their margin under the first ``settled`` trees, so a pass walks only the later ones.
+    Rows remember their margin under each fit's first ``settled`` trees, so a pass walks only the later ones.
     """
-    trees, settled = gradients.unsplit_trees(settings.trees, settings.max_depth), 0
-    cells, start = Cells.of(cuts), start_margin(settings, size)
-    cached = [blocks.map(partial(_prepare, cells=cells, start=start)).persist(StorageLevel.MEMORY_AND_DISK)]
+    grown, cells = [unsplit_trees(settings.trees, settings.max_depth) for settings in fits], Cells.of(cuts)
+    prepared = blocks.map(partial(_prepare, cells=cells, starts=[start_margin(settings, size) for settings in fits]))
+    cached, settled = [prepared.persist(StorageLevel.MEMORY_AND_DISK)], [0] * len(fits)
     try:
-        for step in range(settings.trees + settings.max_depth):
-            closed = max(0, step - settings.max_depth)
-            if closed - settled >= _TREES_PER_MARGIN_UPDATE:
-                updated = cached[-1].map(partial(_settle, trees=some_trees(trees, settled, closed)))
+        for step in range(max(settings.trees + settings.max_depth for settings in fits)):
+            if step and not step % _PASSES_PER_MARGIN_UPDATE:
+                closed = [_closed_trees(settings, step) for settings in fits]
+                updated = cached[-1].map(partial(_settle, closed=list(map(some_trees, grown, settled, closed))))
                 cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
                 settled = closed
-            depths = {tree: step - tree for tree in range(closed, min(step + 1, settings.trees))}
-            measure = partial(
-                _measure,
-                closed=some_trees(trees, settled, closed),
-                growing=some_trees(trees, closed, step + 1),
-                depths=depths,
-                cells=cells,
-                weighing=(settings.class_weights, settings.subsample),
-            )
-            _advance(settings, trees, depths, total(cached[-1].map(measure)), cells)
+            works = [_work(settings, trees, first, step) for settings, trees, first in zip(fits, grown, settled)]
+            sums = total(cached[-1].map(partial(_measure, works=works, cells=cells)))
+            for settings, trees, work in zip(fits, grown, works):
+                sums = _advance(settings, trees, work.depths, sums, cells)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
     finally:
         for margins in cached:
             margins.unpersist()
-    return trees
+    return grown
 
 
 def grow_in_task(settings: Boosting, blocks: Sequence[Block], cuts: np.ndarray, size: TrainSize) -> Trees:
@@ -124,24 +150,23 @@ def grow_in_task(settings: Boosting, blocks: Sequence[Block], cuts: np.ndarray,
 
     Passes cost nothing here, so each tree is finished before the next begins.
     """
-    trees, cells = gradients.unsplit_trees(settings.trees, settings.max_depth), Cells.of(cuts)
+    trees, cells = unsplit_trees(settings.trees, settings.max_depth), Cells.of(cuts)
     joined = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-    block = _prepare(joined, cells, start_margin(settings, size))
+    block = _prepare(joined, cells, [start_margin(settings, size)])
+    (margin,) = block["margins"]
     for tree in range(settings.trees):
         weights = _weights(block, tree, settings.class_weights, settings.subsample)
-        entries, curvatures = slopes(block["labels"], block["margin"], weights)
+        entries, curvatures = slopes(block["labels"], margin, weights)
         node = np.zeros(len(entries), np.intp)
         totals = unpack(entries.sum(keepdims=True))
-        right = gradients.right_sums(histograms(cells, block["cells"], entries, node, 1), cells)
+        right = right_sums(histograms(cells, block["cells"], entries, node, 1), cells)
         for level in range(settings.max_depth):
             if level:
                 right = _right_sums_below(right, totals[0], cells, block["cells"], entries, node)
-            totals = gradients.split_level(
-                trees, tree, cells, totals, unpack(right), settings.min_split, settings.min_leaf
-            )
+            totals = split_level(trees, tree, cells, totals, unpack(right), settings.min_split, settings.min_leaf)
             node = descend(trees, tree, block["bins"], range(level, level + 1), node)
         trees["value"][tree] = _leaf_values(settings, totals[1], np.bincount(node, curvatures, len(totals[1])))
-        block["margin"] += trees["value"][tree].take(node)
+        margin += trees["value"][tree].take(node)
     return trees
 
 
@@ -154,17 +179,34 @@ def _right_sums_below(
     rows = np.flatnonzero(is_smaller.take(node) & (entries != 0))
     counted = histograms(cells, of_rows.take(rows, axis=0), entries.take(rows), node.take(rows) >> 1, len(parents))
     children = np.empty((len(sizes), parents.shape[1]))
-    children[smaller] = counted = gradients.right_sums(counted, cells)
+    children[smaller] = counted = right_sums(counted, cells)
     children[smaller ^ 1] = parents - counted
     return children
 
 
-def _prepare(block: Block, cells: Cells, start: float) -> Block:
-    return block | {"cells": row_cells(block["bins"], cells), "margin": np.full(len(block["bins"]), start)}
+def _prepare(block: Block, cells: Cells, starts: list[float]) -> Block:
+    margins = [np.full(len(block["bins"]), start) for start in starts]
+    return block | {"cells": row_cells(block["bins"], cells), "margins": margins}
+
+
+def _settle(block: Block, closed: list[Trees]) -> Block:
+    margins = [add_trees(margin, trees, block["bins"]) for margin, trees in zip(block["margins"], closed)]
+    return block | {"margins": margins}
 
 
-def _settle(block: Block, trees: Trees) -> Block:
-    return block | {"margin": add_trees(block["margin"], trees, block["bins"])}
+def _closed_trees(settings: Boosting, step: int) -> int:
+    return min(settings.trees, max(0, step - settings.max_depth))
+
+
+def _work(settings: Boosting, trees: Trees, settled: int, step: int) -> _Work:
+    closed, started = _closed_trees(settings, step), min(settings.trees, step + 1)
+    return _Work(
+        some_trees(trees, settled, closed),
+        some_trees(trees, closed, started),
+        {tree: step - tree for tree in range(closed, started)},
+        settings.class_weights,
+        settings.subsample,
+    )
 
 
 def _weights(block: Block, tree: int, class_weights: tuple[float, float], subsample: float) -> np.ndarray:
@@ -174,40 +216,41 @@ def _weights(block: Block, tree: int, class_weights: tuple[float, float], subsam
 
 
 def _leaf_values(settings: Boosting, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-    penalty = max(1.0, settings.leaf_penalty * gradients.SCALE / max(settings.class_weights))
+    penalty = max(1.0, settings.leaf_penalty * SCALE / max(settings.class_weights))
     return settings.learning_rate * gradient / (curvature + penalty)
 
 
-def _measure(
-    block: Block, closed: Trees, growing: Trees, depths: dict[int, int], cells: Cells, weighing: tuple
-) -> np.ndarray:
-    """One block's sums for a pass over the growing trees, in the order that ``_advance`` reads them."""
+def _measure(block: Block, works: list[_Work], cells: Cells) -> np.ndarray:
+    """One block's sums for a pass, in the order that ``_advance`` reads them."""
+    parts = [_sums(block, margin, work, cells) for margin, work in zip(block["margins"], works) if work.depths]
+    return np.concatenate(list(chain.from_iterable(parts)))
 
-    def sums() -> Iterator[np.ndarray]:
-        margin = add_trees(block["margin"], closed, block["bins"])
-        for index, (tree, depth) in enumerate(depths.items()):
-            node, nodes = descend(growing, index, block["bins"], range(depth)), 2**depth
-            entries, curvatures = slopes(block["labels"], margin, _weights(block, tree, *weighing))
-            yield from unpack(np.bincount(node, entries, nodes))
-            yield np.bincount(node, curvatures, nodes)
-            if nodes < growing["value"].shape[1]:
-                yield from unpack(histograms(cells, block["cells"], entries, node, nodes).ravel())
-            margin += growing["value"][index].take(node)
 
-    return np.concatenate(list(sums()))
+def _sums(block: Block, margin: np.ndarray, work: _Work, cells: Cells) -> Iterator[np.ndarray]:
+    margin = add_trees(margin, work.closed, block["bins"])
+    for index, (tree, depth) in enumerate(work.depths.items()):
+        node, nodes = descend(work.growing, index, block["bins"], range(depth)), 2**depth
+        weights = _weights(block, tree, work.class_weights, work.subsample)
+        entries, curvatures = slopes(block["labels"], margin, weights)
+        yield from unpack(np.bincount(node, entries, nodes))
+        yield np.bincount(node, curvatures, nodes)
+        if nodes < work.growing["value"].shape[1]:
+            yield from unpack(histograms(cells, block["cells"], entries, node, nodes).ravel())
+        margin += work.growing["value"][index].take(node)
 
 
-def _advance(settings: Boosting, trees: Trees, depths: dict[int, int], sums: np.ndarray, cells: Cells) -> None:
-    """Close the tree that has reached its depth and deepen the others, from the sums of a pass."""
+def _advance(settings: Boosting, trees: Trees, depths: dict[int, int], sums: np.ndarray, cells: Cells) -> np.ndarray:
+    """Close the tree that has reached its depth and deepen the others. Returns the sums that are left."""
     for tree, depth in depths.items():
         nodes = 2**depth
         (rows, gradient, curvature), sums = sums[: 3 * nodes].reshape(3, nodes), sums[3 * nodes :]
         if depth < settings.max_depth:
             length = 2 * nodes * len(cells.position)
-            right, sums = gradients.right_sums(sums[:length].reshape(2, nodes, -1), cells), sums[length:]
-            child_rows, gradient = gradients.split_level(
+            right, sums = right_sums(sums[:length].reshape(2, nodes, -1), cells), sums[length:]
+            child_rows, gradient = split_level(
                 trees, tree, cells, (rows, gradient), right, settings.min_split, settings.min_leaf
             )
             # Until the tree is closed, its new leaves share their parent's curvature by their size.
             curvature = np.repeat(curvature / np.maximum(rows, 1), 2) * child_rows
         trees["value"][tree, : len(gradient)] = _leaf_values(settings, gradient, curvature)
+    return sums

@@ -1,5 +1,6 @@
 """A study: the split and encoded shipments that its models are trained and compared on."""
 
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laytime.models.base import Learner, Model
+from laytime.models.boosting import Boosting, fit_together
 from laytime.models.network import Network
 from laytime.operators import oversampling
 from laytime.operators.encoding import FeatureRecipe, Preprocessor
@@ -104,13 +106,23 @@ class Study:
         return run_each(self.shipments.sparkSession, encode, range(FOLDS))
 
     def fit(self, learners: Mapping[str, Learner], *, oversampled: bool = False) -> dict[str, Model]:
-        """Fit named models side by side on the train rows. Networks stop early on the validation rows."""
-        train, validation = self.balanced if oversampled else self.rows("train"), self.rows("validation")
-
-        def fit(learner: Learner) -> Model:
-            return learner.fit(train, validation) if isinstance(learner, Network) else learner.fit(train)
+        """Fit named models side by side on the train rows.
 
-        return dict(zip(learners, run_each(train.sparkSession, fit, learners.values())))
+        Networks stop early on the validation rows, and boosted models share their passes.
+        """
+        train, validation = self.balanced if oversampled else self.rows("train"), self.rows("validation")
+        teams = defaultdict(list)
+        for name, learner in learners.items():
+            teams[learner.seed if isinstance(learner, Boosting) else name].append(name)
+
+        def fit(names: list[str]) -> dict[str, Model]:
+            first = learners[names[0]]
+            if isinstance(first, Boosting):
+                return dict(zip(names, fit_together([learners[name] for name in names], train)))
+            return {names[0]: first.fit(train, validation) if isinstance(first, Network) else first.fit(train)}
+
+        fitted = ChainMap(*run_each(train.sparkSession, fit, teams.values()))
+        return {name: fitted[name] for name in learners}
 
 
 def score_all(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:

@@ -41,5 +41,6 @@ class Components:
     def project(self, rows: DataFrame, count: int) -> DataFrame:
         """Replace ``features`` by their centred projections on the first ``count`` components."""
         means, directions = self.means, self.directions[:, :count]
-        projections = over_features(lambda features: (features - means) @ directions, "array<double>")
+        # A matrix product's last bits depend on a row's place in the batch, so they are dropped.
+        projections = over_features(lambda features: ((features - means) @ directions).round(11), "array<double>")
         return rows.withColumn("features", projections)

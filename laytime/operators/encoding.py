@@ -205,7 +205,8 @@ class Preprocessor:
         """Like ``encode`` for live requests, which production fills from the train medians."""
         if self.recipe.variant == "standard":
             return self.encode(requests, *keep)
-        derived = features.with_extended_features(requests, self.encoder.centres, include_zero=True)
+        train_medians = self.recipe.medians | self.encoder.centres
+        derived = features.with_extended_features(requests, train_medians, include_zero=True)
         return derived.selectExpr(*keep, self.encoder.features())
 
     def to_document(self) -> dict[str, Any]:

@@ -124,6 +124,12 @@ def test_overlapping_trees_fit_as_well_as_successive_ones(train, held):
     assert model.importances().sum() == pytest.approx(1) and model.importances().argmax() == 0
 
 
+def test_models_that_share_their_passes_come_out_as_they_would_alone(train):
+    fits = [Boosting(trees=3, max_depth=4, class_weights=(1.0, 3.0)), Boosting(trees=14, max_depth=2, subsample=0.8)]
+    for settings, model in zip(fits, boosting.fit_together(fits, train)):
+        assert np.array_equal(probabilities(model, train), probabilities(settings.fit(train), train))
+
+
 def test_boosting_rebuilds_blocks_that_were_lost(spark, train, monkeypatch):
     settings = Boosting(trees=16, max_depth=2, subsample=0.8)
     undisturbed, advance = settings.fit(train), boosting._advance
@@ -131,7 +137,7 @@ def test_boosting_rebuilds_blocks_that_were_lost(spark, train, monkeypatch):
     def lose_all_blocks(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        advance(*arguments)
+        return advance(*arguments)
 
     monkeypatch.setattr(boosting, "_advance", lose_all_blocks)
     assert np.array_equal(settings.fit(train.repartition(5)).trees["value"], undisturbed.trees["value"])
