@@ -48,7 +48,8 @@ def test_answers_follow_the_risk_and_bad_requests_are_set_apart(spark, medium_di
     assert joined[good].notna().all(axis=None)
     assert joined.loc[~good, "probability":"recommendation"].isna().all(axis=None)
     stored = reload_check.merge(profiling.rule_risk_scores(spark, medium_dir).toPandas())
-    on_requests, on_shipments = (rows.probability.corr(rows.extended_pct) for rows in (joined, stored))
+    on_requests = joined.probability.corr(joined.extended_pct)
+    on_shipments = stored.probability_after.corr(stored.extended_pct)
     assert on_requests >= 0.25 and on_requests == pytest.approx(on_shipments, abs=0.06)
     assert spark.read.json(f"{tmp_path}/answers/outcome=accepted").first().model_name == "weighted_boosting"
     assert spark.read.json(f"{tmp_path}/answers/outcome=quarantined").columns == ["body", "request_id", "status"]
