@@ -107,6 +107,8 @@ class ForestModel:
 
     def _score_by_shuffle(self, rows: DataFrame, limits: Limits, wanted: list[tuple[int, int]]) -> DataFrame:
         numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
+        if numbered.isEmpty():
+            return numbered.selectExpr(*rows.columns, "CAST(NULL AS array<double>) AS probabilities")
         inputs = numbered.select("_row", "features")
         votes = [self._wave_votes(inputs, wave, limits) for wave in waves(self.trees, self.wave_trees)]
         means = ", ".join(f"sum(IF(tree < {trees}, vote_{limit}, 0)) / {_VOTE * trees}" for trees, limit in wanted)

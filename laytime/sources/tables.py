@@ -51,14 +51,10 @@ def write_table(rows: DataFrame, path: str, *, partition_by: str | None = None,
     return rows.sparkSession.read.load(path, format=kind, schema=rows.schema).selectExpr(*rows.columns)
 
 
-def with_outcome(records: DataFrame) -> DataFrame:
-    """Add the ``outcome`` that sorts records with a ``status`` into accepted and quarantined."""
-    return records.selectExpr("*", "IF(status = 'ok', 'accepted', 'quarantined') AS outcome")
-
-
 def write_checked(records: DataFrame, path: str, kind: str = "parquet") -> DataFrame:
-    """Write good records to ``outcome=accepted`` and bad ones to ``outcome=quarantined``, in one pass."""
-    return write_table(with_outcome(records), path, partition_by="outcome", kind=kind).drop("outcome")
+    """Write records by their ``status`` to ``outcome=accepted`` or ``outcome=quarantined``, in one pass."""
+    sorted_out = records.selectExpr("*", "IF(status = 'ok', 'accepted', 'quarantined') AS outcome")
+    return write_table(sorted_out, path, partition_by="outcome", kind=kind).drop("outcome")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

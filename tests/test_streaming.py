@@ -7,6 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from laytime.models.forest import Forest
+from laytime.models.forest_model import ForestModel
+from laytime.models.store import ModelBundle
+from laytime.plans.preparation import open_study
 from laytime.plans.scoring import score_api_requests
 from laytime.streaming import jobs, jobs_sql
 from laytime.streaming.runner import BatchTable
@@ -83,6 +87,16 @@ def test_each_request_is_answered_once_and_as_in_batch(spark, tables, whole_dir,
     assert_same_rows(found, score_api_requests(spark, whole_dir, model_dir=str(model_dir)).toArrow())
 
 
+def test_a_forest_too_large_to_broadcast_can_answer_a_stream(spark, whole_dir, tmp_path, monkeypatch):
+    study, model_dir = open_study(spark, whole_dir, "robust"), f"{tmp_path}/model"
+    models = study.fit({"forest": Forest(trees=3)})
+    ModelBundle(study.preprocessor, models, {"best_model": {"name": "forest"}}).save(spark, model_dir)
+    expected = score_api_requests(spark, whole_dir, model_dir=model_dir).toArrow()
+    monkeypatch.setattr(ForestModel, "_score_by_broadcast", ForestModel._score_by_shuffle)
+    assert_same_rows(jobs.stream_score_requests(spark, whole_dir, model_dir=model_dir).toArrow(), expected)
+    assert models["forest"].score(study.rows("test").where("false")).isEmpty()
+
+
 def test_a_failing_batch_stops_the_job_and_restores_the_session(spark, whole_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(BatchTable, "add", lambda *_: 1 / 0)
     with pytest.raises(StreamingQueryException):
