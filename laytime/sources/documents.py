@@ -8,6 +8,8 @@ from typing import Any
 import numpy as np
 from pyspark.sql import SparkSession
 
+from laytime.session import run_each
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -28,6 +30,19 @@ def last_finished(spark: SparkSession, folder: str, marker: str) -> int | None:
     return next((number for number in numbers if exists(spark, f"{folder}/{number}/{marker}")), None)
 
 
+def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files in a freshly written ``folder`` that end in ``old`` to end in ``new``."""
+    files, location = _locate(spark, folder)
+
+    def rename(name: str) -> None:
+        source, target = (_locate(spark, f"{folder}/{each}")[1] for each in (name, name.removesuffix(old) + new))
+        if not files.rename(source, target):
+            raise OSError(f"Could not rename {name} in {folder}.")
+
+    names = [entry.getPath().getName() for entry in files.listStatus(location)]
+    run_each(spark, rename, [name for name in names if name.endswith(old)])
+
+
 def _write(spark: SparkSession, path: str, content: bytes) -> None:
     """Write beside ``path`` and rename, so that a stopped job never leaves half a file there."""
     files, location = _locate(spark, path)
