@@ -21,6 +21,7 @@ CELLS = frozenset({"td", "th"})
 ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
 
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "colgroup", "tr"}
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _HEAD_CONTENT = frozenset("base link meta noframes noscript script style template title".split())
 _TABLE_SCOPE = frozenset({"table", "template"})
 _SCOPE = _TABLE_SCOPE | CELLS | {"button", "caption", "object"}
@@ -118,16 +119,28 @@ def _end(stack: list[Element], tag: str) -> None:
         _close(stack, (tag,), _TABLE_SCOPE)
     elif tag == "br" or tag == "p" and not _close(stack, ("p",), _SCOPE):
         stack[-1].children.append(Element(tag))
+    elif tag in _FORMATTING:
+        # It may end in the middle of a block that began inside it, and that block stays open.
+        depth = _open_depth(stack, (tag,), _SCOPE)
+        if depth:
+            stack[depth:] = [element for element in stack[depth:] if element.tag in BLOCKS]
     elif tag not in ("body", "html", "p"):
-        _close(stack, (tag,), () if tag == "template" else _SCOPE)
+        _close(stack, HEADINGS if tag in HEADINGS else (tag,), () if tag == "template" else _SCOPE)
 
 
 def _close(stack: list[Element], tags: Container[str], scope: Container[str]) -> bool:
-    """End the innermost open element of ``tags`` and all within it, unless one of ``scope`` comes first."""
+    """End the element that ``_open_depth`` finds and all within it, if there is one."""
+    depth = _open_depth(stack, tags, scope)
+    if depth:
+        del stack[depth:]
+    return depth > 0
+
+
+def _open_depth(stack: list[Element], tags: Container[str], scope: Container[str]) -> int:
+    """The depth of the innermost open element of ``tags``; 0 if there is none, or one of ``scope`` comes first."""
     for depth in range(len(stack) - 1, 0, -1):
         if stack[depth].tag in tags:
-            del stack[depth:]
-            return True
+            return depth
         if stack[depth].tag in scope:
             break
-    return False
+    return 0
