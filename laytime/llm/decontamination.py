@@ -31,9 +31,9 @@ class Decontaminator:
     """What counts as a seed and as a copy.
 
     An n-gram of ``seed_words`` is no seed if more than ``max_seed_items`` different items have it, as they
-    do a template, or if more than ``max_seed_share`` of the documents do. But an item loses at most the
-    commonest quarter of its n-grams to the second rule and always keeps two, so that a leak is not missed
-    for being widespread.
+    do a template, or if more than ``max_seed_share`` of the documents do. A leak must not be missed for
+    being widespread, so the second rule takes at most the commonest quarter of an item's n-grams, and never
+    the rarest of four in a row. Every item keeps at least two seeds.
 
     A passage is a copy if it scores as much as ``min_similarity`` of the item's words would in a row. That
     bar is at least ``min_words`` (all of a shorter item) and at most ``enough_words``.
@@ -125,8 +125,11 @@ class Decontaminator:
         by_rarity = of_item.orderBy(F.when(template, F.col("items")).otherwise(0), "documents", "gram")
         rank = F.row_number().over(by_rarity)
         rare = F.col("documents") <= self.max_seed_share * documents.count()
-        is_seed = (rank <= 2) | ~template & (rare | (rank <= 0.75 * F.count("*").over(of_item)))
-        seeds = grams.join(counts, "gram").withColumn("is_seed", is_seed).where("is_seed")
+        in_order = of_item.orderBy("offset")
+        counted = grams.join(counts, "gram").withColumn("lowest", F.min("documents").over(in_order.rowsBetween(0, 3)))
+        rarest_nearby = F.col("documents") <= F.max("lowest").over(in_order.rowsBetween(-3, 0))
+        is_seed = (rank <= 2) | ~template & (rare | rarest_nearby | (rank <= 0.75 * F.count("*").over(of_item)))
+        seeds = counted.withColumn("is_seed", is_seed).where("is_seed")
         reach = F.max("offset").over(of_item) - F.min("offset").over(of_item)
         return materialize(seeds.select("gram", "item", "length", "offset", reach.alias("reach")))
 
