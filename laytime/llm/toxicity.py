@@ -69,16 +69,20 @@ class ToxicityModel:
 class ClassifierChain:
     """The settings of a fit. ``sample`` bounds the labelled documents that it learns from.
 
-    A link may use the ``terms`` words that go most clearly with its category; ``l1`` then drops most of them.
+    A link may use up to ``terms`` words whose excess in its category has a log likelihood ratio of
+    ``min_evidence``. The penalties pull their weights towards 0. From ``sure_evidence`` they pull towards a
+    common multiple of the log odds ratio instead, so that such a word counts even if it was never seen alone.
     """
 
     categories: Sequence[str]
     sample: SampleBound = SampleBound(documents=16_000, text_bytes=48 << 20)
     folds: int = 3
-    terms: int = 400
-    l1: float = 1.0
+    terms: int = 2_000
+    min_evidence: float = 7.0
+    sure_evidence: float = 50.0
+    l1: float = 0.05
     l2: float = 0.02
-    sweeps: int = 30
+    sweeps: int = 20
 
     def fit(self, documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         """Learn from ``labels``: ``doc_id`` and a column of 0 or 1 per category.
@@ -112,25 +116,38 @@ class ClassifierChain:
         self, vocabulary: np.ndarray, postings: Ragged, earlier: np.ndarray, target: np.ndarray, used: np.ndarray
     ) -> tuple[Link, np.ndarray]:
         """A link fitted to the ``used`` rows by coordinate descent, and its probabilities for all rows."""
-        chosen = _telling_terms(postings, used & (target == 1), used, self.terms)
-        everyone = np.arange(len(target))
-        columns = [(everyone, np.ones(len(target)))]
-        columns += [(postings[term], np.ones(len(postings[term]))) for term in chosen]
-        columns += [(everyone, column) for column in earlier.T]
+        chosen, odds = self._telling_terms(postings, used & (target == 1), used)
+        telling, everyone = postings.take(chosen), np.arange(len(target))
+        pooled = np.bincount(telling.values, odds[telling.owners()], len(target))
+        columns = [(everyone, column) for column in (np.ones(len(target)), *earlier.T, pooled)]
+        columns += [(telling[term], np.ones(size)) for term, size in enumerate(telling.sizes)]
         weights, margins = np.zeros(len(columns)), np.zeros(len(target))
         for _ in range(self.sweeps):
             for place, (rows, values) in enumerate(columns):
                 chances, counted = sigmoid(margins[rows]), values * used[rows]
                 curvature = (counted * values) @ (chances * (1 - chances)) + self.l2
                 aim = weights[place] - (counted @ (chances - target[rows]) + self.l2 * weights[place]) / curvature
-                slack = self.l1 / curvature if place else 0.0
+                aim -= min(self.l1 / curvature, max(-self.l1 / curvature, aim))
                 # Newton steps overshoot where the probabilities are near 0 or 1.
-                step = min(1.0, max(-1.0, aim - min(slack, max(-slack, aim)) - weights[place]))
+                step = min(1.0, max(-1.0, aim - weights[place]))
                 weights[place] += step
                 margins[rows] += step * values
-        bias, term_weights, earlier_weights = np.split(weights, [1, 1 + len(chosen)])
+        (bias,), earlier_weights, (trust,), own = np.split(weights, np.cumsum([1, earlier.shape[1], 1]))
+        term_weights = trust * odds + own
         kept = term_weights != 0
-        return Link(vocabulary[chosen][kept], term_weights[kept], earlier_weights, float(bias[0])), sigmoid(margins)
+        return Link(vocabulary[chosen][kept], term_weights[kept], earlier_weights, float(bias)), sigmoid(margins)
+
+    def _telling_terms(self, postings: Ragged, positive: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words that go with the ``positive`` texts, in sorted order, and the sure ones' log odds ratios."""
+        starts, rate = postings.offsets[:-1], positive.sum() / max(1, used.sum())
+        hits, seen = (np.add.reduceat(rows[postings.values], starts, dtype=int) for rows in (positive, used))
+        above = np.flatnonzero(hits > seen * rate)
+        hits, misses, seen = hits[above], seen[above] - hits[above], seen[above]
+        evidence = hits * np.log(hits / (seen * rate)) + misses * np.log(np.maximum(misses, 1) / (seen * (1 - rate)))
+        best = np.argsort(-evidence, kind="stable")[: self.terms]
+        best = np.sort(best[evidence[best] >= self.min_evidence])
+        odds = np.log((hits[best] + rate) * (1 - rate) / ((misses[best] + 1 - rate) * rate))
+        return above[best], odds * (evidence[best] >= self.sure_evidence)
 
 
 def _postings(texts: Ragged) -> tuple[np.ndarray, Ragged]:
@@ -142,17 +159,6 @@ def _postings(texts: Ragged) -> tuple[np.ndarray, Ragged]:
     return vocabulary[shared], Ragged.of_sizes(owners, counts[shared])
 
 
-def _telling_terms(postings: Ragged, positive: np.ndarray, used: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` words whose share of positive texts is most surprisingly high, in their sorted order."""
-    if not positive.any() or not len(postings):
-        return np.zeros(0, np.int64)
-    hits, seen = (np.add.reduceat(rows[postings.values], postings.offsets[:-1], dtype=int) for rows in (positive, used))
-    expected = seen * positive.sum() / used.sum()
-    above = np.flatnonzero(hits > expected)
-    surprise = hits[above] * (np.log(hits[above] / expected[above]) - 1) + expected[above]
-    return np.sort(above[np.argsort(-surprise, kind="stable")[:count]])
-
-
 def _only(texts: Ragged, vocabulary: np.ndarray) -> Ragged:
     """The words that are in the sorted ``vocabulary``. A table of its low bits spares most the search."""
     sieve = np.zeros(_SIEVE_SLOTS, bool)

@@ -158,19 +158,20 @@ def test_a_chain_scores_each_category_of_whole_texts(spark):
 
 
 def test_a_later_link_borrows_what_an_earlier_one_learned():
-    """Forty words each mark the first category, and the second follows it."""
+    """Forty words each mark the first category. The second lies within it, but is too rare to learn them from."""
     first = np.arange(1_200) % 2
-    terms = np.where(first, np.arange(1_200) // 2 % 40, 99)
-    texts = Ragged.of_sizes(terms, np.ones(1_200, int))
-    links, _ = ClassifierChain(["a", "b"]).fit_links(texts, np.column_stack([first, first]))
-    assert len(links[0].terms) == 40 and links[1].earlier_weights[0] > 3 and len(links[1].terms) < 10
+    second = first * (np.arange(1_200) < 240)
+    texts = Ragged.of_sizes(np.where(first, np.arange(1_200) // 2 % 40, 99), np.ones(1_200, int))
+    links, _ = ClassifierChain(["a", "b"]).fit_links(texts, np.column_stack([first, second]))
+    assert len(links[0].terms) == 40 and links[1].earlier_weights[0] > 3 and len(links[1].terms) == 0
 
 
 def test_links_learn_from_probabilities_that_were_not_fitted_to_their_rows():
     random = np.random.default_rng(0)
     terms = np.concatenate([np.sort(random.choice(2_000, 60, replace=False)) for _ in range(600)])
     texts, noise = Ragged.of_sizes(terms, np.full(600, 60)), random.integers(2, size=600)
-    links, passed_on = ClassifierChain(["a", "b"]).fit_links(texts, np.column_stack([noise, noise]))
+    overfitting = ClassifierChain(["a", "b"], min_evidence=0)
+    links, passed_on = overfitting.fit_links(texts, np.column_stack([noise, noise]))
     assert auc(noise, links[0].probabilities(texts, np.zeros((600, 0)))) > 0.9
     assert auc(noise, passed_on[:, 0]) < 0.6
 
