@@ -1,10 +1,13 @@
 """Session setup, the shared working folder, and helpers for running Spark actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,6 +21,7 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+OUTPUT_ROOT = "spark.laytime.output.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -30,24 +34,45 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="laytime-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """An unused path in the shared folder, for a job that was given no output folder."""
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder, for tables that only the running job needs."""
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """An unused path for the files of a job that was given no output folder.
+
+    Models and stream checkpoints must not expire with the intermediate tables, so it lies under the setting
+    ``OUTPUT_ROOT``, or else in a warehouse on shared storage. Failing both, a session that names a shared
+    folder uses ``outputs`` in it, and a single machine gets a temporary folder that is left in place.
+    """
+    root, warehouse = spark.conf.get(OUTPUT_ROOT, None), spark.conf.get("spark.sql.warehouse.dir")
+    if root is None and urlsplit(warehouse).scheme not in ("", "file"):
+        root = f"{warehouse.rstrip('/')}/laytime"
+    if root is None and _is_single_machine(spark) and spark.conf.get("spark.checkpoint.dir", None) is None:
+        root = tempfile.mkdtemp(prefix="laytime-outputs-")
+    root = root or f"{shared_folder(spark)}/outputs"
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

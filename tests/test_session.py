@@ -7,22 +7,36 @@ import pytest
 from laytime import cli, session
 
 
-def stand_in(master, setting):
+def stand_in(master, setting, warehouse="file:/warehouse", outputs=None):
     """Just enough of a session to choose a shared folder."""
     chosen = []
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
     )
-    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": setting})
+    conf = {"spark.checkpoint.dir": setting, "spark.sql.warehouse.dir": warehouse, session.OUTPUT_ROOT: outputs}
+    return SimpleNamespace(sparkContext=context, conf=conf)
 
 
 def test_the_shared_folder_is_the_one_the_cluster_names():
-    assert session.fresh_folder(stand_in("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/job-")
+    assert session.scratch_folder(stand_in("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/job-")
+
+
+@pytest.mark.parametrize(
+    "settings, root",
+    [
+        ({"outputs": "hdfs:///kept/", "warehouse": "hdfs:///warehouse"}, "hdfs:///kept"),
+        ({"warehouse": "hdfs:///warehouse"}, "hdfs:///warehouse/laytime"),
+        ({}, "hdfs:///shared/outputs"),
+    ],
+)
+def test_default_outputs_lie_apart_from_intermediate_tables(settings, root):
+    assert session.fresh_folder(stand_in("yarn", "hdfs:///shared", **settings), "job").startswith(f"{root}/job-")
 
 
 def test_only_a_single_machine_gets_a_temporary_folder():
     local = stand_in("local[2]", None)
     assert session.shared_folder(local) == session.shared_folder(local)
+    assert not session.fresh_folder(local, "job").startswith(session.shared_folder(local))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(stand_in("yarn", None))
 
