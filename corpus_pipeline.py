@@ -13,7 +13,7 @@ from laytime.llm.jaccard import JaccardJoin
 from laytime.llm.language import LanguageClassifier
 from laytime.llm.quality import QualityClassifier
 from laytime.llm.tables import read_corpus_table
-from laytime.session import fresh_folder
+from laytime.session import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from the ``documents`` table of the folder ``sf_dir``."""
-    folder, docs = fresh_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
+    folder, docs = scratch_folder(spark, "corpus"), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
