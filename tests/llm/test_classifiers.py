@@ -159,9 +159,9 @@ def test_a_chain_scores_each_category_of_whole_texts(spark):
 
 def test_a_later_link_borrows_what_an_earlier_one_learned():
     """Forty words each mark the first category. The second lies within it, but is too rare to learn them from."""
-    first = np.arange(1_200) % 2
-    second = first * (np.arange(1_200) < 240)
-    texts = Ragged.of_sizes(np.where(first, np.arange(1_200) // 2 % 40, 99), np.ones(1_200, int))
+    first = np.arange(2_400) % 2
+    second = first * (np.arange(2_400) < 240)
+    texts = Ragged.of_sizes(np.where(first, np.arange(2_400) // 2 % 40, 99), np.ones(2_400, int))
     links, _ = ClassifierChain(["a", "b"]).fit_links(texts, np.column_stack([first, second]))
     assert len(links[0].terms) == 40 and links[1].earlier_weights[0] > 3 and len(links[1].terms) == 0
 
