@@ -4,10 +4,19 @@ Spark's own casts are forgiving: they trim, accept ``7d`` and ``NaN`` as doubles
 JSON after the first value. Records from outside are held to the plain grammar instead.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 
 from laytime.functions.numbers import is_finite
 
+JSON_NULL = "null:"
+
+# A string, even one that is cut off, or else a number or a word of JSON that does not stand as a key.
+_JSON_SCALAR = (
+    r'(?s)"((?:[^"\\]++|\\.?)*+)"?'
+    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null)(?!\s*+:)"
+)
 _INTEGER = r"[+-]?[0-9]++"
 _GRAMMAR = {
     "int": _INTEGER,
@@ -29,38 +38,43 @@ def text_value(text: str, kind: str) -> str:
     return rf"IF({text} RLIKE r'\A{_GRAMMAR[kind]}\z', {_cast(text, kind)}, NULL)"
 
 
-def json_value(variant: str, kind: str) -> str:
-    """A JSON value as a 'string', 'double' or 'int', or null if it is none. 12.0 is an int."""
+def json_value(member: str, kind: str) -> str:
+    """A member from ``with_json_object`` as a 'string', 'double' or 'int', or null if it is none. 12.0 is an int."""
     if kind == "string":
-        return f"IF(schema_of_variant({variant}) = 'STRING', try_cast({variant} AS string), NULL)"
-    number = _cast(variant, "double")
+        return f"IF(startswith({member}, ':'), substr({member}, 2), NULL)"
+    literal = f"substring_index({member}, ':', 1)"
+    number = _cast(literal, "double")
     if kind == "int":
-        number = f"try_cast({_only_if(f'try_cast({variant} AS double)', 'it = rint(it)')} AS int)"
-    return f"IF(left(schema_of_variant({variant}), 7) IN ('BIGINT', 'DOUBLE', 'DECIMAL'), {number}, NULL)"
+        number = f"IF({_is_whole(literal)}, try_cast({number} AS int), NULL)"
+    return f"IF(contains('-0123456789', left({member}, 1)), {number}, NULL)"
 
 
-def json_length(variant: str) -> str:
-    """The length of a JSON value; null unless it is a list."""
-    return f"array_size(try_cast({variant} AS array<variant>))"
+def json_length(member: str) -> str:
+    """The length of a member from ``with_json_object``; null unless it is a list."""
+    return f"IF(startswith({member}, '['), json_array_length({member}), NULL)"
 
 
 def with_json_object(rows: DataFrame, text: str, members: str) -> DataFrame:
     """Add ``document``: the ``members`` of a text that is exactly one JSON object, else null.
 
-    ``has_misfit`` tells whether a member was passed over because it did not fit its type.
+    ``members`` lists them as ``name: string`` or ``name: struct<...>``. Of a repeated key the last counts.
+
+    Parsing would round numbers and confuse null with absent. So every scalar is first rewritten as a string
+    that shows its kind and keeps its spelling: ``"text"`` as ``":text"``, and ``1.50`` or ``null`` as
+    ``"1.50:"`` or ``"null:"``. Lists and objects arrive as their JSON text.
 
     The text is parsed as the first element of a list whose second element carries the text's own
     hash. Anything before, after or missing from the object keeps that marker from being reached.
     """
-    wrapped = f"""concat('{{"wrapped_text":[', {text}, ',{{"end_marker":', xxhash64({text}), '}}]}}')"""
-    schema = f"wrapped_text array<struct<{members}, end_marker string>>, misfit string"
-    options = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
-                     'columnNameOfCorruptRecord', 'misfit')"""
+    tagged = f"""regexp_replace({text}, r'{_JSON_SCALAR}', '"$2:$1"')"""
+    wrapped = f"""concat('{{"wrapped_text":[', {tagged}, ',{{"end_marker":', xxhash64({text}), '}}]}}')"""
+    tagged_members = re.sub(r"`?(\w+)`?:", r"`:\1`:", members)
+    schema = f"wrapped_text array<struct<{tagged_members}, end_marker: string>>"
+    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
     complete = f"size(_parsed.wrapped_text) = 2 AND get(_parsed.wrapped_text, 1).end_marker = string(xxhash64({text}))"
+    document = f"CAST(get(_parsed.wrapped_text, 0) AS struct<{members}, end_marker: string>)"
     return rows.selectExpr("*", f"from_json({wrapped}, '{schema}', {options}) AS _parsed").selectExpr(
-        *rows.columns,
-        f"IF({complete}, get(_parsed.wrapped_text, 0), NULL) AS document",
-        "_parsed.misfit IS NOT NULL AS has_misfit",
+        *rows.columns, f"IF({complete}, {document}, NULL) AS document"
     )
 
 
@@ -73,6 +87,15 @@ def settle(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def _is_whole(literal: str) -> str:
+    """Whether a JSON number is whole as it is written: its exponent moves the point past its last digit but 0."""
+    mantissa = f"regexp_extract({literal}, '[0-9.]++', 0)"
+    digits = f"length(rtrim('0', replace({mantissa}, '.')))"
+    exponent = f"double(coalesce(regexp_substr({literal}, '(?<=[eE]).++'), '0'))"
+    point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    return f"({literal} NOT RLIKE '[.eE]' OR {digits} <= greatest(0, {point}))"
+
+
 def _cast(value: str, kind: str) -> str:
     """A cast that gives null for a value beyond the type's range, where a double would become infinite."""
     cast = f"try_cast({value} AS {kind})"

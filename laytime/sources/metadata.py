@@ -27,10 +27,10 @@ METADATA_SCHEMA = f"""
 
 # Registered documents come from other runs, so any member may hold any kind of JSON value.
 _SERVING_MEMBERS = """
-    project_info struct<version variant>,
-    preprocessing struct<class_weights struct<`1` variant>, numeric_features variant>,
-    best_model struct<name variant, optimal_threshold variant, test_metrics struct<recall variant>>,
-    model_comparison variant
+    project_info: struct<version: string>,
+    preprocessing: struct<class_weights: struct<`1`: string>, numeric_features: string>,
+    best_model: struct<name: string, optimal_threshold: string, test_metrics: struct<recall: string>>,
+    model_comparison: string
 """
 
 Measures = Mapping[str, Any]

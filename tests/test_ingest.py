@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from laytime.operators import merge
 from laytime.plans import ingest, profiling
 from laytime.session import materialize
+from laytime.sources.metadata import serving_settings
 from laytime.sources.records import parse_csv_lines, parse_requests
 from laytime.sources.tables import read_csv, write_csv
 from tests.awkward import awkward_tables
@@ -83,6 +84,18 @@ def test_request_statuses(spark):
         good[:-1] + ', "cargo_weight_tons": "1"}': "bad_type",
         good[:-1] + ', "season": 3}': "bad_type",
         good[:-1] + ', "season": {"a": 1, "a": 2}}': "bad_type",
+        good[:-1] + ', "crew_size": {"a": 1, "a": 2}, "crew_size": 12}': "ok",
+        good[:-1] + ', "crew_size": [{"b": {"a": 1, "a": 2}, "c": 3}], "crew_size": null}': "ok",
+        good[:-1] + ', "crew_size": 12.00000000000000001}': "bad_type",
+        good[:-1] + ', "crew_size": 1e-400}': "bad_type",
+        good[:-1] + ', "crew_size": 1.25e1}': "bad_type",
+        good[:-1] + ', "crew_size": 1.25E+2, "departure_hour": -1200e-2, "vessel_age_years": 0.0e-9}': "ok",
+        good[:-1] + ', "crew_size": true}': "bad_type",
+        good[:-1] + ', "crew_size": "12:"}': "bad_type",
+        good[:-1] + r', "season": "null: \\\" 1"}': "ok",
+        good[:-1] + ', "crew_size": 012}': "malformed",
+        good[:-1] + ", 12: 1}": "malformed",
+        good[:-1] + r', "note": "cut \1}': "malformed",
         good.replace("crew_size", "Crew_Size"): "missing_field",
         good[:-1] + ', "extra": NaN}': "malformed",
         good[:-1] + ",}": "malformed",
@@ -92,6 +105,13 @@ def test_request_statuses(spark):
     assert [row["status"] for row in records(parse_requests(requests))] == list(statuses.values())
 
 
+def test_a_list_is_counted_whatever_its_members_hold(spark):
+    # Made-up documents.
+    documents = ['{"model_comparison":[{"a":1,"a":2},{}]}', '{"model_comparison":"[1]"}', '{"model_comparison":[]}']
+    registry = frame(spark, "model_registry", [{"metadata": document} for document in documents])
+    assert [row["models_compared"] for row in records(serving_settings(registry))] == [2, None, 0]
+
+
 def test_a_filter_does_not_parse_requests_again(spark, data_dir):
     good = parse_requests(spark.read.parquet(f"{data_dir}/api_requests.parquet")).where("status = 'ok'")
     assert good._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
