@@ -77,7 +77,8 @@ class Study:
     @cached_property
     def encoded(self) -> DataFrame:
         """The result of ``encode``, stored for repeated use."""
-        return materialize(self.encode())
+        labelled = self.split.assign(spread(self.shipments))
+        return self.preprocessor.encode_stored(labelled, "shipment_id", "split", "delayed")
 
     def rows(self, *splits: str) -> DataFrame:
         """The encoded rows of the named splits."""
@@ -100,7 +101,7 @@ class Study:
 
         def encode(number: int) -> Fold:
             preprocessor = self.recipe.fit_preprocessor(dealt.where(f"fold != {number}"))
-            rows = materialize(preprocessor.encode(dealt, "shipment_id", "delayed", "fold"))
+            rows = preprocessor.encode_stored(dealt, "shipment_id", "delayed", "fold")
             return Fold(number, rows.where(f"fold != {number}"), rows.where(f"fold = {number}"))
 
         return run_each(self.shipments.sparkSession, encode, range(FOLDS))

@@ -1,7 +1,8 @@
 """Model input: scaled numbers followed by category indicators, fitted on train rows only."""
 
+import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
@@ -9,13 +10,11 @@ from pyspark.sql import DataFrame
 
 from laytime.functions import features
 from laytime.functions.features import FUEL, WEATHER
-from laytime.functions.numbers import double, is_finite
+from laytime.functions.numbers import double, is_finite, named
 from laytime.functions.text import string
 from laytime.operators.quantiles import Distribution, interpolate, measure, medians, quantile_ranks
 from laytime.schema import MISSING
-from laytime.session import collect_at_most, run_together
-
-MAX_INDICATORS = 10_000
+from laytime.session import materialize, run_together
 
 # The numbers and the categories that each variant feeds to its models, in order.
 MODEL_INPUTS = {
@@ -69,34 +68,43 @@ class Encoder:
             "input_width": len(self.positions()),
         }
 
-    def features(self) -> str:
-        """The ``features`` array. A gap lands on its column's centre; an unknown category sets nothing.
+    def numbers(self) -> str:
+        """The array of scaled numbers. A gap lands on its column's centre.
 
-        One lambda scales all numbers: spelled out for each, they would compile to a method too large
-        for the JVM to optimize.
+        One lambda scales them all: spelled out for each, they would compile to a method too large for
+        the JVM to optimize.
         """
         numbers = ", ".join(f"double({name})" for name in self.centres)
         centres = ", ".join(map(double, self.centres.values()))
         scales = ", ".join(double(self.scales[name]) for name in self.centres)
         scaled = f"IF({is_finite('value')}, (value - array({centres})[at]) / array({scales})[at], 0D)"
-        pieces = [f"transform(array({numbers}), (value, at) -> {scaled})"]
-        pieces += [_indicators(name, values) for name, values in self.levels.items() if values]
-        return f"concat({', '.join(pieces)}) AS features"
+        return f"transform(array({numbers}), (value, at) -> {scaled})"
+
+    def codes(self) -> dict[str, str]:
+        """Each category's value as its place among the known ones, counted from 1; 0 for an unknown one."""
+
+        def code(name: str, values: list[str]) -> str:
+            known = f"from_json({string(json.dumps(values))}, 'array<string>')"
+            return f"int(array_position({known}, coalesce({name}, '{MISSING}')))"
+
+        return {name: code(name, values) for name, values in self.levels.items() if values}
 
+    def features(self, numbers: str, codes: Mapping[str, str]) -> str:
+        """The ``features`` array from scaled numbers and category codes. An unknown category sets nothing."""
+        indicators = [_indicators(code, len(self.levels[name])) for name, code in codes.items()]
+        return f"concat({', '.join([numbers, *indicators])}) AS features"
 
-def _indicators(name: str, values: list[str]) -> str:
+
+def _indicators(code: str, size: int) -> str:
     """One-hot encoding as a sliding window over a constant array of zeros with a one in the middle."""
-    size = len(values)
     ruler = f"concat(array_repeat(0D, {size}), array(1D), array_repeat(0D, {size}))"
-    place = f"array_position(array({', '.join(map(string, values))}), coalesce({name}, '{MISSING}'))"
-    return f"slice({ruler}, {size + 2} - int({place}), {size})"
+    return f"slice({ruler}, {size + 2} - {code}, {size})"
 
 
 def category_levels(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct values of each column in code point order, with null read as 'missing'."""
+    """All distinct values of each column in code point order, with null read as 'missing'."""
     cells = ", ".join(f"coalesce({name}, '{MISSING}')" for name in columns)
-    distinct = rows.selectExpr(f"posexplode(array({cells}))").distinct()
-    found = collect_at_most(distinct, MAX_INDICATORS, "category values, each of which would widen every encoded row")
+    found = rows.selectExpr(f"posexplode(array({cells}))").distinct().collect()
     return {name: sorted(value for at, value in found if at == index) for index, name in enumerate(columns)}
 
 
@@ -199,15 +207,23 @@ class Preprocessor:
 
     def encode(self, shipments: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns and the ``features`` of stored shipments."""
-        return self.recipe.derive(shipments).selectExpr(*keep, self.encoder.features())
+        return self._with_features(self.recipe.derive(shipments), keep)
+
+    def encode_stored(self, shipments: DataFrame, *keep: str) -> DataFrame:
+        """As ``encode``, computed once. Only a code per category is stored, however many values it has."""
+        codes = self.encoder.codes()
+        compact = self.recipe.derive(shipments).selectExpr(*keep, *named({"numbers": self.encoder.numbers(), **codes}))
+        return materialize(compact).selectExpr(*keep, self.encoder.features("numbers", dict(zip(codes, codes))))
 
     def encode_requests(self, requests: DataFrame, *keep: str) -> DataFrame:
         """Like ``encode`` for live requests, which production fills from the train medians."""
         if self.recipe.variant == "standard":
             return self.encode(requests, *keep)
         train_medians = self.recipe.medians | self.encoder.centres
-        derived = features.with_extended_features(requests, train_medians, include_zero=True)
-        return derived.selectExpr(*keep, self.encoder.features())
+        return self._with_features(features.with_extended_features(requests, train_medians, include_zero=True), keep)
+
+    def _with_features(self, derived: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return derived.selectExpr(*keep, self.encoder.features(self.encoder.numbers(), self.encoder.codes()))
 
     def to_document(self) -> dict[str, Any]:
         """The fitted values as JSON data."""

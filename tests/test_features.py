@@ -9,7 +9,6 @@ import pytest
 from laytime.functions import decisions, features
 from laytime.functions.numbers import named
 from laytime.models.study import Study
-from laytime.operators import encoding
 from laytime.operators.encoding import FeatureRecipe, Preprocessor
 from laytime.operators.risk import with_rule_scores
 from tests.support import frame, records, shipment
@@ -104,7 +103,12 @@ def test_a_study_can_leave_columns_out_and_take_its_medians_from_train(spark):
     assert [each.recipe.medians[features.WEATHER] for each in (study, Study.of(shipments, "robust"))] == [2.0, 9.0]
 
 
-def test_too_many_category_values_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 5)
-    with pytest.raises(ValueError, match="more than 5 category values"):
-        encoding.category_levels(spark.range(6).selectExpr("string(id) AS port"), ["port"])
+def test_any_number_of_category_values_is_encoded(spark):
+    train = frame(spark, "shipments", [shipment(number, origin_port=f"port {number}") for number in range(20_000)])
+    fitted = FeatureRecipe.fit(train, "standard").fit_preprocessor(train)
+    some, positions = train.where("shipment_id % 9999 = 0"), fitted.encoder.positions()
+    assert len(fitted.encoder.levels["origin_port"]) == 20_000
+    assert records(fitted.encode_stored(some, "shipment_id")) == records(fitted.encode(some, "shipment_id"))
+    for row in records(fitted.encode(some, "shipment_id")):
+        lit = [at.category_value for at in compress(positions, row["features"]) if at.source_column == "origin_port"]
+        assert lit == [f"port {row['shipment_id']}"]
