@@ -10,6 +10,7 @@ Queries and points are DataFrames of ``shipment_id`` and ``features``.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class NeighbourIndex:
     def build(cls, points: DataFrame, k: int, settings: SearchSettings = SearchSettings()) -> "NeighbourIndex":
         """Index at least one point for searches of ``k`` neighbours."""
         # Ties go to the lowest ids, so of many equal points only the first k + 1 can ever be returned.
-        twin = "row_number() OVER (PARTITION BY xxhash64(features) ORDER BY shipment_id) AS twin"
+        twin = "row_number() OVER (PARTITION BY xxhash64(features), features ORDER BY shipment_id) AS twin"
         points = materialize(points.selectExpr("shipment_id", "features", twin).where(f"twin <= {k + 1}").drop("twin"))
         count, first_id = points.selectExpr("count(*)", "min(shipment_id)").first()
         if not count:
@@ -165,9 +166,10 @@ def _router(centres: DataFrame, settings: SearchSettings) -> Router:
     """Centres are broadcast while they are few. Beyond that they get an index of their own."""
     head = centres.limit(settings.max_broadcast_cells + 1).toArrow()
     if head.num_rows > settings.max_broadcast_cells:
+        index_for = cache(partial(NeighbourIndex.build, materialize(centres), settings=settings))
 
         def by_index(rows: DataFrame, count: int) -> DataFrame:
-            found = NeighbourIndex.build(centres, count, settings).search(rows)
+            found = index_for(count).search(rows)
             cells = F.expr("sort_array(collect_list(struct(rank, neighbour_id))).neighbour_id AS cells")
             return rows.join(found.groupBy("shipment_id").agg(cells), "shipment_id")
 
