@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -26,19 +27,18 @@ _MODULES = (ingest, profiling, preparation, modelling, training, retraining, eva
 
 # The job parameters that can be set from the command line.
 _OPTIONS = {
-    "output_dir": {"help": "folder for the job's files (default: a fresh one under spark.checkpoint.dir)"},
+    "output_dir": {"help": "folder for the job's files (default: a fresh one under spark.laytime.output.dir)"},
     "model_dir": {"help": "folder of a saved model (default: train one first)"},
-    "preferred_model": {"help": "saved model to use if it is there, such as a network"},
-    "strategy": {"help": "simple_average, weighted_average or majority_vote"},
+    "preferred_model": {"help": "saved model or ensemble strategy to use instead of the best one"},
+    "strategy": {"help": "simple_average, weighted_average or majority_vote (default: the best of the run)"},
     "with_networks": {"action": "store_true", "help": "also train and save the recall networks"},
     "current_from": {"type": date.fromisoformat, "help": "first day of the current period"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
-    "max_disorder": {"help": "how far the feed can lag its newest row, such as '2 days'; bounds the state"},
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that need only a session and the data folder."""
 
     def is_job(function: Callable) -> bool:
@@ -48,16 +48,16 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and is_job(function)
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="laytime", description="Shipment delay analytics on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="laytime", description="Run a job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -71,9 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    """Run the job of ``modules`` that the arguments name."""
+    options = vars(_parser(modules).parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     result = job(build_session(), **options)
     if result_dir:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,17 +44,18 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], sprea
 
 
 def narrowed_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Ahead of a join on a numeric key, thin a large ``table`` out at the scan if ``rows`` has few keys.
+    """Ahead of a join on an integer key, thin a large ``table`` out at the scan, without a shuffle.
 
-    The keys' range lets the scan skip files, and what it reads is filtered without a shuffle.
+    The range of the keys in ``rows`` lets the scan skip files. What it reads is checked against a bitmap
+    of the keys' remainders, whose size is fixed; the more keys there are, the more other rows get through.
     """
-    wanted = rows.select(key).dropna().distinct()
-    fetched = _fetch_if_small(wanted)
-    if fetched is None:
-        return table
-    keys = fetched[key].to_pylist()
-    in_range = table.where(F.col(key).between(min(keys, default=None), max(keys, default=None)))
-    return in_range.join(_broadcast(fetched, like=wanted), key, "left_semi")
+    slot, bit = F.pmod(F.shiftright(key, 6), MAX_BROADCAST_ROWS), F.expr(f"shiftleft(1L, int({key} & 63))")
+    extent = F.min(key).alias("_low"), F.max(key).alias("_high")
+    bitmap = rows.dropna(subset=key).groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits"), *extent)
+    fetched = bitmap.toArrow()
+    in_range = table.where(F.col(key).between(pc.min(fetched["_low"]).as_py(), pc.max(fetched["_high"]).as_py()))
+    is_set = (slot == F.col("_slot")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return in_range.join(_broadcast(fetched, like=bitmap), is_set, "left_semi")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str], name: str, spread_by: str) -> DataFrame:

@@ -30,6 +30,25 @@ def last_finished(spark: SparkSession, folder: str, marker: str) -> int | None:
     return next((number for number in numbers if exists(spark, f"{folder}/{number}/{marker}")), None)
 
 
+class OwnFolders:
+    """The folders that this process itself created, which are the only ones it ever removes."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def claim(self, spark: SparkSession, path: str) -> None:
+        """Note that ``path`` is about to be created. If something is there already, it is not ours."""
+        if not exists(spark, path):
+            self._paths.add(path)
+
+    def remove_all_but(self, spark: SparkSession, needed: set[str]) -> None:
+        """Remove the claimed folders that are no longer ``needed``."""
+        for path in self._paths - needed:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+        self._paths &= needed
+
+
 def replace_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files in a freshly written ``folder`` that end in ``old`` to end in ``new``."""
     files, location = _locate(spark, folder)

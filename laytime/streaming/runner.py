@@ -1,13 +1,12 @@
 """Starting streams, and a stored table that their micro-batches are merged into."""
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
-from itertools import takewhile
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from laytime.sources.documents import exists, last_finished
+from laytime.sources.documents import OwnFolders, last_finished
 from laytime.sources.tables import small_table
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -38,35 +37,52 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, e
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table fed by numbered micro-batches, each into a folder of its own, so a replay changes nothing.
+    """A table fed by numbered micro-batches, each into a *run* of its own, so a replay changes nothing.
 
-    ``merge`` combines the rows of several batches. Every ``batches_per_snapshot``-th batch stores
-    the whole merged table; the others store only their own rows, which are merged on reading.
+    ``merge`` combines the rows of several batches. Every ``fan_in``-th run takes in the ones since the
+    last such, every ``fan_in``-th of those does the same, and so on. A row is thus rewritten only a
+    logarithmic number of times, and a reader merges few runs.
+
+    Runs that this object wrote are removed ``fan_in`` batches after they were taken in, which leaves
+    them to a replay and to readers until then. Runs from before a restart stay.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    batches_per_snapshot: int = 1
+    fan_in: int = 8
+    _written: OwnFolders = field(default_factory=OwnFolders, init=False, repr=False)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch into the table. Batches are numbered from 0 without gaps."""
-        if batch_id and not batch_id % self.batches_per_snapshot:
-            rows = rows.unionByName(self._load(range(batch_id - self.batches_per_snapshot, batch_id)))
+        if taken_in := self._runs(batch_id - 1) - self._runs(batch_id):
+            rows = rows.unionByName(self._load(taken_in))
+        self._written.claim(self.spark, self._path(batch_id))
         self.merge(rows).write.option(_MARK_SUCCESS, True).parquet(self._path(batch_id), mode="overwrite")
+        recent = set().union(*map(self._runs, range(batch_id - self.fan_in, batch_id + 1)))
+        self._written.remove_all_but(self.spark, set(map(self._path, recent)))
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        snapshot = last_finished(self.spark, f"{self.folder}/snapshots", "_SUCCESS")
-        if snapshot is None:
+        last = last_finished(self.spark, f"{self.folder}/runs", "_SUCCESS")
+        if last is None:
             return small_table(self.spark, [], self.schema)
-        candidates = range(snapshot, snapshot + self.batches_per_snapshot)
-        finished = list(takewhile(lambda batch_id: exists(self.spark, f"{self._path(batch_id)}/_SUCCESS"), candidates))
-        return self.merge(self._load(finished)) if len(finished) > 1 else self._load(finished)
+        runs = self._runs(last)
+        return self.merge(self._load(runs)) if len(runs) > 1 else self._load(runs)
+
+    def _runs(self, last: int) -> set[int]:
+        """The runs that together hold the batches up to ``last``, each named by its own last batch."""
+        runs, span = set(), 1
+        while last >= 0:
+            while not (last + 1) % (span * self.fan_in):
+                span *= self.fan_in
+            runs.add(last)
+            last -= span
+        return runs
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.folder}/{'changes' if batch_id % self.batches_per_snapshot else 'snapshots'}/{batch_id}"
+    def _path(self, run: int) -> str:
+        return f"{self.folder}/runs/{run}"
 
-    def _load(self, batch_ids: Iterable[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._path, batch_ids))
+    def _load(self, runs: Iterable[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._path, runs))

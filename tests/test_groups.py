@@ -79,8 +79,16 @@ def test_look_up_keeps_rows_with_null_keys(spark):
     assert dict(names.collect()) == {1: None, 2: "five", 3: None}
 
 
-@pytest.mark.parametrize("keys, kept", [([7, 7, None, 2, 99], [2, 7]), ([None], []), ([1, 2, 3, 4], list(range(10)))])
-def test_a_table_is_narrowed_to_few_keys_only(spark, monkeypatch, keys, kept):
+@pytest.mark.parametrize(
+    "keys, kept",
+    [
+        ([7, 7, None, -2, 99], [-2, 7, 99]),
+        ([None], []),
+        (range(0, 190, 2), list(range(0, 190, 2))),
+        ([1, 400], [1, 16, 193, 208, 385, 400]),
+    ],
+)
+def test_a_table_is_narrowed_by_a_bitmap_of_fixed_size(spark, monkeypatch, keys, kept):
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", 3)
     batch = spark.createDataFrame([(key,) for key in keys], "id bigint")
-    assert sorted(row.id for row in groups.narrowed_to(spark.range(10), batch, "id").collect()) == kept
+    assert sorted(row.id for row in groups.narrowed_to(spark.range(-500, 500), batch, "id").collect()) == kept

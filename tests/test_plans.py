@@ -6,6 +6,7 @@ import pytest
 
 from laytime.models import serving
 from laytime.models.store import ModelBundle
+from laytime.operators.groups import MAX_BROADCAST_ROWS, narrowed_to
 from laytime.operators.splits import fit_split
 from laytime.plans import evaluation, monitoring, profiling
 from laytime.session import spread
@@ -48,6 +49,19 @@ def test_splitting_encoding_and_scoring_shuffle_nothing(spark, small_dir, model_
     assert len(re.findall(r"\) ArrowEvalPython", text)) == 1
 
 
+def test_a_large_batch_does_not_shuffle_the_shipments(spark, small_dir, plan):
+    batch = spark.range(2 * MAX_BROADCAST_ROWS).selectExpr("5 + 3 * id AS shipment_id")
+    shipments = read_table(spark, small_dir, "shipments")
+    narrowed = narrowed_to(shipments, batch, "shipment_id")
+    text = plan(narrowed)
+    assert "GreaterThanOrEqual(shipment_id,5)" in text and "hashpartitioning" not in text
+    assert narrowed.count() == shipments.join(batch, "shipment_id").count() > 0
+
+
+def test_correlations_do_not_multiply_the_rows(spark, small_dir, plan):
+    assert "Generate" not in plan(profiling.top_delay_correlations(spark, small_dir))
+
+
 def test_only_a_scan_with_few_splits_is_spread(spark, plan):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan(spread(spark.range(100, numPartitions=cores)))

@@ -73,11 +73,10 @@ def test_scores_in_any_order_survive_a_restart(spark, tables, whole_dir, tmp_pat
     assert_same_rows(run_with_restart(spark, job, feed, f"{tmp_path}/out"), run_sql(whole_dir, sql))
 
 
-def test_an_ordered_feed_loses_nothing_to_the_watermark(spark, tables, whole_dir, tmp_path):
-    feed = Feed(
-        tmp_path / "feed", tables, "served_scores", sorted(tables["served_scores"], key=lambda row: row["logged_at"])
-    )
-    found = run_with_restart(spark, jobs.stream_window_false_alarms, feed, f"{tmp_path}/out", max_disorder="1 hour")
+def test_a_feed_in_reverse_order_loses_no_row(spark, tables, whole_dir, tmp_path):
+    newest_first = sorted(tables["served_scores"], key=lambda row: row["logged_at"], reverse=True)
+    feed = Feed(tmp_path / "feed", tables, "served_scores", newest_first)
+    found = run_with_restart(spark, jobs.stream_window_false_alarms, feed, f"{tmp_path}/out")
     assert_same_rows(found, run_sql(whole_dir, jobs_sql.WINDOW_FALSE_ALARMS))
 
 
@@ -104,11 +103,13 @@ def test_a_failing_batch_stops_the_job_and_restores_the_session(spark, whole_dir
     assert not spark.streams.active and spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_a_batch_table_counts_each_batch_once_across_snapshots(spark, tmp_path):
-    table = BatchTable(
-        spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), batches_per_snapshot=3
-    )
-    assert table.read().isEmpty()
-    for batch_id in (0, 1, 1, 2, 3, 3, 4):
-        table.add(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
-    assert table.read().first().id == 11_111
+def test_a_batch_table_counts_each_batch_once_and_retires_only_its_own_runs(spark, tmp_path):
+    def started():
+        return BatchTable(spark, str(tmp_path), "id bigint", lambda rows: rows.selectExpr("sum(id) AS id"), fan_in=2)
+
+    assert started().read().isEmpty()
+    for table, batch_ids in ((started(), (0, 1)), (started(), (1, 2, 3, 3, 4, 5, 6, 7, 7, 8, 9, 10))):
+        for batch_id in batch_ids:
+            table.add(spark.range(10**batch_id, 10**batch_id + 1), batch_id)
+            assert table.read().first().id == int("1" * (batch_id + 1))
+    assert sorted(int(path.name) for path in (tmp_path / "runs").iterdir()) == [0, 1, 7, 8, 9, 10]
