@@ -11,6 +11,7 @@ URGENT_THRESHOLD = 0.6
 # An uncalibrated model predicts a delay above one half, a calibrated one from its threshold on.
 LIKELY = "probability > 0.5D"
 FLAGGED = f"probability >= {DEFAULT_THRESHOLD}D"
+AT_THRESHOLD = "probability >= threshold"
 
 
 class RiskBand(NamedTuple):
@@ -57,10 +58,10 @@ def class_name(is_delayed: str) -> str:
     return _either(is_delayed, "Delayed", "On Time")
 
 
-def decision() -> dict[str, str]:
-    """The full answer for a ``probability`` and a ``threshold``; all null without a probability."""
+def decision(is_delayed: str = AT_THRESHOLD) -> dict[str, str]:
+    """The full answer for a ``probability`` and the decision on it; all null without those."""
     return {
-        "prediction": prediction("probability >= threshold"),
+        "prediction": prediction(is_delayed),
         "confidence": CONFIDENCE,
         "risk_level": risk_level(),
         "risk_color": _by_band("probability", (band.color for band in RISK_BANDS)),
@@ -68,11 +69,11 @@ def decision() -> dict[str, str]:
     }
 
 
-def batch_decision() -> dict[str, str]:
-    """The shorter answer of batch scoring, whose action depends on the threshold alone."""
+def batch_decision(is_delayed: str) -> dict[str, str]:
+    """The shorter answer of batch scoring, whose action depends on the decision alone."""
     return {
-        "prediction": prediction("probability >= threshold"),
+        "prediction": prediction(is_delayed),
         "confidence": CONFIDENCE,
         "risk_level": risk_level(),
-        "recommendation": _either("probability >= threshold", "Alert logistics team", "Monitor normally"),
+        "recommendation": _either(is_delayed, "Alert logistics team", "Monitor normally"),
     }

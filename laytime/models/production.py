@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
+from laytime.functions.decisions import AT_THRESHOLD
 from laytime.functions.numbers import double
 from laytime.models import catalog
 from laytime.models.base import Learner, Model
@@ -14,8 +15,7 @@ from laytime.models.study import Study, score_all
 from laytime.operators.curves import calibrate, evaluate
 from laytime.operators.splits import SPLITS
 from laytime.sources import metadata
-
-AT_THRESHOLD = "probability >= threshold"
+from laytime.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,16 @@ class Calibrated:
         """The validation measures, highest F1 first and ties by name."""
         return sorted(self.validation.values(), key=lambda row: (-row.f1, row.model_name))
 
+    def validation_table(self) -> DataFrame:
+        """The ``ranking`` as a table: each model's threshold, and its validation measures there."""
+        measures = ("precision", "recall", "f1", "auc")
+        rows = [
+            (row.model_name, rank, row.threshold, *(row[name] for name in measures))
+            for rank, row in enumerate(self.ranking(), start=1)
+        ]
+        columns = ", ".join(f"val_{name} double" for name in measures)
+        return small_table(self.scores.sparkSession, rows, f"model_name string, rank int, threshold double, {columns}")
+
     def decisions(self) -> DataFrame:
         """Every model's probability and prediction for the validation and test shipments."""
         return self.scores.selectExpr("*", f"int({AT_THRESHOLD}) AS predicted")

@@ -2,29 +2,34 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laytime.functions.decisions import DEFAULT_THRESHOLD
+from laytime.functions.decisions import AT_THRESHOLD, DEFAULT_THRESHOLD
 from laytime.models.base import Model
 from laytime.models.boosting import BoostedModel
 from laytime.models.forest_model import ForestModel
 from laytime.models.network import NetworkModel
 from laytime.operators.encoding import Preprocessor
+from laytime.operators.ensembles import candidate_formulas
 from laytime.session import materialize, run_each
 from laytime.sources.documents import exists, last_finished, read_json, write_json
 
 RELOAD_TOLERANCE = 0.0001
+# The members of ``best_model`` for a model that was judged without calibrating its threshold.
+UNCALIBRATED = {"optimal_threshold": 0.5, "decision_rule": "above"}
 
+_DECISION_RULES = {"at_or_above": AT_THRESHOLD, "above": "probability > threshold"}
 _KINDS = {kind.__name__: kind for kind in (BoostedModel, ForestModel, NetworkModel)}
 
 
 @dataclass(frozen=True)
 class ModelBundle:
-    """All that scoring needs. ``metadata['best_model']`` names the model in use and its threshold."""
+    """All that scoring needs. ``metadata['best_model']`` names the candidate in use and how it decides."""
 
     preprocessor: Preprocessor
     models: Mapping[str, Model]
@@ -37,21 +42,34 @@ class ModelBundle:
 
     @property
     def threshold(self) -> float:
-        """The probability from which a shipment is predicted delayed."""
+        """The probability at which the decision turns from on time to delayed."""
         return self.metadata["best_model"].get("optimal_threshold", DEFAULT_THRESHOLD)
 
     def score(self, encoded: DataFrame, preferred: str | None = None) -> DataFrame:
-        """Replace ``features`` by ``model_name``, ``probability`` and ``threshold``.
+        """Replace ``features`` by ``probability``, ``threshold``, ``is_delayed`` and ``model_name``.
 
-        A ``preferred`` model, such as a network, decides if it was saved with a threshold of its
-        own; otherwise the main model does.
+        The decision is the one that the model or ensemble was judged by. A ``preferred`` candidate
+        decides if it is a member or strategy of a saved ensemble, or was saved with a threshold of its
+        own; otherwise the best one does.
         """
-        thresholds = {**self.metadata.get("other_thresholds", {}), self.name: self.threshold}
+        weights = self.metadata.get("ensemble_weights")
+        formulas = candidate_formulas(weights) if weights else {}
+        thresholds = dict.fromkeys(formulas, 0.5) | self.metadata.get("other_thresholds", {})
         name = preferred if preferred in thresholds else self.name
-        if name not in self.models:
-            raise ValueError(f"{name!r} combines several models; score this bundle as an ensemble.")
-        scored = self.models[name].score(encoded).drop("features")
-        return scored.select("*", F.lit(float(thresholds[name])).alias("threshold"), F.lit(name).alias("model_name"))
+        rule = self.metadata["best_model"].get("decision_rule", "at_or_above")
+        probability, is_delayed = formulas.get(name, (f"`{name}`", _DECISION_RULES[rule]))
+        used = replace(self, models={name: self.models[name]}) if name in self.models else self
+        scored = used.score_members(encoded).withColumns(
+            {"probability": F.expr(probability), "threshold": F.lit(float(thresholds.get(name, self.threshold)))}
+        )
+        return scored.withColumns({"is_delayed": F.expr(is_delayed), "model_name": F.lit(name)}).drop(*used.models)
+
+    def importances(self) -> np.ndarray:
+        """Each input's share in the decisions of the bundle's tree model."""
+        trees = [model for model in self.models.values() if isinstance(model, BoostedModel | ForestModel)]
+        if not trees:
+            raise ValueError("Only trees have importances, and this bundle holds none.")
+        return trees[0].importances()
 
     def score_members(self, encoded: DataFrame) -> DataFrame:
         """Replace ``features`` by one column of probabilities per model."""
@@ -109,17 +127,25 @@ class ModelVersions:
     def serving_folder(self) -> str | None:
         """Where the serving bundle lies, if there is one."""
         serving = self.serving()
-        return f"{self.folder}/versions/{serving['version']}" if serving else None
+        return self.folder_of(serving["version"]) if serving else None
+
+    def folder_of(self, version: int) -> str:
+        """Where a version's bundle lies."""
+        return f"{self.folder}/versions/{version}"
+
+    def next_version(self) -> int:
+        """The number that ``add`` will give."""
+        return 1 + (last_finished(self.spark, f"{self.folder}/versions", "metadata.json") or 0)
 
     def add(self, bundle: ModelBundle) -> int:
         """Save a bundle as the next version, leaving the earlier ones in place."""
-        version = 1 + (last_finished(self.spark, f"{self.folder}/versions", "metadata.json") or 0)
-        bundle.save(self.spark, f"{self.folder}/versions/{version}")
+        version = self.next_version()
+        bundle.save(self.spark, self.folder_of(version))
         return version
 
     def promote(self, version: int, **notes: Any) -> None:
         """Point serving at a version, which must load. Promoting an earlier one rolls back."""
-        ModelBundle.load(self.spark, f"{self.folder}/versions/{version}")
+        ModelBundle.load(self.spark, self.folder_of(version))
         write_json(self.spark, f"{self.folder}/serving.json", {"version": version, **notes})
 
 

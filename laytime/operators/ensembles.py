@@ -34,22 +34,27 @@ def f1_weights(validation_cases: DataFrame, members: Sequence[str]) -> dict[str,
     return dict.fromkeys(members, 0.0) | dict(counts.selectExpr("model_name", *rates("f1")).collect())
 
 
+def candidate_formulas(weights: Weights) -> dict[str, tuple[str, str]]:
+    """For each member and strategy, its probability and whether it predicts a delay, from the members' columns."""
+    mean = f"({' + '.join(weights)}) / {len(weights)}"
+    weighted_sum = " + ".join(f"{double(weight)} * {name}" for name, weight in weights.items())
+    weighted = f"({weighted_sum}) / {double(sum(weights.values()))}" if any(weights.values()) else mean
+    votes = " + ".join(f"int({name} > 0.5D)" for name in weights)
+    return {name: (name, f"{name} > 0.5D") for name in weights} | {
+        "simple_average": (mean, f"{mean} > 0.5D"),
+        "weighted_average": (weighted, f"{weighted} > 0.5D"),
+        "majority_vote": (mean, f"2 * ({votes}) > {len(weights)}"),
+    }
+
+
 def candidate_scores(aligned: DataFrame, weights: Weights, candidates: Sequence[str] = STRATEGIES) -> DataFrame:
     """``probability`` and ``is_delayed`` of each ``candidate``, a member or a strategy, in long form.
 
     ``aligned`` has a column per member of ``weights``. Rows that lack a member's score drop out, so
     all candidates cover the same rows; the other columns are kept.
     """
-    mean = f"({' + '.join(weights)}) / {len(weights)}"
-    weighted_sum = " + ".join(f"{double(weight)} * {name}" for name, weight in weights.items())
-    weighted = f"({weighted_sum}) / {double(sum(weights.values()))}" if any(weights.values()) else mean
-    votes = " + ".join(f"int({name} > 0.5D)" for name in weights)
-    formulas = {name: f"{name}, {name} > 0.5D" for name in weights} | {
-        "simple_average": f"{mean}, {mean} > 0.5D",
-        "weighted_average": f"{weighted}, {weighted} > 0.5D",
-        "majority_vote": f"{mean}, 2 * ({votes}) > {len(weights)}",
-    }
-    cells = ", ".join(f"'{name}', {formulas[name]}" for name in candidates)
+    formulas = candidate_formulas(weights)
+    cells = ", ".join(f"'{name}', {', '.join(formulas[name])}" for name in candidates)
     return aligned.dropna(subset=list(weights)).selectExpr(
         *(name for name in aligned.columns if name not in weights),
         f"stack({len(candidates)}, {cells}) AS (candidate, probability, is_delayed)",
