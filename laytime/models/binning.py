@@ -1,36 +1,33 @@
 """Candidate cut points and per-row random draws, shared by the tree models."""
 
-from contextlib import AbstractContextManager
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from laytime.models.base import TrainSize
-from laytime.operators.blocks import Block, cached_blocks, matrix, shard_count
+from laytime.operators.blocks import Block, matrix, pack_batches, shard_count
+from laytime.operators.quantiles import measure_positions
+from laytime.session import materialize
 
 BINS = 32
-_ROWS_FOR_CUTS = 10_000
-_MIN_SHARD_ROWS = 4_000
+_MIN_SHARD_ROWS = 16_000
 
 
 def fit_cuts(train: DataFrame, size: TrainSize) -> np.ndarray:
-    """Each position's rising cut points, padded with infinity: the quantiles of a repeatable sample."""
-    every = max(1, size.rows // _ROWS_FOR_CUTS)
-    quantiles = (
-        train.where(f"pmod(xxhash64(shipment_id, 'cuts'), {every}) = 0")
-        .selectExpr("posexplode(features) AS (position, value)")
-        .groupBy("position")
-        .agg(F.expr(f"percentile(value, array({', '.join(f'{step / BINS}D' for step in range(BINS + 1))}))"))
-    )
+    """Each position's rising cut points, padded with infinity: quantiles of all rows, to within half a bin."""
+
+    def ranks(count: int, _: int) -> set[int]:
+        return {step * (count - 1) // BINS for step in range(1, BINS)}
+
     cuts = np.full((size.width, BINS - 1), np.inf)
-    for position, (lowest, *inner, highest) in quantiles.collect():
-        # A cut at the highest value separates nothing. A nearly constant position is cut above its lowest.
-        useful = sorted(set(inner) - {highest}) or [lowest]
-        cuts[position, : len(useful)] = useful
+    for position, found in enumerate(measure_positions(train, "features", size.width, ranks, 0.5 / BINS)):
+        # A cut at the highest value separates nothing. A spare cut sets the lowest apart, however rare it is.
+        inner = set(found.ranked.values()) - {found.maximum}
+        if len(inner) < BINS - 1:
+            inner.add(found.minimum or 0.0)
+        cuts[position, : len(inner)] = sorted(inner)
     return cuts
 
 
@@ -42,13 +39,16 @@ def to_bins(features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(bins.T)
 
 
-def sharded(rows: DataFrame, row_count: int, seed: int) -> DataFrame:
-    """The columns that ``pack_bins`` reads, in even shards."""
-    shards = shard_count(rows.sparkSession, row_count, _MIN_SHARD_ROWS)
-    return rows.selectExpr(f"xxhash64(shipment_id, {seed}) AS key", "delayed", "features").repartition(shards, "key")
+def binned_table(
+    rows: DataFrame, row_count: int, cuts: np.ndarray, seed: int, prepare: Callable[[Block], Block] = dict
+) -> DataFrame:
+    """Encoded rows as a stored, packed table of blocks in even shards, which any number of fits can share."""
+    keyed = rows.selectExpr(f"xxhash64(shipment_id, {seed}) AS key", "delayed", "features")
+    shards = keyed.repartition(shard_count(rows.sparkSession, row_count, _MIN_SHARD_ROWS), "key")
+    return materialize(pack_batches(shards, lambda batch: prepare(_pack_bins(batch, cuts))))
 
 
-def pack_bins(batch: pa.RecordBatch, cuts: np.ndarray) -> Block:
+def _pack_bins(batch: pa.RecordBatch, cuts: np.ndarray) -> Block:
     """A block of binned rows, with their labels and the keys of their random draws."""
     return {
         "keys": batch["key"].to_numpy().view(np.uint64),
@@ -57,11 +57,6 @@ def pack_bins(batch: pa.RecordBatch, cuts: np.ndarray) -> Block:
     }
 
 
-def binned_blocks(rows: DataFrame, row_count: int, cuts: np.ndarray, seed: int) -> AbstractContextManager[RDD]:
-    """Encoded rows as cached blocks that any number of fits can share."""
-    return cached_blocks(sharded(rows, row_count, seed), partial(pack_bins, cuts=cuts))
-
-
 def uniform_draws(keys: np.ndarray, tree: int) -> np.ndarray:
     """A number in [0, 1) for each row and tree that is the same wherever and whenever it is drawn."""
     # The increment, multipliers and shifts are those of the SplitMix64 generator.

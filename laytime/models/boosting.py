@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from laytime.models.base import TrainSize, sigmoid, train_size
-from laytime.models.binning import binned_blocks, fit_cuts, to_bins, uniform_draws
+from laytime.models.binning import binned_table, fit_cuts, to_bins, uniform_draws
 from laytime.models.gradients import (
     SCALE,
     Cells,
@@ -27,6 +26,7 @@ from laytime.models.gradients import (
     add_trees,
     descend,
     histograms,
+    open_nodes,
     right_sums,
     row_cells,
     slopes,
@@ -35,16 +35,22 @@ from laytime.models.gradients import (
     unpack,
     unsplit_trees,
 )
-from laytime.operators.blocks import Block, over_features, total
+from laytime.operators.blocks import Block, cached_blocks, finish_totals, over_features, zippable
 from laytime.operators.splits import SEED
 from laytime.sources.documents import read_arrays, write_arrays
 
-_PASSES_PER_MARGIN_UPDATE = 12
+_PASSES_PER_MARGIN_UPDATE = 10
+
+# For each fit, the margins of a block's rows, or at first the one margin of them all.
+Margins = list[np.ndarray] | list[float]
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Parameters of a boosted model. ``class_weights`` are those of an on-time and of a delayed row."""
+    """Parameters of a boosted model.
+
+    ``class_weights`` are those of an on-time and of a delayed row, and ``leaf_penalty`` is an L2 penalty.
+    """
 
     trees: int = 100
     max_depth: int = 3
@@ -52,7 +58,7 @@ class Boosting:
     min_split: int = 2
     min_leaf: int = 1
     subsample: float = 1.0
-    leaf_penalty: float = 1.0
+    leaf_penalty: float = 0.0
     class_weights: tuple[float, float] = (1.0, 1.0)
     seed: int = SEED
 
@@ -93,23 +99,26 @@ class BoostedModel:
 
 
 class _Work(NamedTuple):
-    """One fit's part in a pass: trees closed since its margins were stored, and those still growing."""
+    """One fit's part in a pass: the trees that are still growing, and the depth of each by its number."""
 
-    closed: Trees
+    settings: Boosting
     growing: Trees
     depths: dict[int, int]
-    class_weights: tuple[float, float]
-    subsample: float
 
 
 def fit_together(fits: Sequence[Boosting], train: DataFrame) -> list[BoostedModel]:
-    """Fit several models with the same seed on one cached copy of the rows, sharing every pass."""
+    """Fit several models with the same seed on one cached copy of the rows, sharing every pass.
+
+    Each comes out exactly as it would alone, on any number of partitions.
+    """
     (seed,) = {settings.seed for settings in fits}
     size = train_size(train)
     cuts = fit_cuts(train, size)
-    with binned_blocks(train, size.rows, cuts, seed) as blocks:
-        grown = grow_on_cluster(fits, blocks, cuts, size)
-    return [BoostedModel(cuts, start_margin(settings, size), trees) for settings, trees in zip(fits, grown)]
+    starts = [start_margin(settings, size) for settings in fits]
+    cells = Cells.of(cuts)
+    with cached_blocks(binned_table(train, size.rows, cuts, seed, partial(_with_cells, cells=cells))) as blocks:
+        grown = _grow(fits, starts, blocks, cells)
+    return [BoostedModel(cuts, start, trees) for start, trees in zip(starts, grown)]
 
 
 def start_margin(settings: Boosting, size: TrainSize) -> float:
@@ -118,95 +127,52 @@ def start_margin(settings: Boosting, size: TrainSize) -> float:
     return math.log((delayed_weight * size.delayed + 0.5) / (on_time_weight * size.on_time + 0.5))
 
 
-def grow_on_cluster(fits: Sequence[Boosting], blocks: RDD, cuts: np.ndarray, size: TrainSize) -> list[Trees]:
-    """Grow each fit's overlapping trees from binned blocks, with one Spark job per pass for them all.
+def _grow(fits: Sequence[Boosting], starts: list[float], blocks: RDD, cells: Cells) -> list[Trees]:
+    """Grow each fit's overlapping trees, with one Spark job per pass for them all.
 
-    Rows remember their margin under each fit's first ``settled`` trees, so a pass walks only the later ones.
+    Beside each block lie its rows' margins under each fit's first ``settled`` trees, so that a pass walks
+    only the later ones. Every few passes the margins alone are renewed and checkpointed.
     """
-    grown, cells = [unsplit_trees(settings.trees, settings.max_depth) for settings in fits], Cells.of(cuts)
-    prepared = blocks.map(partial(_prepare, cells=cells, starts=[start_margin(settings, size) for settings in fits]))
-    cached, settled = [prepared.persist(StorageLevel.MEMORY_AND_DISK)], [0] * len(fits)
+    grown, settled = [unsplit_trees(settings.trees, settings.max_depth) for settings in fits], [0] * len(fits)
+    margins = [zippable(blocks.map(lambda _: starts)).persist(StorageLevel.MEMORY_AND_DISK)]
     try:
         for step in range(max(settings.trees + settings.max_depth for settings in fits)):
+            closed = [min(settings.trees, max(0, step - settings.max_depth)) for settings in fits]
             if step and not step % _PASSES_PER_MARGIN_UPDATE:
-                closed = [_closed_trees(settings, step) for settings in fits]
-                updated = cached[-1].map(partial(_settle, closed=list(map(some_trees, grown, settled, closed))))
-                cached.append(updated.persist(StorageLevel.MEMORY_AND_DISK))
+                settle = partial(_settle, closed=list(map(_for_walking, grown, settled, closed)))
+                margins.append(zippable(blocks.zip(margins[-1]).map(settle)).persist(StorageLevel.MEMORY_AND_DISK))
+                margins[-1].checkpoint()
                 settled = closed
-            works = [_work(settings, trees, first, step) for settings, trees, first in zip(fits, grown, settled)]
-            sums = total(cached[-1].map(partial(_measure, works=works, cells=cells)))
-            for settings, trees, work in zip(fits, grown, works):
-                sums = _advance(settings, trees, work.depths, sums, cells)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
+            works = list(map(partial(_work, step), fits, grown, closed))
+            unsettled = list(map(_for_walking, grown, settled, closed))
+            sums = blocks.zip(margins[-1]).flatMap(partial(_measure, works=works, closed=unsettled, cells=cells))
+            for fit, advanced in finish_totals(sums, len(fits), partial(_advance, works=works, cells=cells)).items():
+                for name, values in advanced.items():
+                    grown[fit][name][closed[fit] : closed[fit] + len(values)] = values
+            if len(margins) > 1:
+                margins.pop(0).unpersist()
     finally:
-        for margins in cached:
-            margins.unpersist()
+        for cached in margins:
+            cached.unpersist()
     return grown
 
 
-def grow_in_task(settings: Boosting, blocks: Sequence[Block], cuts: np.ndarray, size: TrainSize) -> Trees:
-    """Grow trees from at most ``MAX_SUMMED_ROWS`` rows at hand, for searches that run many small fits.
+def _with_cells(block: Block, cells: Cells) -> Block:
+    return block | {"cells": row_cells(block["bins"], cells)}
 
-    Passes cost nothing here, so each tree is finished before the next begins.
-    """
-    trees, cells = unsplit_trees(settings.trees, settings.max_depth), Cells.of(cuts)
-    joined = {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
-    block = _prepare(joined, cells, [start_margin(settings, size)])
-    (margin,) = block["margins"]
-    for tree in range(settings.trees):
-        weights = _weights(block, tree, settings.class_weights, settings.subsample)
-        entries, curvatures = slopes(block["labels"], margin, weights)
-        node = np.zeros(len(entries), np.intp)
-        totals = unpack(entries.sum(keepdims=True))
-        right = right_sums(histograms(cells, block["cells"], entries, node, 1), cells)
-        for level in range(settings.max_depth):
-            if level:
-                right = _right_sums_below(right, totals[0], cells, block["cells"], entries, node)
-            totals = split_level(trees, tree, cells, totals, unpack(right), settings.min_split, settings.min_leaf)
-            node = descend(trees, tree, block["bins"], range(level, level + 1), node)
-        trees["value"][tree] = _leaf_values(settings, totals[1], np.bincount(node, curvatures, len(totals[1])))
-        margin += trees["value"][tree].take(node)
-    return trees
 
+def _for_walking(trees: Trees, start: int, stop: int) -> Trees:
+    return some_trees({name: trees[name] for name in ("position", "cut", "value")}, start, stop)
 
-def _right_sums_below(
-    parents: np.ndarray, sizes: np.ndarray, cells: Cells, of_rows: np.ndarray, entries: np.ndarray, node: np.ndarray
-) -> np.ndarray:
-    """Count the smaller child of each parent only; the other is what remains of the parent."""
-    smaller = 2 * np.arange(len(parents)) + (sizes[1::2] < sizes[::2])
-    is_smaller = np.bincount(smaller, minlength=len(sizes)) > 0
-    rows = np.flatnonzero(is_smaller.take(node) & (entries != 0))
-    counted = histograms(cells, of_rows.take(rows, axis=0), entries.take(rows), node.take(rows) >> 1, len(parents))
-    children = np.empty((len(sizes), parents.shape[1]))
-    children[smaller] = counted = right_sums(counted, cells)
-    children[smaller ^ 1] = parents - counted
-    return children
 
+def _settle(pair: tuple[Block, Margins], closed: list[Trees]) -> Margins:
+    block, margins = pair
+    return [add_trees(margin, trees, block["bins"]) for margin, trees in zip(margins, closed)]
 
-def _prepare(block: Block, cells: Cells, starts: list[float]) -> Block:
-    margins = [np.full(len(block["bins"]), start) for start in starts]
-    return block | {"cells": row_cells(block["bins"], cells), "margins": margins}
 
-
-def _settle(block: Block, closed: list[Trees]) -> Block:
-    margins = [add_trees(margin, trees, block["bins"]) for margin, trees in zip(block["margins"], closed)]
-    return block | {"margins": margins}
-
-
-def _closed_trees(settings: Boosting, step: int) -> int:
-    return min(settings.trees, max(0, step - settings.max_depth))
-
-
-def _work(settings: Boosting, trees: Trees, settled: int, step: int) -> _Work:
-    closed, started = _closed_trees(settings, step), min(settings.trees, step + 1)
-    return _Work(
-        some_trees(trees, settled, closed),
-        some_trees(trees, closed, started),
-        {tree: step - tree for tree in range(closed, started)},
-        settings.class_weights,
-        settings.subsample,
-    )
+def _work(step: int, settings: Boosting, trees: Trees, closed: int) -> _Work:
+    started = min(settings.trees, step + 1)
+    return _Work(settings, some_trees(trees, closed, started), {tree: step - tree for tree in range(closed, started)})
 
 
 def _weights(block: Block, tree: int, class_weights: tuple[float, float], subsample: float) -> np.ndarray:
@@ -220,37 +186,47 @@ def _leaf_values(settings: Boosting, gradient: np.ndarray, curvature: np.ndarray
     return settings.learning_rate * gradient / (curvature + penalty)
 
 
-def _measure(block: Block, works: list[_Work], cells: Cells) -> np.ndarray:
-    """One block's sums for a pass, in the order that ``_advance`` reads them."""
-    parts = [_sums(block, margin, work, cells) for margin, work in zip(block["margins"], works) if work.depths]
-    return np.concatenate(list(chain.from_iterable(parts)))
+def _measure(
+    pair: tuple[Block, Margins], works: list[_Work], closed: list[Trees], cells: Cells
+) -> Iterator[tuple[int, np.ndarray]]:
+    """One block's sums for each unfinished fit, in the order that ``_advance`` reads them. They fit 32 bits."""
+    for fit, (work, margin) in enumerate(zip(works, _settle(pair, closed))):
+        if work.depths:
+            yield fit, np.concatenate(list(_sums(pair[0], margin, work, cells)), dtype=np.int32, casting="unsafe")
 
 
 def _sums(block: Block, margin: np.ndarray, work: _Work, cells: Cells) -> Iterator[np.ndarray]:
-    margin = add_trees(margin, work.closed, block["bins"])
+    settings = work.settings
     for index, (tree, depth) in enumerate(work.depths.items()):
-        node, nodes = descend(work.growing, index, block["bins"], range(depth)), 2**depth
-        weights = _weights(block, tree, work.class_weights, work.subsample)
+        node, nodes = descend(work.growing, index, block["bins"], depth), 2**depth
+        weights = _weights(block, tree, settings.class_weights, settings.subsample)
         entries, curvatures = slopes(block["labels"], margin, weights)
         yield from unpack(np.bincount(node, entries, nodes))
         yield np.bincount(node, curvatures, nodes)
-        if nodes < work.growing["value"].shape[1]:
-            yield from unpack(histograms(cells, block["cells"], entries, node, nodes).ravel())
+        if depth < settings.max_depth:
+            opened = open_nodes(work.growing, index, depth)
+            # The rows of all other nodes fall into one more slot, which is dropped.
+            slots = np.full(nodes, len(opened))
+            slots[opened] = np.arange(len(opened))
+            counted = histograms(cells, block["cells"], entries, slots.take(node), len(opened) + 1)
+            yield from unpack(counted[:-1].ravel())
         margin += work.growing["value"][index].take(node)
 
 
-def _advance(settings: Boosting, trees: Trees, depths: dict[int, int], sums: np.ndarray, cells: Cells) -> np.ndarray:
-    """Close the tree that has reached its depth and deepen the others. Returns the sums that are left."""
-    for tree, depth in depths.items():
+def _advance(fit: int, sums: np.ndarray, works: list[_Work], cells: Cells) -> Trees:
+    """A fit's growing trees, after closing the one that has reached its depth and deepening the others."""
+    settings, growing, depths = works[fit]
+    trees = some_trees(growing, 0, len(depths))
+    for index, depth in enumerate(depths.values()):
         nodes = 2**depth
-        (rows, gradient, curvature), sums = sums[: 3 * nodes].reshape(3, nodes), sums[3 * nodes :]
+        (rows, gradient, curvature), sums = sums[: 3 * nodes].reshape(3, nodes).astype(float), sums[3 * nodes :]
         if depth < settings.max_depth:
-            length = 2 * nodes * len(cells.position)
-            right, sums = right_sums(sums[:length].reshape(2, nodes, -1), cells), sums[length:]
+            shape = 2, len(open_nodes(trees, index, depth)), len(cells.position)
+            right, sums = right_sums(sums[: math.prod(shape)].reshape(shape), cells), sums[math.prod(shape) :]
             child_rows, gradient = split_level(
-                trees, tree, cells, (rows, gradient), right, settings.min_split, settings.min_leaf
+                trees, index, cells, (rows, gradient), right, settings.min_split, settings.min_leaf
             )
             # Until the tree is closed, its new leaves share their parent's curvature by their size.
             curvature = np.repeat(curvature / np.maximum(rows, 1), 2) * child_rows
-        trees["value"][tree, : len(gradient)] = _leaf_values(settings, gradient, curvature)
-    return sums
+        trees["value"][index, : len(gradient)] = _leaf_values(settings, gradient, curvature)
+    return trees

@@ -74,7 +74,7 @@ def recall_models(class_weights: tuple[float, float]) -> dict[str, Learner]:
     return {
         "balanced_forest": Forest(trees=300, max_depth=15, min_split=10, min_leaf=4),
         PRODUCTION_MODEL: production_boosting((1.0, delayed_weight / on_time_weight)),
-        "deep_boosting": Boosting(trees=200, max_depth=7, learning_rate=0.05),
+        "deep_boosting": Boosting(trees=200, max_depth=7, learning_rate=0.05, leaf_penalty=1.0),
         "plain_boosting": Boosting(trees=200, max_depth=5, learning_rate=0.05),
         "extra_trees": Forest(trees=300, min_split=5, bootstrap=False, random_cuts=True),
     }
@@ -82,7 +82,7 @@ def recall_models(class_weights: tuple[float, float]) -> dict[str, Learner]:
 
 def production_boosting(class_weights: tuple[float, float]) -> Boosting:
     """The production model's trees under the given row weights."""
-    return Boosting(trees=200, max_depth=6, learning_rate=0.05, class_weights=class_weights)
+    return Boosting(trees=200, max_depth=6, learning_rate=0.05, leaf_penalty=1.0, class_weights=class_weights)
 
 
 def recall_networks(class_weights: tuple[float, float]) -> dict[str, Network]:

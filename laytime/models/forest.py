@@ -23,17 +23,19 @@ from pyspark.sql import DataFrame
 
 from laytime.models import gini
 from laytime.models.base import train_size
-from laytime.models.binning import BINS, binned_blocks, fit_cuts, pack_bins, sharded, uniform_draws
+from laytime.models.binning import BINS, binned_table, fit_cuts, uniform_draws
 from laytime.models.forest_model import ForestModel, waves
 from laytime.models.gini import HANDED_OVER, UNLIMITED_DEPTH, Rules, walk
-from laytime.models.parcels import CROWN, PARCELS, PARTS, receiving_tasks, unwrap, wrap
-from laytime.operators.blocks import Block, total
+from laytime.models.parcels import CROWN, PARCELS, PARTS, bit_planes, receiving_tasks, squeeze, unwrap, wrap
+from laytime.operators.blocks import Block, blocks_in, cached_blocks, total
 from laytime.operators.splits import SEED
 from laytime.session import materialize
 from laytime.sources.tables import small_table
 
 _MAX_CROWN_CELLS = 2**21
 _MIN_SUBTREES = 16
+# A generous estimate of a crown: so many nodes at least, and so many more for each full subtree.
+_MIN_CROWN_NODES, _NODES_PER_SUBTREE = 3, 8
 _POISSON_STEPS = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(12)])
 
 
@@ -42,7 +44,8 @@ class Forest:
     """Parameters of a forest.
 
     ``subset`` says how many positions a split chooses among. The last two parameters bound memory:
-    a subtree's rows times those positions, and the nodes in the crowns of one wave.
+    a subtree's rows times those positions, and the nodes in the crowns of one wave. Where even one crown
+    would exceed the second, subtrees get larger instead, so that nothing broadcast grows with the data.
     """
 
     trees: int = 100
@@ -60,19 +63,23 @@ class Forest:
         """Grow all trees on all rows."""
         spark, size = train.sparkSession, train_size(train)
         cuts, rules = fit_cuts(train, size), self._rules(size.width)
-        # Even a single tree is cut into many subtrees, so that it keeps many cores busy.
-        hand_over = max(1, min(self.max_subtree_cells // rules.candidates, size.rows * self.trees // _MIN_SUBTREES))
-        crown_nodes = 3 + 8 * size.rows // hand_over
-        wave_trees = max(1, self.max_wave_nodes // crown_nodes)
-
-        rows, parts = sharded(train, size.rows, self.seed), []
-        with binned_blocks(train, size.rows, cuts, self.seed) as blocks:
+        hand_over, wave_trees = self.division(size.rows, rules.candidates)
+        binned, parts = binned_table(train, size.rows, cuts, self.seed), []
+        with cached_blocks(binned) as blocks:
             for wave in waves(self.trees, wave_trees):
                 crown = self._grow_crown(blocks, rules, wave, hand_over, size.delayed / size.rows)
                 parts.append(materialize(small_table(spark, [(wave.start, CROWN, crown.tobytes())], PARTS)))
-                parts.append(self._grow_subtrees(rows, size.rows, cuts, rules, wave, crown))
+                parts.append(self._grow_subtrees(binned, size.rows, cuts, rules, wave, crown))
         return ForestModel(cuts, self.trees, wave_trees, reduce(DataFrame.union, parts))
 
+    def division(self, rows: int, candidates: int) -> tuple[int, int]:
+        """The most rows of a subtree, and the number of trees in a wave."""
+        # Even a single tree is cut into many subtrees, so that it keeps many cores busy.
+        wanted = min(self.max_subtree_cells // candidates, rows * self.trees // _MIN_SUBTREES)
+        needed = math.ceil(_NODES_PER_SUBTREE * rows / (self.max_wave_nodes - _MIN_CROWN_NODES))
+        hand_over = max(1, wanted, needed)
+        return hand_over, self.max_wave_nodes // (_MIN_CROWN_NODES + _NODES_PER_SUBTREE * rows // hand_over)
+
     def _rules(self, width: int) -> Rules:
         candidates = {"sqrt": math.isqrt(width), "log2": max(1, int(math.log2(width))), "all": width}[self.subset]
         return Rules(width, candidates, self.max_depth, self.min_split, self.min_leaf, self.random_cuts)
@@ -93,29 +100,31 @@ class Forest:
         return crown
 
     def _grow_subtrees(
-        self, rows: DataFrame, row_count: int, cuts: np.ndarray, rules: Rules, wave: range, crown: np.ndarray
+        self, binned: DataFrame, row_count: int, cuts: np.ndarray, rules: Rules, wave: range, crown: np.ndarray
     ) -> DataFrame:
-        """A record is a row's bins, then its label, then its weight in the tree."""
-        shared, bootstrap, seed = rows.sparkSession.sparkContext.broadcast(crown), self.bootstrap, self.seed
+        """A record is a row's bins, and a byte with its weight in the tree and, in the last bit, its label."""
+        spark, planes = binned.sparkSession, bit_planes(cuts)
+        shared, bootstrap, seed = spark.sparkContext.broadcast(crown), self.bootstrap, self.seed
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in (pack_bins(batch, cuts) for batch in batches):
-                records = np.column_stack([block["bins"], block["labels"], np.zeros_like(block["labels"])])
+            for block in blocks_in(batches):
+                records = np.column_stack([squeeze(block["bins"], planes), block["labels"]])
                 for tree in wave:
-                    records[:, -1] = weights = _weights(block, tree, bootstrap)
+                    weights = _weights(block, tree, bootstrap)
+                    records[:, -1] = weights << 1 | block["labels"]
                     stops = walk(shared.value, block["bins"], tree - wave.start)
                     wanted = np.flatnonzero((weights > 0) & (shared.value["position"][stops] == HANDED_OVER))
                     yield wrap(tree, stops[wanted], records.take(wanted, axis=0))
 
         def finish(arrived: pa.Table) -> pa.Table:
-            _, root, records = unwrap(arrived, rules.width + 2)
-            labels, weights = records[:, -2].astype(np.intp), records[:, -1].copy()
+            _, root, bins, marks = unwrap(arrived, planes, 1)
+            labels, weights = (marks[:, 0] & 1).astype(np.intp), marks[:, 0] >> 1
             rng = np.random.default_rng([seed, wave.start, root])
-            nodes = gini.grow_subtree(rules, records, labels, weights, int(shared.value["depth"][root]), rng)
+            nodes = gini.grow_subtree(rules, bins, labels, weights, int(shared.value["depth"][root]), rng)
             return pa.table({"wave": np.int32([wave.start]), "root": np.int32([root]), "nodes": [nodes.tobytes()]})
 
-        tasks = receiving_tasks(rows.sparkSession, row_count * len(wave) * rules.width)
-        routed = rows.mapInArrow(route, PARCELS).repartition(tasks, "root")
+        tasks = receiving_tasks(spark, row_count * len(wave) * rules.width)
+        routed = binned.mapInArrow(route, PARCELS).repartition(tasks, "root")
         subtrees = materialize(routed.groupBy("root").applyInArrow(finish, PARTS))
         shared.unpersist()
         return subtrees

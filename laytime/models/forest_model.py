@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from laytime.models.binning import to_bins, uniform_draws
 from laytime.models.gini import NODE, UNLIMITED_DEPTH, walk
-from laytime.models.parcels import CROWN, PARCELS, PARTS, receiving_tasks, unwrap, wrap
-from laytime.operators.blocks import map_batches, matrix, over_features, total
+from laytime.models.parcels import CROWN, PARCELS, PARTS, bit_planes, receiving_tasks, squeeze, unwrap, wrap
+from laytime.operators.blocks import as_rdd, matrix, over_features, pack_batches, total
 from laytime.session import materialize
 from laytime.sources.documents import read_arrays, write_arrays
 from laytime.sources.tables import write_table
@@ -55,7 +55,7 @@ class ForestModel:
         """Add ``probabilities``, one per pruning."""
         limits = sorted({(pruning.max_depth, pruning.min_split) for pruning in prunings})
         wanted = [(pruning.trees, limits.index((pruning.max_depth, pruning.min_split))) for pruning in prunings]
-        if self.parts.selectExpr("sum(length(nodes))").first()[0] <= self.max_broadcast_bytes:
+        if self._stored_bytes <= self.max_broadcast_bytes:
             return self._score_by_broadcast(rows, limits, wanted)
         return self._score_by_shuffle(rows, limits, wanted)
 
@@ -85,13 +85,21 @@ class ForestModel:
         arrays, parts = read_arrays(spark, f"{folder}/trees.npz"), spark.read.schema(PARTS).parquet(f"{folder}/parts")
         return cls(arrays["cuts"], int(arrays["trees"]), int(arrays["wave_trees"]), parts)
 
-    def _score_by_broadcast(self, rows: DataFrame, limits: Limits, wanted: list[tuple[int, int]]) -> DataFrame:
-        all_waves, cuts = waves(self.trees, self.wave_trees), self.cuts
-        parts = sorted(self.parts.collect(), key=lambda part: part.root)
-        shared = rows.sparkSession.sparkContext.broadcast(
+    @cached_property
+    def _stored_bytes(self) -> int:
+        return self.parts.selectExpr("sum(length(nodes))").first()[0]
+
+    @cached_property
+    def _broadcast_waves(self) -> Broadcast:
+        """The nodes of each wave. They are sent once, however often the model scores."""
+        parts, all_waves = sorted(self.parts.collect(), key=lambda part: part.root), waves(self.trees, self.wave_trees)
+        return self.parts.sparkSession.sparkContext.broadcast(
             [_graft([(part.root, part.nodes) for part in parts if part.wave == wave.start]) for wave in all_waves]
         )
 
+    def _score_by_broadcast(self, rows: DataFrame, limits: Limits, wanted: list[tuple[int, int]]) -> DataFrame:
+        all_waves, cuts, shared = waves(self.trees, self.wave_trees), self.cuts, self._broadcast_waves
+
         def probabilities(features: np.ndarray) -> np.ndarray:
             bins, votes = to_bins(features, cuts), np.zeros((len(limits), len(features)), np.int64)
             result = np.empty((len(features), len(wanted)))
@@ -123,16 +131,16 @@ class ForestModel:
         """
         spark, parts = rows.sparkSession, self.parts.where(f"wave = {wave.start}")
         crown = spark.sparkContext.broadcast(np.frombuffer(parts.where(f"root = {CROWN}").first().nodes, NODE))
-        load = total(map_batches(rows, partial(_arrivals, crown, wave, self.cuts)))
-        copies, width = -(-load // self.max_group_rows), len(self.cuts)
+        load = total(as_rdd(pack_batches(rows, partial(_arrivals, crown, wave, self.cuts))))
+        copies, planes = -(-load // self.max_group_rows), bit_planes(self.cuts)
 
         routed = rows.mapInArrow(partial(_route, crown, wave, self.cuts, copies), f"{PARCELS}, copy int")
         subtrees = parts.where(f"root != {CROWN}").mapInArrow(partial(_replicate, copies), f"{PARTS}, copy int")
-        tasks = receiving_tasks(spark, int(load.sum()) * width)
+        tasks = receiving_tasks(spark, int(load.sum()) * len(self.cuts))
         left, right = (side.repartition(tasks, "root", "copy").groupBy("root", "copy") for side in (routed, subtrees))
 
         def vote(arrived: pa.Table, subtree: pa.Table) -> pa.Table:
-            return _cast_votes(crown.value, wave, width, limits, arrived, subtree)
+            return _cast_votes(crown.value, wave, planes, limits, arrived, subtree)
 
         return left.cogroup(right).applyInArrow(vote, ", ".join(f"{name} bigint" for name in _vote_columns(limits)))
 
@@ -153,7 +161,7 @@ def _route(crown: Broadcast, wave: range, cuts: np.ndarray, copies: np.ndarray,
     """A record is a row's bins followed by the eight bytes of its number."""
     for batch in batches:
         bins, numbers = to_bins(matrix(batch["features"]), cuts), batch["_row"].to_numpy().view(np.uint64)
-        records = np.hstack([bins, numbers.view(np.uint8).reshape(-1, 8)])
+        records = np.hstack([squeeze(bins, bit_planes(cuts)), numbers.view(np.uint8).reshape(-1, 8)])
         for tree in wave:
             parcels = wrap(tree, walk(crown.value, bins, tree - wave.start), records)
             copy = uniform_draws(numbers[:1], tree) * copies[parcels["root"].to_numpy()]
@@ -173,20 +181,19 @@ def _vote_columns(limits: Limits) -> list[str]:
 
 
 def _cast_votes(
-    crown: np.ndarray, wave: range, width: int, limits: Limits, arrived: pa.Table, subtree: pa.Table
+    crown: np.ndarray, wave: range, planes: list[np.ndarray], limits: Limits, arrived: pa.Table, subtree: pa.Table
 ) -> pa.Table:
     names = _vote_columns(limits)
     if not arrived.num_rows:
         return pa.table([np.empty(0, np.int64)] * len(names), names)
-    tree, root, records = unwrap(arrived, width + 8)
+    tree, root, bins, numbers = unwrap(arrived, planes, 8)
     # These rows share their path through the crown, so the first stands for them all.
-    in_crown = _stops(crown, records[:1], tree - wave.start, limits)
-    votes = np.repeat(_votes(crown, in_crown), len(records), axis=1)
+    in_crown = _stops(crown, bins[:1], tree - wave.start, limits)
+    votes = np.repeat(_votes(crown, in_crown), len(bins), axis=1)
     if subtree.num_rows:
         nodes, goes_on = np.frombuffer(subtree["nodes"][0].as_py(), NODE), in_crown[:, 0] == root
-        votes[goes_on] = _votes(nodes, _stops(nodes, records, 0, limits))[goes_on]
-    numbers = records[:, -8:].copy().view(np.int64).ravel()
-    return pa.table([numbers, np.full(len(numbers), tree), *votes], names)
+        votes[goes_on] = _votes(nodes, _stops(nodes, bins, 0, limits))[goes_on]
+    return pa.table([numbers.view(np.int64).ravel(), np.full(len(bins), tree), *votes], names)
 
 
 def _graft(parts: list[tuple[int, bytes]]) -> np.ndarray:

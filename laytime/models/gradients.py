@@ -39,7 +39,7 @@ def unsplit_trees(count: int, depth: int) -> Trees:
     """Trees that add nothing yet."""
     inner = (count, 2**depth - 1)
     return {
-        "position": np.zeros(inner, np.intp),
+        "position": np.zeros(inner, np.int32),
         "cut": np.full(inner, BINS, np.uint8),
         "gain": np.zeros(inner),
         "value": np.zeros((count, 2**depth)),
@@ -51,16 +51,15 @@ def some_trees(trees: Trees, start: int, stop: int) -> Trees:
     return {name: values[start:stop].copy() for name, values in trees.items()}
 
 
-def descend(trees: Trees, tree: int, bins: np.ndarray, levels: range, node: np.ndarray | None = None) -> np.ndarray:
-    """Move rows down the given levels of a tree, from the root or from ``node``. Nodes count from the left."""
-    row_starts, flat = np.arange(0, bins.size, bins.shape[1]), bins.ravel()
-    node = np.zeros(len(bins), np.intp) if node is None else node.copy()
-    for level in levels:
-        position, cut = trees["position"][tree, 2**level - 1 :], trees["cut"][tree, 2**level - 1 :]
+def descend(trees: Trees, tree: int, bins: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's node at a depth of a tree. Nodes count from the left."""
+    row_starts, flat, node = np.arange(0, bins.size, bins.shape[1]), bins.ravel(), np.zeros(len(bins), np.intp)
+    positions, cuts = trees["position"][tree].astype(np.intp), trees["cut"][tree]
+    for level in range(depth):
         if level:
-            goes_right = flat.take(position.take(node) + row_starts) > cut.take(node)
+            goes_right = flat.take(positions[2**level - 1 :].take(node) + row_starts) > cuts[2**level - 1 :].take(node)
         else:
-            goes_right = bins[:, position[0]] > cut[0]
+            goes_right = bins[:, positions[0]] > cuts[0]
         node += node
         node += goes_right
     return node
@@ -69,20 +68,26 @@ def descend(trees: Trees, tree: int, bins: np.ndarray, levels: range, node: np.n
 def add_trees(margin: float | np.ndarray, trees: Trees, bins: np.ndarray) -> np.ndarray:
     """``margin`` plus the values of finished trees for each row."""
     margin = np.zeros(len(bins)) + margin
-    levels = range(trees["value"].shape[1].bit_length() - 1)
     for tree, value in enumerate(trees["value"]):
-        margin += value.take(descend(trees, tree, bins, levels))
+        margin += value.take(descend(trees, tree, bins, len(value).bit_length() - 1))
     return margin
 
 
+def open_nodes(trees: Trees, tree: int, depth: int) -> np.ndarray:
+    """The nodes at a depth that may still split: the root, or the children of a split."""
+    if not depth:
+        return np.zeros(1, np.intp)
+    return np.flatnonzero(np.repeat(trees["cut"][tree, 2 ** (depth - 1) - 1 : 2**depth - 1] < BINS, 2))
+
+
 def row_cells(bins: np.ndarray, cells: Cells) -> np.ndarray:
-    """Each row's cells, padded with a spare one. A lowest bin needs no cell, and most indicators are 0."""
+    """A column of cells per row, padded with a spare one. A lowest bin needs no cell, and most indicators are 0."""
     row, position = np.nonzero(bins)
     filled, spare = np.count_nonzero(bins, axis=1), len(cells.position)
     padded = np.full((len(bins), filled.max()), spare, np.min_scalar_type(spare))
     first_cell = cells.position.searchsorted(np.arange(bins.shape[1]))
     padded[np.arange(padded.shape[1]) < filled[:, None]] = first_cell[position] + bins[row, position] - 1
-    return padded
+    return np.ascontiguousarray(padded.T)
 
 
 def slopes(labels: np.ndarray, margin: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +102,7 @@ def histograms(cells: Cells, of_rows: np.ndarray, entries: np.ndarray, node: np.
     sums = np.zeros(nodes * stride)
     for start in range(0, len(node), _ROWS_AT_ONCE):
         some = slice(start, start + _ROWS_AT_ONCE)
-        places = of_rows[some].T.astype(np.intp, order="C")
+        places = of_rows[:, some].astype(np.intp)
         places += node[some] * stride
         sums += np.bincount(places.ravel(), np.tile(entries[some], len(places)), len(sums))
     return sums.reshape(nodes, stride)[:, :-1]
@@ -123,16 +128,17 @@ def split_level(
     tree: int,
     cells: Cells,
     totals: tuple[np.ndarray, np.ndarray],
-    right: tuple[np.ndarray, np.ndarray],
+    right: np.ndarray,
     min_split: int,
     min_leaf: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give each node of a level the cut that most lowers the squared error of its gradients.
+) -> np.ndarray:
+    """Give each open node of a level the cut that most lowers the squared error of its gradients.
 
-    ``totals`` holds the nodes' row counts and gradients, and ``right`` the same beyond each cut.
-    The result holds those of their children.
+    ``totals`` holds all the level's row counts and gradients, and ``right`` those of the open nodes
+    beyond each cut. The result holds those of the next level.
     """
-    (rows, gradient), (right_rows, right_gradient) = totals, right
+    opened = open_nodes(trees, tree, len(totals[0]).bit_length() - 1)
+    (rows, gradient), (right_rows, right_gradient) = (values[opened] for values in totals), right
     # The product of both sides' sizes is least where one side has only ``min_leaf`` rows.
     least_product = np.where(rows >= max(min_split, 2 * min_leaf), min_leaf * (rows - min_leaf), np.inf)
     product = (rows[:, None] - right_rows) * right_rows
@@ -140,10 +146,11 @@ def split_level(
     gains *= product >= least_product[:, None]
     gains /= np.maximum(product, 1, out=product)
 
-    chosen = np.arange(len(rows)), gains.argmax(axis=1)
-    splits, level = gains[chosen] > 0, slice(len(rows) - 1, 2 * len(rows) - 1)
-    trees["position"][tree, level] = cells.position[chosen[1]]
-    trees["cut"][tree, level] = np.where(splits, cells.cut[chosen[1]], BINS)
-    trees["gain"][tree, level] = gains[chosen] * rows
-    moved_rows, moved_gradient = right_rows[chosen] * splits, right_gradient[chosen] * splits
-    return np.ravel([rows - moved_rows, moved_rows], "F"), np.ravel([gradient - moved_gradient, moved_gradient], "F")
+    nodes, best = np.arange(len(rows)), gains.argmax(axis=1)
+    splits, places = gains[nodes, best] > 0, len(totals[0]) - 1 + opened
+    trees["position"][tree, places] = cells.position[best]
+    trees["cut"][tree, places] = np.where(splits, cells.cut[best], BINS)
+    trees["gain"][tree, places] = gains[nodes, best] * rows
+    moved = np.zeros((2, len(totals[0])))
+    moved[:, opened] = right[:, nodes, best] * splits
+    return np.stack([totals - moved, moved], axis=2).reshape(2, -1)

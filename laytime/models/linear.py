@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from laytime.functions.numbers import double
 from laytime.models.base import TrainSize, sigmoid, train_size
-from laytime.operators.blocks import Block, cached_blocks, matrix, shard_count, total
+from laytime.operators.blocks import Block, cached_blocks, matrix, pack_batches, shard_count, total
 
 _MIN_SHARD_ROWS = 20_000
 _MAX_NEWTON_STEPS = 50
@@ -53,7 +53,7 @@ class Logistic:
         size = train_size(train)
         if size.width > self.max_newton_width:
             return _fit_with(LogisticRegression(maxIter=1_000, tol=1e-12), train, size, self.cost)
-        with cached_blocks(_sharded(train, size), _pack) as blocks:
+        with cached_blocks(pack_batches(_sharded(train, size), _pack)) as blocks:
             *weights, intercept = _newton(blocks, size.width, self.cost)
         return LinearModel(np.array(weights), intercept)
 

@@ -1,13 +1,13 @@
 """Dense neural networks, trained data-parallel by parameter averaging (McDonald et al., 2010).
 
-An epoch is one Spark job: every shard runs Adam over its own rows from the same start, and the
-results are averaged by row count. Spark ML's perceptron has no rectifiers, dropout, normalization
-or early stopping, which these models depend on.
+Rows are dealt into shards by a hash of their id. Every shard runs Adam over its own rows from the same
+start, and the results are averaged by row count. Tasks only divide the shards among them, so the model
+does not depend on the cluster. Spark ML's perceptron has no rectifiers, dropout, normalization or early
+stopping, which these models depend on.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Literal, NamedTuple
 
@@ -15,20 +15,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laytime.models.base import sigmoid, train_size
 from laytime.models.layers import Layer, backward, forward, initial_weights, unflatten
-from laytime.operators.blocks import Block, cached_blocks, matrix, over_features, shard_count, total
+from laytime.operators.blocks import Block, cached_blocks, matrix, over_features, pack_groups, shard_count, total
+from laytime.operators.curves import evaluate
 from laytime.operators.splits import SEED
 from laytime.sources.documents import read_arrays, read_json, write_arrays, write_json
+from laytime.sources.tables import small_table
 
-_MIN_SHARD_ROWS = 3_000
-_STEPS_PER_EPOCH = 100
+_MIN_TASK_ROWS = 12_000
 _MIN_IMPROVEMENT = 1e-4
 # Adam's decay rates and its guard against division by zero.
 _MOMENTUM_DECAY, _SQUARES_DECAY, _EPSILON = 0.9, 0.999, 1e-7
-# An epoch's areas under the ROC curve come from this many equal bins of the probability.
-_AUC_BINS = 4096
 
 
 class Epoch(NamedTuple):
@@ -37,8 +37,6 @@ class Epoch(NamedTuple):
     epoch: int
     train_loss: float
     val_loss: float
-    train_auc: float | None
-    val_auc: float | None
     val_recall: float
     learning_rate: float
 
@@ -49,7 +47,8 @@ class Network:
 
     Training stops ``patience`` epochs after the best validation loss or recall, and keeps that
     epoch's weights. The rate halves after ``rate_patience`` epochs without a clearly lower loss.
-    Without a ``batch_size``, batches grow with the shards, from 16 to 512 rows.
+    A shard has up to about ``shard_rows`` train rows, and the shards are averaged ``averagings`` times
+    per epoch: by default after at most 128 steps, whatever the number of rows.
     """
 
     layers: tuple[Layer, ...]
@@ -59,7 +58,9 @@ class Network:
     learning_rate: float = 1e-3
     rate_patience: int | None = 5
     min_rate: float = 1e-7
-    batch_size: int | None = None
+    batch_size: int = 32
+    shard_rows: int = 4_096
+    averagings: int = 1
     class_weights: tuple[float, float] = (1.0, 1.0)
     seed: int = SEED
 
@@ -71,27 +72,28 @@ class Network:
         else:
             rows = train.selectExpr(*columns, "false AS held").union(validation.selectExpr(*columns, "true"))
         size = train_size(train)
-        shards = shard_count(train.sparkSession, size.rows, _MIN_SHARD_ROWS)
-        batch_size = self.batch_size or min(512, max(16, size.rows // (shards * _STEPS_PER_EPOCH)))
-        with cached_blocks(rows.repartition(shards, "key").sortWithinPartitions("key"), _pack) as blocks:
-            return replace(self, batch_size=batch_size)._train(blocks, size.width)
+        shards = max(2, math.ceil(size.rows / self.shard_rows))
+        dealt = rows.selectExpr("*", f"int(pmod(key, {shards})) AS shard")
+        dealt = dealt.repartitionById(shard_count(train.sparkSession, size.rows, _MIN_TASK_ROWS), "shard")
+        with cached_blocks(pack_groups(dealt, "shard", _pack)) as blocks:
+            return self._train(blocks, size.width)
 
     def _train(self, blocks: RDD, width: int) -> "NetworkModel":
         weights = initial_weights(self.layers, width, np.random.default_rng(self.seed))
         # The weights, Adam's two moments of them, and the number of steps taken.
         state = np.concatenate([weights, np.zeros(2 * len(weights) + 1, np.float32)])
         history: list[Epoch] = []
-        best = 0
+        snapshots, best = [], 0
         while len(history) < min(self.max_epochs, best + self.patience):
             epoch, rate = len(history) + 1, self.rate_after(history)
-            summed = total(blocks.mapPartitionsWithIndex(partial(_train_shard, self, width, state, rate, epoch)))
-            state = (summed[:-1] / summed[-1]).astype(np.float32)
-            current = state[: len(weights)]
-            history.append(_epoch(epoch, rate, total(blocks.map(partial(_assess, self.layers, current)))))
+            for part in range(self.averagings):
+                summed = total(blocks.map(partial(_train_shard, self, width, state, rate, epoch, part)))
+                if summed[-1]:
+                    state = (summed[:-1] / summed[-1]).astype(np.float32)
+            snapshots.append(state[: len(weights)].copy())
+            history.append(_epoch(epoch, rate, total(blocks.map(partial(_assess, self.layers, snapshots[-1])))))
             best = self.best_epoch(history)
-            if best == epoch:
-                weights = current
-        return NetworkModel(self.layers, weights, tuple(history), best)
+        return NetworkModel(self.layers, snapshots[best - 1], tuple(history), best, tuple(snapshots))
 
     def best_epoch(self, history: list[Epoch]) -> int:
         """The number of the best epoch so far, the earliest on ties."""
@@ -109,23 +111,41 @@ class Network:
 
 @dataclass(frozen=True)
 class NetworkModel:
-    """The best epoch's weights, and the history of the training that found them."""
+    """The best epoch's weights, and the history of the training that found them.
+
+    ``snapshots`` holds the weights after every epoch. They are not saved.
+    """
 
     layers: tuple[Layer, ...]
     weights: np.ndarray
     history: tuple[Epoch, ...]
     best_epoch: int
+    snapshots: tuple[np.ndarray, ...] = ()
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, without a shuffle."""
-        layers, flat = self.layers, self.weights
+        return rows.withColumn("probability", over_features(partial(_probabilities, self.layers, self.weights)))
 
-        def probability(features: np.ndarray) -> np.ndarray:
-            margins, _ = forward(layers, unflatten(flat.astype(np.float64), layers, features.shape[1]), features)
-            # A matrix product's last bits depend on a row's place in the batch, so they are dropped.
-            return sigmoid(margins).round(8)
+    def learning_curves(self, train: DataFrame, validation: DataFrame) -> DataFrame:
+        """The history of a freshly fitted network, with each epoch's exact areas under the ROC curve."""
+        layers, snapshots = self.layers, self.snapshots
 
-        return rows.withColumn("probability", over_features(probability))
+        def by_epoch(features: np.ndarray) -> np.ndarray:
+            return np.column_stack([_probabilities(layers, weights, features) for weights in snapshots])
+
+        rows = train.selectExpr("delayed", "features", "false AS held").union(
+            validation.selectExpr("delayed", "features", "true")
+        )
+        cases = rows.select("delayed", "held", over_features(by_epoch, "array<double>").alias("chances")).selectExpr(
+            "delayed", "held", "posexplode(chances) AS (before, probability)"
+        )
+        areas = evaluate(cases, ["before", "held"]).groupBy(F.expr("before + 1 AS epoch")).agg(
+            F.expr("max(IF(held, NULL, auc)) AS train_auc"), F.expr("max(IF(held, auc, NULL)) AS val_auc")
+        )
+        schema = "epoch int, train_loss double, val_loss double, val_recall double, learning_rate double"
+        curves = small_table(train.sparkSession, self.history, schema).join(areas, "epoch")
+        measures = ("train_loss", "val_loss", "train_auc", "val_auc", "learning_rate")
+        return curves.selectExpr("epoch", *measures, f"epoch = {self.best_epoch} AS is_best").orderBy("epoch")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``."""
@@ -144,65 +164,62 @@ class NetworkModel:
         return cls(
             tuple(Layer(**layer) for layer in document["layers"]),
             read_arrays(spark, f"{folder}/weights.npz")["weights"],
-            tuple(Epoch(**epoch) for epoch in document["history"]),
+            tuple(Epoch(*map(epoch.get, Epoch._fields)) for epoch in document["history"]),
             document["best_epoch"],
         )
 
 
-def _pack(batch: pa.RecordBatch) -> Block:
+def _probabilities(layers: tuple[Layer, ...], flat: np.ndarray, features: np.ndarray) -> np.ndarray:
+    margins, _ = forward(layers, unflatten(flat.astype(np.float64), layers, features.shape[1]), features)
+    # A matrix product's last bits depend on a row's place in the batch, so they are dropped.
+    return sigmoid(margins).round(8)
+
+
+def _pack(shard: pa.Table) -> Block:
+    shard = shard.sort_by("key")
     return {
-        "features": matrix(batch["features"]).astype(np.float32),
-        "labels": batch["delayed"].to_numpy().astype(np.uint8),
-        "held": batch["held"].to_numpy(zero_copy_only=False),
+        "number": shard["shard"][0].as_py(),
+        "features": matrix(shard["features"]).astype(np.float32),
+        "labels": shard["delayed"].to_numpy().astype(np.uint8),
+        "held": shard["held"].to_numpy(),
     }
 
 
 def _train_shard(
-    network: Network, width: int, start: np.ndarray, rate: float, epoch: int, shard: int, blocks: Iterable[Block]
-) -> Iterator[np.ndarray]:
-    """The state after one pass over a shard's train rows, followed by a 1, all times their number."""
-    rng, state, seen = np.random.default_rng([network.seed, epoch, shard]), start.copy(), 0
+    network: Network, width: int, start: np.ndarray, rate: float, epoch: int, part: int, shard: Block
+) -> np.ndarray:
+    """The state after one part of a shard's train rows, followed by a 1, all times their number."""
+    rng, state = np.random.default_rng([network.seed, epoch, shard["number"]]), start.copy()
+    order = rng.permutation(np.flatnonzero(~shard["held"]))[part :: network.averagings]
+    dropouts = rng.spawn(network.averagings)[part]
     (flat, momentum, squares), steps = state[:-1].reshape(3, -1), float(state[-1])
     gradient = np.zeros_like(flat)
     weights, gradients = unflatten(flat, network.layers, width), unflatten(gradient, network.layers, width)
     class_weights = np.array(network.class_weights, np.float32)
-    for block in blocks:
-        order = rng.permutation(np.flatnonzero(~block["held"]))
-        seen += len(order)
-        for batch in np.array_split(order, math.ceil(len(order) / network.batch_size)) if len(order) else ():
-            labels = block["labels"][batch]
-            margins, tape = forward(network.layers, weights, block["features"][batch], rng)
-            slope = (sigmoid(margins) - labels) * class_weights[labels] / len(batch)
-            backward(network.layers, weights, tape, slope, gradients)
-
-            steps += 1
-            momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-            squares += (1 - _SQUARES_DECAY) * (gradient * gradient - squares)
-            unbiased_rate = rate * math.sqrt(1 - _SQUARES_DECAY**steps) / (1 - _MOMENTUM_DECAY**steps)
-            flat -= unbiased_rate * momentum / (np.sqrt(squares) + _EPSILON)
+    for batch in np.array_split(order, math.ceil(len(order) / network.batch_size)) if len(order) else ():
+        labels = shard["labels"][batch]
+        margins, tape = forward(network.layers, weights, shard["features"][batch], dropouts)
+        slope = (sigmoid(margins) - labels) * class_weights[labels] / len(batch)
+        backward(network.layers, weights, tape, slope, gradients)
+
+        steps += 1
+        momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
+        squares += (1 - _SQUARES_DECAY) * (gradient * gradient - squares)
+        unbiased_rate = rate * math.sqrt(1 - _SQUARES_DECAY**steps) / (1 - _MOMENTUM_DECAY**steps)
+        flat -= unbiased_rate * momentum / (np.sqrt(squares) + _EPSILON)
     state[-1] = steps
-    yield np.append(state.astype(np.float64), 1.0) * seen
+    return np.append(state.astype(np.float64), 1.0) * len(order)
 
 
-def _assess(layers: tuple[Layer, ...], flat: np.ndarray, block: Block) -> np.ndarray:
-    """By train or held rows and by class: a histogram of the probabilities, and then the summed loss."""
-    features, labels = block["features"], block["labels"]
+def _assess(layers: tuple[Layer, ...], flat: np.ndarray, shard: Block) -> np.ndarray:
+    """By train or held rows and by class: the rows, those with a probability above 0.5, and their summed loss."""
+    features, labels = shard["features"], shard["labels"]
     margins = forward(layers, unflatten(flat, layers, features.shape[1]), features)[0].astype(np.float64)
-    group = 2 * block["held"].astype(np.intp) + labels
-    # Bins are closed at the top, so the upper half of them is exactly the probabilities above 0.5.
-    bins = np.maximum(np.ceil(sigmoid(margins) * _AUC_BINS).astype(np.intp) - 1, 0)
-    histograms = np.bincount(group * _AUC_BINS + bins, minlength=4 * _AUC_BINS).reshape(4, _AUC_BINS)
-    losses = np.bincount(group, np.logaddexp(0, margins) - labels * margins, 4)
-    return np.column_stack([histograms, losses]).reshape(2, 2, -1)
+    group, losses = 2 * shard["held"].astype(np.intp) + labels, np.logaddexp(0, margins) - labels * margins
+    return np.array([np.bincount(group, values, 4) for values in (None, margins > 0, losses)]).reshape(3, 2, 2)
 
 
 def _epoch(number: int, rate: float, sums: np.ndarray) -> Epoch:
-    def measures(part: np.ndarray) -> tuple[float, float | None, float]:
-        timely, late = part[:, :-1]
-        pairs = timely.sum() * late.sum()
-        auc = float(late @ (timely.cumsum() - timely / 2) / pairs) if pairs else None
-        loss = part[:, -1].sum() / max(1, timely.sum() + late.sum())
-        return float(loss), auc, float(late[_AUC_BINS // 2 :].sum() / max(1, late.sum()))
-
-    (train_loss, train_auc, _), (val_loss, val_auc, val_recall) = map(measures, sums)
-    return Epoch(number, train_loss, val_loss, train_auc, val_auc, val_recall, rate)
+    rows, flagged, losses = sums
+    train_loss, val_loss = losses.sum(axis=1) / np.maximum(1, rows.sum(axis=1))
+    return Epoch(number, float(train_loss), float(val_loss), float(flagged[1, 1] / max(1, rows[1, 1])), rate)

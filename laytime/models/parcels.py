@@ -2,7 +2,8 @@
 
 The forest is a table of *parts*. ``wave`` is the number of the first tree in a part's wave, and
 ``root`` is a subtree's node in that wave's crown. Rows bound for one subtree are shuffled together
-as a *parcel* of fixed-length byte records, which keeps the number of shuffled rows small.
+as a *parcel* of fixed-length byte records, which keeps the number of shuffled rows small. A record
+spends only the bits on each position that its bins need: one on an indicator, and five at most.
 """
 
 import numpy as np
@@ -17,6 +18,17 @@ CROWN = -1
 _BYTES_PER_TASK = 128 * 2**20
 
 
+def bit_planes(cuts: np.ndarray) -> list[np.ndarray]:
+    """For each bit of a bin number, the positions that have enough bins to use it. All use the first."""
+    highest = (cuts < np.inf).sum(axis=1)
+    return [np.flatnonzero(highest >> bit) for bit in range(int(highest.max()).bit_length())]
+
+
+def squeeze(bins: np.ndarray, planes: list[np.ndarray]) -> np.ndarray:
+    """Each row's bins in as few bytes as they need."""
+    return np.packbits(np.hstack([bins[:, used] >> bit & 1 for bit, used in enumerate(planes)]), axis=1)
+
+
 def wrap(tree: int, stops: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One parcel for each crown node at which some of the records stopped."""
     order = stops.argsort(kind="stable")
@@ -32,10 +44,15 @@ def wrap(tree: int, stops: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def unwrap(parcels: pa.Table, record_length: int) -> tuple[int, int, np.ndarray]:
-    """The tree, the root and all the records of the parcels for one subtree."""
-    records = np.frombuffer(b"".join(parcels["records"].to_pylist()), np.uint8).reshape(-1, record_length)
-    return parcels["tree"][0].as_py(), parcels["root"][0].as_py(), records
+def unwrap(parcels: pa.Table, planes: list[np.ndarray], more_bytes: int) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """The tree and the root of the parcels for one subtree, their rows' bins, and the bytes after those."""
+    length = -(-sum(map(len, planes)) // 8)
+    records = np.frombuffer(b"".join(parcels["records"].to_pylist()), np.uint8).reshape(-1, length + more_bytes)
+    lowest, *higher = np.split(np.unpackbits(records[:, :length], axis=1), np.cumsum(list(map(len, planes))), axis=1)
+    bins = lowest.copy()
+    for bit, (used, values) in enumerate(zip(planes[1:], higher), start=1):
+        bins[:, used] |= values << bit
+    return parcels["tree"][0].as_py(), parcels["root"][0].as_py(), bins, records[:, length:].copy()
 
 
 def receiving_tasks(spark: SparkSession, shuffled_bytes: int) -> int:

@@ -4,9 +4,7 @@ Such a pass is a few array operations per block followed by a sum. It runs on an
 makes hundreds of them: an RDD pass needs no planning and can add its results up in a tree.
 """
 
-import gc
 import math
-import operator
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,13 +13,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 16_384
 MAX_SHARD_ROWS = 2_000_000
 _FAN_IN = 16
-_MAX_COLLECTED_OBJECTS = 20_000
 
 Block = dict[str, Any]
 
@@ -42,7 +40,6 @@ def over_features(compute: Callable[[np.ndarray], np.ndarray], kind: str = "doub
     """A column that ``compute`` derives from each batch of ``features``: a value or a list per row."""
 
     def apply(features: pa.Array) -> pa.Array:
-        _freeze_imports()
         result = compute(matrix(features))
         return pa.array(result) if result.ndim == 1 else list_column(result)
 
@@ -56,22 +53,45 @@ def shard_count(spark: SparkSession, row_count: int, min_shard_rows: int) -> int
     return max(2, worthwhile, math.ceil(row_count / MAX_SHARD_ROWS))
 
 
-def map_batches(rows: DataFrame, convert: Callable[[pa.RecordBatch], Any]) -> RDD:
-    """What ``convert`` makes of each Arrow batch of at most ``BLOCK_ROWS`` rows."""
+def pack_batches(rows: DataFrame, convert: Callable[[pa.RecordBatch], Any]) -> DataFrame:
+    """A table of what ``convert`` makes of each Arrow batch of at most ``BLOCK_ROWS`` rows."""
 
     def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _freeze_imports()
         for batch in batches:
             for start in range(0, batch.num_rows, BLOCK_ROWS):
                 yield pa.record_batch({"block": [pickle.dumps(convert(batch.slice(start, BLOCK_ROWS)))]})
 
-    return rows.mapInArrow(converted, "block binary").rdd.map(lambda row: pickle.loads(row.block))
+    return rows.mapInArrow(converted, "block binary")
+
+
+def pack_groups(rows: DataFrame, key: str, convert: Callable[[pa.Table], Any]) -> DataFrame:
+    """A table of what ``convert`` makes of the rows of each ``key``, which must be few."""
+
+    def converted(group: pa.Table) -> pa.Table:
+        return pa.table({"block": [pickle.dumps(convert(group))]})
+
+    return rows.groupBy(key).applyInArrow(converted, "block binary")
+
+
+def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+    """Within a task, the blocks of a packed table."""
+    return (pickle.loads(block.as_buffer()) for batch in batches for block in batch["block"])
+
+
+def as_rdd(packed: DataFrame) -> RDD:
+    """The blocks of a packed table."""
+    return zippable(packed.rdd.map(lambda row: pickle.loads(row.block)))
+
+
+def zippable(items: RDD) -> RDD:
+    """``items`` serialized one by one. Otherwise every ``zip`` would send both sides through Python to align them."""
+    return items._reserialize(BatchedSerializer(CPickleSerializer(), 1))
 
 
 @contextmanager
-def cached_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], Block]) -> Iterator[RDD]:
-    """``rows`` packed into cached blocks. Blocks lost with an executor are packed again from ``rows``."""
-    blocks = map_batches(rows, pack)
+def cached_blocks(packed: DataFrame) -> Iterator[RDD]:
+    """The blocks of a packed table, cached. Those lost with an executor are taken from the table again."""
+    blocks = as_rdd(packed)
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:
@@ -80,21 +100,34 @@ def cached_blocks(rows: DataFrame, pack: Callable[[pa.RecordBatch], Block]) -> I
 
 def total(parts: RDD) -> Any:
     """The sum of arrays, added in a tree so that no process receives more than a few of them."""
-
-    def after_freezing(arrays: Iterator[Any]) -> Iterator[Any]:
-        _freeze_imports()
-        return arrays
-
     depth = math.ceil(math.log(max(2, parts.getNumPartitions()), _FAN_IN))
-    parts = parts.mapPartitions(after_freezing)
-    return parts.reduce(operator.add) if depth == 1 else parts.treeReduce(operator.add, depth)
+    return parts.reduce(_add) if depth == 1 else parts.treeReduce(_add, depth)
 
 
-def _freeze_imports() -> None:
-    """Exempt a worker's long-lived objects from garbage collection.
+def finish_totals(parts: RDD, keys: int, finish: Callable[[int, np.ndarray], Any]) -> dict[int, Any]:
+    """``finish`` of the ``total`` of each key's arrays, given pairs of a key below ``keys`` and an array.
 
-    Spark runs a full collection after every Python task. Walking the imported libraries takes it
-    several times as long as a pass over a small block.
+    Several keys are summed and finished side by side on the executors, and only the results are collected.
     """
-    if len(gc.get_objects()) > _MAX_COLLECTED_OBJECTS:
-        gc.freeze()
+    if keys == 1:
+        return {0: finish(0, total(parts.values()))}
+
+    # A slot stands for one key in one group of partitions, and each level joins ``_FAN_IN`` groups.
+    def rise(slot: int) -> int:
+        return slot // keys // _FAN_IN * keys + slot % keys
+
+    summed = parts.mapPartitionsWithIndex(lambda group, pairs: ((group * keys + key, sums) for key, sums in pairs))
+    groups = max(2, parts.getNumPartitions())
+    while groups > 1:
+        summed = summed.map(lambda pair: (rise(pair[0]), pair[1])).reduceByKey(_add, groups)
+        groups = math.ceil(groups / _FAN_IN)
+    finished = summed.map(lambda pair: (pair[0], finish(*pair)))
+    try:
+        return finished.collectAsMap()
+    finally:
+        finished.cleanShuffleDependencies()
+
+
+def _add(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Parts may come in narrow types; their sum is wide."""
+    return np.add(first, second, dtype=np.result_type(first, np.int64))

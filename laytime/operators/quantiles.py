@@ -85,14 +85,21 @@ def measure(
     With a ``rank_error``, a bin that holds no more than that share of the values is close enough.
     """
     cells = ", ".join(f"double({column})" for column in columns)
+    return measure_positions(rows, f"array({cells})", len(columns), ranks, rank_error)
+
+
+def measure_positions(
+    rows: DataFrame, array: str, width: int, ranks: Ranks, rank_error: float = 0.0
+) -> list[Distribution]:
+    """As ``measure``, for each position of an array of ``width`` doubles."""
     values = (
-        rows.selectExpr(f"posexplode(array({cells})) AS (series, value)")
+        rows.selectExpr(f"posexplode({array}) AS (series, value)")
         .selectExpr("series", f"{finite('value')} AS value")
         .selectExpr("*", f"{_COARSE_BIN} AS coarse_bin")
     )
     coarse = _histogram(values, ["series", "coarse_bin"], "avg(value) AS mean", "var_pop(value) AS variance")
 
-    found = [Distribution() for _ in columns]
+    found = [Distribution() for _ in range(width)]
     pending: dict[_Bracket, list[int]] = {}
     for series, bins in coarse.groupby("series"):
         filled = bins[bins.coarse_bin.notna()]

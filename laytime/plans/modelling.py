@@ -1,6 +1,7 @@
 """Training, comparing, tuning and explaining single models."""
 
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from laytime.functions.metrics import CASES, rates
 from laytime.models import catalog, tuning
 from laytime.models.base import Model
 from laytime.models.production import Calibrated, data_info, fit_recall_model
-from laytime.models.store import ModelBundle
+from laytime.models.store import UNCALIBRATED, ModelBundle
 from laytime.models.study import Study, score_all
 from laytime.operators import explanation
 from laytime.operators.components import Components
@@ -85,13 +86,20 @@ def residual_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the dense network's losses, areas under the ROC curve and learning rate epoch by epoch."""
-    model = _fit_baseline(open_study(spark, data_dir, "standard"), "dense_network")
-    return small_table(
-        spark,
-        ((*epoch, epoch.epoch == model.best_epoch) for epoch in model.history),
-        "epoch int, train_loss double, val_loss double, train_auc double, val_auc double, val_recall double, "
-        "learning_rate double, is_best boolean",
-    ).drop("val_recall")
+    study = open_study(spark, data_dir, "standard")
+    return _fit_baseline(study, "dense_network").learning_curves(study.rows("train"), study.rows("validation"))
+
+
+def network_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record the same history for all three baseline networks, to compare how soon each overfits."""
+    study = open_study(spark, data_dir, "standard")
+    models = study.fit(catalog.BASELINE_NETWORKS)
+
+    def curves(name: str) -> DataFrame:
+        own = models[name].learning_curves(study.rows("train"), study.rows("validation"))
+        return own.selectExpr(f"'{name}' AS model_name", "*")
+
+    return reduce(DataFrame.union, run_each(spark, curves, models))
 
 
 def weighted_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +128,12 @@ def recall_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return Calibrated.fit(study, catalog.recall_networks(study.class_weights)).decisions()
 
 
+def recall_network_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank both recall-tuned networks by their validation measures at their own best thresholds."""
+    study = open_study(spark, data_dir, "robust")
+    return Calibrated.fit(study, catalog.recall_networks(study.class_weights)).validation_table()
+
+
 def pca_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the test shipments by a forest and a network on the kept principal components, and report both."""
     study = open_study(spark, data_dir, "standard")
@@ -161,7 +175,7 @@ def _save_winner(study: Study, search: tuning.SearchResult, folder: str) -> None
     """Refit the best setting on all train rows, and save it with its parameters and score."""
     best = {
         "name": "tuned_model",
-        "optimal_threshold": 0.5,
+        **UNCALIBRATED,
         "parameters": asdict(search.best),
         "cross_validated_f1": search.mean_f1(search.best),
     }

@@ -3,19 +3,21 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from laytime.models import boosting, gini, layers, tuning
+from laytime.models import binning, boosting, catalog, gini, layers, network, parcels, tuning
 from laytime.models.base import sigmoid, train_size
-from laytime.models.binning import binned_blocks, fit_cuts, to_bins
+from laytime.models.binning import BINS, fit_cuts, to_bins
 from laytime.models.boosting import Boosting
 from laytime.models.forest import Forest
 from laytime.models.forest_model import Pruning
-from laytime.models.gradients import add_trees
+from laytime.models.gradients import descend
 from laytime.models.layers import Layer
 from laytime.models.linear import Logistic, SupportVector
 from laytime.models.network import Epoch, Network
 from laytime.models.study import Fold
+from laytime.operators import blocks
 from laytime.session import materialize
 from tests.support import auc, encoded_frame
 
@@ -58,28 +60,32 @@ def all_nodes(forest):
     return np.frombuffer(b"".join(part.nodes for part in forest.parts.collect()), gini.NODE)
 
 
-def plain_boosting(settings, bins):
-    """Textbook gradient boosting by recursion over every cut. Returns the train margins."""
-    weights = np.array(settings.class_weights)[LABELS]
-    margin = np.full(ROWS, np.log((weights[LABELS == 1].sum() + 0.5) / (weights[LABELS == 0].sum() + 0.5)))
-
-    def grow(rows, depth, gradient, curvature):
-        sides = [
-            (rows[column <= cut], rows[column > cut]) for column in bins[rows].T for cut in np.unique(column)[:-1]
-        ]
-        sides = [pair for pair in sides if min(map(len, pair)) >= settings.min_leaf]
-        if depth == settings.max_depth or len(rows) < settings.min_split or not sides:
-            margin[rows] += settings.learning_rate * gradient[rows].sum() / (
-                curvature[rows].sum() + settings.leaf_penalty
-            )
+def plain_boosting(settings, cuts):
+    """Textbook gradient boosting, one tree after another. Returns the chances of the train and the held rows."""
+    bins, weights = to_bins(np.vstack([FEATURES, HELD_FEATURES]), cuts), np.array(settings.class_weights)[LABELS]
+    margin = np.full(2 * ROWS, np.log((weights[LABELS == 1].sum() + 0.5) / (weights[LABELS == 0].sum() + 0.5)))
+    goes_left = (bins[:, :, None] <= np.arange(BINS)).reshape(2 * ROWS, -1)
+
+    def grow(everyone, depth, gradient, curvature):
+        rows = everyone[everyone < ROWS]
+        sizes, sums, whole = goes_left[rows].sum(axis=0), gradient[rows] @ goes_left[rows], gradient[rows].sum()
+        (allowed,) = np.nonzero(np.minimum(sizes, len(rows) - sizes) >= settings.min_leaf)
+        if depth == settings.max_depth or len(rows) < settings.min_split or not len(allowed):
+            margin[everyone] += settings.learning_rate * whole / (curvature[rows].sum() + settings.leaf_penalty)
             return
-        for side in max(sides, key=lambda pair: sum(gradient[side].sum() ** 2 / len(side) for side in pair)):
+        sizes, sums = sizes[allowed], sums[allowed]
+        left = goes_left[everyone, allowed[np.argmax(sums**2 / sizes + (whole - sums) ** 2 / (len(rows) - sizes))]]
+        for side in (everyone[left], everyone[~left]):
             grow(side, depth + 1, gradient, curvature)
 
     for _ in range(settings.trees):
-        chance = sigmoid(margin)
-        grow(np.arange(ROWS), 0, weights * (LABELS - chance), weights * chance * (1 - chance))
-    return margin
+        chance = sigmoid(margin[:ROWS])
+        grow(np.arange(2 * ROWS), 0, weights * (LABELS - chance), weights * chance * (1 - chance))
+    return np.split(sigmoid(margin), 2)
+
+
+def log_loss(labels, chances):
+    return -np.mean(np.log(np.where(labels == 1, chances, 1 - chances)))
 
 
 def test_logistic_regression_reaches_the_optimum_either_way(train):
@@ -97,49 +103,73 @@ def test_support_vector_chances_rise_with_the_margin(train, held):
     assert probabilities(model, train).mean() == pytest.approx(LABELS.mean())
 
 
-def test_boosting_follows_the_textbook(train):
-    settings = Boosting(trees=6, max_depth=4, learning_rate=0.3, min_split=120, min_leaf=25, class_weights=(1.0, 2.0))
-    size = train_size(train)
-    cuts = fit_cuts(train, size)
-    bins = to_bins(FEATURES, cuts)
-    with binned_blocks(train, size.rows, cuts, settings.seed) as blocks:
-        trees = boosting.grow_in_task(settings, blocks.collect(), cuts, size)
-    assert add_trees(boosting.start_margin(settings, size), trees, bins) == pytest.approx(
-        plain_boosting(settings, bins), abs=1e-3
-    )
+@pytest.mark.parametrize("leaf_penalty", [0.0, 1.0])
+def test_the_first_tree_follows_the_textbook(train, leaf_penalty):
+    settings = Boosting(1, 4, 0.3, min_split=120, min_leaf=25, leaf_penalty=leaf_penalty, class_weights=(1.0, 2.0))
+    model = settings.fit(train)
+    assert probabilities(model, train) == pytest.approx(plain_boosting(settings, model.cuts)[0], abs=1e-4)
 
-    one_tree = replace(settings, trees=1)
-    assert probabilities(one_tree.fit(train), train) == pytest.approx(sigmoid(plain_boosting(one_tree, bins)), abs=1e-4)
+
+def test_every_leaf_is_a_newton_step_from_the_finished_earlier_trees(train):
+    settings = Boosting(trees=25, max_depth=4, learning_rate=0.3, min_leaf=25)
+    model = settings.fit(train)
+    bins, margin = to_bins(FEATURES, model.cuts), np.full(ROWS, model.start)
+    for tree, values in enumerate(model.trees["value"]):
+        leaf, chance = descend(model.trees, tree, bins, settings.max_depth), sigmoid(margin)
+        step = np.bincount(leaf, LABELS - chance)[leaf] / np.bincount(leaf, chance * (1 - chance))[leaf]
+        assert values[leaf] == pytest.approx(settings.learning_rate * step, abs=1e-3)
+        margin += values[leaf]
 
 
 def test_overlapping_trees_fit_as_well_as_successive_ones(train, held):
-    def loss(chances):
-        return -np.mean(np.log(np.where(LABELS == 1, chances, 1 - chances)))
+    recall_models = catalog.recall_models((1.0, 1.7))
+    fits = [catalog.BASELINES["gradient_boosting"], recall_models["weighted_boosting"], recall_models["deep_boosting"]]
+    # Deep trees fit noise, and slightly other cut points alone move their train loss by 0.006.
+    for settings, model, slack in zip(fits, boosting.fit_together(fits, train), (0.005, 0.01, 0.01)):
+        (on_train, on_held), chances = plain_boosting(settings, model.cuts), probabilities(model, held)
+        assert log_loss(LABELS, probabilities(model, train)) == pytest.approx(log_loss(LABELS, on_train), abs=slack)
+        assert log_loss(HELD_LABELS, chances) == pytest.approx(log_loss(HELD_LABELS, on_held), abs=slack)
+        assert auc(HELD_LABELS, chances) == pytest.approx(auc(HELD_LABELS, on_held), abs=0.005)
+        assert np.corrcoef(chances, on_held)[0, 1] > 0.98
+        assert model.importances().sum() == pytest.approx(1) and model.importances().argmax() == 0
+
+
+def test_cuts_come_from_all_rows_and_set_a_rare_value_apart(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id AS shipment_id", "int(id < 6) AS delayed", "array(double(id >= 6), double(id * 7919 % 200000)) AS features"
+    )
+    cuts = fit_cuts(rows, train_size(rows))
+    assert cuts[0, 0] == 0 and cuts[1] == pytest.approx(np.arange(1, BINS) * 200_000 / BINS, abs=100_000 / BINS)
+    assert np.array_equal(fit_cuts(rows.repartition(3), train_size(rows)), cuts)
+    stump = Forest(trees=1, max_depth=1, subset="all", bootstrap=False).fit(rows)
+    assert list(probabilities(stump, rows.where("shipment_id < 8"))) == [1] * 6 + [0] * 2
 
-    settings = Boosting(trees=30)
-    model = settings.fit(train)
-    successive = sigmoid(plain_boosting(settings, to_bins(FEATURES, model.cuts)))
-    assert loss(probabilities(model, train)) == pytest.approx(loss(successive), abs=0.005)
-    assert auc(HELD_LABELS, probabilities(model, held)) > 0.85
-    assert model.importances().sum() == pytest.approx(1) and model.importances().argmax() == 0
+
+def test_totals_by_key_rise_through_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "_FAN_IN", 2)
+    pairs = [(key, np.int32([2**30, part * key])) for part in range(5) for key in (0, 2)]
+    found = blocks.finish_totals(spark.sparkContext.parallelize(pairs, 5), 3, lambda key, sums: sums.tolist())
+    assert found == {0: [5 * 2**30, 0], 2: [5 * 2**30, 20]}
 
 
-def test_models_that_share_their_passes_come_out_as_they_would_alone(train):
+def test_models_that_share_their_passes_come_out_as_they_would_alone(train, monkeypatch):
     fits = [Boosting(trees=3, max_depth=4, class_weights=(1.0, 3.0)), Boosting(trees=14, max_depth=2, subsample=0.8)]
-    for settings, model in zip(fits, boosting.fit_together(fits, train)):
+    together = boosting.fit_together(fits, train)
+    monkeypatch.setattr(binning, "shard_count", lambda *_: 5)
+    for settings, model in zip(fits, together):
         assert np.array_equal(probabilities(model, train), probabilities(settings.fit(train), train))
 
 
 def test_boosting_rebuilds_blocks_that_were_lost(spark, train, monkeypatch):
     settings = Boosting(trees=16, max_depth=2, subsample=0.8)
-    undisturbed, advance = settings.fit(train), boosting._advance
+    undisturbed = settings.fit(train)
 
     def lose_all_blocks(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
-        return advance(*arguments)
+        return blocks.finish_totals(*arguments)
 
-    monkeypatch.setattr(boosting, "_advance", lose_all_blocks)
+    monkeypatch.setattr(boosting, "finish_totals", lose_all_blocks)
     assert np.array_equal(settings.fit(train.repartition(5)).trees["value"], undisturbed.trees["value"])
 
 
@@ -184,6 +214,29 @@ def test_a_large_forest_scores_by_shuffle_as_a_small_one_does_by_broadcast(train
     assert np.array_equal(small, large)
 
 
+def test_a_forest_is_broadcast_once_however_often_it_scores(train, held, monkeypatch):
+    model = Forest(trees=2).fit(train)
+    first = probabilities(model, held)
+    monkeypatch.setattr(model.parts, "collect", None)
+    assert np.array_equal(probabilities(model, held), first)
+
+
+@pytest.mark.parametrize("rows", [1, 10**5, 10**9, 10**13])
+def test_the_crowns_of_a_wave_stay_within_their_bound(rows):
+    settings = Forest(trees=300)
+    hand_over, wave_trees = settings.division(rows, 9)
+    assert 0 < wave_trees * (3 + 8 * rows // hand_over) <= settings.max_wave_nodes
+
+
+def test_a_shuffled_row_spends_one_bit_on_an_indicator():
+    highest = np.array([31, 5] + [1] * 70)
+    cuts = np.where(np.arange(BINS - 1) < highest[:, None], 0.0, np.inf)
+    bins, planes = np.random.default_rng(0).integers(highest + 1, size=(50, 72), dtype="u1"), parcels.bit_planes(cuts)
+    records = np.column_stack([parcels.squeeze(bins, planes), np.full(50, 7, np.uint8)])
+    _, _, restored, rest = parcels.unwrap(pa.table(parcels.wrap(0, np.zeros(50, int), records)), planes, 1)
+    assert records.shape[1] == 11 and np.array_equal(restored, bins) and (rest == 7).all()
+
+
 def test_a_mass_of_equal_rows_stays_out_of_the_subtrees(spark):
     features = FEATURES.copy()
     features[::3] = features[0]
@@ -238,14 +291,26 @@ def test_a_network_stops_early_and_keeps_its_best_epoch(train, held):
     assert len(model.history) == model.best_epoch + 3
     assert best.val_loss == min(epoch.val_loss for epoch in model.history)
     assert best.val_loss == pytest.approx(-np.mean(np.log(np.where(HELD_LABELS == 1, chances, 1 - chances))), abs=1e-5)
-    assert best.val_auc == pytest.approx(auc(HELD_LABELS, chances), abs=1e-4) and best.val_auc > 0.85
+    curves = model.learning_curves(train, held).collect()
+    (marked,) = (epoch for epoch in curves if epoch.is_best)
+    assert len(curves) == len(model.history) and marked.val_loss == best.val_loss
+    assert marked.val_auc == pytest.approx(auc(HELD_LABELS, chances), abs=1e-12) and marked.val_auc > 0.85
+    assert marked.train_auc == pytest.approx(auc(LABELS, probabilities(model, train)), abs=1e-12)
     assert best.val_recall == np.mean(chances[HELD_LABELS == 1] > 0.5)
 
 
+def test_a_network_on_many_shards_learns_the_same_on_any_number_of_cores(train, held, monkeypatch):
+    settings, chances = Network((Layer(16, dropout=0.1),), 8, learning_rate=0.05, shard_rows=100, averagings=2), []
+    for cores in (2, 8):
+        monkeypatch.setattr(network, "shard_count", lambda *_, tasks=cores: tasks)
+        chances.append(probabilities(settings.fit(train.repartition(cores), held), held))
+    assert np.array_equal(*chances) and auc(HELD_LABELS, chances[0]) > 0.85
+
+
 def test_the_rate_halves_after_five_epochs_without_a_clear_gain():
-    network = Network((), min_rate=0.0003)
-    history = [Epoch(at, 0, loss, 0, 0, 0, 0) for at, loss in enumerate([0.7, 0.6] + [0.59995] * 16, start=1)]
-    rates = [network.rate_after(history[:epochs]) for epochs in range(19)]
+    settings = Network((), min_rate=0.0003)
+    history = [Epoch(at, 0, loss, 0, 0) for at, loss in enumerate([0.7, 0.6] + [0.59995] * 16, start=1)]
+    rates = [settings.rate_after(history[:epochs]) for epochs in range(19)]
     assert rates == [0.001] * 7 + [0.0005] * 5 + [0.0003] * 7
 
 
@@ -265,17 +330,14 @@ def test_a_forest_search_reads_each_setting_as_if_it_were_grown_alone(train, hel
     base = Forest(subset="all", bootstrap=False, trees=1)
     grid = {"max_depth": (1, 4), "min_split": (2, 250, 600), "min_leaf": (40,)}
     search = tuning.search_forests(base, grid, [Fold(0, train, held)])
-    assert len(set(map(search.mean_f1, search.fold_f1))) == 3
+    assert len(set(map(search.mean_f1, search.fold_f1))) == 4
     for setting, scores in search.fold_f1.items():
         assert scores == pytest.approx([held_f1(probabilities(setting.fit(train), held))])
 
 
-def test_a_boosting_search_scores_alike_on_copied_and_on_spread_folds(spark, train, held):
-    grid, folds = {"trees": (4, 12), "learning_rate": (0.05, 0.3), "max_depth": (2,)}, [Fold(0, train, held)]
-    copied = tuning.search_boosting(Boosting(), grid, folds)
-    spread = tuning.search_boosting(Boosting(), grid, folds, max_replicated_values=0)
-    shorter = Boosting(trees=4, learning_rate=0.3, max_depth=2)
-    assert spread.fold_f1[shorter] == pytest.approx([held_f1(probabilities(shorter.fit(train), held))])
-    assert copied.best == spread.best == replace(shorter, trees=12)
-    assert copied.mean_f1(copied.best) == pytest.approx(spread.mean_f1(spread.best), abs=0.02)
-    assert copied.table(spark, grid).where("is_best").first()[:3] == (12, 30, 2)
+def test_a_boosting_search_scores_each_setting_as_if_it_were_fitted_alone(spark, train, held):
+    grid = {"trees": (4, 12), "learning_rate": (0.05, 0.3), "max_depth": (2,), "subsample": (0.8,)}
+    search = tuning.search_boosting(Boosting(), grid, [Fold(0, train, held)])
+    for setting, scores in search.fold_f1.items():
+        assert scores == [held_f1(probabilities(setting.fit(train), held))]
+    assert search.table(spark, grid).where("is_best").first()[:4] == (12, 30, 2, 80)
