@@ -3,13 +3,17 @@
 import json
 import shutil
 from datetime import date, datetime
+from typing import NamedTuple
 
 import pytest
 
-from laytime.models import serving
-from laytime.models.store import ModelBundle, ModelVersions
+from laytime.models import catalog, serving
+from laytime.models.boosting import Boosting
+from laytime.models.store import UNCALIBRATED, ModelBundle, ModelVersions
 from laytime.operators.risk import with_rule_scores
 from laytime.plans import ingest, profiling, retraining, scoring
+from laytime.session import run_each
+from laytime.streaming.jobs import stream_score_requests
 from tests.awkward import awkward_tables
 from tests.support import CALM_FIELDS, auc, by_key, records, shipment, stored_rows, write_tables
 
@@ -97,14 +101,94 @@ def test_a_scenario_equals_scoring_the_changed_shipments(spark, small_dir, model
     assert shifts["storm_front"]["flagged_after"] == (scored.prediction == "DELAYED").sum()
 
 
-def test_drift_retrains_and_promotes_once(spark, medium_dir, tmp_path):
-    signals = by_key(retraining.drift_triggered_retraining(spark, medium_dir, str(tmp_path)), "signal")
-    assert signals["fuel_price_index"]["fired"] and not signals["crew_size"]["fired"]
-    assert all(row["retrained"] and row["promoted"] and row["serving_version"] == 1 for row in signals.values())
-    again = records(retraining.drift_triggered_retraining(spark, medium_dir, str(tmp_path)))
-    assert {(row["retrained"], row["serving_version"]) for row in again} == {(False, 1)}
+class Constant(NamedTuple):
+    """A made-up model that gives every row the same probability."""
+
+    chance: float
+
+    def score(self, rows):
+        return rows.selectExpr("*", f"{self.chance}D AS probability")
+
+
+MEMBERS = {"tuned_model": 0.5, "dense_network": 0.75, "batch_norm_network": 0.875, "residual_network": 0.125}
+DECISIONS = {
+    "tuned_model": (0.5, "ON TIME"),
+    "dense_network": (0.75, "DELAYED"),
+    "batch_norm_network": (0.875, "DELAYED"),
+    "residual_network": (0.125, "ON TIME"),
+    "simple_average": (0.5625, "DELAYED"),
+    "weighted_average": (0.5, "ON TIME"),
+    "majority_vote": (0.5625, "ON TIME"),
+}
+
+
+@pytest.mark.parametrize("winner", DECISIONS)
+def test_any_baseline_winner_is_served_as_it_was_judged(spark, model_dir, tmp_path, monkeypatch, winner):
+    document = {"ensemble_weights": dict(zip(MEMBERS, (1, 0, 1, 1))), "best_model": {"name": winner, **UNCALIBRATED}}
+    models = {name: Constant(chance) for name, chance in MEMBERS.items()}
+    bundle = ModelBundle(ModelBundle.load(spark, str(model_dir)).preprocessor, models, document)
+    monkeypatch.setattr(ModelBundle, "load", lambda *_: bundle)
+    data_dir = write_tables(
+        tmp_path,
+        shipments=[shipment(1)],
+        api_requests=[{"request_id": 1, "body": json.dumps(CALM_FIELDS)}],
+        form_posts=[{"post_id": 1}],
+        scenarios=[{"scenario_name": "as_booked"}],
+    )
+    jobs = (scoring.score_shipments_batch, scoring.score_api_requests, scoring.score_form_posts, stream_score_requests)
+    *answers, shift = run_each(
+        spark, lambda job: job(spark, data_dir, model_dir=str(tmp_path)).first(), (*jobs, scoring.what_if_model_risk)
+    )
+    assert {(row.probability, row.prediction) for row in answers} == {DECISIONS[winner]}
+    assert shift.flagged_after == (DECISIONS[winner][1] == "DELAYED")
+
+
+@pytest.mark.parametrize("rule, expected", [(UNCALIBRATED, False), ({"optimal_threshold": 0.5}, True)])
+def test_the_saved_rule_decides_a_probability_at_the_threshold(spark, rule, expected):
+    bundle = ModelBundle(None, {"only": Constant(0.5)}, {"best_model": {"name": "only", **rule}})
+    assert bundle.score(spark.range(1)).first().is_delayed is expected
+
+
+def test_a_saved_model_gives_its_own_importances(spark, small_dir, model_dir):
+    ranked = scoring.saved_model_importance(spark, small_dir, str(model_dir)).toPandas().sort_values("position")
+    assert list(ranked.feature_name) == json.loads((model_dir / "feature_info.json").read_text())["encoded_features"]
+    by_source = ranked.groupby("source_column").importance.sum()
+    assert by_source.sum() == pytest.approx(1) and by_source["weather_sea_risk"] > 2 * by_source["crew_size"]
+
+
+def test_each_new_drift_retrains_once_and_only_a_better_model_is_promoted(spark, medium_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(catalog, "production_boosting", lambda weights: Boosting(20, 3, 0.3, class_weights=weights))
+    tables = {name: stored_rows(medium_dir, name) for name in ("shipments", "served_scores", "arrival_reports")}
+
+    def run(added=()):
+        data_dir = write_tables(tmp_path / "tables", **tables | {"shipments": [*tables["shipments"], *added]})
+        signals = by_key(retraining.drift_triggered_retraining(spark, data_dir, str(tmp_path)), "signal")
+        assert not signals["crew_size"]["fired"]
+        row = signals["fuel_price_index"]
+        return row, (row["fired"], row["retrained"], row["promoted"], row["serving_version"])
+
+    def costly(factor, first_id, **changes):
+        """Made-up later shipments, whose fuel costs several times as much."""
+        some = [row for row in tables["shipments"][:4_000] if row["fuel_price_index"]]
+        return [
+            row | {"shipment_id": first_id + at, "fuel_price_index": factor * row["fuel_price_index"]} | changes
+            for at, row in enumerate(some)
+        ]
+
+    first, outcome = run()
     served = scoring.load_production_model(spark, medium_dir, str(tmp_path), str(tmp_path))
-    assert served.metadata["best_model"]["test_metrics"]["auc"] == signals["crew_size"]["test_auc"]
+    assert outcome == (True, True, True, 1)
+    assert served.metadata["best_model"]["test_metrics"]["auc"] == first["test_auc"]
+    assert run()[1] == (False, False, False, 1)
+    always_late = costly(3, 10**7, delayed=1)
+    assert run(always_late)[1] == (True, True, True, 2)
+
+    monkeypatch.setattr(catalog, "production_boosting", lambda weights: Boosting(1, 1))
+    more = always_late + costly(9, 10**8, delayed=1)[:1_000]
+    rejected, outcome = run(more)
+    assert outcome == (True, True, False, 2) and rejected["challenger_f1"] < rejected["serving_f1"]
+    assert rejected["test_recall"] > 0.55 and rejected["test_f1"] > 0.45 and rejected["test_auc"] > 0.65
+    assert run(more)[1] == (True, False, False, 2)
 
 
 def test_steady_data_causes_no_training(spark, tmp_path):
