@@ -9,8 +9,9 @@
    too improbable for it.
 5. Only documents in a surviving pair are read again, and those pairs are verified exactly.
 
-Any number of exact copies costs linear time. A group of different near copies has quadratically many
-links, and counting them takes quadratic time, spread over its tiles.
+Exact copies cost linear time, and through the bounds in ``crowds`` so do close copies and texts that only
+share a passage. What stays quadratic, spread over its tiles, is counting the links of a crowd whose pairs
+lie around the threshold. Deduplication needs no counts, and connects such a crowd through its hub.
 """
 
 from collections.abc import Iterator
@@ -22,9 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laytime.llm import minhash
+from laytime.llm import crowds, minhash
 from laytime.llm.components import roots
-from laytime.llm.frames import ROW_KEY_TYPE, row_key, texts_of, unused_name
+from laytime.llm.frames import ROW_KEY_BYTES, ROW_KEY_TYPE, broadcast_if_small, row_key, texts_of, unused_name
 from laytime.llm.text import Ragged, distinct, ngrams, over_texts, scramble, struct_of, words
 from laytime.session import materialize
 
@@ -81,7 +82,9 @@ class JaccardJoin:
                     yield pa.record_batch({"a": rows.take(left), "b": rows.take(right), "similarity": similarity})
 
         sketches, representatives = self._sketch(documents)
-        tiles = self._tiles_to_verify(documents, representatives)
+        # All links are to be listed, so those within a core are verified like any other.
+        followers = self._with_roles(documents, self._followers(representatives)).replace(crowds.CORE, crowds.UNSETTLED)
+        tiles = self._tiles_to_verify(documents, followers)
         links = tiles.mapInArrow(listed, f"a {ROW_KEY_TYPE}, b {ROW_KEY_TYPE}, similarity double")
         members = sketches.join(representatives.selectExpr("set_key", "row.doc_id AS representative_id"), "set_key")
         return (
@@ -92,7 +95,7 @@ class JaccardJoin:
     def keep_one_per_class(self, documents: DataFrame) -> DataFrame:
         """Of each class the document with the smallest id, once, with its columns unchanged."""
         _, representatives = self._sketch(documents)
-        followers = roots(self._tallies(documents, representatives).select("row", "smallest"))
+        followers = roots(self._tallies(documents, representatives, count_links=False).select("row", "smallest"))
         key = unused_name(documents, "row")
         firsts = representatives.join(followers, F.col("row") == F.col("node"), "left_anti").select("row").toDF(key)
         return documents.withColumn(key, row_key()).join(firsts, key, "left_semi").dropDuplicates([key]).drop(key)
@@ -130,11 +133,15 @@ class JaccardJoin:
         )
         return sketches.select("row", "set_key"), materialize(representatives)
 
-    def _place_in_blocks(self, representatives: DataFrame) -> DataFrame:
-        """The representatives that share enough ``buckets`` to have a partner, each with its ``block``.
+    def _sets_of(self, documents: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The ``shingles`` of each ``row`` in the stored table ``wanted``."""
+        shingles = over_texts(lambda characters: self._shingles(characters).to_arrow(), "array<bigint>")
+        return texts_of(documents, wanted).select("row", shingles.alias("shingles"))
+
+    def _followers(self, representatives: DataFrame) -> DataFrame:
+        """The representatives that share enough ``buckets`` to have a partner.
 
-        Each follows the smallest node in any of its buckets, which for a group of near copies is mostly
-        the same one. The followers of a leader are dealt over as many blocks as they fill.
+        Each follows a ``leader``, the smallest node in any of its buckets. For near copies it is mostly the same.
         """
         width, meetings = minhash.banding(self.threshold, self.tolerance)
         size = width * minhash.HASH_BYTES
@@ -147,25 +154,33 @@ class JaccardJoin:
         met = entries.join(shared, "bucket").groupBy("node")
         met = met.agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
         followers = nodes.join(met.where(F.size("buckets") >= meetings), "node")
-        followers = materialize(followers.select("node", "leader", "buckets", "row", "copies", "shingles", "signature"))
-        places = F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE))
-        parts = materialize(followers.groupBy("leader").agg(F.ceil(places / self.block_size).alias("parts")))
-        block = F.xxhash64("leader", F.pmod("node", "parts")).alias("block")
-        return materialize(followers.join(parts, "leader").select(block, "buckets", "row", "copies", "signature"))
-
-    def _tiles_to_verify(self, documents: DataFrame, representatives: DataFrame) -> DataFrame:
+        places = F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE).alias("places")
+        return materialize(followers.select("node", "leader", "buckets", "row", "copies", "signature", places))
+
+    def _with_roles(self, documents: DataFrame, followers: DataFrame, around_hub: bool = False) -> DataFrame:
+        """Add each follower's ``block``, and its ``role`` if its leader has a crowd: more than fit one block."""
+        sizes = followers.groupBy("leader").agg(F.count("*").alias("crowd"), F.sum("places").alias("filled"))
+        crowded = materialize(sizes.where(F.col("filled") > self.block_size))
+        if not crowded.count():
+            return followers.withColumns({"block": F.col("leader"), "role": F.lit(None).cast("string")})
+
+        members = followers.join(broadcast_if_small(crowded, 32), "leader")
+        sets = members.select("row", "node", "leader", "crowd").join(self._sets_of(documents, members), "row")
+        roles = crowds.roles(materialize(sets), self.threshold, around_hub=around_hub)
+        cast = materialize(followers.join(roles, "node", "left"))
+        parts = cast.dropna(subset="role").groupBy("leader", "role")
+        parts = materialize(parts.agg(F.ceil(F.sum("places") / self.block_size).alias("parts")))
+        dealt = cast.join(broadcast_if_small(parts, 48), ["leader", "role"], "left")
+        return dealt.withColumn("block", F.xxhash64("leader", "role", F.pmod("node", "parts"))).drop("parts")
+
+    def _tiles_to_verify(self, documents: DataFrame, placed: DataFrame) -> DataFrame:
         """A row per tile with surviving pairs: its ``members`` in those pairs, with their shingles, by ``row``."""
-        placed = self._place_in_blocks(representatives)
-        presence = materialize(placed.select("block", F.explode("buckets").alias("bucket")).distinct())
-        meetings = presence.toDF("left_block", "bucket").join(presence.toDF("right_block", "bucket"), "bucket")
-        tiles = meetings.where("left_block <= right_block").select("left_block", "right_block").distinct()
         blocks = materialize(placed.groupBy("block").agg(F.collect_list(F.struct("row", "copies", "signature"))))
-        tiles = tiles.join(blocks.toDF("left_block", "left"), "left_block")
+        tiles = _tiles(placed).join(blocks.toDF("left_block", "left"), "left_block")
         tiles = tiles.join(blocks.toDF("right_block", "right"), "right_block")
 
         survivors = materialize(tiles.mapInArrow(self._prune, _SURVIVOR))
-        shingles = over_texts(lambda characters: self._shingles(characters).to_arrow(), "array<bigint>")
-        sets = texts_of(documents, survivors).select("row", shingles.alias("shingles"))
+        sets = self._sets_of(documents, survivors)
         members = F.sort_array(F.collect_list(F.struct("row", "copies", "column", "partners", "shingles")))
         # Gathering lists before the shuffle would save no bytes, so the rows are shuffled as they are.
         by_tile = survivors.join(sets, "row").repartition("left_block", "right_block")
@@ -218,8 +233,11 @@ class JaccardJoin:
         rows, columns = np.nonzero(np.unpackbits(packed, axis=1, count=len(right)) & (similarity >= self.threshold))
         return left[rows], right[columns], similarity[rows, columns]
 
-    def _tallies(self, documents: DataFrame, representatives: DataFrame) -> DataFrame:
-        """Per tile and linked ``row``: its ``links`` there, and the ``smallest`` row that they connect it to."""
+    def _tallies(self, documents: DataFrame, representatives: DataFrame, count_links: bool = True) -> DataFrame:
+        """Per tile or core, and linked ``row``: its ``links`` there, and the ``smallest`` row that they connect it to.
+
+        Without ``count_links`` only the connections are exact.
+        """
 
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _in_small_batches(batches):
@@ -235,8 +253,27 @@ class JaccardJoin:
                 rows = members.field("row")
                 yield pa.record_batch({"row": rows, "smallest": rows.take(smallest), "links": links}).filter(links > 0)
 
-        tiles = self._tiles_to_verify(documents, representatives)
-        return materialize(tiles.mapInArrow(tally, f"row {ROW_KEY_TYPE}, smallest {ROW_KEY_TYPE}, links bigint"))
+        placed = self._with_roles(documents, self._followers(representatives), around_hub=not count_links)
+        tiles = self._tiles_to_verify(documents, placed)
+        verified = tiles.mapInArrow(tally, f"row {ROW_KEY_TYPE}, smallest {ROW_KEY_TYPE}, links bigint")
+
+        cores = placed.where(F.col("role") == crowds.CORE)
+        totals = materialize(cores.groupBy("leader").agg(F.min("row").alias("smallest"), F.sum("copies").alias("all")))
+        proven = cores.join(broadcast_if_small(totals, ROW_KEY_BYTES), "leader")
+        return materialize(verified.union(proven.select("row", "smallest", F.col("all") - F.col("copies"))))
+
+
+def _tiles(placed: DataFrame) -> DataFrame:
+    """The pairs of blocks that meet in a bucket, without ever forming those that their roles settle."""
+    party = F.xxhash64("leader", "role").alias("party")
+    presence = materialize(placed.select(F.explode("buckets").alias("bucket"), party, "role", "block").distinct())
+    others = presence.drop("block").distinct().toDF("bucket", "other_party", "other_role")
+    one_core = (F.col("role") == crowds.CORE) & (F.col("party") == F.col("other_party"))
+    with_loner = (F.col("role") == crowds.LONER) | (F.col("other_role") == crowds.LONER)
+    is_open = F.isnull("role") | F.isnull("other_role") | ~(one_core | with_loner)
+    seeking = presence.withColumnRenamed("block", "left_block").join(others, "bucket").where(is_open)
+    met = seeking.join(presence.drop("role").toDF("bucket", "other_party", "right_block"), ["bucket", "other_party"])
+    return met.where("left_block <= right_block").select("left_block", "right_block").distinct()
 
 
 def _in_small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

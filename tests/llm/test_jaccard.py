@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from laytime.llm import frames, jobs, minhash
+from laytime.llm import frames, jaccard, jobs, minhash
 from laytime.llm.components import roots
 from laytime.llm.jaccard import JaccardJoin
 from laytime.llm.text import Ragged, scramble
@@ -79,6 +79,32 @@ def test_pairs_match_brute_force_at_another_threshold(spark, monkeypatch):
     assert sorted(found) == sorted(expected.items()) and members.count() == len(rows)
 
 
+@pytest.fixture
+def tile_counts(monkeypatch):
+    counts, all_tiles = [], jaccard._tiles
+    monkeypatch.setattr(jaccard, "_tiles", lambda placed: counts.append(all_tiles(placed).count()) or all_tiles(placed))
+    return counts
+
+
+def test_crowds_of_close_copies_and_of_shared_passages_need_few_tiles(spark, tile_counts):
+    draws, base, passage = random.Random(0), prose("base", 220), prose("passage", 70)
+    texts = [edited(base, draws.sample(range(220), 2), f"e{number}x") for number in range(3_000)]
+    texts += [f"{passage} {prose(number, 30)}" for number in range(3_000)]
+    texts += [texts[0], edited(texts[-1], [99])]
+    found = records(JaccardJoin(block_size=32).classes(documents(spark, enumerate(texts))).orderBy("doc_id"))
+    expected = [(0, 3_000)] * 3_000 + [(number, 0) for number in range(3_000, 5_999)]
+    assert [(row["class_id"], row["links"]) for row in found] == [*expected, (5_999, 1), (0, 3_000), (5_999, 1)]
+    assert tile_counts[0] < (3_000 / 32) ** 2 / 10
+
+
+def test_a_loose_crowd_is_deduplicated_through_its_hub(spark, tile_counts):
+    draws, base, rows = random.Random(0), prose("loose", 120), tangled_rows()
+    crowd = [edited(base, draws.sample(range(120), 2), f"e{number}x") for number in range(3_000)] + [base]
+    kept = JaccardJoin(block_size=32).keep_one_per_class(documents(spark, [*rows, *enumerate(crowd, start=1_000)]))
+    assert ids(kept) == sorted({*smallest_connected(dict(rows), all_links(rows)).values(), 1_000})
+    assert tile_counts[0] < (3_000 / 32) ** 2 / 10
+
+
 def test_one_document_of_each_class_stays(spark):
     near = edited(prose(1, 200), [7])
     rows = [(5, prose(1, 200)), (5, prose(1, 200)), (9, near), (None, near), (5, prose(2)), (None, prose(3))]
