@@ -2,14 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 8 << 20
+MAX_BATCH_BYTES = 4 << 20
 ROW_KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 ROW_KEY_BYTES = 64
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the batches that go to Python small, unless the session states a size of its own.
+
+    Spark's default suits narrow rows. With texts it costs each core hundreds of megabytes outside the heap.
+    The setting is read when a query runs, so it has to stay in the session.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, MAX_BATCH_BYTES)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}

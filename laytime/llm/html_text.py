@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laytime.llm.frames import with_fields
+from laytime.llm.frames import limit_arrow_batches, with_fields
 from laytime.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 
 # Longer cells overflow, so that one of them cannot make every row as long. Nor do spans reach further than this.
@@ -46,6 +46,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
         results = [(None, None) if page is None else render(page.decode(errors="replace")) for page in raw]
         return pa.array(results, pa.struct({"title": pa.string(), "text": pa.string()}))
 
+    limit_arrow_batches(pages.sparkSession)
     rendered = F.arrow_udf(render_all, "title string, text string").asNondeterministic()
     return with_fields(pages, rendered(html), ["title", "text"])
 

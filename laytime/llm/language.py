@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laytime.llm.frames import unused_name, with_fields
+from laytime.llm.frames import limit_arrow_batches, unused_name, with_fields
 from laytime.llm.sampling import SampleBound, labelled_sample
 from laytime.llm.text import MAX_SLICE_ROWS, SPACE, Ragged, character_slices, over_texts, struct_of, translate
 from laytime.session import collect_at_most
@@ -161,6 +161,7 @@ def inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "documents": counts[used]})
 
+    limit_arrow_batches(documents.sparkSession)
     tallies = documents.select("text").mapInArrow(tally, "bucket bigint, documents bigint")
     table = tallies.groupBy("bucket").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(BUCKETS + 1)

@@ -12,9 +12,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from laytime.llm.frames import limit_arrow_batches
+
 SLICE_BYTES = 1 << 17
 MAX_SLICE_ROWS = 1 << 11
 SPACE = ord(" ")
@@ -95,6 +97,7 @@ def over_texts(compute: Callable[[Ragged], pa.Array], kind: str, text: Column |
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(characters) for characters in character_slices(texts)])
 
+    limit_arrow_batches(SparkSession.active())
     # Marked so that Catalyst never copies the call into a filter and thereby runs it twice.
     return F.arrow_udf(apply, kind).asNondeterministic()(text)
 

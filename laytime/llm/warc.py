@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from laytime.llm import warc_format
-from laytime.llm.frames import broadcast_if_small
+from laytime.llm.frames import broadcast_if_small, limit_arrow_batches
 from laytime.llm.warc_format import Message
 from laytime.session import materialize
 from laytime.sources.documents import replace_suffix
@@ -79,6 +79,7 @@ class WarcWriter:
             while sample := list(_up_to(records, self.training_bytes)):
                 yield pa.record_batch({"archive": pa.array([self._archive(sample, records)], pa.binary())})
 
+        limit_arrow_batches(pages.sparkSession)
         archives = self._plan(pages).mapInArrow(pack, "archive binary").selectExpr("string(archive)")
         archives.write.options(maxRecordsPerFile=1, lineSep="\n", compression="none").text(folder)
         replace_suffix(pages.sparkSession, folder, ".txt", SUFFIX)
