@@ -27,6 +27,7 @@ BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_LETTER = r"\p{L}"
 _MARK = 1 << 24
 _KEY_TYPE = np.min_scalar_type(MAX_SLICE_ROWS * BUCKETS).type
 _CALIBRATION_EVERY = 5
@@ -58,7 +59,12 @@ class LanguageModel:
     def keep_identified(
         self, documents: DataFrame, min_score: float = 0.5, languages: tuple[str, ...] | None = None
     ) -> DataFrame:
-        """The documents that are in one of ``languages`` (default: any learned) with at least ``min_score``."""
+        """The documents that are in one of ``languages`` (default: any learned) with at least ``min_score``.
+
+        A model that learned no language has no grounds to reject a text, and by default keeps all with a letter.
+        """
+        if not self.languages and languages is None:
+            return documents.where(F.col("text").rlike(_LETTER))
         name = unused_name(documents, "judgement")
         wanted = F.col(name)["lang_pred"].isin(list(self.languages if languages is None else languages))
         judged = documents.withColumn(name, self.judgement())
@@ -97,15 +103,15 @@ class LanguageClassifier:
         """
         labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
         labels = documents.select("doc_id", "lang").dropna()
-        sizes = dict(collect_at_most(labels.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-        rarity = F.coalesce(*(F.when(F.col("lang") == name, 1 / size) for name, size in sizes.items()), F.lit(1.0))
+        sizes = collect_at_most(labels.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+        class_size = F.coalesce(*(F.when(F.col("lang") == name, size) for name, size in sizes), F.lit(0))
         idf = inverse_document_frequencies(labelled)
 
         def describe(characters: Ragged) -> pa.StructArray:
             buckets, values = _tf_idf(_letters(characters), idf)
             return struct_of(buckets=buckets.to_arrow(), values=Ragged(values, buckets.offsets).to_arrow())
 
-        sample = labelled_sample(documents, labels, self.sample, rarity).where(F.col("text").rlike(r"\p{L}"))
+        sample = labelled_sample(documents, labels, self.sample, class_size).where(F.col("text").rlike(_LETTER))
         features = over_texts(describe, "buckets array<int>, values array<float>")
         table = with_fields(sample, features, ["buckets", "values"]).drop("text").toArrow().sort_by("draw")
         languages, classes = np.unique(table["lang"].to_numpy(), return_inverse=True)

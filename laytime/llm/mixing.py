@@ -8,7 +8,7 @@ A word is a run of characters other than ASCII white space. A null source is a s
 a null or blank text has size 0. Repeated rows are separate documents.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laytime.llm.frames import broadcast_if_small, unused_name
@@ -30,6 +30,7 @@ def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -
     ordered = documents.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
     # The ranges' bounds are sampled, and both uses must see the same ones.
     ranged = materialize(ordered.withColumn("range", F.spark_partition_id()))
+    # There is one shift per partition, so they fit one task and a broadcast.
     counts = ranged.groupBy("range").count()
     shifts = counts.select("range", (F.sum("count").over(Window.orderBy("range")) - F.col("count")).alias("shift"))
     place = F.col("shift") + F.row_number().over(Window.partitionBy("range").orderBy(F.asc_nulls_last("source"))) - 1

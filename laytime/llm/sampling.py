@@ -22,18 +22,19 @@ def uniform_draw(*columns: Column | str) -> Column:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, bound: SampleBound, rarity: Column | None = None
+    documents: DataFrame, labels: DataFrame, bound: SampleBound, class_size: Column | None = None
 ) -> DataFrame:
     """Whole texts with their labels and a ``draw`` to order them by, chosen by hash within ``bound``.
 
-    ``labels`` has ``doc_id`` and the label columns. A row's chance is in proportion to ``rarity``, an
-    expression of those columns. Rows with a null id or label take no part, and equal texts with equal
-    labels count once. A text that alone exceeds the bound is passed over. Ids do not reach the result.
+    ``labels`` has ``doc_id`` and the label columns. Given each row's ``class_size``, an expression of those
+    columns, all classes get the same share. Rows with a null id or label take no part, and equal texts with
+    equal labels count once. A text that alone exceeds the bound is passed over. Ids do not reach the result.
     """
     names = [name for name in labels.columns if name != "doc_id"]
     known = labels.dropna().distinct().join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
-    turn = uniform_draw("doc_id") if rarity is None else uniform_draw("doc_id") / rarity
-    chosen = F.broadcast(known.orderBy(turn, *names).limit(bound.documents))
+    # A turn is about a row's rank in its shuffled class, so only the first few need to be sorted.
+    turn = uniform_draw("doc_id") * (known.count() if class_size is None else class_size)
+    chosen = F.broadcast(known.where(turn <= 2 * bound.documents + 100).orderBy(turn, *names).limit(bound.documents))
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     drawn = texts.select("text", *names, F.xxhash64("text", *names).alias("draw"), F.octet_length("text").alias("size"))

@@ -50,7 +50,8 @@ def quality_model(spark):
     """Learned from documents of which only one passage, anywhere, makes a bad one bad."""
     spoilt = [JUNK * (number % 2) for number in range(200)]
     rows = [(n, f"{prose(n, 40 * (n % 9))} {junk} {prose(-n, 40 * (n % 7))}") for n, junk in enumerate(spoilt)]
-    labels = [(number, int(not junk), 0) for number, junk in enumerate(spoilt)] + [(None, 1, 0), (3, None, 0), (5, 7, 0)]
+    labels = [(number, int(not junk), 0) for number, junk in enumerate(spoilt)]
+    labels += [(None, 1, 0), (3, None, 0), (5, 7, 0)]
     return QualityClassifier().fit(documents(spark, rows + rows[:5]), table(spark, "labels", labels))
 
 
@@ -110,7 +111,8 @@ def test_languages_of_odd_rows(spark, language_model):
 def test_no_languages_to_learn(spark):
     model = LanguageClassifier().fit(documents(spark, []))
     assert records(model.predict(documents(spark, [(1, "word")])))[0]["lang_pred"] == "und"
-    assert not records(model.keep_identified(documents(spark, [])))
+    assert ids(model.keep_identified(documents(spark, [(1, "word"), (2, "12"), (3, None)]))) == [1]
+    assert not records(model.predict(documents(spark, [])))
 
 
 def test_the_l1_penalty_thins_out_the_language_weights(spark):

@@ -141,7 +141,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sur
     assert agreed.mean() == pytest.approx(minhash.HASHES * chance, rel=0.01)
     assert agreed.var() == pytest.approx(minhash.HASHES * chance * (1 - chance), rel=0.1)
     parts = (slice(start, start + 100) for start in range(0, 3_000, 100))
-    assert sum(minhash.prune(left[own], right[own], np.eye(100, dtype=bool), needed).sum() for own in parts) == survivors
+    kept = sum(minhash.prune(left[own], right[own], np.eye(100, dtype=bool), needed).sum() for own in parts)
+    assert kept == survivors
 
 
 def test_components_of_paths_stars_and_random_edges(spark):
