@@ -8,6 +8,7 @@ built in the manner of PLANET (Panda et al., 2009) and kept as a table:
 
 No group receives more rows than a small node has. A mass of equal rows cannot be split, and so ends
 as a leaf of the crown without being shuffled. Trees are grown in *waves* whose crowns fit in memory.
+A tree whose depth limit lets all of it fit is all crown, and no row is shuffled for it.
 """
 
 import math
@@ -27,12 +28,13 @@ from laytime.models.binning import BINS, binned_table, fit_cuts, uniform_draws
 from laytime.models.forest_model import ForestModel, waves
 from laytime.models.gini import HANDED_OVER, UNLIMITED_DEPTH, Rules, walk
 from laytime.models.parcels import CROWN, PARCELS, PARTS, bit_planes, receiving_tasks, squeeze, unwrap, wrap
-from laytime.operators.blocks import Block, blocks_in, cached_blocks, total
+from laytime.operators.blocks import Block, blocks_in, cached_blocks, finish_totals, total
 from laytime.operators.splits import SEED
 from laytime.session import materialize
 from laytime.sources.tables import small_table
 
-_MAX_CROWN_CELLS = 2**21
+# A pass over the rows fills so many histogram cells at most, and one task chooses the cuts of so many.
+_CELLS_PER_PASS, _CELLS_PER_CHOICE = 2**25, 2**21
 _MIN_SUBTREES = 16
 # A generous estimate of a crown: so many nodes at least, and so many more for each full subtree.
 _MIN_CROWN_NODES, _NODES_PER_SUBTREE = 3, 8
@@ -67,13 +69,16 @@ class Forest:
         binned, parts = binned_table(train, size.rows, cuts, self.seed), []
         with cached_blocks(binned) as blocks:
             for wave in waves(self.trees, wave_trees):
-                crown = self._grow_crown(blocks, rules, wave, hand_over, size.delayed / size.rows)
+                crown = self._grow_crown(blocks, cuts, rules, wave, hand_over, size.delayed / size.rows)
                 parts.append(materialize(small_table(spark, [(wave.start, CROWN, crown.tobytes())], PARTS)))
-                parts.append(self._grow_subtrees(binned, size.rows, cuts, rules, wave, crown))
+                if hand_over:
+                    parts.append(self._grow_subtrees(binned, size.rows, cuts, rules, wave, crown))
         return ForestModel(cuts, self.trees, wave_trees, reduce(DataFrame.union, parts))
 
     def division(self, rows: int, candidates: int) -> tuple[int, int]:
         """The most rows of a subtree, and the number of trees in a wave."""
+        if 2 ** (self.max_depth + 1) <= self.max_wave_nodes:
+            return 0, self.max_wave_nodes // min(2 ** (self.max_depth + 1), 1 + 2 * rows // self.min_leaf)
         # Even a single tree is cut into many subtrees, so that it keeps many cores busy.
         wanted = min(self.max_subtree_cells // candidates, rows * self.trees // _MIN_SUBTREES)
         needed = math.ceil(_NODES_PER_SUBTREE * rows / (self.max_wave_nodes - _MIN_CROWN_NODES))
@@ -84,17 +89,37 @@ class Forest:
         candidates = {"sqrt": math.isqrt(width), "log2": max(1, int(math.log2(width))), "all": width}[self.subset]
         return Rules(width, candidates, self.max_depth, self.min_split, self.min_leaf, self.random_cuts)
 
-    def _grow_crown(self, blocks: RDD, rules: Rules, wave: range, hand_over: int, delay_rate: float) -> np.ndarray:
-        bootstrap = self.bootstrap
+    def _grow_crown(
+        self, blocks: RDD, cuts: np.ndarray, rules: Rules, wave: range, hand_over: int, delay_rate: float
+    ) -> np.ndarray:
+        bootstrap, rng = self.bootstrap, np.random.default_rng([self.seed, wave.start])
+        # Only the bins that a position has are sent, which for an indicator are two.
+        in_use = np.arange(BINS) <= (cuts < np.inf).sum(axis=1)[:, None, None].repeat(2, axis=1)
 
         def root_counts(block: Block) -> np.ndarray:
             return np.array([np.bincount(block["labels"], _weights(block, tree, bootstrap), 2) for tree in wave])
 
-        def count(nodes: np.ndarray, opened: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-            return total(blocks.map(lambda block: _count_block(block, wave, bootstrap, nodes, opened, candidates)))
+        def choose(nodes: np.ndarray, opened: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+            step = max(1, _CELLS_PER_CHOICE // (candidates.shape[1] * 2 * BINS))
+            runs = [slice(start, start + step) for start in range(0, len(opened), step)]
+            seeds = rng.integers(2**63, size=len(runs))
 
-        rng = np.random.default_rng([self.seed, wave.start])
-        crown = gini.grow(rules, total(blocks.map(root_counts)), 0, rng, count, _MAX_CROWN_CELLS, hand_over)
+            def count(block: Block) -> Iterator[tuple[int, np.ndarray]]:
+                for number, run in enumerate(runs):
+                    sums = _count_block(block, wave, bootstrap, nodes, opened[run], candidates[run])
+                    sums = sums[in_use[candidates[run]]]
+                    yield number, sums.astype(np.min_scalar_type(int(sums.max())))
+
+            def decide(number: int, sums: np.ndarray) -> np.ndarray:
+                own = candidates[runs[number]]
+                histograms = np.zeros((*own.shape, 2, BINS))
+                histograms[in_use[own]] = sums
+                return gini.best_cuts(rules, histograms, own, np.random.default_rng(seeds[number]))
+
+            decided = finish_totals(blocks.flatMap(count), len(runs), decide)
+            return np.concatenate([decided[number] for number in range(len(runs))])
+
+        crown = gini.grow(rules, total(blocks.map(root_counts)), 0, rng, choose, _CELLS_PER_PASS, hand_over)
         # On a handful of rows, a tree's bootstrap sample can be empty.
         crown["share"][crown["rows"] == 0] = delay_rate
         return crown

@@ -1,8 +1,9 @@
-"""A grown forest. A small one is broadcast to the rows it scores; rows are shuffled to a large one."""
+"""A grown forest. It is broadcast to the rows in batches of bounded size; rows are shuffled only to larger waves."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -55,7 +56,7 @@ class ForestModel:
         """Add ``probabilities``, one per pruning."""
         limits = sorted({(pruning.max_depth, pruning.min_split) for pruning in prunings})
         wanted = [(pruning.trees, limits.index((pruning.max_depth, pruning.min_split))) for pruning in prunings]
-        if self._stored_bytes <= self.max_broadcast_bytes:
+        if self._largest_wave_bytes <= self.max_broadcast_bytes:
             return self._score_by_broadcast(rows, limits, wanted)
         return self._score_by_shuffle(rows, limits, wanted)
 
@@ -86,32 +87,39 @@ class ForestModel:
         return cls(arrays["cuts"], int(arrays["trees"]), int(arrays["wave_trees"]), parts)
 
     @cached_property
-    def _stored_bytes(self) -> int:
-        return self.parts.selectExpr("sum(length(nodes))").first()[0]
+    def _largest_wave_bytes(self) -> int:
+        sizes = self.parts.groupBy("wave").agg(F.expr("sum(length(nodes)) AS bytes"))
+        return sizes.selectExpr("max(bytes)").first()[0]
 
     @cached_property
-    def _broadcast_waves(self) -> Broadcast:
-        """The nodes of each wave. They are sent once, however often the model scores."""
-        parts, all_waves = sorted(self.parts.collect(), key=lambda part: part.root), waves(self.trees, self.wave_trees)
+    def _batches(self) -> list[tuple[range, ...]]:
+        """The waves, grouped so that each group may be broadcast."""
+        return list(batched(waves(self.trees, self.wave_trees), self.max_broadcast_bytes // self._largest_wave_bytes))
+
+    @cached_property
+    def _kept_batch(self) -> Broadcast:
+        """The last batch, which for most forests is the only one, is sent once however often the model scores."""
+        return self._broadcast(self._batches[-1])
+
+    def _broadcast(self, batch: tuple[range, ...]) -> Broadcast:
+        parts = self.parts.where(F.col("wave").between(batch[0].start, batch[-1].start)).collect()
+        parts.sort(key=lambda part: part.root)
         return self.parts.sparkSession.sparkContext.broadcast(
-            [_graft([(part.root, part.nodes) for part in parts if part.wave == wave.start]) for wave in all_waves]
+            {wave: _graft([(part.root, part.nodes) for part in parts if part.wave == wave.start]) for wave in batch}
         )
 
     def _score_by_broadcast(self, rows: DataFrame, limits: Limits, wanted: list[tuple[int, int]]) -> DataFrame:
-        all_waves, cuts, shared = waves(self.trees, self.wave_trees), self.cuts, self._broadcast_waves
-
-        def probabilities(features: np.ndarray) -> np.ndarray:
-            bins, votes = to_bins(features, cuts), np.zeros((len(limits), len(features)), np.int64)
-            result = np.empty((len(features), len(wanted)))
-            for wave, nodes in zip(all_waves, shared.value):
-                for tree in wave:
-                    votes += _votes(nodes, _stops(nodes, bins, tree - wave.start, limits))
-                    for column, (trees, limit) in enumerate(wanted):
-                        if trees == tree + 1:
-                            result[:, column] = votes[limit] / (_VOTE * trees)
-            return result
-
-        return rows.withColumn("probabilities", over_features(probabilities, "array<double>"))
+        def add_votes(voted: DataFrame, shared: Broadcast) -> DataFrame:
+            more = over_features(partial(_batch_votes, shared, self.cuts, limits, wanted), "array<bigint>")
+            added = "zip_with(_votes, _more, (earlier, later) -> earlier + later) AS _votes"
+            return voted.withColumn("_more", more).selectExpr(*rows.columns, added)
+
+        voted = rows.selectExpr("*", f"array_repeat(0L, {len(wanted)}) AS _votes")
+        for shared in map(self._broadcast, self._batches[:-1]):
+            voted = materialize(add_votes(voted, shared))
+            shared.destroy()
+        means = ", ".join(f"_votes[{place}] / {_VOTE * trees}" for place, (trees, _) in enumerate(wanted))
+        return add_votes(voted, self._kept_batch).selectExpr(*rows.columns, f"array({means}) AS probabilities")
 
     def _score_by_shuffle(self, rows: DataFrame, limits: Limits, wanted: list[tuple[int, int]]) -> DataFrame:
         numbered = materialize(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
@@ -150,6 +158,20 @@ def waves(trees: int, wave_trees: int) -> list[range]:
     return [range(first, min(trees, first + wave_trees)) for first in range(0, trees, wave_trees)]
 
 
+def _batch_votes(
+    shared: Broadcast, cuts: np.ndarray, limits: Limits, wanted: list[tuple[int, int]], features: np.ndarray
+) -> np.ndarray:
+    """Each row's summed votes from a batch of waves, for each wanted number of trees and pair of limits."""
+    bins, result = to_bins(features, cuts), np.zeros((len(wanted), len(features)), np.int64)
+    for wave, nodes in shared.value.items():
+        for tree in wave:
+            votes = _votes(nodes, _stops(nodes, bins, tree - wave.start, limits))
+            for place, (trees, limit) in enumerate(wanted):
+                if tree < trees:
+                    result[place] += votes[limit]
+    return result.T
+
+
 def _arrivals(crown: Broadcast, wave: range, cuts: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     bins, counts = to_bins(matrix(batch["features"]), cuts), np.zeros(len(crown.value), np.int64)
     for root in range(len(wave)):

@@ -27,8 +27,8 @@ UNLIMITED_DEPTH = 2**16 - 1
 _SUBTREE_CELLS_AT_ONCE = 2**19
 _CHOICE = np.dtype([("position", "i4"), ("cut", "u1"), ("gain", "f8"), ("left_counts", "f8", 2)])
 
-# Counts the rows of some nodes by candidate position, class and bin: (nodes, open nodes, candidates).
-Counter = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+# Gives the ``best_cuts`` of some nodes, wherever their rows are counted: (nodes, open nodes, candidates).
+Chooser = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -89,14 +89,14 @@ def grow(
     counts: np.ndarray,
     depth: int,
     rng: np.random.Generator,
-    count: Counter,
+    choose: Chooser,
     max_cells: int,
     hand_over: int = 0,
 ) -> np.ndarray:
     """Grow a tree from each root, given the roots' class ``counts``.
 
     Below the roots, nodes of at most ``hand_over`` rows are marked and left for a subtree.
-    ``count`` is never asked for more than ``max_cells`` histogram cells at once.
+    ``choose`` is never asked about more than ``max_cells`` histogram cells at once.
     """
     nodes = np.empty(0, NODE)
     while len(counts):
@@ -109,11 +109,11 @@ def grow(
         nodes = np.concatenate([nodes.view(np.uint8), level.view(np.uint8)]).view(NODE)
 
         opened = np.flatnonzero(splittable & ~small)
-        choices = _choose(rules, nodes, first + opened, rules.candidates, rng, count, max_cells)
+        choices = _choose(rules, nodes, first + opened, rules.candidates, rng, choose, max_cells)
         # A node whose candidates offer no cut at all tries every position before it becomes a leaf.
         if rules.candidates < rules.width:
             stuck = choices["position"] == LEAF
-            choices[stuck] = _choose(rules, nodes, first + opened[stuck], rules.width, rng, count, max_cells)
+            choices[stuck] = _choose(rules, nodes, first + opened[stuck], rules.width, rng, choose, max_cells)
 
         opened, choices = opened[choices["position"] != LEAF], choices[choices["position"] != LEAF]
         for name in ("position", "cut", "gain"):
@@ -130,7 +130,7 @@ def grow_subtree(
     """Finish one handed-over node from its own rows, which are kept in the order of the nodes they are ``at``."""
     rows, at, known = np.arange(len(bins)), np.zeros(len(bins), np.intp), 1
 
-    def count(nodes: np.ndarray, opened: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    def choose(nodes: np.ndarray, opened: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         nonlocal rows, at, known
         if len(nodes) > known:
             moving = np.flatnonzero(nodes["position"][at] >= 0)
@@ -142,9 +142,10 @@ def grow_subtree(
         slots = slots_of(opened - opened[0], opened[-1] + 1 - opened[0])[at[start:stop] - opened[0]]
         inside = np.flatnonzero(slots >= 0)
         chosen = rows[start:stop][inside]
-        return count_rows(bins, chosen, labels[chosen], weights[chosen], slots[inside], candidates)
+        histograms = count_rows(bins, chosen, labels[chosen], weights[chosen], slots[inside], candidates)
+        return best_cuts(rules, histograms, candidates, rng)
 
-    return grow(rules, np.bincount(labels, weights, 2)[None], depth, rng, count, _SUBTREE_CELLS_AT_ONCE)
+    return grow(rules, np.bincount(labels, weights, 2)[None], depth, rng, choose, _SUBTREE_CELLS_AT_ONCE)
 
 
 def slots_of(opened: np.ndarray, node_count: int) -> np.ndarray:
@@ -182,7 +183,7 @@ def _choose(
     opened: np.ndarray,
     tries: int,
     rng: np.random.Generator,
-    count: Counter,
+    choose: Chooser,
     max_cells: int,
 ) -> np.ndarray:
     """The best split of each open node among ``tries`` random positions."""
@@ -191,11 +192,11 @@ def _choose(
     for start in range(0, len(opened), step):
         some = opened[start : start + step]
         candidates = _draw_candidates(len(some), tries, rules.width, rng)
-        choices[start : start + step] = _best_cuts(rules, count(nodes, some, candidates), candidates, rng)
+        choices[start : start + step] = choose(nodes, some, candidates)
     return choices
 
 
-def _best_cuts(rules: Rules, histograms: np.ndarray, candidates: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+def best_cuts(rules: Rules, histograms: np.ndarray, candidates: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """Compare the cuts after all occupied bins. Deep nodes occupy few, so empty bins are dropped first."""
     tries, totals = candidates.shape[1], histograms[:, 0].sum(axis=2)
     sizes, node_rows = (histograms[:, :, 0] + histograms[:, :, 1]).ravel(), totals.sum(axis=1)
