@@ -1,5 +1,6 @@
 """What all classifiers have in common."""
 
+from types import SimpleNamespace
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -41,6 +42,11 @@ def train_size(train: DataFrame) -> TrainSize:
     return size
 
 
+def plain_settings(learner: Learner) -> SimpleNamespace:
+    """A learner's parameters for its tasks. The learner itself would take all its code along in every pass."""
+    return SimpleNamespace(**vars(learner))
+
+
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The logistic function. Very low margins are raised, so that it cannot overflow."""
     return 1 / (1 + np.exp(-np.maximum(margin, -80)))

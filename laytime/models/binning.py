@@ -63,4 +63,4 @@ def uniform_draws(keys: np.ndarray, tree: int) -> np.ndarray:
     mixed = keys + np.uint64(0x9E3779B97F4A7C15 * (int(tree) + 1) % 2**64)
     mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return ((mixed ^ (mixed >> 31)) >> 11) * 2.0**-53
+    return ((mixed ^ (mixed >> 31)) >> 11).view(np.int64) * 2.0**-53

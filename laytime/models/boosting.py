@@ -8,16 +8,17 @@ by a Newton step over all rows, when every earlier tree is final.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from laytime.models.base import TrainSize, sigmoid, train_size
+from laytime.models.base import TrainSize, plain_settings, sigmoid, train_size
 from laytime.models.binning import binned_table, fit_cuts, to_bins, uniform_draws
 from laytime.models.gradients import (
     SCALE,
@@ -101,7 +102,7 @@ class BoostedModel:
 class _Work(NamedTuple):
     """One fit's part in a pass: the trees that are still growing, and the depth of each by its number."""
 
-    settings: Boosting
+    settings: SimpleNamespace
     growing: Trees
     depths: dict[int, int]
 
@@ -172,7 +173,8 @@ def _settle(pair: tuple[Block, Margins], closed: list[Trees]) -> Margins:
 
 def _work(step: int, settings: Boosting, trees: Trees, closed: int) -> _Work:
     started = min(settings.trees, step + 1)
-    return _Work(settings, some_trees(trees, closed, started), {tree: step - tree for tree in range(closed, started)})
+    depths = {tree: step - tree for tree in range(closed, started)}
+    return _Work(plain_settings(settings), some_trees(trees, closed, started), depths)
 
 
 def _weights(block: Block, tree: int, class_weights: tuple[float, float], subsample: float) -> np.ndarray:
@@ -181,7 +183,7 @@ def _weights(block: Block, tree: int, class_weights: tuple[float, float], subsam
     return weights * (uniform_draws(block["keys"], tree) < subsample) if subsample < 1 else weights
 
 
-def _leaf_values(settings: Boosting, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+def _leaf_values(settings: SimpleNamespace, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
     penalty = max(1.0, settings.leaf_penalty * SCALE / max(settings.class_weights))
     return settings.learning_rate * gradient / (curvature + penalty)
 
@@ -190,16 +192,19 @@ def _measure(
     pair: tuple[Block, Margins], works: list[_Work], closed: list[Trees], cells: Cells
 ) -> Iterator[tuple[int, np.ndarray]]:
     """One block's sums for each unfinished fit, in the order that ``_advance`` reads them. They fit 32 bits."""
+    block = pair[0] | {"cells": pair[0]["cells"].astype(np.intp)}
+    weights_in = cache(partial(_weights, block))
     for fit, (work, margin) in enumerate(zip(works, _settle(pair, closed))):
         if work.depths:
-            yield fit, np.concatenate(list(_sums(pair[0], margin, work, cells)), dtype=np.int32, casting="unsafe")
+            sums = list(_sums(block, margin, work, cells, weights_in))
+            yield fit, np.concatenate(sums, dtype=np.int32, casting="unsafe")
 
 
-def _sums(block: Block, margin: np.ndarray, work: _Work, cells: Cells) -> Iterator[np.ndarray]:
+def _sums(block: Block, margin: np.ndarray, work: _Work, cells: Cells, weights_in: Callable) -> Iterator[np.ndarray]:
     settings = work.settings
     for index, (tree, depth) in enumerate(work.depths.items()):
         node, nodes = descend(work.growing, index, block["bins"], depth), 2**depth
-        weights = _weights(block, tree, settings.class_weights, settings.subsample)
+        weights = weights_in(tree, settings.class_weights, settings.subsample)
         entries, curvatures = slopes(block["labels"], margin, weights)
         yield from unpack(np.bincount(node, entries, nodes))
         yield np.bincount(node, curvatures, nodes)

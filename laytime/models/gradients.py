@@ -16,7 +16,7 @@ from laytime.models.binning import BINS
 SCALE = 2.0**16
 MAX_SUMMED_ROWS = 2**17
 _ROW = 4 * MAX_SUMMED_ROWS * SCALE
-_ROWS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 2**15
 
 Trees = dict[str, np.ndarray]
 
@@ -57,7 +57,7 @@ def descend(trees: Trees, tree: int, bins: np.ndarray, depth: int) -> np.ndarray
     positions, cuts = trees["position"][tree].astype(np.intp), trees["cut"][tree]
     for level in range(depth):
         if level:
-            goes_right = flat.take(positions[2**level - 1 :].take(node) + row_starts) > cuts[2**level - 1 :].take(node)
+            goes_right = flat[positions[2**level - 1 :][node] + row_starts] > cuts[2**level - 1 :][node]
         else:
             goes_right = bins[:, positions[0]] > cuts[0]
         node += node
@@ -100,11 +100,12 @@ def histograms(cells: Cells, of_rows: np.ndarray, entries: np.ndarray, node: np.
     """The packed sum of the entries in each node and cell."""
     stride = len(cells.position) + 1
     sums = np.zeros(nodes * stride)
-    for start in range(0, len(node), _ROWS_AT_ONCE):
-        some = slice(start, start + _ROWS_AT_ONCE)
-        places = of_rows[:, some].astype(np.intp)
-        places += node[some] * stride
-        sums += np.bincount(places.ravel(), np.tile(entries[some], len(places)), len(sums))
+    # A few of each row's cells at a time keep the working arrays in the processor's cache.
+    step, first_cells = max(1, _CELLS_AT_ONCE // len(node)), node * stride
+    repeated = np.tile(entries, step)
+    for start in range(0, len(of_rows), step):
+        places = (of_rows[start : start + step] + first_cells).ravel()
+        np.add.at(sums, places, repeated[: len(places)])
     return sums.reshape(nodes, stride)[:, :-1]
 
 

@@ -9,6 +9,7 @@ stopping, which these models depend on.
 import math
 from dataclasses import asdict, dataclass
 from functools import partial
+from types import SimpleNamespace
 from typing import Literal, NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laytime.models.base import sigmoid, train_size
+from laytime.models.base import plain_settings, sigmoid, train_size
 from laytime.models.layers import Layer, backward, forward, initial_weights, unflatten
 from laytime.operators.blocks import Block, cached_blocks, matrix, over_features, pack_groups, shard_count, total
 from laytime.operators.curves import evaluate
@@ -87,7 +88,7 @@ class Network:
         while len(history) < min(self.max_epochs, best + self.patience):
             epoch, rate = len(history) + 1, self.rate_after(history)
             for part in range(self.averagings):
-                summed = total(blocks.map(partial(_train_shard, self, width, state, rate, epoch, part)))
+                summed = total(blocks.map(partial(_train_shard, plain_settings(self), width, state, rate, epoch, part)))
                 if summed[-1]:
                     state = (summed[:-1] / summed[-1]).astype(np.float32)
             snapshots.append(state[: len(weights)].copy())
@@ -186,7 +187,7 @@ def _pack(shard: pa.Table) -> Block:
 
 
 def _train_shard(
-    network: Network, width: int, start: np.ndarray, rate: float, epoch: int, part: int, shard: Block
+    network: SimpleNamespace, width: int, start: np.ndarray, rate: float, epoch: int, part: int, shard: Block
 ) -> np.ndarray:
     """The state after one part of a shard's train rows, followed by a 1, all times their number."""
     rng, state = np.random.default_rng([network.seed, epoch, shard["number"]]), start.copy()

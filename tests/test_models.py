@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from laytime.models import binning, boosting, catalog, gini, layers, network, parcels, tuning
+from laytime.models import binning, boosting, catalog, forest, gini, layers, network, parcels, tuning
 from laytime.models.base import sigmoid, train_size
 from laytime.models.binning import BINS, fit_cuts, to_bins
 from laytime.models.boosting import Boosting
@@ -56,8 +56,8 @@ def held_f1(chances):
     return 2 * HELD_LABELS[chances > 0.5].sum() / ((chances > 0.5).sum() + HELD_LABELS.sum())
 
 
-def all_nodes(forest):
-    return np.frombuffer(b"".join(part.nodes for part in forest.parts.collect()), gini.NODE)
+def all_nodes(model):
+    return np.frombuffer(b"".join(part.nodes for part in model.parts.collect()), gini.NODE)
 
 
 def plain_boosting(settings, cuts):
@@ -207,11 +207,20 @@ def test_a_large_forest_scores_by_shuffle_as_a_small_one_does_by_broadcast(train
     model = Forest(trees=6, max_subtree_cells=1_200, max_wave_nodes=110).fit(train)
     assert model.wave_trees == 3
     prunings = [Pruning(6), Pruning(4, max_depth=1), Pruning(6, max_depth=7), Pruning(2, max_depth=30, min_split=40)]
-    small, large = (
+    in_batches = replace(model, max_broadcast_bytes=all_nodes(model).nbytes * 2 // 3)
+    small, medium, large = (
         np.stack(variant.score_pruned(held, prunings).toPandas().sort_values("shipment_id").probabilities)
-        for variant in (model, replace(model, max_broadcast_bytes=0, max_group_rows=100))
+        for variant in (model, in_batches, replace(model, max_broadcast_bytes=0, max_group_rows=100))
     )
-    assert np.array_equal(small, large)
+    assert np.array_equal(small, medium) and np.array_equal(small, large)
+
+
+def test_a_depth_limited_tree_needs_no_subtrees_and_comes_out_the_same(train, monkeypatch):
+    monkeypatch.setattr(forest, "_CELLS_PER_CHOICE", 1_000)
+    settings = Forest(trees=1, max_depth=8, min_leaf=100, subset="all", bootstrap=False)
+    whole, divided = settings.fit(train), replace(settings, max_wave_nodes=200).fit(train)
+    assert whole.parts.count() == 1 < divided.parts.count()
+    assert np.array_equal(probabilities(whole, train), probabilities(divided, train))
 
 
 def test_a_forest_is_broadcast_once_however_often_it_scores(train, held, monkeypatch):
