@@ -26,7 +26,6 @@ from laytime.operators.splits import SEED
 from laytime.sources.documents import read_arrays, read_json, write_arrays, write_json
 from laytime.sources.tables import small_table
 
-_MIN_TASK_ROWS = 12_000
 _MIN_IMPROVEMENT = 1e-4
 # Adam's decay rates and its guard against division by zero.
 _MOMENTUM_DECAY, _SQUARES_DECAY, _EPSILON = 0.9, 0.999, 1e-7
@@ -59,8 +58,8 @@ class Network:
     learning_rate: float = 1e-3
     rate_patience: int | None = 5
     min_rate: float = 1e-7
-    batch_size: int = 32
-    shard_rows: int = 4_096
+    batch_size: int = 64
+    shard_rows: int = 8_192
     averagings: int = 1
     class_weights: tuple[float, float] = (1.0, 1.0)
     seed: int = SEED
@@ -75,7 +74,7 @@ class Network:
         size = train_size(train)
         shards = max(2, math.ceil(size.rows / self.shard_rows))
         dealt = rows.selectExpr("*", f"int(pmod(key, {shards})) AS shard")
-        dealt = dealt.repartitionById(shard_count(train.sparkSession, size.rows, _MIN_TASK_ROWS), "shard")
+        dealt = dealt.repartitionById(min(shards, shard_count(train.sparkSession, size.rows, 1)), "shard")
         with cached_blocks(pack_groups(dealt, "shard", _pack)) as blocks:
             return self._train(blocks, size.width)
 

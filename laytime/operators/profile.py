@@ -1,10 +1,8 @@
 """Exploration of a raw shipment table."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +13,6 @@ from laytime.schema import LABELLED
 from laytime.sources.tables import small_table
 
 _KINDS = {"int": "integer", "bigint": "integer", "double": "float", "string": "text", "timestamp_ntz": "time"}
-_MOMENTS = (
-    "column_a string, column_b string, n bigint, "
-    "mean array<double>, products array<double>, low array<double>, high array<double>"
-)
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -130,51 +124,36 @@ def delay_crosstab(shipments: DataFrame, field: str) -> DataFrame:
 def correlations(table: DataFrame, column_pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Pearson's correlation of the listed column pairs in one scan, each over the rows that have both.
 
-    Each task reduces its rows to one line of moments per pair, and those lines are pooled.
+    Rows are aggregated as they are, grouped by which columns they have. Only those few groups are expanded
+    into pairs, whose moments are then pooled.
     """
     columns = sorted({name for pair in column_pairs for name in pair})
+    values = table.selectExpr(*(f"{finite(name)} AS {name}" for name in columns))
+    present = f"concat({', '.join(f'IF({name} IS NULL, 0, 1)' for name in columns)})"
+    sides = ", ".join(f"struct(avg({name}) AS mean, min({name}) AS low, max({name}) AS high)" for name in columns)
+    moments = ", ".join(
+        f"struct({columns.index(a)} AS a, {columns.index(b)} AS b, covar_pop({a}, {b}) AS xy, "
+        f"var_pop({a}) AS xx, var_pop({b}) AS yy)"
+        for a, b in column_pairs
+    )
+    groups = values.groupBy(F.expr(present)).agg(
+        F.expr("count(*) AS rows"), F.expr(f"array({sides}) AS sides"), F.expr(f"array({moments}) AS moments")
+    )
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moments = {pair: _PairMoments() for pair in column_pairs}
-        for batch in batches:
-            values = {name: batch[name].to_numpy(zero_copy_only=False) for name in columns}
-            for (a, b), pair in moments.items():
-                both = np.isfinite(values[a]) & np.isfinite(values[b])
-                pair.add(np.array([values[a][both], values[b][both]]))
-        lines = [{"column_a": a, "column_b": b, **pair.line()} for (a, b), pair in moments.items() if pair.batches]
-        if lines:
-            yield pa.RecordBatch.from_pylist(lines)
-
-    lines = table.selectExpr(*(f"double({name}) AS {name}" for name in columns)).mapInArrow(summarise, _MOMENTS)
-    pair = "OVER (PARTITION BY column_a, column_b)"
-    shifts = [f"mean[{side}] - try_divide(sum(n * mean[{side}]) {pair}, sum(n) {pair}) AS d{side}" for side in (0, 1)]
-    xx, xy, yy = (f"sum(products[{2 * a + b}] + n * d{a} * d{b})" for a, b in ((0, 0), (0, 1), (1, 1)))
+    pair, names = "OVER (PARTITION BY a, b)", f"array({', '.join(map(repr, columns))})"
+    shifts = [f"{side}.mean - sum(n * {side}.mean) {pair} / sum(n) {pair} AS d{side}" for side in "xy"]
+    xx, xy, yy = (f"sum(n * ({a}{b} + d{a} * d{b}))" for a, b in ("xx", "xy", "yy"))
     # A constant side is told by its extremes, because its variance can come out as rounding noise.
-    defined = "min(low[0]) < max(high[0]) AND min(low[1]) < max(high[1])"
-    pearson = f"IF(column_a = column_b, 1D, try_divide({xy}, sqrt({xx}) * sqrt({yy})))"
-    pooled = lines.selectExpr("*", *shifts).groupBy("column_a", "column_b")
-    return pooled.agg(F.expr(f"IF({defined}, {pearson}, NULL) AS correlation"), F.expr("sum(n) AS pairs"))
-
-
-class _PairMoments:
-    """The count, means, extremes and centred products of two columns, updated batch by batch."""
-
-    def __init__(self) -> None:
-        self.batches, self.count, self.mean, self.products = 0, 0, np.zeros(2), np.zeros((2, 2))
-        self.low, self.high = np.full(2, np.inf), np.full(2, -np.inf)
-
-    def add(self, values: np.ndarray) -> None:
-        self.batches += 1
-        if added := values.shape[1]:
-            mean = values.mean(axis=1)
-            centred, shift, share = values - mean[:, None], mean - self.mean, added / (self.count + added)
-            self.products += centred @ centred.T + np.outer(shift, shift * self.count * share)
-            self.count, self.mean = self.count + added, self.mean + shift * share
-            self.low, self.high = np.minimum(self.low, values.min(axis=1)), np.maximum(self.high, values.max(axis=1))
-
-    def line(self) -> dict[str, int | np.ndarray]:
-        extremes = {"low": self.low, "high": self.high}
-        return {"n": self.count, "mean": self.mean, "products": self.products.ravel(), **extremes}
+    defined = " AND ".join(f"min(IF(n > 0, {side}.low, NULL)) < max(IF(n > 0, {side}.high, NULL))" for side in "xy")
+    pearson = f"IF(a = b, 1D, try_divide({xy}, sqrt({xx}) * sqrt({yy})))"
+    return (
+        groups.selectExpr("rows", "sides", "inline(moments)")
+        .selectExpr("*", "sides[a] AS x", "sides[b] AS y", "IF(xy IS NULL, NULL, rows) AS n")
+        .selectExpr("*", *shifts)
+        .groupBy("a", "b")
+        .agg(F.expr(f"IF({defined}, {pearson}, NULL) AS correlation"), F.expr("coalesce(sum(n), 0) AS pairs"))
+        .selectExpr(f"{names}[a] AS column_a", f"{names}[b] AS column_b", "correlation", "pairs")
+    )
 
 
 def top_delay_correlations(shipments: DataFrame, fields: Sequence[str], top: int = 10) -> DataFrame:

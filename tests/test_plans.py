@@ -59,7 +59,8 @@ def test_a_large_batch_does_not_shuffle_the_shipments(spark, small_dir, plan):
 
 
 def test_correlations_do_not_multiply_the_rows(spark, small_dir, plan):
-    assert "Generate" not in plan(profiling.top_delay_correlations(spark, small_dir))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan(profiling.top_delay_correlations(spark, small_dir)), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Generate")
 
 
 def test_only_a_scan_with_few_splits_is_spread(spark, plan):
