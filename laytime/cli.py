@@ -15,6 +15,7 @@ from laytime.plans import (
     monitoring,
     preparation,
     profiling,
+    reporting,
     retraining,
     scoring,
     training,
@@ -23,7 +24,19 @@ from laytime.session import build_session
 from laytime.sources.tables import write_table
 from laytime.streaming import jobs as streaming
 
-_MODULES = (ingest, profiling, preparation, modelling, training, retraining, evaluation, scoring, monitoring, streaming)
+_MODULES = (
+    ingest,
+    profiling,
+    preparation,
+    modelling,
+    training,
+    retraining,
+    evaluation,
+    reporting,
+    scoring,
+    monitoring,
+    streaming,
+)
 
 # The job parameters that can be set from the command line.
 _OPTIONS = {
@@ -34,6 +47,7 @@ _OPTIONS = {
     "with_networks": {"action": "store_true", "help": "also train and save the recall networks"},
     "current_from": {"type": date.fromisoformat, "help": "first day of the current period"},
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
+    "bulk": {"action": "store_true", "help": "answer the stored records in one batch instead of as a stream"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 

@@ -34,6 +34,22 @@ class TrainSize(NamedTuple):
         return self.on_time + self.delayed
 
 
+class SplitTotals(NamedTuple):
+    """For each position of a tree model's input, the splits on it and how much they lowered the training loss."""
+
+    splits: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, positions: np.ndarray, gains: np.ndarray, width: int) -> "SplitTotals":
+        """Add up splits that are given one by one."""
+        return cls(np.bincount(positions, minlength=width), np.bincount(positions, gains, width).astype(float))
+
+    def gain_shares(self) -> np.ndarray:
+        """Each position's share of the gain of all splits."""
+        return self.gains / (self.gains.sum() or 1.0)
+
+
 def train_size(train: DataFrame) -> TrainSize:
     """Count a train set, which must not be empty."""
     size = TrainSize(*train.selectExpr("count_if(delayed = 0)", "count_if(delayed = 1)", "max(size(features))").first())

@@ -17,9 +17,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laytime.models.base import TrainSize, plain_settings, sigmoid, train_size
-from laytime.models.binning import binned_table, fit_cuts, to_bins, uniform_draws
+from laytime.models import shapley
+from laytime.models.base import SplitTotals, TrainSize, plain_settings, sigmoid, train_size
+from laytime.models.binning import BINS, binned_table, fit_cuts, to_bins, uniform_draws
 from laytime.models.gradients import (
     SCALE,
     Cells,
@@ -83,10 +85,23 @@ class BoostedModel:
             "probability", over_features(lambda features: sigmoid(add_trees(start, trees, to_bins(features, cuts))))
         )
 
-    def importances(self) -> np.ndarray:
-        """Each position's share of the gain of all splits."""
-        gains = np.bincount(self.trees["position"].ravel(), self.trees["gain"].ravel(), len(self.cuts))
-        return gains / (gains.sum() or 1.0)
+    def explain(self, rows: DataFrame, owners: Sequence[int], inputs: int) -> DataFrame:
+        """Add ``base_value`` and the Shapley ``contributions`` of ``inputs``, which together make the log odds.
+
+        ``owners`` gives the input that each position was encoded from. Nothing is shuffled.
+        """
+        cuts, trees, owners = self.cuts, self.trees, np.array(owners)
+
+        def contributions(features: np.ndarray) -> np.ndarray:
+            return shapley.contributions(trees, to_bins(features, cuts), owners, inputs)
+
+        based = rows.withColumn("base_value", F.lit(self.start + shapley.mean_margin(trees)))
+        return based.withColumn("contributions", over_features(contributions, "array<double>"))
+
+    def split_totals(self) -> SplitTotals:
+        """The splits on each position, and the weighted log loss that they removed."""
+        splits = self.trees["cut"] < BINS
+        return SplitTotals.of(self.trees["position"][splits], self.trees["gain"][splits], len(self.cuts))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``."""
@@ -188,6 +203,17 @@ def _leaf_values(settings: SimpleNamespace, gradient: np.ndarray, curvature: np.
     return settings.learning_rate * gradient / (curvature + penalty)
 
 
+def _gains(settings: SimpleNamespace, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """From the sums of the leaves, how much more loss each node's children remove than it would, to second order."""
+    removed = []
+    for level in range(settings.max_depth + 1):
+        slope, bend = (sums.reshape(2**level, -1).sum(axis=1) for sums in (gradient, curvature))
+        step = _leaf_values(settings, slope, bend)
+        removed.append(step * (slope - step * bend / 2) * max(settings.class_weights) / SCALE)
+    by_node = np.concatenate(removed)
+    return np.maximum(0, by_node[1::2] + by_node[2::2] - by_node[: len(gradient) - 1])
+
+
 def _measure(
     pair: tuple[Block, Margins], works: list[_Work], closed: list[Trees], cells: Cells
 ) -> Iterator[tuple[int, np.ndarray]]:
@@ -233,5 +259,7 @@ def _advance(fit: int, sums: np.ndarray, works: list[_Work], cells: Cells) -> Tr
             )
             # Until the tree is closed, its new leaves share their parent's curvature by their size.
             curvature = np.repeat(curvature / np.maximum(rows, 1), 2) * child_rows
+        else:
+            trees["rows"][index], trees["gain"][index] = rows, _gains(settings, gradient, curvature)
         trees["value"][index, : len(gradient)] = _leaf_values(settings, gradient, curvature)
     return trees

@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laytime.models.base import SplitTotals
 from laytime.models.binning import to_bins, uniform_draws
 from laytime.models.gini import NODE, UNLIMITED_DEPTH, walk
 from laytime.models.parcels import CROWN, PARCELS, PARTS, bit_planes, receiving_tasks, squeeze, unwrap, wrap
@@ -60,19 +61,20 @@ class ForestModel:
             return self._score_by_broadcast(rows, limits, wanted)
         return self._score_by_shuffle(rows, limits, wanted)
 
-    def importances(self) -> np.ndarray:
-        """Each position's share of the impurity decrease of all splits."""
+    def split_totals(self) -> SplitTotals:
+        """The splits on each position, and their decrease of the impurity."""
         width = len(self.cuts)
 
-        def add_gains(batches: Batches) -> Batches:
+        def add_up(batches: Batches) -> Batches:
             for batch in batches:
                 nodes = np.frombuffer(b"".join(batch["nodes"].to_pylist()), NODE)
-                gains = np.bincount(np.maximum(nodes["position"], 0), nodes["gain"], width)
-                yield pa.record_batch({"position": np.arange(width), "gain": gains})
+                inner = nodes[nodes["position"] >= 0]
+                totals = SplitTotals.of(inner["position"], inner["gain"], width)
+                yield pa.record_batch({"position": np.arange(width), **totals._asdict()})
 
-        summed = self.parts.mapInArrow(add_gains, "position bigint, gain double").groupBy("position").sum("gain")
-        gains = np.array([gain for _, gain in sorted(summed.collect())])
-        return gains / (gains.sum() or 1.0)
+        summed = self.parts.mapInArrow(add_up, "position bigint, splits bigint, gains double").groupBy("position")
+        _, splits, gains = zip(*sorted(summed.sum("splits", "gains").collect()))
+        return SplitTotals(np.array(splits), np.array(gains))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model into ``folder``."""

@@ -1,7 +1,7 @@
 """The steps of gradient boosting on one block of binned rows: walking trees, summing gradients, splitting.
 
-Trees are rows of four arrays: ``position``, ``cut`` and ``gain`` of the inner nodes, level by level,
-and ``value`` of the leaves. A node without a split has the cut ``BINS``, which sends every row left.
+Trees are rows of five arrays: ``position``, ``cut`` and ``gain`` of the inner nodes, level by level, and ``value``
+and train ``rows`` of the leaves. A node without a split has the cut ``BINS``, which sends every row left.
 """
 
 from typing import NamedTuple
@@ -43,6 +43,7 @@ def unsplit_trees(count: int, depth: int) -> Trees:
         "cut": np.full(inner, BINS, np.uint8),
         "gain": np.zeros(inner),
         "value": np.zeros((count, 2**depth)),
+        "rows": np.zeros((count, 2**depth)),
     }
 
 
@@ -151,7 +152,6 @@ def split_level(
     splits, places = gains[nodes, best] > 0, len(totals[0]) - 1 + opened
     trees["position"][tree, places] = cells.position[best]
     trees["cut"][tree, places] = np.where(splits, cells.cut[best], BINS)
-    trees["gain"][tree, places] = gains[nodes, best] * rows
     moved = np.zeros((2, len(totals[0])))
     moved[:, opened] = right[:, nodes, best] * splits
     return np.stack([totals - moved, moved], axis=2).reshape(2, -1)

@@ -59,6 +59,12 @@ def initial_weights(layers: Sequence[Layer], width: int, rng: np.random.Generato
     return flat
 
 
+def weight_penalty(layers: Sequence[Layer], weights: Weights) -> float:
+    """What the squared weights add to the loss."""
+    squares = (float(np.square(own["matrix"], dtype=float).sum()) for own in weights)
+    return sum(layer.penalty * square for layer, square in zip(layers, squares))
+
+
 def forward(
     layers: Sequence[Layer], weights: Weights, values: np.ndarray, rng: np.random.Generator | None = None
 ) -> tuple[np.ndarray, list[dict[str, np.ndarray]]]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laytime.models.base import plain_settings, sigmoid, train_size
-from laytime.models.layers import Layer, backward, forward, initial_weights, unflatten
+from laytime.models.layers import Layer, backward, forward, initial_weights, unflatten, weight_penalty
 from laytime.operators.blocks import Block, cached_blocks, matrix, over_features, pack_groups, shard_count, total
 from laytime.operators.curves import evaluate
 from laytime.operators.splits import SEED
@@ -32,7 +32,7 @@ _MOMENTUM_DECAY, _SQUARES_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
 
 class Epoch(NamedTuple):
-    """How the network stood after an epoch, and the rate it was trained at."""
+    """How the network stood after an epoch, and the rate it was trained at. Losses include the weight penalty."""
 
     epoch: int
     train_loss: float
@@ -91,7 +91,9 @@ class Network:
                 if summed[-1]:
                     state = (summed[:-1] / summed[-1]).astype(np.float32)
             snapshots.append(state[: len(weights)].copy())
-            history.append(_epoch(epoch, rate, total(blocks.map(partial(_assess, self.layers, snapshots[-1])))))
+            sums = total(blocks.map(partial(_assess, self.layers, snapshots[-1])))
+            penalty = weight_penalty(self.layers, unflatten(snapshots[-1], self.layers, width))
+            history.append(_epoch(epoch, rate, sums, penalty))
             best = self.best_epoch(history)
         return NetworkModel(self.layers, snapshots[best - 1], tuple(history), best, tuple(snapshots))
 
@@ -219,7 +221,7 @@ def _assess(layers: tuple[Layer, ...], flat: np.ndarray, shard: Block) -> np.nda
     return np.array([np.bincount(group, values, 4) for values in (None, margins > 0, losses)]).reshape(3, 2, 2)
 
 
-def _epoch(number: int, rate: float, sums: np.ndarray) -> Epoch:
+def _epoch(number: int, rate: float, sums: np.ndarray, penalty: float) -> Epoch:
     rows, flagged, losses = sums
-    train_loss, val_loss = losses.sum(axis=1) / np.maximum(1, rows.sum(axis=1))
+    train_loss, val_loss = losses.sum(axis=1) / np.maximum(1, rows.sum(axis=1)) + penalty
     return Epoch(number, float(train_loss), float(val_loss), float(flagged[1, 1] / max(1, rows[1, 1])), rate)

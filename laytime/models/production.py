@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 
 from laytime.functions.decisions import AT_THRESHOLD
+from laytime.functions.metrics import CASES, COUNTS, rates
 from laytime.functions.numbers import double
 from laytime.models import catalog
 from laytime.models.base import Learner, Model
@@ -44,14 +45,22 @@ class Calibrated:
         return sorted(self.validation.values(), key=lambda row: (-row.f1, row.model_name))
 
     def validation_table(self) -> DataFrame:
-        """The ``ranking`` as a table: each model's threshold, and its validation measures there."""
-        measures = ("precision", "recall", "f1", "auc")
+        """The ``ranking`` as a table: each model's threshold, and its validation counts and measures there."""
         rows = [
-            (row.model_name, rank, row.threshold, *(row[name] for name in measures))
+            (row.model_name, rank, row.threshold, *(row[name] for name in COUNTS), row.auc)
             for rank, row in enumerate(self.ranking(), start=1)
         ]
-        columns = ", ".join(f"val_{name} double" for name in measures)
-        return small_table(self.scores.sparkSession, rows, f"model_name string, rank int, threshold double, {columns}")
+        schema = "model_name string, rank int, threshold double, tp bigint, fp bigint, fn bigint, tn bigint, auc double"
+        return small_table(self.scores.sparkSession, rows, schema).selectExpr(
+            "model_name",
+            "rank",
+            "threshold",
+            f"{CASES} AS val_rows",
+            "tp + fn AS val_delayed",
+            *COUNTS,
+            *rates("precision", "recall", "f1", prefix="val_"),
+            "auc AS val_auc",
+        )
 
     def decisions(self) -> DataFrame:
         """Every model's probability and prediction for the validation and test shipments."""

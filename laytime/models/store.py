@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +44,11 @@ class ModelBundle:
         """The probability at which the decision turns from on time to delayed."""
         return self.metadata["best_model"].get("optimal_threshold", DEFAULT_THRESHOLD)
 
+    @property
+    def tree_model(self) -> BoostedModel | ForestModel | None:
+        """The first of the models that is made of trees, if any is."""
+        return next((model for model in self.models.values() if isinstance(model, BoostedModel | ForestModel)), None)
+
     def score(self, encoded: DataFrame, preferred: str | None = None) -> DataFrame:
         """Replace ``features`` by ``probability``, ``threshold``, ``is_delayed`` and ``model_name``.
 
@@ -64,13 +68,6 @@ class ModelBundle:
         )
         return scored.withColumns({"is_delayed": F.expr(is_delayed), "model_name": F.lit(name)}).drop(*used.models)
 
-    def importances(self) -> np.ndarray:
-        """Each input's share in the decisions of the bundle's tree model."""
-        trees = [model for model in self.models.values() if isinstance(model, BoostedModel | ForestModel)]
-        if not trees:
-            raise ValueError("Only trees have importances, and this bundle holds none.")
-        return trees[0].importances()
-
     def score_members(self, encoded: DataFrame) -> DataFrame:
         """Replace ``features`` by one column of probabilities per model."""
         for name, model in self.models.items():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from laytime.functions.decisions import FLAGGED, LIKELY
 from laytime.functions.metrics import COUNTS, FALSE_ALARM_COST, MISS_COST, RATES, confusion_counts, rates
 from laytime.functions.numbers import ratio
-from laytime.operators.groups import join_summary, running_totals
+from laytime.operators.groups import join_summary, look_up, running_totals
 from laytime.session import materialize
 
 _CLASS_COUNTS = ("count_if(delayed = 1) AS late", "count_if(delayed = 0) AS timely")
@@ -39,6 +39,20 @@ def score_curve(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _descending(tallies, keys).selectExpr("*", *_CONFUSION)
 
 
+def with_curve_points(cases: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Give each case the counts and rates of flagging all that score at least as high, its ties included."""
+    points = score_curve(cases, keys).selectExpr(
+        *keys,
+        "probability",
+        "tp",
+        "fp",
+        "tp / (tp + fp) AS precision",
+        "try_divide(tp, total_late) AS recall",
+        "try_divide(fp, total_timely) AS false_positive_rate",
+    )
+    return look_up(cases, points, [*keys, "probability"], spread_by)
+
+
 def evaluate(cases: DataFrame, keys: Sequence[str], predicted: str = LIKELY) -> DataFrame:
     """Confusion counts and rates of a prediction, with the exact ``auc`` of the scores behind it."""
     tallies = (

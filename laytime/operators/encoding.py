@@ -13,7 +13,7 @@ from laytime.functions.features import FUEL, WEATHER
 from laytime.functions.numbers import double, is_finite, named
 from laytime.functions.text import string
 from laytime.operators.quantiles import Distribution, interpolate, measure, medians, quantile_ranks
-from laytime.schema import MISSING
+from laytime.schema import FIELDS, MISSING
 from laytime.session import materialize, run_together
 
 # The numbers and the categories that each variant feeds to its models, in order.
@@ -178,6 +178,11 @@ class FeatureRecipe:
             return cls(variant, medians(shipments, (WEATHER, FUEL)))
         raise ValueError(f"Unknown feature variant {variant!r}.")
 
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """The raw fields followed by the variant's derived features."""
+        return (*FIELDS, *(features.BASELINE_FEATURES if self.variant == "standard" else features.EXTENDED_FEATURES))
+
     def derive(self, rows: DataFrame) -> DataFrame:
         """Add the variant's features. The baseline fills gaps after deriving, production before."""
         if self.variant == "standard":

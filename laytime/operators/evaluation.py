@@ -23,6 +23,7 @@ from laytime.schema import LABELLED, USABLE_SCORE
 from laytime.session import materialize
 
 SWEEP_THRESHOLDS = tuple((49 + 3 * step) / 245 for step in range(50))
+HISTOGRAM_BINS = 30
 CONFIDENCE_CUTOFFS_PCT = tuple(range(50, 100, 5))
 
 
@@ -163,18 +164,23 @@ def automation_tradeoff(
     )
 
 
-def score_histogram(cases: DataFrame, keys: Sequence[str], bins: int = 30) -> DataFrame:
-    """Both classes' counts in equal bins over each group's range of scores, empty bins included."""
-    tallies = materialize(cases.groupBy(*keys, "probability", "delayed").count())
+def with_bins(cases: DataFrame, keys: Sequence[str], spread_by: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Add each group's range of scores, ``lo`` to ``hi``, and the ``bin`` of each case among equal ones over it."""
     ranges = (
-        tallies.groupBy(*keys)
+        cases.groupBy(*keys)
         .agg(F.expr("min(probability) AS low"), F.expr("max(probability) AS high"))
         .selectExpr(*keys, "IF(low = high, low - 0.5D, low) AS lo", "IF(low = high, high + 0.5D, high) AS hi")
     )
-    own_bin = f"least({bins - 1}, int((probability - lo) / (hi - lo) * {bins}))"
+    own_bin = f"least({bins - 1}, int((probability - lo) / (hi - lo) * {bins})) AS bin"
+    return join_summary(cases, ranges, keys, spread_by).selectExpr("*", own_bin)
+
+
+def score_histogram(cases: DataFrame, keys: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Both classes' counts in equal bins over each group's range of scores, empty bins included."""
+    tallies = materialize(cases.groupBy(*keys, "probability", "delayed").count())
     return (
-        join_summary(tallies, ranges, keys, spread_by="probability")
-        .groupBy(*keys, "lo", "hi", F.expr(f"{own_bin} AS filled"), "delayed")
+        with_bins(tallies, keys, "probability", bins)
+        .groupBy(*keys, "lo", "hi", F.expr("bin AS filled"), "delayed")
         .agg(F.expr("sum(count) AS count"))
         .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
         .groupBy(*keys, "bin")

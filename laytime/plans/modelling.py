@@ -1,22 +1,25 @@
 """Training, comparing, tuning and explaining single models."""
 
+from collections.abc import Mapping
 from dataclasses import asdict
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laytime.functions.decisions import LIKELY
-from laytime.functions.metrics import CASES, rates
+from laytime.functions.metrics import CASES, COUNTS, RATES, rates
 from laytime.models import catalog, tuning
 from laytime.models.base import Model
+from laytime.models.network import NetworkModel
 from laytime.models.production import Calibrated, data_info, fit_recall_model
 from laytime.models.store import UNCALIBRATED, ModelBundle
 from laytime.models.study import Study, score_all
 from laytime.operators import explanation
 from laytime.operators.components import Components
+from laytime.operators.curves import evaluate
 from laytime.operators.evaluation import confusion
 from laytime.plans.preparation import open_study
-from laytime.session import fresh_folder, materialize, run_each
+from laytime.session import fresh_folder, materialize, run_each, run_together
 from laytime.sources.metadata import project_info
 from laytime.sources.tables import small_table, write_report
 
@@ -90,16 +93,52 @@ def network_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_baseline(study, "dense_network").learning_curves(study.rows("train"), study.rows("validation"))
 
 
+def _learning_curves(study: Study, networks: Mapping[str, NetworkModel]) -> DataFrame:
+    def curves(name: str) -> DataFrame:
+        own = networks[name].learning_curves(study.rows("train"), study.rows("validation"))
+        return own.selectExpr(f"'{name}' AS model_name", "*")
+
+    return reduce(DataFrame.union, run_each(study.shipments.sparkSession, curves, networks))
+
+
 def network_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the same history for all three baseline networks, to compare how soon each overfits."""
     study = open_study(spark, data_dir, "standard")
-    models = study.fit(catalog.BASELINE_NETWORKS)
+    return _learning_curves(study, study.fit(catalog.BASELINE_NETWORKS))
 
-    def curves(name: str) -> DataFrame:
-        own = models[name].learning_curves(study.rows("train"), study.rows("validation"))
-        return own.selectExpr(f"'{name}' AS model_name", "*")
 
-    return reduce(DataFrame.union, run_each(spark, curves, models))
+def baseline_network_comparison(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set the three baseline networks' histories side by side, with the test results of each one's best epoch.
+
+    ``output_dir`` receives the ``learning_curves``, and the ``networks`` by test F1 with their measures.
+    """
+    output_dir = output_dir or fresh_folder(spark, "networks")
+    study = open_study(spark, data_dir, "standard")
+    networks = study.fit(catalog.BASELINE_NETWORKS)
+    scores = score_all(networks, study.rows("validation", "test"))
+    curves, measured = run_together(
+        spark,
+        lambda: write_report(_learning_curves(study, networks), f"{output_dir}/learning_curves", "model_name", "epoch"),
+        lambda: materialize(evaluate(scores, ["model_name", "split"])),
+    )
+    side_by_side = [
+        F.expr(f"max(IF(split = '{split}', {name}, NULL)) AS {prefix}_{name}")
+        for split, prefix in (("validation", "val"), ("test", "test"))
+        for name in (*RATES, "auc")
+    ]
+    rank = "row_number() OVER (ORDER BY test_f1 DESC, model_name) AS rank"
+    ranked = measured.groupBy("model_name").agg(*side_by_side).selectExpr("*", rank)
+    write_report(ranked, f"{output_dir}/networks", "rank")
+
+    on_test = measured.where("split = 'test'").selectExpr("*", "true AS is_best")
+    return curves.join(on_test, ["model_name", "is_best"], "left").selectExpr(
+        *curves.columns,
+        f"{study.split.rows('test')}L AS test_rows",
+        f"{study.split.rows('test', 1)}L AS test_delayed",
+        *COUNTS,
+        "f1 AS test_f1",
+        "auc AS test_auc",
+    )
 
 
 def weighted_boosting_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +173,11 @@ def recall_network_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return Calibrated.fit(study, catalog.recall_networks(study.class_weights)).validation_table()
 
 
+def recall_network_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure both recall-tuned networks on validation at their thresholds, to set them beside the tree models."""
+    return recall_network_measures(spark, data_dir).drop("rank")
+
+
 def pca_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the test shipments by a forest and a network on the kept principal components, and report both."""
     study = open_study(spark, data_dir, "standard")
@@ -206,7 +250,7 @@ def boosting_grid_search(
 
 def _forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     study = open_study(spark, data_dir, "standard")
-    importances = _fit_baseline(study, "random_forest").importances()
+    importances = _fit_baseline(study, "random_forest").split_totals().gain_shares()
     return explanation.ranked_importances(spark, study.preprocessor.encoder.positions(), importances)
 
 

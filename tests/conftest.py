@@ -1,11 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from dataclasses import replace
 
 import pytest
 
+from laytime.models import catalog
+from laytime.models.forest import Forest
 from laytime.plans.training import model_reload_check
 from laytime.session import build_session
+from laytime.streaming.jobs import serve_baseline_winner
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +52,22 @@ def reload_check(spark, medium_dir, deployment_dir):
 def model_dir(reload_check, deployment_dir):
     """The folder of that model."""
     return deployment_dir / "model"
+
+
+@pytest.fixture(scope="session")
+def baseline_service_dir(spark, small_dir, tmp_path_factory):
+    """The folder of a service that made its own baseline run, with one contender, one setting and few epochs."""
+    folder = tmp_path_factory.mktemp("service")
+    networks = {name: replace(network, max_epochs=4) for name, network in catalog.BASELINE_NETWORKS.items()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(catalog, "BASELINES", {"random_forest": Forest(trees=2, max_depth=1)})
+        patch.setattr(catalog, "WIDE_FOREST_GRID", {"trees": (10,), "max_depth": (4,)})
+        patch.setattr(catalog, "BASELINE_NETWORKS", networks)
+        serve_baseline_winner(spark, small_dir, str(folder))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def baseline_model_dir(baseline_service_dir):
+    """The folder of that run's four models."""
+    return f"{baseline_service_dir}/study/model"

@@ -1,6 +1,7 @@
 """The learners against plain formulas and against each other, on small made-up rows."""
 
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -131,7 +132,43 @@ def test_overlapping_trees_fit_as_well_as_successive_ones(train, held):
         assert log_loss(HELD_LABELS, chances) == pytest.approx(log_loss(HELD_LABELS, on_held), abs=slack)
         assert auc(HELD_LABELS, chances) == pytest.approx(auc(HELD_LABELS, on_held), abs=0.005)
         assert np.corrcoef(chances, on_held)[0, 1] > 0.98
-        assert model.importances().sum() == pytest.approx(1) and model.importances().argmax() == 0
+        importances = model.split_totals().gain_shares()
+        assert importances.sum() == pytest.approx(1) and importances.argmax() == 0
+
+
+def test_the_gains_of_all_splits_add_up_to_the_loss_removed(train):
+    model = Boosting(trees=12, max_depth=3, learning_rate=0.1).fit(train)
+    removed = log_loss(LABELS, sigmoid(np.full(ROWS, model.start))) - log_loss(LABELS, probabilities(model, train))
+    splits, gains = model.split_totals()
+    assert gains.sum() == pytest.approx(ROWS * removed, rel=0.01)
+    assert (splits.sum(), splits[-1], gains[-1]) == (12 * 7, 0, 0)
+
+
+def mean_value(trees, tree, bins, known, node=0):
+    """A tree's value for one row, averaged over the train rows at every split on a position that is not ``known``."""
+    leaves = trees["value"].shape[1]
+    if node >= leaves - 1:
+        return trees["value"][tree, node - leaves + 1], trees["rows"][tree, node - leaves + 1]
+    (left, left_rows), (right, right_rows) = (mean_value(trees, tree, bins, known, 2 * node + side) for side in (1, 2))
+    position, rows = trees["position"][tree, node], left_rows + right_rows
+    if known[position]:
+        return right if bins[position] > trees["cut"][tree, node] else left, rows
+    return (left * left_rows + right * right_rows) / max(1, rows), rows
+
+
+@pytest.mark.parametrize("depth", [1, 5, 6])
+def test_contributions_are_the_mean_over_all_orders_of_the_inputs(train, depth):
+    model = Boosting(trees=3, max_depth=depth, learning_rate=0.5, min_leaf=30).fit(train)
+    owners = np.array([0, 1, 2, 3, 3, 3, 1, 3, 4])
+    explained = model.explain(train.where("shipment_id < 6"), owners, 5).toPandas()
+    for row in explained.itertuples():
+        bins, expected = to_bins(FEATURES, model.cuts)[row.shipment_id], np.zeros(5)
+        for order in permutations(range(4)):
+            known = [np.isin(owners, order[:count]) for count in range(5)]
+            margins = [sum(mean_value(model.trees, tree, bins, some)[0] for tree in range(3)) for some in known]
+            expected[list(order)] += np.diff(margins) / 24
+        assert list(row.contributions) == pytest.approx(expected, abs=1e-9) and row.contributions[4] == 0
+        assert row.base_value == pytest.approx(model.start + margins[0])
 
 
 def test_cuts_come_from_all_rows_and_set_a_rare_value_apart(spark):
@@ -199,7 +236,7 @@ def test_a_forest_keeps_its_limits_and_ignores_the_partitioning(train, held, ran
     assert (nodes["depth"].max(), nodes["rows"].min(), nodes["rows"][nodes["position"] >= 0].min()) == (9, 4, 10)
     assert auc(HELD_LABELS, chances) > 0.85
     assert np.array_equal(probabilities(settings.fit(train.repartition(5)), held), chances)
-    importances = model.importances()
+    importances = model.split_totals().gain_shares()
     assert (importances.sum(), importances.argmax(), importances[-1]) == (pytest.approx(1), 0, 0)
 
 

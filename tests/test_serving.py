@@ -149,13 +149,6 @@ def test_the_saved_rule_decides_a_probability_at_the_threshold(spark, rule, expe
     assert bundle.score(spark.range(1)).first().is_delayed is expected
 
 
-def test_a_saved_model_gives_its_own_importances(spark, small_dir, model_dir):
-    ranked = scoring.saved_model_importance(spark, small_dir, str(model_dir)).toPandas().sort_values("position")
-    assert list(ranked.feature_name) == json.loads((model_dir / "feature_info.json").read_text())["encoded_features"]
-    by_source = ranked.groupby("source_column").importance.sum()
-    assert by_source.sum() == pytest.approx(1) and by_source["weather_sea_risk"] > 2 * by_source["crew_size"]
-
-
 def test_each_new_drift_retrains_once_and_only_a_better_model_is_promoted(spark, medium_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(catalog, "production_boosting", lambda weights: Boosting(20, 3, 0.3, class_weights=weights))
     tables = {name: stored_rows(medium_dir, name) for name in ("shipments", "served_scores", "arrival_reports")}

@@ -1,8 +1,10 @@
 """Streams give the batch result, whatever the batches, and across a crash and a restart."""
 
 import os
+import shutil
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from laytime.models.forest import Forest
 from laytime.models.forest_model import ForestModel
 from laytime.models.store import ModelBundle
+from laytime.plans.ingest_sql import PARSED_REQUESTS, TYPED_FORMS
 from laytime.plans.preparation import open_study
 from laytime.plans.scoring import score_api_requests
 from laytime.streaming import jobs, jobs_sql
@@ -86,6 +89,53 @@ def test_each_request_is_answered_once_and_as_in_batch(spark, tables, whole_dir,
     assert_same_rows(found, score_api_requests(spark, whole_dir, model_dir=str(model_dir)).toArrow())
 
 
+def test_both_channels_are_answered_once_and_as_in_bulk(spark, tables, whole_dir, baseline_model_dir, tmp_path):
+    feed = Feed(tmp_path / "feed", tables, "api_requests", tables["api_requests"])
+    Feed(tmp_path / "feed", tables, "form_posts", tables["form_posts"]).deliver(0, 1, 2, 3)
+    found = run_with_restart(spark, jobs.serve_baseline_winner, feed, f"{tmp_path}/out", model_dir=baseline_model_dir)
+    in_bulk = jobs.serve_baseline_winner(spark, whole_dir, model_dir=baseline_model_dir, bulk=True)
+    assert_same_rows(found, in_bulk.toArrow())
+
+    answers = found.to_pandas()
+    for channel, sql in (("api", PARSED_REQUESTS), ("form", TYPED_FORMS)):
+        own, typed = answers[answers.channel == channel], run_sql(whole_dir, sql).to_pandas()
+        assert sorted(zip(own.record_id, own.status)) == sorted(zip(typed.iloc[:, 0], typed.status))
+    assert answers.loc[:, "candidate":].notna().eq(answers.status == "ok", axis=0).all(axis=None)
+    rejected = spark.read.parquet(f"{tmp_path}/out/answers").where("outcome = 'quarantined'").toPandas()
+    assert len(rejected) == (answers.status != "ok").sum()
+    assert rejected.bad_field.notna().equals(rejected.channel == "form")
+
+
+def test_a_service_keeps_its_study_and_decides_from_its_members(spark, small_dir, baseline_service_dir, monkeypatch):
+    monkeypatch.delattr(jobs, "baseline_training_run")
+    answers = jobs.serve_baseline_winner(spark, small_dir, str(baseline_service_dir)).where("status = 'ok'").toPandas()
+    bundle = ModelBundle.load(spark, f"{baseline_service_dir}/study/model")
+    members, weights = np.stack(answers.member_probabilities), list(bundle.metadata["ensemble_weights"].values())
+    chances = np.column_stack([members, members.mean(axis=1), members @ weights / sum(weights), members.mean(axis=1)])
+    flagged = np.column_stack([chances[:, :-1] > 0.5, (members > 0.5).sum(axis=1) >= 3])
+    assert set(answers.candidate) == {bundle.name} and set(map(tuple, answers.member_weights)) == {tuple(weights)}
+    assert np.array_equal(np.stack(answers.ensemble_predictions) == "DELAYED", flagged[:, 4:])
+
+    for place, candidate in ((0, "tuned_model"), (5, "weighted_average"), (6, "majority_vote")):
+        other = jobs.serve_baseline_winner(
+            spark, small_dir, str(baseline_service_dir), preferred_model=candidate, bulk=True
+        )
+        other = answers[["channel", "record_id"]].merge(other.toPandas(), validate="1:1")
+        assert set(other.candidate) == {candidate} and list(other.probability) == pytest.approx(chances[:, place])
+        assert list(other.prediction == "DELAYED") == list(flagged[:, place])
+
+
+def test_a_service_does_not_start_without_all_it_needs(spark, small_dir, baseline_model_dir, model_dir, tmp_path):
+    shutil.copytree(baseline_model_dir, tmp_path / "model", ignore=shutil.ignore_patterns("residual_network"))
+    with pytest.raises(FileNotFoundError, match="residual_network"):
+        jobs.serve_baseline_winner(spark, small_dir, f"{tmp_path}/out", f"{tmp_path}/model")
+    with pytest.raises(ValueError, match="no ensemble"):
+        jobs.serve_baseline_winner(spark, small_dir, f"{tmp_path}/out", str(model_dir))
+    with pytest.raises(ValueError, match="no candidate"):
+        jobs.serve_baseline_winner(spark, small_dir, f"{tmp_path}/out", baseline_model_dir, preferred_model="median")
+    assert not (tmp_path / "out").exists()
+
+
 def test_a_forest_too_large_to_broadcast_can_answer_a_stream(spark, whole_dir, tmp_path, monkeypatch):
     study, model_dir = open_study(spark, whole_dir, "robust"), f"{tmp_path}/model"
     models = study.fit({"forest": Forest(trees=3)})
