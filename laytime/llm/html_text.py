@@ -2,7 +2,7 @@
 
 Blocks start a new line, and paragraphs, headings, lists and tables are set off by an empty one. List items
 get markers and hanging indents, table cells are padded into columns, and preformatted text keeps its
-spaces. Visibility follows the elements, their attributes and their inline styles; style sheets are not read.
+spaces. Visibility follows the elements, their attributes and the page's own styles; linked sheets are not read.
 """
 
 import re
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laytime.llm.frames import limit_arrow_batches, with_fields
+from laytime.llm.html_style import DECLARATION, inline_style_sheets
 from laytime.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 
 # Longer cells overflow, so that one of them cannot make every row as long. Nor do spans reach further than this.
@@ -30,7 +31,6 @@ _SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "
 _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
 _PREFORMATTED = frozenset({"pre", "textarea", "xmp"})
 _BLANKS = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 
@@ -54,6 +54,7 @@ def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root = parse(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    inline_style_sheets(root)
     page = _Flow()
     page.place(root, visible=True, verbatim=False)
     return _title(root), "\n".join(page.lines())
@@ -175,8 +176,9 @@ def _look(element: Element, visible: bool, verbatim: bool) -> tuple[str | None,
     attributes = element.attributes
     if element.tag in _UNSEEN or element.tag == "dialog" and "open" not in attributes:
         return None
-    style = dict(_DECLARATION.findall(attributes["style"].lower())) if "style" in attributes else {}
-    display = style.get("display", "none" if "hidden" in attributes else None)
+    style = {name: value for name, value, _ in DECLARATION.findall(attributes.get("style", "").lower())}
+    if (display := style.get("display", "revert")) == "revert":
+        display = "none" if "hidden" in attributes else None
     if display == "none":
         return None
     if style.get("visibility") in ("visible", "hidden", "collapse"):

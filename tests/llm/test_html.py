@@ -39,6 +39,12 @@ RENDERED = {
     "</div></b>a</p>b<![if x]>c<?php ?></body></html>d": "a\n\nbcd",
     "<b><p>one</b> two</p>three": "one two\n\nthree",
     "<h1>a</h2>b": "a\n\nb",
+    "<p class='x off'>a<p id=Ad>b<p id=ad>c<style>@import 'x'; /* p{} */ .off, #Ad { DISPLAY: none }</style>": "c",
+    "<style>.on.tab{display:block} .tab{display:none}</style><i class=tab>a</i><i class='tab on'>b</i>c": "b\nc",
+    "<style>P{display:none} b{display:none!important}</style><p style=display:block>a<b style=display:block>b": "a",
+    "<style>@media print{p{display:none}} nav p, p:hover{display:none} b{visibility:hidden</style><p>a<b>b": "a",
+    "<style>.m,.w{display:none} .open>.m{display:flex} @media(x){.w{display:block}}</style><i class='m w'>a</i>b": "ab",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>a": "a",
 }
 
 
@@ -64,6 +70,12 @@ def test_any_text_renders(html):
     assert isinstance(render(html)[1], str)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{};,.#>:! b", "@media", "/*", "*/", "display:none"]), max_size=20))
+def test_no_sheet_hides_an_element_that_it_does_not_name(pieces):
+    assert render(f"<style>{''.join(pieces)}</style><p>shown")[1] == "shown"
+
+
 @pytest.mark.parametrize("piece", ["<div>x", "<table><td>x", "<ul><li>x", "<a b='", "<!--", "<", "&#1", "9", "<td>x"])
 def test_hostile_pages_take_linear_time(piece):
     started = time.process_time()
