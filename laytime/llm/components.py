@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laytime.llm.frames import join_groups
 from laytime.session import materialize
 
 
@@ -18,8 +19,11 @@ def roots(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
     current = materialize(ordered.where("node != other").distinct())
     while True:
-        parents = materialize(current.groupBy("node").agg(F.min("other").alias("parent")))
-        placed = current.join(parents.toDF("other", "above"), "other", "left").join(parents, "node")
+        ends = current.union(current.selectExpr("other", "NULL"))
+        parents = materialize(ends.groupBy("node").agg(F.min("other").alias("parent"), F.count("*").alias("edges")))
+        placed = join_groups(current, parents, ["node"], members="edges", spread_by="other").drop("edges")
+        above = parents.toDF("other", "above", "edges")
+        placed = join_groups(placed, above, ["other"], members="edges", spread_by="node")
         near = F.when(F.col("other") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         far = F.coalesce("above", "other")
         moved = placed.where(near != far).groupBy(F.greatest(near, far).alias("high"), F.least(near, far).alias("low"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laytime.llm.frames import broadcast_if_small
+from laytime.llm.frames import join_groups
 from laytime.llm.text import Ragged
 from laytime.session import materialize
 
@@ -38,15 +38,20 @@ def roles(members: DataFrame, threshold: float, *, around_hub: bool) -> DataFram
     similarity = shared / (size + centre_size - shared)
 
     def beside(centres: DataFrame) -> DataFrame:
-        paired = members.join(broadcast_if_small(materialize(centres), 8 * centre_size + 32), "leader", "left")
+        sets, stored, row_bytes = members.drop("crowd"), materialize(centres), 8 * centre_size + 32
+        paired = join_groups(
+            sets, stored, ["leader"], members="crowd", spread_by="node", row_bytes=row_bytes, how="left"
+        )
         return paired.withColumn("shared", F.size(F.array_intersect("shingles", "centre")))
 
-    voters = members.where(F.pmod("node", F.ceil(F.col("crowd") / _VOTERS)) == 0).select("leader", "shingles")
-    compared = beside(voters.groupBy("leader").applyInArrow(_majority, "leader bigint, centre array<bigint>"))
+    voters = members.where(F.pmod("node", F.ceil(F.col("crowd") / _VOTERS)) == 0)
+    ballots = voters.select("leader", "crowd", "shingles").groupBy("leader")
+    compared = beside(ballots.applyInArrow(_majority, "leader bigint, crowd bigint, centre array<bigint>"))
     in_core = (1 + threshold) * (shared - centre_size / 2) > threshold * size + _ROUNDING
     if around_hub:
         hub = F.max_by("shingles", F.struct(similarity, "node")).alias("centre")
-        compared, in_core = beside(compared.groupBy("leader").agg(hub)), similarity >= threshold
+        hubs = compared.groupBy("leader").agg(F.count("*").alias("crowd"), hub)
+        compared, in_core = beside(hubs), similarity >= threshold
 
     judged = compared.select("node", size.alias("size"), in_core.alias("in_core"))
     is_loner = (F.col("size") - F.col("private")) / F.col("size") < threshold
@@ -57,7 +62,7 @@ def roles(members: DataFrame, threshold: float, *, around_hub: bool) -> DataFram
 def _majority(voters: pa.Table) -> pa.Table:
     shingles, votes = np.unique(Ragged.of_arrow(voters["shingles"]).values, return_counts=True)
     agreed = pa.array([shingles[2 * votes > voters.num_rows]], pa.list_(pa.int64()))
-    return pa.table({"leader": voters["leader"][:1], "centre": agreed})
+    return pa.table({"leader": voters["leader"][:1], "crowd": voters["crowd"][:1], "centre": agreed})
 
 
 def _private_counts(members: DataFrame) -> DataFrame:

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from laytime.llm.alignment import MATCH, align
 from laytime.llm.bloom import BloomFilter
-from laytime.llm.frames import ROW_KEY_BYTES, ROW_KEY_TYPE, broadcast_if_small, row_key, texts_of, unused_name
+from laytime.llm.frames import (
+    ROW_KEY_BYTES,
+    ROW_KEY_TYPE,
+    broadcast_if_small,
+    join_groups,
+    row_key,
+    texts_of,
+    unused_name,
+)
 from laytime.llm.text import Ragged, character_slices, ngrams, over_texts, struct_of, words
 from laytime.session import materialize
 
@@ -85,9 +93,11 @@ class Decontaminator:
     def _copies(self, documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         items = self._items(benchmark)
         passages = materialize(self._passages(documents, self._seeds(documents, items)))
-        wording = broadcast_if_small(items.select("item", "item_id", "words"), 8 * F.size("words") + ROW_KEY_BYTES)
-        tasks = passages.join(wording, "item").groupBy("row")
-        tasks = tasks.agg(F.collect_list(F.struct("item", "item_id", "words", "start", "end")).alias("passages"))
+        wording = materialize(passages.groupBy("item").count().join(items.drop("grams"), "item"))
+        size = 8 * F.size("words") + ROW_KEY_BYTES
+        worded = join_groups(passages, wording, ["item"], members="count", spread_by="row", row_bytes=size)
+        task = F.struct("item", "item_id", "words", "start", "end")
+        tasks = worded.groupBy("row").agg(F.collect_list(task).alias("passages"))
         columns = ", ".join(f"{name} bigint" for name in _ALIGNED)
         aligned = texts_of(documents, passages).join(tasks, "row").mapInArrow(_align, f"row {ROW_KEY_TYPE}, {columns}")
 
@@ -131,7 +141,7 @@ class Decontaminator:
         is_seed = (rank <= 2) | ~template & (rare | rarest_nearby | (rank <= 0.75 * F.count("*").over(of_item)))
         seeds = counted.withColumn("is_seed", is_seed).where("is_seed")
         reach = F.max("offset").over(of_item) - F.min("offset").over(of_item)
-        return materialize(seeds.select("gram", "item", "length", "offset", reach.alias("reach")))
+        return materialize(seeds.select("gram", "documents", "item", "length", "offset", reach.alias("reach")))
 
     def _passages(self, documents: DataFrame, seeds: DataFrame) -> DataFrame:
         """The words from ``start`` up to ``end`` around two seeds of an item that do not overlap.
@@ -140,7 +150,8 @@ class Decontaminator:
         bands, so that any two whose origins are within the item's length of each other meet in one.
         """
         found = documents.select(row_key().alias("row"), self._hits(BloomFilter.of(seeds, "gram")).alias("hits"))
-        hits = found.select("row", F.inline("hits")).join(broadcast_if_small(seeds, ROW_KEY_BYTES), "gram")
+        hits = found.select("row", F.inline("hits"))
+        hits = join_groups(hits, seeds, ["gram"], members="documents", spread_by="row", row_bytes=ROW_KEY_BYTES)
         hits = hits.withColumn("origin", F.col("place") - F.col("offset"))
         band = F.floor(F.col("origin") / F.col("length"))
         bands = hits.withColumn("band", F.explode(F.array(band, band + 1)))

@@ -10,6 +10,8 @@ MAX_BATCH_BYTES = 4 << 20
 ROW_KEY_TYPE = "struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>"
 ROW_KEY_BYTES = 64
 
+_PARTS_PER_PARTITION = 4
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Make the batches that go to Python small, unless the session states a size of its own.
@@ -46,12 +48,43 @@ def row_key() -> Column:
 def broadcast_if_small(rows: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Mark stored ``rows`` for broadcast if they measure at most ``MAX_BROADCAST_BYTES``.
 
-    Larger ones are left to a shuffle join, whose hot keys adaptive execution splits.
+    Larger ones are left to a shuffle join. Where one of its keys may be hot, use ``join_groups``.
     """
     size = rows.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
 
 
+def even_parts(rows: DataFrame) -> int:
+    """Into how many equal parts to cut a table, so that hashing them fills the shuffle partitions evenly."""
+    return _PARTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def join_groups(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    *,
+    members: str,
+    spread_by: str,
+    row_bytes: Column | int | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to stored ``groups``, whose column ``members`` counts their rows, however large a group is.
+
+    A group that exceeds one of the ``even_parts`` is dealt into such parts by ``spread_by``. There are fewer of
+    these groups than parts, so their list is broadcast. Given ``row_bytes``, so is a small table as a whole.
+    """
+    total, size = groups.agg(F.sum(members), F.sum(F.lit(0 if row_bytes is None else row_bytes))).first()
+    if row_bytes is not None and (size or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(groups), list(keys), how)
+    parts = F.greatest(F.lit(1), F.ceil(F.col(members) / max(1, (total or 0) / even_parts(rows))))
+    hot = groups.where(parts > 1).select(*keys, parts.alias("_parts")).distinct()
+    part = F.pmod(F.xxhash64(spread_by), F.coalesce("_parts", F.lit(1)))
+    dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn("_part", part)
+    copied = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [*keys, "_part"], how).drop("_parts", "_part")
+
+
 def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """``row`` and ``text``, once for each ``row`` key in the stored table ``wanted``."""
     keys = broadcast_if_small(wanted.select("row").distinct(), ROW_KEY_BYTES)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from laytime.llm import crowds, minhash
 from laytime.llm.components import roots
-from laytime.llm.frames import ROW_KEY_BYTES, ROW_KEY_TYPE, broadcast_if_small, row_key, texts_of, unused_name
+from laytime.llm.frames import ROW_KEY_BYTES, ROW_KEY_TYPE, join_groups, row_key, texts_of, unused_name
 from laytime.llm.text import Ragged, distinct, ngrams, over_texts, scramble, struct_of, words
 from laytime.session import materialize
 
@@ -63,9 +63,9 @@ class JaccardJoin:
         linked = tallies.groupBy("row").agg(F.sum("links").alias("links"))
         placed = representatives.join(linked, "row", "left")
         placed = placed.join(roots(tallies.select("row", "smallest")).toDF("row", "root"), "row", "left").selectExpr(
-            "set_key", "coalesce(root, row).doc_id AS class_id", "copies - 1 + coalesce(links, 0) AS links"
+            "set_key", "copies", "coalesce(root, row).doc_id AS class_id", "copies - 1 + coalesce(links, 0) AS links"
         )
-        return sketches.join(materialize(placed), "set_key").select("row.doc_id", "class_id", "links")
+        return _for_all_copies(sketches, materialize(placed)).select("row.doc_id", "class_id", "links")
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between representatives, and who is represented by whom.
@@ -86,10 +86,10 @@ class JaccardJoin:
         followers = self._with_roles(documents, self._followers(representatives)).replace(crowds.CORE, crowds.UNSETTLED)
         tiles = self._tiles_to_verify(documents, followers)
         links = tiles.mapInArrow(listed, f"a {ROW_KEY_TYPE}, b {ROW_KEY_TYPE}, similarity double")
-        members = sketches.join(representatives.selectExpr("set_key", "row.doc_id AS representative_id"), "set_key")
+        named = representatives.selectExpr("set_key", "copies", "row.doc_id AS representative_id")
         return (
             links.selectExpr("least(a, b).doc_id AS left_id", "greatest(a, b).doc_id AS right_id", "similarity"),
-            members.select("row.doc_id", "representative_id"),
+            _for_all_copies(sketches, named).select("row.doc_id", "representative_id"),
         )
 
     def keep_one_per_class(self, documents: DataFrame) -> DataFrame:
@@ -149,9 +149,9 @@ class JaccardJoin:
         bands = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.HASHES // width - 1))))
         entries = bands.selectExpr("node", f"xxhash64(band, substring(signature, 1 + band * {size}, {size})) AS bucket")
         buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("members"))
-        shared = materialize(buckets.where("members > 1").drop("members"))
+        shared = materialize(buckets.where("members > 1"))
 
-        met = entries.join(shared, "bucket").groupBy("node")
+        met = join_groups(entries, shared, ["bucket"], members="members", spread_by="node").groupBy("node")
         met = met.agg(F.min("leader").alias("leader"), F.collect_list("bucket").alias("buckets"))
         followers = nodes.join(met.where(F.size("buckets") >= meetings), "node")
         places = F.ceil(F.col("shingles") / _SHINGLES_PER_PLACE).alias("places")
@@ -164,13 +164,15 @@ class JaccardJoin:
         if not crowded.count():
             return followers.withColumns({"block": F.col("leader"), "role": F.lit(None).cast("string")})
 
-        members = followers.join(broadcast_if_small(crowded, 32), "leader")
+        members = join_groups(followers, crowded, ["leader"], members="crowd", spread_by="node", row_bytes=32)
         sets = members.select("row", "node", "leader", "crowd").join(self._sets_of(documents, members), "row")
         roles = crowds.roles(materialize(sets), self.threshold, around_hub=around_hub)
         cast = materialize(followers.join(roles, "node", "left"))
         parts = cast.dropna(subset="role").groupBy("leader", "role")
         parts = materialize(parts.agg(F.ceil(F.sum("places") / self.block_size).alias("parts")))
-        dealt = cast.join(broadcast_if_small(parts, 48), ["leader", "role"], "left")
+        dealt = join_groups(
+            cast, parts, ["leader", "role"], members="parts", spread_by="node", row_bytes=48, how="left"
+        )
         return dealt.withColumn("block", F.xxhash64("leader", "role", F.pmod("node", "parts"))).drop("parts")
 
     def _tiles_to_verify(self, documents: DataFrame, placed: DataFrame) -> DataFrame:
@@ -259,10 +261,14 @@ class JaccardJoin:
 
         cores = placed.where(F.col("role") == crowds.CORE)
         totals = materialize(cores.groupBy("leader").agg(F.min("row").alias("smallest"), F.sum("copies").alias("all")))
-        proven = cores.join(broadcast_if_small(totals, ROW_KEY_BYTES), "leader")
+        proven = join_groups(cores, totals, ["leader"], members="all", spread_by="node", row_bytes=ROW_KEY_BYTES)
         return materialize(verified.union(proven.select("row", "smallest", F.col("all") - F.col("copies"))))
 
 
+def _for_all_copies(sketches: DataFrame, representatives: DataFrame) -> DataFrame:
+    return join_groups(sketches, representatives, ["set_key"], members="copies", spread_by="row")
+
+
 def _tiles(placed: DataFrame) -> DataFrame:
     """The pairs of blocks that meet in a bucket, without ever forming those that their roles settle."""
     party = F.xxhash64("leader", "role").alias("party")

@@ -1,8 +1,9 @@
 """Writing pages to dictionary-compressed WARC files, and reading them back.
 
 Each task packs its pages into archives of bounded size, and each archive gets a dictionary built from its
-own first records. Only digests are shuffled to find equal payloads. The files go through Spark's own
-writer, so they reach any file system that Spark does, and a retried task leaves no second copy.
+own first records. Equal payloads are found by their digests; the pages are shuffled only if the shared ones are
+too many to broadcast. The files go through Spark's own writer, so they reach any file system that Spark does,
+and a retried task leaves no second copy.
 """
 
 import re
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from laytime.llm import warc_format
-from laytime.llm.frames import broadcast_if_small, limit_arrow_batches
+from laytime.llm.frames import join_groups, limit_arrow_batches
 from laytime.llm.warc_format import Message
 from laytime.session import materialize
 from laytime.sources.documents import replace_suffix
@@ -106,9 +107,9 @@ class WarcWriter:
         groups = uses.groupBy("key").agg(
             F.max("page").alias("original"), F.max_by("count", "page").alias("ties"), F.sum("count").alias("uses")
         )
-        shared = materialize(groups.where("uses > 1").drop("uses"))
+        shared = materialize(groups.where("uses > 1"))
         size = 128 + F.coalesce(F.length("original.url"), F.lit(0))
-        planned = hashed.join(broadcast_if_small(shared, size), "key", "left")
+        planned = join_groups(hashed, shared, ["key"], members="uses", spread_by="page", row_bytes=size, how="left")
         planned = planned.withColumn("revisit", F.coalesce(F.col("page") != F.col("original"), F.lit(False)))
         if shared.where("ties > 1").count():
             tied = F.coalesce(~F.col("revisit") & (F.col("ties") > 1), F.lit(False))
@@ -146,9 +147,10 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def restore_pages(records: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``html`` from what ``read_warc`` gives; a revisit gets its response's payload."""
     responses = records.where("record_type = 'response'")
-    revisits = records.where("record_type = 'revisit'").select("page_id", "url", "refers_to_record")
+    revisits = records.where("record_type = 'revisit'").select("page_id", "url", "record_id", "refers_to_record")
     payloads = responses.selectExpr("record_id AS refers_to_record", "payload")
-    revisited = revisits.join(payloads, "refers_to_record", "left")
+    wanted = materialize(revisits.groupBy("refers_to_record").count().join(payloads, "refers_to_record", "left"))
+    revisited = join_groups(revisits, wanted, ["refers_to_record"], members="count", spread_by="record_id", how="left")
     columns = ["page_id", "url", "string(payload) AS html"]
     return responses.selectExpr(*columns).union(revisited.selectExpr(*columns))
 

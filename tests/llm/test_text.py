@@ -1,7 +1,10 @@
 """The array kernels on texts, the Bloom filter and the training samples."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -70,6 +73,25 @@ def test_a_sample_keeps_to_both_bounds_and_to_whole_texts(spark):
     assert set(texts) <= {prose(number) for number in range(1, 100, 2)}
 
 
+@pytest.mark.parametrize("how, row_bytes", [("inner", None), ("left", None), ("left", 16)])
+def test_a_join_loses_and_doubles_no_row_of_a_hot_group(spark, how, row_bytes):
+    rows = spark.range(3_000).selectExpr("id", "CASE WHEN id < 1000 THEN 0 WHEN id < 2990 THEN id div 2 END AS key")
+    groups = rows.where("key != 600").groupBy("key").count()
+    joined = frames.join_groups(rows, groups, ["key"], members="count", spread_by="id", row_bytes=row_bytes, how=how)
+    assert Counter(joined.collect()) == Counter(rows.join(groups, "key", how).collect())
+
+
+def test_a_hot_group_is_joined_in_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "50")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(3_000).selectExpr("id", "IF(id < 1000, 0, id) AS key")
+    joined = frames.join_groups(rows, rows.groupBy("key").count(), ["key"], members="count", spread_by="id")
+    tasks = joined.select("key", F.spark_partition_id().alias("task")).toPandas()
+    assert tasks.task[tasks.key == 0].value_counts().max() < 150
+
+
 def test_only_a_measured_small_table_is_marked_for_broadcast(spark):
     rows = spark.range(10)
     assert frames.broadcast_if_small(rows, 8) is not rows
