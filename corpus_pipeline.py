@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. ``run`` stores every stage's result in the shared
 folder, so that a lost executor costs at most part of one stage.
+
+Every stage reads long texts whole, accepts nulls in any column, passes extra columns on whatever their names,
+and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +20,46 @@ from laytime.session import scratch_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the quality labels, rejects."""
+    """Drop the documents that a classifier, learned from the quality labels, rejects.
+
+    A null text is scored as an empty one, and repeated rows alike. A score of exactly 0.5 stays, as all do
+    if no document is labelled.
+    """
     return QualityClassifier().fit(docs, read_corpus_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or are not clearly in one of the corpus's languages."""
+    """Drop the documents that have no letters, or are not clearly in one of the corpus's languages.
+
+    Null and empty texts go. A row with a null ``lang`` teaches nothing and is judged by its text like any other.
+    Repeated rows are judged alike, and a probability of exactly 0.5 stays.
+    """
     return LanguageClassifier().fit(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id counts as the largest, and of repeated rows one stays. Empty texts are copies of each other; a null
+    text is a copy of no other document.
+    """
     return JaccardJoin().keep_one_per_class(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item."""
+    """Drop the documents that hold a copy of a benchmark item.
+
+    Null and empty texts are clean. Repeated rows go or stay together, and rows that only share an id do not.
+    """
     return Decontaminator().keep_clean(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut the sources, weighted 1, 2, 3 in turn, into a mix with as many words as they have."""
+    """Repeat and cut the sources, weighted 1, 2, 3 in turn, into a mix with as many words as they have.
+
+    The null source comes last, texts without words drop out, and repeated rows are separate documents. The added
+    ``epoch`` and ``words`` replace columns of those names.
+    """
     return mixing.mix(docs, mixing.cyclic_weights(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
