@@ -8,15 +8,15 @@ A word is a run of characters other than ASCII white space. A null source is a s
 a null or blank text has size 0. Repeated rows are separate documents.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laytime.llm.frames import broadcast_if_small, unused_name
+from laytime.llm.frames import even_parts, join_groups
 from laytime.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 _SPACED_WORD = rf"\G[\x20\x09-\x0D]*+{WORD}"
-_RANGES_PER_PARTITION = 4
+_TAKEN = "epochs * size + least(size, greatest(rest - before, 0))"
 
 
 def measure(documents: DataFrame, seed: int = 0) -> DataFrame:
@@ -38,61 +38,34 @@ def cyclic_weights(documents: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -
     return ranged.join(F.broadcast(shifts), "range").select("source", weight.alias("weight"))
 
 
-def allot(measured: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
-    """Add ``source_size``, the source's ``target`` and the words ``taken`` to rows from ``measure``.
+def allot_words(
+    documents: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
+) -> DataFrame:
+    """The plan of a mix: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``.
 
     The sources divide ``share`` of all words by their ``weight``. No target exceeds ``max_epochs`` times
     its source, and the excess goes to the others by weight. A source without a positive weight gets
     nothing, and several weights of one source add up. A source's ``taken`` sum to its rounded target:
-    only one of its documents is taken in part.
+    only one of its documents is taken in part. No documents give an empty plan.
     """
-    spark = measured.sparkSession
-    cell, plan = unused_name(measured, "cell"), unused_name(measured, "plan")
-    ranges = _RANGES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The keys are uniform, so their leading bits cut every source into even ranges without any sampling.
-    key_range = F.shiftright("draw", 64 - ranges.bit_length())
-    celled = measured.withColumn(cell, F.struct(F.struct("source").alias("of"), key_range.alias("range")))
-
-    cells = materialize(celled.groupBy(F.col(cell).alias("cell")).agg(F.sum("size").alias("size")))
-    sizes = cells.groupBy("cell.of").agg(F.sum("size").alias("source_size"))
-    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
-    weighed = usable.groupBy(F.struct("source").alias("of")).agg(F.sum("weight").cast("double").alias("weight"))
-    targets = _targets(materialize(sizes.join(weighed, "of", "left").fillna({"weight": 0.0})), share, max_epochs)
-
-    shift = F.sum("size").over(Window.partitionBy("of").orderBy("cell.range")) - F.col("size")
-    plans = cells.select("cell", "cell.of", "size").join(targets, "of").withColumn("shift", shift)
-    plans = materialize(plans.select(F.col("cell").alias(cell), F.struct("source_size", "target", "shift").alias(plan)))
-    plans = broadcast_if_small(plans, 128 + F.coalesce(F.octet_length(F.col(cell)["of"]["source"]), F.lit(0)))
-
-    running = unused_name(measured, "running")
-    in_cell = Window.partitionBy(cell).orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
-    summed = celled.withColumn(running, F.sum("size").over(in_cell)).join(plans, cell)
-    size, source_size, target = F.col("size"), F.col(plan)["source_size"], F.col(plan)["target"]
-    budget, epoch = F.round(target).cast("bigint"), F.greatest(source_size, F.lit(1))
-    left_at_start = budget % epoch - (F.col(plan)["shift"] + F.col(running) - size)
-    taken = F.call_function("div", budget, epoch) * size + F.least(size, F.greatest(left_at_start, F.lit(0)))
-    return summed.withColumns({"source_size": source_size, "target": target, "taken": taken}).drop(cell, plan, running)
-
-
-def allot_words(
-    documents: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
-) -> DataFrame:
-    """The plan of ``mix`` without its texts, which are read once and never shuffled. See ``allot``."""
-    measured = measure(documents, seed).select("doc_id", "source", "size", "draw")
-    return allot(materialize(measured), weights, share, max_epochs).drop("draw")
+    measured = _stored_sizes(documents, seed)
+    planned = _join_sources(_with_words_before(measured), _budgets(measured, weights, share, max_epochs))
+    return planned.selectExpr("doc_id", "source", "size", "source_size", "target", f"{_TAKEN} AS taken")
 
 
 def mix(
     documents: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 3.0, seed: int = 0
 ) -> DataFrame:
-    """The mixed corpus: a row for every use of a document, with its ``epoch`` (from 1) and ``words``.
+    """The corpus that ``allot_words`` plans: a row for every use of a document, with ``epoch`` (from 1) and ``words``.
 
     A document that is taken in part has its ``text`` cut after the last word taken. One of which nothing
-    is taken has no row. The other columns are unchanged.
+    is taken has no row. The other columns are unchanged, and the rows are not put in any order.
     """
+    budgets = _budgets(_stored_sizes(documents, seed), weights, share, max_epochs)
     others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns if name.lower() != "text"]
-    packed = documents.select("doc_id", "source", "text", F.struct(*others).alias("others"))
-    allotted = allot(measure(packed, seed), weights, share, max_epochs).where("taken > 0")
+    packed = documents.select("doc_id", _source_key(), "text", F.struct(*others).alias("others"))
+    planned = _join_sources(_with_words_before(measure(packed, seed)), budgets)
+    allotted = planned.withColumn("taken", F.expr(_TAKEN)).where("taken > 0")
     uses = allotted.withColumn("epoch", F.explode(F.expr("sequence(1, int(ceil(taken / size)))")))
     uses = uses.withColumn("words", F.expr("least(size, taken - (epoch - 1) * size)"))
     beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0), 1, F.expr("int(words)")), "")
@@ -102,6 +75,42 @@ def mix(
     return uses.select(*columns, "epoch", "words")
 
 
+def _source_key() -> Column:
+    """The source as ``of``, wrapped so that a null one joins like any other."""
+    return F.struct(F.col("source").alias("source")).alias("of")
+
+
+def _stored_sizes(documents: DataFrame, seed: int) -> DataFrame:
+    return materialize(measure(documents, seed).select("doc_id", "source", "size", "draw")).select("*", _source_key())
+
+
+def _join_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    size = 128 + F.coalesce(F.octet_length("of.source"), F.lit(0))
+    return join_groups(rows, sources, ["of"], members="documents", spread_by="draw", row_bytes=size)
+
+
+def _with_words_before(measured: DataFrame) -> DataFrame:
+    """Add to stored rows the prefix sum ``before``: each range is summed alone, and shifted by the earlier ones."""
+    # The keys are uniform, so their leading bits cut every source into even ranges without any sampling.
+    ranged = measured.withColumn("range", F.shiftright("draw", 64 - even_parts(measured).bit_length()))
+    totals = ranged.groupBy("of", "range").agg(F.sum("size").alias("size"))
+    shift = F.sum("size").over(Window.partitionBy("of").orderBy("range")) - F.col("size")
+    shifted = ranged.join(totals.select("of", "range", shift.alias("shift")), ["of", "range"])
+    so_far = Window.partitionBy("of", "range").orderBy("draw", "size").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("shift") + F.sum("size").over(so_far) - F.col("size")
+    return shifted.withColumn("before", before).drop("range", "shift")
+
+
+def _budgets(measured: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
+    """Each source's ``target``, rounded and divided into whole ``epochs`` and the ``rest`` of its words."""
+    sizes = measured.groupBy("of").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
+    usable = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
+    weighed = usable.groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
+    targets = _targets(materialize(sizes.join(weighed, "of", "left").fillna({"weight": 0.0})), share, max_epochs)
+    budget, epoch = F.round("target").cast("bigint"), F.greatest("source_size", F.lit(1))
+    return targets.withColumns({"epochs": F.call_function("div", budget, epoch), "rest": budget % epoch})
+
+
 def _targets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """Add ``target``: the words per unit of weight are raised until the capped targets add up."""
     cap, weight = max_epochs * F.col("source_size"), F.col("weight")
