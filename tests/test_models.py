@@ -254,7 +254,7 @@ def test_a_large_forest_scores_by_shuffle_as_a_small_one_does_by_broadcast(train
 
 def test_a_depth_limited_tree_needs_no_subtrees_and_comes_out_the_same(train, monkeypatch):
     monkeypatch.setattr(forest, "_CELLS_PER_CHOICE", 1_000)
-    settings = Forest(trees=1, max_depth=8, min_leaf=100, subset="all", bootstrap=False)
+    settings = Forest(trees=8, max_depth=8, min_leaf=100, subset="all", bootstrap=False)
     whole, divided = settings.fit(train), replace(settings, max_wave_nodes=200).fit(train)
     assert whole.parts.count() == 1 < divided.parts.count()
     assert np.array_equal(probabilities(whole, train), probabilities(divided, train))
