@@ -2,7 +2,8 @@
 
 Every document gets a hash-random key. Within each source the documents are sorted by ranges of that key,
 their sizes are summed along that order, and the source is cut where its budget is reached. A budget
-beyond the source's size repeats the source in whole epochs first.
+beyond the source's size repeats the source in whole epochs first. Only keys and sizes are sorted: a second
+scan picks the texts by comparing each key with its source's cut.
 
 A word is a run of characters other than ASCII white space. A null source is a source like any other, and
 a null or blank text has size 0. Repeated rows are separate documents.
@@ -61,11 +62,11 @@ def mix(
     A document that is taken in part has its ``text`` cut after the last word taken. One of which nothing
     is taken has no row. The other columns are unchanged, and the rows are not put in any order.
     """
-    budgets = _budgets(_stored_sizes(documents, seed), weights, share, max_epochs)
+    measured = _stored_sizes(documents, seed)
+    cuts = _cuts(measured, _budgets(measured, weights, share, max_epochs))
     others = [F.col(f"`{name.replace('`', '``')}`") for name in documents.columns if name.lower() != "text"]
     packed = documents.select("doc_id", _source_key(), "text", F.struct(*others).alias("others"))
-    planned = _join_sources(_with_words_before(measure(packed, seed)), budgets)
-    allotted = planned.withColumn("taken", F.expr(_TAKEN)).where("taken > 0")
+    allotted = _apply_cuts(measure(packed, seed), cuts).where("taken > 0")
     uses = allotted.withColumn("epoch", F.explode(F.expr("sequence(1, int(ceil(taken / size)))")))
     uses = uses.withColumn("words", F.expr("least(size, taken - (epoch - 1) * size)"))
     beginning = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0), 1, F.expr("int(words)")), "")
@@ -101,6 +102,25 @@ def _with_words_before(measured: DataFrame) -> DataFrame:
     return shifted.withColumn("before", before).drop("range", "shift")
 
 
+def _cuts(measured: DataFrame, budgets: DataFrame) -> DataFrame:
+    """For each source with words: the key ``cut`` at which it ends, that key's ``copies``, and their ``rest``."""
+    keys = materialize(measured.groupBy("of", "draw").agg(F.sum("size").alias("size"), F.count("*").alias("copies")))
+    last = _join_sources(_with_words_before(keys), budgets).where("before <= rest AND rest < before + size")
+    return materialize(last.selectExpr("of", "documents", "epochs", "draw AS cut", "copies", "rest - before AS rest"))
+
+
+def _apply_cuts(measured: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add ``taken``. If a source ends in a repeated row, the repeats get keys of their own and are summed in turn."""
+    in_last_epoch = "CASE WHEN draw < cut THEN size WHEN draw = cut THEN rest ELSE 0 END"
+    allotted = _join_sources(measured, cuts).withColumn("taken", F.expr(f"epochs * size + {in_last_epoch}"))
+    if cuts.where("copies > 1").isEmpty():
+        return allotted
+    tied = F.expr("draw = cut AND copies > 1")
+    redrawn = materialize(allotted.where(tied).withColumn("draw", F.xxhash64(F.monotonically_increasing_id())))
+    untied = _with_words_before(redrawn).withColumn("taken", F.expr(_TAKEN)).drop("before")
+    return allotted.where(~tied).unionByName(untied)
+
+
 def _budgets(measured: DataFrame, weights: DataFrame, share: float, max_epochs: float) -> DataFrame:
     """Each source's ``target``, rounded and divided into whole ``epochs`` and the ``rest`` of its words."""
     sizes = measured.groupBy("of").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))

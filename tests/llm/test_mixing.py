@@ -84,6 +84,13 @@ def test_empty_and_wordless_corpora(spark):
         corpus = documents(spark, rows)
         plan = records(mixing.allot_words(corpus, mixing.cyclic_weights(corpus)))
         assert [(row["target"], row["taken"]) for row in plan] == [(0, 0)] * len(rows)
+        assert not records(mixing.mix(corpus, mixing.cyclic_weights(corpus)))
+
+
+def test_the_texts_are_picked_without_a_shuffle(spark, capsys):
+    corpus = uneven_corpus(spark)
+    mixing.mix(corpus, mixing.cyclic_weights(corpus)).explain()
+    assert not re.search("Python|Arrow|partitioning", capsys.readouterr().out)
 
 
 def test_the_job_meets_every_target_without_python(spark, small_dir, capsys):
