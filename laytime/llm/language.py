@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laytime.llm.frames import limit_arrow_batches, unused_name, with_fields
-from laytime.llm.sampling import SampleBound, labelled_sample
+from laytime.llm.sampling import SampleBound, fetch, labelled_sample
 from laytime.llm.text import MAX_SLICE_ROWS, SPACE, Ragged, character_slices, over_texts, struct_of, translate
 from laytime.session import collect_at_most
 
@@ -113,11 +113,12 @@ class LanguageClassifier:
 
         sample = labelled_sample(documents, labels, self.sample, class_size).where(F.col("text").rlike(_LETTER))
         features = over_texts(describe, "buckets array<int>, values array<float>")
-        table = with_fields(sample, features, ["buckets", "values"]).drop("text").toArrow().sort_by("draw")
-        languages, classes = np.unique(table["lang"].to_numpy(), return_inverse=True)
-        buckets, values = Ragged.of_arrow(table["buckets"]), Ragged.of_arrow(table["values"])
+        described = with_fields(sample, features, ["buckets", "values"])
+        names, buckets, values = fetch(described, "lang", "buckets", "values")
+        languages, classes = np.unique(names, return_inverse=True)
 
-        seen = np.bincount(buckets.values, minlength=BUCKETS) > 0
+        seen = np.zeros(BUCKETS, bool)
+        seen[buckets.values] = True
         rows = Ragged((np.cumsum(seen, dtype=np.int32) - 1)[buckets.values], buckets.offsets)
         fitting, calibrating = _split_by_class(classes)
         weights = self._follow_regularised_leader(rows, values, classes, fitting, (seen.sum(), len(languages)))

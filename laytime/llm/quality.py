@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from laytime.llm import attention
 from laytime.llm.frames import with_fields
-from laytime.llm.sampling import SampleBound, labelled_sample
+from laytime.llm.sampling import SampleBound, fetch, labelled_sample
 from laytime.llm.text import Ragged, ngrams, over_texts, struct_of, translate, words
 
 _LETTER, _CAPITAL, _DIGIT, _BLANK, _LINE_END, _STOP, _PAUSE, _OTHER_PUNCTUATION, _SYMBOL = range(9)
@@ -96,12 +96,10 @@ class QualityClassifier:
 
         marked = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
         sample = labelled_sample(documents, marked, self.sample)
-        table = sample.select("draw", "label", over_texts(describe, "array<float>").alias("bag")).toArrow()
-        table = table.sort_by("draw")
-        flat = Ragged.of_arrow(table["bag"])
+        marks, flat = fetch(sample, "label", over_texts(describe, "array<float>"))
         weights = attention.train(
             Ragged(flat.values.reshape(-1, FEATURES), flat.offsets // FEATURES),
-            table["label"].to_numpy(),
+            marks,
             hidden=self.hidden,
             steps=self.steps,
             batch=self.batch,

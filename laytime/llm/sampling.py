@@ -2,9 +2,12 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laytime.llm.text import Ragged
 from laytime.session import materialize
 
 
@@ -44,3 +47,21 @@ def labelled_sample(
     filled = first.withColumn("filled", F.sum("size").over(Window.orderBy("draw")))
     last_draw = filled.where(F.col("filled") <= bound.text_bytes).agg(F.max("draw")).first()[0]
     return drawn.where(F.col("draw") <= F.lit(last_draw)).drop("size")
+
+
+def fetch(sample: DataFrame, *columns: Column | str) -> list[np.ndarray | Ragged]:
+    """Columns of a ``labelled_sample`` in the order of its draws, with no second copy of them left in memory."""
+    draws, *fetched = sample.select("draw", *columns).toArrow().columns
+    order = np.argsort(draws.to_numpy())
+    ordered = [_in_order(column, order) for column in fetched]
+    del draws, fetched
+    pa.default_memory_pool().release_unused()
+    return ordered
+
+
+def _in_order(column: pa.ChunkedArray, order: np.ndarray) -> np.ndarray | Ragged:
+    if not pa.types.is_list(column.type):
+        return column.to_numpy()[order]
+    lists = [chunk[row] for chunk in map(Ragged.of_arrow, column.chunks) for row in range(len(chunk))]
+    values = np.concatenate([Ragged.of_arrow(column[:0]).values, *(lists[row] for row in order)])
+    return Ragged.of_sizes(values, np.fromiter(map(len, lists), np.int64)[order])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from laytime.llm.attention import sigmoid
 from laytime.llm.frames import with_fields
-from laytime.llm.sampling import SampleBound, labelled_sample
+from laytime.llm.sampling import SampleBound, fetch, labelled_sample
 from laytime.llm.text import Ragged, distinct, over_texts, struct_of, words
 
 _SIEVE_SLOTS = 1 << 16
@@ -92,10 +92,8 @@ class ClassifierChain:
         marks = F.array(*(F.col(f"`{category}`").cast("int") for category in self.categories))
         marked = labels.select("doc_id", marks.alias("marks")).where("forall(marks, mark -> mark IN (0, 1))")
         terms = over_texts(lambda characters: distinct(words(characters).hashes).to_arrow(), "array<bigint>")
-        sample = labelled_sample(documents, marked, self.sample).select("draw", "marks", terms.alias("terms"))
-        table = sample.toArrow().sort_by("draw")
-        targets = Ragged.of_arrow(table["marks"]).values.reshape(-1, len(self.categories))
-        links, _ = self.fit_links(Ragged.of_arrow(table["terms"]), targets)
+        targets, texts = fetch(labelled_sample(documents, marked, self.sample), "marks", terms)
+        links, _ = self.fit_links(texts, targets.values.reshape(-1, len(self.categories)))
         return ToxicityModel(dict(zip(self.categories, links, strict=True)))
 
     def fit_links(self, texts: Ragged, targets: np.ndarray) -> tuple[list[Link], np.ndarray]:
