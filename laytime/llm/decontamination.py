@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from laytime.llm.alignment import MATCH, align
 from laytime.llm.bloom import BloomFilter
 from laytime.llm.frames import (
+    MAX_BATCH_BYTES,
     ROW_KEY_BYTES,
     ROW_KEY_TYPE,
     broadcast_if_small,
@@ -38,10 +39,10 @@ _ALIGNED = ("item", "item_id", "item_words", "score", "span_start", "span_end")
 class Decontaminator:
     """What counts as a seed and as a copy.
 
-    An n-gram of ``seed_words`` is no seed if more than ``max_seed_items`` different items have it, as they
-    do a template, or if more than ``max_seed_share`` of the documents do. A leak must not be missed for
-    being widespread, so the second rule takes at most the commonest quarter of an item's n-grams, and never
-    the rarest of four in a row. Every item keeps at least two seeds.
+    An n-gram of ``seed_words`` is no seed if more than ``max_seed_share`` of the documents have it. A leak must
+    not be missed for being widespread, so this takes at most the commonest quarter of an item's n-grams, and
+    never the rarest of four in a row. Every item keeps at least two seeds. No item's matches depend on the other
+    items: a passage that many of them share counts for each.
 
     A passage is a copy if it scores as much as ``min_similarity`` of the item's words would in a row. That
     bar is at least ``min_words`` (all of a shorter item) and at most ``enough_words``.
@@ -52,7 +53,6 @@ class Decontaminator:
     """
 
     seed_words: int = 3
-    max_seed_items: int = 32
     max_seed_share: float = 0.001
     min_similarity: float = 0.4
     min_words: int = 8
@@ -97,7 +97,10 @@ class Decontaminator:
         size = 8 * F.size("words") + ROW_KEY_BYTES
         worded = join_groups(passages, wording, ["item"], members="count", spread_by="row", row_bytes=size)
         task = F.struct("item", "item_id", "words", "start", "end")
-        tasks = worded.groupBy("row").agg(F.collect_list(task).alias("passages"))
+        # One document may meet every item, so its passages are dealt into several rows if the items are many.
+        parts = 1 + (wording.agg(F.sum(size)).first()[0] or 0) // MAX_BATCH_BYTES
+        dealt = worded.repartition("row").groupBy("row", F.pmod("item", F.lit(parts)).alias("part"))
+        tasks = dealt.agg(F.collect_list(task).alias("passages")).drop("part")
         columns = ", ".join(f"{name} bigint" for name in _ALIGNED)
         aligned = texts_of(documents, passages).join(tasks, "row").mapInArrow(_align, f"row {ROW_KEY_TYPE}, {columns}")
 
@@ -121,27 +124,27 @@ class Decontaminator:
         return materialize(items.withColumn("item", F.xxhash64("words")))
 
     def _seeds(self, documents: DataFrame, items: DataFrame) -> DataFrame:
-        """Each item's rare n-grams with their ``offset`` in it, its ``length``, and the ``reach`` of its seeds."""
+        """Each rare ``gram``, the ``items`` it is a seed of, and how many ``pairs`` of item and document it joins."""
         placed = items.select("item", F.size("words").alias("length"), F.posexplode("grams").alias("offset", "gram"))
         grams = materialize(placed.groupBy("item", "length", "gram").agg(F.min("offset").alias("offset")))
 
         hits = documents.select(self._hits(BloomFilter.of(grams, "gram")).alias("hits"))
-        in_corpus = hits.selectExpr("explode(array_distinct(hits.gram)) AS gram", "1 AS documents", "0 AS items")
-        uses = in_corpus.unionByName(grams.selectExpr("gram", "0 AS documents", "1 AS items")).groupBy("gram")
-        counts = materialize(uses.agg(F.sum("documents").alias("documents"), F.sum("items").alias("items")))
+        in_corpus = hits.selectExpr("explode(array_distinct(hits.gram)) AS gram", "1 AS documents")
+        uses = in_corpus.unionByName(grams.selectExpr("gram", "0 AS documents")).groupBy("gram")
+        counts = materialize(uses.agg(F.sum("documents").alias("documents")))
 
         of_item = Window.partitionBy("item")
-        template = F.col("items") > self.max_seed_items
-        by_rarity = of_item.orderBy(F.when(template, F.col("items")).otherwise(0), "documents", "gram")
-        rank = F.row_number().over(by_rarity)
+        rank = F.row_number().over(of_item.orderBy("documents", "gram"))
         rare = F.col("documents") <= self.max_seed_share * documents.count()
         in_order = of_item.orderBy("offset")
         counted = grams.join(counts, "gram").withColumn("lowest", F.min("documents").over(in_order.rowsBetween(0, 3)))
         rarest_nearby = F.col("documents") <= F.max("lowest").over(in_order.rowsBetween(-3, 0))
-        is_seed = (rank <= 2) | ~template & (rare | rarest_nearby | (rank <= 0.75 * F.count("*").over(of_item)))
+        is_seed = (rank <= 2) | rare | rarest_nearby | (rank <= 0.75 * F.count("*").over(of_item))
         seeds = counted.withColumn("is_seed", is_seed).where("is_seed")
         reach = F.max("offset").over(of_item) - F.min("offset").over(of_item)
-        return materialize(seeds.select("gram", "documents", "item", "length", "offset", reach.alias("reach")))
+        owners = F.collect_list(F.struct("item", "length", "offset", "reach")).alias("items")
+        by_gram = seeds.withColumn("reach", reach).groupBy("gram")
+        return materialize(by_gram.agg(owners, F.sum("documents").alias("pairs")))
 
     def _passages(self, documents: DataFrame, seeds: DataFrame) -> DataFrame:
         """The words from ``start`` up to ``end`` around two seeds of an item that do not overlap.
@@ -151,8 +154,9 @@ class Decontaminator:
         """
         found = documents.select(row_key().alias("row"), self._hits(BloomFilter.of(seeds, "gram")).alias("hits"))
         hits = found.select("row", F.inline("hits"))
-        hits = join_groups(hits, seeds, ["gram"], members="documents", spread_by="row", row_bytes=ROW_KEY_BYTES)
-        hits = hits.withColumn("origin", F.col("place") - F.col("offset"))
+        size = ROW_KEY_BYTES * F.size("items")
+        hits = join_groups(hits, seeds, ["gram"], members="pairs", spread_by="row", row_bytes=size)
+        hits = hits.select("row", "place", F.inline("items")).withColumn("origin", F.col("place") - F.col("offset"))
         band = F.floor(F.col("origin") / F.col("length"))
         bands = hits.withColumn("band", F.explode(F.array(band, band + 1)))
         bands = bands.groupBy("row", "item", "length", "reach", "band").agg(

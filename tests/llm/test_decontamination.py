@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from laytime.llm import frames, jobs
+from laytime.llm import decontamination, frames, jobs
 from laytime.llm.alignment import GAP, MATCH, MISMATCH, align
 from laytime.llm.decontamination import Decontaminator
 from tests.llm.support import (
@@ -66,13 +66,31 @@ def test_exact_edited_and_partial_copies_are_found_and_located(spark):
         assert found[number]["similarity"] == textbook_score(parts, plain_words(texts[number])) / (MATCH * 30)
 
 
-def test_a_widespread_leak_is_found_but_a_shared_template_is_none(spark):
+def test_a_widespread_leak_is_found_and_a_shared_template_counts_if_it_reaches_the_bar(spark):
     template = prose("template", 25)
     items = [(number, f"{template} {prose(number, 12)}") for number in range(40)] + [(99, ITEM)]
     rows = [(number, f"{prose(-number, 10)} {edited(ITEM, range(4, 30, 5))}") for number in range(1, 200)]
-    rows += [(200, f"{template} {prose('own')}"), (201, items[7][1])]
+    rows += [(200, f"{template} {prose('own')}"), (201, items[7][1]), (202, " ".join(template.split()[:14]))]
     found = records(Decontaminator().matches(documents(spark, rows), table(spark, "benchmark", items)))
-    assert {(row["doc_id"], row["item_id"]) for row in found} == {(201, 7)} | {(number, 99) for number in range(1, 200)}
+    shared = {(number, item) for number in (200, 201) for item in range(40)}
+    assert {(row["doc_id"], row["item_id"]) for row in found} == shared | {(number, 99) for number in range(1, 200)}
+    assert [(row["doc_id"], row["item_id"]) for row in found if row["similarity"] == 1] == [(201, 7)]
+
+
+@pytest.mark.parametrize("sharing, split_up", [(32, False), (33, False), (150, True)])
+def test_the_same_documents_are_flagged_however_many_items_share_a_passage(spark, monkeypatch, sharing, split_up):
+    if split_up:
+        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(decontamination, "MAX_BATCH_BYTES", 10_000)
+    # The passage, the questions and their edits are made up for the test.
+    passage = prose("passage", 100)
+    items = [(number, f"{passage} {prose(number, 12)}") for number in range(sharing)]
+    items += [(1_000 + number, edited(OTHER_ITEM, [20], f"variant{number}x")) for number in range(sharing)]
+    rows = [(1, f"{prose('before')} {passage} {prose('after')}"), (2, edited(OTHER_ITEM, [20])), (3, prose("clean"))]
+    found = by_key(Decontaminator().flag(documents(spark, rows), table(spark, "benchmark", items)), "doc_id")
+    assert {number: row["items"] for number, row in found.items()} == {1: sharing, 2: sharing, 3: 0}
+    assert rows[0][1][found[1]["span_start"] : found[1]["span_end"]] == passage
+    assert found[2]["similarity"] == (39 * MATCH + MISMATCH) / (40 * MATCH)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
