@@ -1,8 +1,7 @@
 """Finding copies of benchmark items in a corpus, also edited ones, by seeding and aligning.
 
 1. The items' word n-grams are counted in all documents, and the rare ones become seeds.
-2. The documents' n-grams are joined to the seeds. Two seeds that put an item at about the same place in
-   a document make that place a candidate passage.
+2. The documents' n-grams are joined to the seeds. The words around any one seed are a candidate passage.
 3. Smith-Waterman alignment scores the passage against the item.
 
 Both scans drop n-grams that no item has through a Bloom filter, so only hits are shuffled. Words are
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laytime.llm.alignment import MATCH, align
+from laytime.llm.alignment import GAP, MATCH, align
 from laytime.llm.bloom import BloomFilter
 from laytime.llm.frames import (
     MAX_BATCH_BYTES,
@@ -33,19 +32,24 @@ from laytime.llm.text import Ragged, character_slices, ngrams, over_texts, struc
 from laytime.session import materialize
 
 _ALIGNED = ("item", "item_id", "item_words", "score", "span_start", "span_end")
+# An alignment covers at most so many words per word of the item, or its gaps would cost more than it can score.
+_MAX_STRETCH = 1 + MATCH // -GAP
+# An n-gram in so few documents is rare whatever their share, or in a small corpus a leak would make itself common.
+_FEW_DOCUMENTS = 100
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """What counts as a seed and as a copy.
 
-    An n-gram of ``seed_words`` is no seed if more than ``max_seed_share`` of the documents have it. A leak must
-    not be missed for being widespread, so this takes at most the commonest quarter of an item's n-grams, and
-    never the rarest of four in a row. Every item keeps at least two seeds. No item's matches depend on the other
-    items: a passage that many of them share counts for each.
+    An n-gram of ``seed_words`` is no seed if more than ``max_seed_share`` of the documents have it, unless they
+    are few. A leak must not be missed for being widespread, so this takes at most the commonest quarter of an item's
+    n-grams, and never the rarest of four in a row. Every item keeps at least two seeds. No item's matches depend on
+    the other items: a passage that many of them share counts for each.
 
     A passage is a copy if it scores as much as ``min_similarity`` of the item's words would in a row. That
-    bar is at least ``min_words`` (all of a shorter item) and at most ``enough_words``.
+    bar is at least ``min_words`` (all of a shorter item) and at most ``enough_words``. A copy is found if it
+    keeps one seed intact; a rewrite that keeps none, as when every third word is replaced, is not.
 
     Items with fewer than ``seed_words`` words, null ones included, match nothing. Items with the same
     words are one, under their smallest id. Null and empty documents are clean, and long ones are searched
@@ -135,37 +139,28 @@ class Decontaminator:
 
         of_item = Window.partitionBy("item")
         rank = F.row_number().over(of_item.orderBy("documents", "gram"))
-        rare = F.col("documents") <= self.max_seed_share * documents.count()
+        rare = F.col("documents") <= max(_FEW_DOCUMENTS, self.max_seed_share * documents.count())
         in_order = of_item.orderBy("offset")
         counted = grams.join(counts, "gram").withColumn("lowest", F.min("documents").over(in_order.rowsBetween(0, 3)))
         rarest_nearby = F.col("documents") <= F.max("lowest").over(in_order.rowsBetween(-3, 0))
         is_seed = (rank <= 2) | rare | rarest_nearby | (rank <= 0.75 * F.count("*").over(of_item))
         seeds = counted.withColumn("is_seed", is_seed).where("is_seed")
-        reach = F.max("offset").over(of_item) - F.min("offset").over(of_item)
-        owners = F.collect_list(F.struct("item", "length", "offset", "reach")).alias("items")
-        by_gram = seeds.withColumn("reach", reach).groupBy("gram")
-        return materialize(by_gram.agg(owners, F.sum("documents").alias("pairs")))
+        owners = F.collect_list(F.struct("item", "length")).alias("items")
+        return materialize(seeds.groupBy("gram").agg(owners, F.sum("documents").alias("pairs")))
 
     def _passages(self, documents: DataFrame, seeds: DataFrame) -> DataFrame:
-        """The words from ``start`` up to ``end`` around two seeds of an item that do not overlap.
+        """The words from ``start`` up to ``end`` around the seeds of an item.
 
-        A hit implies an ``origin``, the word at which the item would begin. Hits are grouped in overlapping
-        bands, so that any two whose origins are within the item's length of each other meet in one.
+        The margin holds every alignment that passes through a seed. Seeds near each other share a passage.
         """
         found = documents.select(row_key().alias("row"), self._hits(BloomFilter.of(seeds, "gram")).alias("hits"))
         hits = found.select("row", F.inline("hits"))
         size = ROW_KEY_BYTES * F.size("items")
         hits = join_groups(hits, seeds, ["gram"], members="pairs", spread_by="row", row_bytes=size)
-        hits = hits.select("row", "place", F.inline("items")).withColumn("origin", F.col("place") - F.col("offset"))
-        band = F.floor(F.col("origin") / F.col("length"))
-        bands = hits.withColumn("band", F.explode(F.array(band, band + 1)))
-        bands = bands.groupBy("row", "item", "length", "reach", "band").agg(
-            (F.max("offset") - F.min("offset")).alias("covered"),
-            F.greatest(F.lit(0), F.min("origin") - F.col("length")).alias("start"),
-            (F.max("origin") + 2 * F.col("length")).alias("end"),
-        )
-        supported = bands.where(F.col("covered") >= F.least("reach", F.lit(self.seed_words)))
-        return supported.select("row", "item", "start", "end").distinct()
+        place, margin = F.col("place"), _MAX_STRETCH * F.col("length")
+        banded = hits.select("row", "place", F.inline("items")).withColumn("band", F.floor(place / margin))
+        start, end = F.greatest(F.lit(0), F.min(place - margin)), F.max(place + margin)
+        return banded.groupBy("row", "item", "band").agg(start.alias("start"), end.alias("end")).drop("band")
 
     def _hits(self, wanted: BloomFilter) -> Column:
         """The text's n-grams that ``wanted`` may hold, each with the ``place`` of its first word."""

@@ -93,6 +93,22 @@ def test_the_same_documents_are_flagged_however_many_items_share_a_passage(spark
     assert found[2]["similarity"] == (39 * MATCH + MISMATCH) / (40 * MATCH)
 
 
+def test_a_rewrite_that_keeps_a_single_seed_is_aligned_whole(spark):
+    # Made-up rewrites: every third word is replaced or padded, except in one run of three or four words.
+    parts = ITEM.split()
+    texts = {
+        1: edited(ITEM, range(3, 30, 3)),
+        2: edited(ITEM, [*range(2, 12, 3), *range(16, 30, 3)]),
+        3: edited(ITEM, range(2, 27, 3)),
+        4: " ".join([*parts[:4], *(f"x y z {parts[place]} {parts[place + 1]}" for place in range(4, 30, 2))]),
+    }
+    texts[4] = texts[4].replace("x y z", "x y", 4)
+    rows = [(number, f"{prose(number, 200)} {text} {prose(-number, 200)}") for number, text in texts.items()]
+    found = records(Decontaminator().matches(documents(spark, rows), table(spark, "benchmark", [(1, ITEM)])))
+    expected = {number: textbook_score(parts, plain_words(text)) for number, text in rows}
+    assert {row["doc_id"]: row["score"] for row in found} == expected
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, frames.MAX_BROADCAST_BYTES])
 def test_rows_are_told_apart_by_id_and_text(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
