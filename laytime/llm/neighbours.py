@@ -26,13 +26,18 @@ _INDEX = "dimensions int, shard int, node int, vec_ids array<bigint>, vector arr
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 # Smaller tables are still cut into so many shards, as long as each gets so many vectors.
 _MIN_SHARDS, _MIN_SHARD_VECTORS = 18, 250
+# The beam widens in shards of more than so many numbers.
+_SMALL_SHARD_VALUES = 1 << 17
 
 Finder = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class GraphIndex:
-    """The settings of an index. A shard, and a block of queries, holds about ``shard_values`` numbers at most."""
+    """The settings of an index. A shard, and a block of queries, holds about ``shard_values`` numbers at most.
+
+    ``search_beam`` is the beam for small shards. Larger ones need a wider one for the same recall: see ``beam_for``.
+    """
 
     degree: int = 32
     build_beam: int = 48
@@ -59,8 +64,16 @@ class GraphIndex:
         The score is the exact distance in double precision, and ties go to the smaller id. With fewer than
         ``k`` candidates, a query gets them all.
         """
-        beam = max(self.search_beam, 2 * (k + 1))
-        return self._answer(index, queries, k, lambda *given: graph.search(*given, beam)[0])
+        wanted = max(self.search_beam, 2 * (k + 1))
+
+        def nearest(points: np.ndarray, edges: np.ndarray, targets: np.ndarray) -> np.ndarray:
+            return graph.search(points, edges, targets, max(wanted, self.beam_for(points)))[0][:, :wanted]
+
+        return self._answer(index, queries, k, nearest)
+
+    def beam_for(self, points: np.ndarray) -> int:
+        """The beam for a shard of ``points``. It grows with the square root of their count times their length."""
+        return round(self.search_beam * max(1, points.size / _SMALL_SHARD_VALUES) ** 0.5)
 
     def search_exactly(self, index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         """As ``search``, by comparing each query with every vector. It is meant for measuring recall."""

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from laytime.llm import graph, jobs
+from laytime.llm import graph, jobs, neighbours
 from laytime.llm.neighbours import GraphIndex
 from tests.llm.support import table, with_clashing_columns
 from tests.support import records, stored_rows
@@ -49,6 +49,17 @@ def test_many_shards_and_query_blocks(spark):
     assert measured["neighbours"] == 5_000 and measured["recall"] >= 0.95
 
 
+def test_a_full_shard_reaches_its_recall(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MIN_SHARDS", 1)
+    settings, dimensions = GraphIndex(), 768
+    points = np.random.default_rng(3).normal(size=(100 + settings.shard_values // dimensions, dimensions))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = table(spark, "embeddings", enumerate(points.tolist()))
+    index = settings.build(vectors.where("vec_id >= 100"))
+    (measured,) = records(settings.recall(index, vectors.where("vec_id < 100")))
+    assert measured["neighbours"] == 1_000 and measured["recall"] >= 0.9
+
+
 def test_ties_copies_and_unusable_vectors(spark):
     rows = [(number, [1.0, 1.0]) for number in range(100, 700)] + [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3e38, 0.0])]
     rows += [(3, None), (4, [0.0, -0.0]), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [math.inf, 1.0]), (8, [])]
