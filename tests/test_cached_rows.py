@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from laytime.models import network
+from laytime.models import linear, network
 from laytime.operators import blocks
 
 
-@pytest.mark.parametrize("learner", [network], ids=["network"])
+@pytest.mark.parametrize("learner", [network, linear], ids=["network", "linear"])
 def test_a_cached_indicator_takes_one_bit(learner):
     rng, zeros = np.random.default_rng(0), np.zeros(1_000, np.int32)
     features = np.column_stack([rng.integers(99, size=(1_000, 2)) / 4, rng.random((1_000, 80)) < 0.1])
