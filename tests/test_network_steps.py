@@ -1,6 +1,7 @@
 """The arithmetic of a network's training steps, on made-up rows."""
 
 import numpy as np
+import pytest
 
 from laytime.models import layers, network
 from laytime.models.base import plain_settings
@@ -19,3 +20,17 @@ def test_unused_weights_decay_to_zero_and_not_to_subnormal_numbers():
         assert np.abs(state[state != 0]).min() >= np.finfo(np.float32).smallest_normal
     first = layers.unflatten(state, stack, 3)[0]["matrix"]
     assert first[0].any() and not first[2].any()
+
+
+@pytest.mark.parametrize("dropout", [0.2, 0.3, 0.4])
+def test_dropout_from_raw_bits_keeps_the_values_that_float_draws_would(dropout):
+    raw, plain = np.random.default_rng(3), np.random.default_rng(3)
+    for count in (64, 10_000, 7):
+        expected = (plain.random(count, np.float32) >= dropout) / np.float32(1 - dropout)
+        assert np.array_equal(layers.dropout_factors(raw, count, dropout), expected)
+
+
+def test_the_state_of_training_starts_on_cache_lines():
+    for values in np.arange(21, dtype=np.float32).reshape(3, 7):
+        copy = network._aligned(values)
+        assert np.array_equal(copy, values) and copy.ctypes.data % 64 == 0
