@@ -1,5 +1,7 @@
 """Boosting on bundled rows against plain sums and plain walks, on made-up rows."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -45,3 +47,15 @@ def test_large_bundled_blocks_grow_the_same_trees_as_small_plain_ones(spark, mon
     monkeypatch.setattr(boosting, "_JOINED_ROWS", 1)
     monkeypatch.setattr(boosting, "_MIN_BUNDLED_ROWS", 80_000)
     assert all(np.array_equal(values, bundled[name]) for name, values in settings.fit(rows).trees.items())
+
+
+def test_a_pass_weighs_its_rows_once_unless_each_tree_draws_its_own(monkeypatch):
+    rng, cells = np.random.default_rng(0), gradients.Cells.of(np.zeros((2, BINS - 1)))
+    rows = {"keys": np.arange(50, dtype=np.uint64), "labels": rng.integers(2, size=50, dtype=np.uint8)}
+    (block,) = boosting._lay_out(iter([rows | {"bins": rng.integers(BINS, size=(50, 2), dtype=np.uint8)}]), cells, 3)
+    monkeypatch.setattr(boosting, "_weights", weigh := Mock(wraps=boosting._weights))
+    for subsample, times in ((1.0, 1), (0.8, 4)):
+        weigh.reset_mock()
+        work = boosting._work(3, boosting.Boosting(subsample=subsample), gradients.unsplit_trees(4, 3), 0)
+        list(boosting._measure((block, [0.0]), [work], [gradients.unsplit_trees(0, 3)], cells))
+        assert weigh.call_count == times
