@@ -1,8 +1,9 @@
 """What is sent while a forest's crowns grow, on made-up rows."""
 
 import numpy as np
+import pytest
 
-from laytime.models import forest
+from laytime.models import crowns, forest, gini
 from laytime.operators import blocks
 from tests.support import encoded_frame
 
@@ -19,3 +20,26 @@ def test_a_partition_sends_one_histogram_however_many_blocks_it_has(spark, monke
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 10)
     monkeypatch.setattr(forest, "finish_totals", note_and_finish)
     assert sorted(settings.fit(rows).score(rows).collect()) == expected and set(sent) == {1}
+
+
+@pytest.mark.parametrize("own_rows", [1, 100])
+def test_sets_of_bits_find_the_rows_that_a_walk_does(monkeypatch, own_rows):
+    rng, sizes = np.random.default_rng(0), np.array([32, 2, 9, 2, 5])
+    bins, labels = rng.integers(sizes, size=(1_001, 5)).astype(np.uint8), rng.integers(2, size=1_001, dtype=np.uint8)
+    weights, in_use = rng.integers(4, size=(3, 1_001), dtype=np.uint8), np.arange(32) < sizes[:, None]
+    parts = [{"rows": own, "bins": bins[own], "labels": labels[own]} for own in np.array_split(np.arange(1_001), 15)]
+    monkeypatch.setattr(crowns, "MIN_OWN_ROWS", own_rows)
+    monkeypatch.setattr(crowns, "MAX_TALLIED_ROWS", 250)
+
+    def choose(nodes, opened, candidates):
+        expected = np.zeros((len(nodes), 5, 32, 2))
+        for root, own in enumerate(weights):
+            stops = gini.walk(nodes, bins, root)
+            np.add.at(expected, (stops[:, None], np.arange(5), bins, labels[:, None]), own[:, None])
+        expected, paths = expected[opened[:, None], candidates], crowns.Paths.to(nodes, opened)
+        found = crowns.count_blocks(parts, paths, candidates, sizes, lambda part, root: weights[root, part["rows"]])
+        assert np.array_equal(found, expected[in_use[candidates]])
+        return gini.best_cuts(rules, expected, candidates, rng)
+
+    rules, counts = gini.Rules(5, 2, 8, 2, 1, True), np.array([np.bincount(labels, own) for own in weights])
+    assert gini.grow(rules, counts, 0, rng, choose, 2**12, hand_over=20)["depth"].max() == 8
