@@ -1,6 +1,7 @@
 """Laid-out trees and returned votes against plain walks, on made-up rows."""
 
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -47,3 +48,11 @@ def test_votes_return_by_page_and_add_up_to_those_of_plain_walks():
     shares = [nodes["share"][gini.walk(nodes, bins, 0, *limits)].astype(float) for limits in LIMITS]
     expected = np.column_stack([trees * np.int64(shares[limit] * 2**32) for trees, limit in wanted])
     assert counted.to_pydict() == {"_row": numbers.tolist(), "votes": expected.tolist()}
+
+
+def test_a_broadcast_forest_without_limits_is_laid_out_and_not_walked_node_by_node(monkeypatch):
+    nodes, bins = grown(600)
+    monkeypatch.delattr(forest_model, "walk")
+    shared, limits = SimpleNamespace(value={range(4, 5): nodes}), [(gini.UNLIMITED_DEPTH, 0)]
+    votes = forest_model._batch_votes(shared, CUTS, limits, [(5, 0)], bins.astype(float))
+    assert np.array_equal(votes[:, 0], np.int64(nodes["share"][gini.walk(nodes, bins)].astype(float) * 2**32))
