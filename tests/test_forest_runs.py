@@ -26,3 +26,11 @@ def test_shuffle_files_are_freed_after_each_run_of_trees_and_scores_stay_the_sam
     model = replace(settings.fit(rows), max_broadcast_bytes=0)
     assert len(freed) == 2
     assert sorted(model.score(rows).collect()) == expected and len(freed) == 4
+
+
+def test_rows_reach_their_subtrees_without_a_walk_node_by_node(spark, monkeypatch):
+    features = np.random.default_rng(0).normal(size=(200, 4))
+    rows = encoded_frame(spark, features, features.sum(axis=1) > 0).coalesce(1)
+    monkeypatch.delattr("laytime.models.gini._children")
+    model = Forest(trees=8, bootstrap=False).fit(rows)
+    assert model.parts.count() > 8 and model.score(rows).where("probability != delayed").isEmpty()
