@@ -1,5 +1,6 @@
 """Boosting on bundled rows against plain sums and plain walks, on made-up rows."""
 
+import pickle
 from unittest.mock import Mock
 
 import numpy as np
@@ -59,3 +60,13 @@ def test_a_pass_weighs_its_rows_once_unless_each_tree_draws_its_own(monkeypatch)
         work = boosting._work(3, boosting.Boosting(subsample=subsample), gradients.unsplit_trees(4, 3), 0)
         list(boosting._measure((block, [0.0]), [work], [gradients.unsplit_trees(0, 3)], cells))
         assert weigh.call_count == times
+
+
+def test_a_bundled_block_is_smaller_than_its_bins_and_gives_back_any_position():
+    rng = np.random.default_rng(0)
+    indicators = 2 * np.eye(20)[rng.integers(20, size=20_000)]
+    gapped, wanted = 3 * rng.integers(11, size=20_000), np.array([26, 0, 5, 5, 9])
+    bins = np.column_stack([rng.integers(BINS, size=(20_000, 6)), indicators, gapped]).astype(np.uint8)
+    block = bundles.bundle(bins)
+    assert len(pickle.dumps(block)) < 0.6 * bins.nbytes and np.array_equal(bundles.bins_of(block), bins)
+    assert np.array_equal(bundles.bins_of(block, wanted)[:, wanted], bins[:, wanted])
